@@ -68,7 +68,8 @@ def peer_clusters(bars: DataFrame, clusters: int = 6) -> DataFrame:
     if directions.count() <= clusters:
         assigned = directions.withColumn("cluster_id", F.lit(0))
     else:
-        model = KMeans(k=clusters, seed=_SEED, maxIter=200, predictionCol="cluster_id").fit(directions)
+        # The block solver fails when there are fewer distinct vectors than clusters.
+        model = KMeans(k=clusters, seed=_SEED, maxIter=200, solver="row", predictionCol="cluster_id").fit(directions)
         assigned = model.transform(directions)
     assigned = _fill_empty_clusters(assigned, clusters)
 

@@ -1,7 +1,12 @@
+from contextlib import contextmanager
+
 import pytest
 
 from marketstrata.session import build_session
 from marketstrata.sources.lake import Lake
+from marketstrata.sources.tables import Version
+from tests.awkward import awkward_tables
+from tests.support import sample_folder, write_inputs
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -26,3 +31,53 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_folder(request, awkward_folder):
+    """The middle-sized sample tables, and then the awkward ones."""
+    return awkward_folder if request.param == "awkward" else sample_folder("sf0.01")
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of one test."""
+    earlier = {}
+
+    def change(values):
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crash_before_publishing(monkeypatch):
+    """A block that must die at the moment it is about to publish the named table."""
+    publish = Version.publish
+
+    @contextmanager
+    def crashing(table):
+        def publish_or_die(version):
+            if version.table.path.endswith(f"/{table}"):
+                raise InterruptedError("planned crash")
+            return publish(version)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="planned crash"):
+            patch.setattr(Version, "publish", publish_or_die)
+            yield
+
+    return crashing

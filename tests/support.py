@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -125,3 +126,21 @@ def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None
     assert actual.schema.names == expected.schema.names, f"got {actual.schema}, expected {expected.schema}"
     assert actual.schema.types == expected.schema.types, f"got {actual.schema}, expected {expected.schema}"
     assert_same_rows(actual, expected)
+
+
+def exact_pagerank(groups: Mapping[str, set], damping: float = 0.85) -> dict[str, float]:
+    """The stationary distribution, by a dense solve, where links weigh as much as shared groups."""
+    weights = np.array([[len(groups[one] & groups[other]) * (one != other) for other in groups] for one in groups], float)
+    weights[weights.sum(axis=1) == 0] = 1
+    moves = weights / weights.sum(axis=1, keepdims=True)
+    size = len(groups)
+    return dict(zip(groups, np.linalg.solve(np.eye(size) - damping * moves.T, np.full(size, (1 - damping) / size))))
+
+
+def least_squares(data: np.ndarray, terms: Sequence[str]) -> list[tuple]:
+    """The textbook fit of the first column on an intercept and the others, one row per term."""
+    target, design = data[:, 0], np.column_stack([np.ones(len(data)), data[:, 1:]])
+    coefficients, (residual,), *_ = np.linalg.lstsq(design, target)
+    errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * residual / (len(data) - len(terms)))
+    r_squared = 1 - residual / (target.var() * len(data))
+    return [(*estimate, len(data), r_squared) for estimate in zip(terms, coefficients, errors)]
