@@ -84,7 +84,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def defined(folder: str, name: str) -> pa.Table:
