@@ -81,12 +81,12 @@ def news_effect_regression(spark: SparkSession, folder: str) -> DataFrame:
 def news_by_trading_session(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's articles per trading session, with off-hours news moved to the next session."""
     inputs = Inputs(spark, folder)
-    return coverage.per_session(Models(inputs).articles, inputs.read("market_calendar"))
+    return coverage.per_session(Models(inputs).headlines, inputs.read("market_calendar"))
 
 
 def source_coverage_share(spark: SparkSession, folder: str) -> DataFrame:
     """Publishers ranked by their share of each month's coverage."""
-    return coverage.publisher_shares(Models.of(spark, folder).articles)
+    return coverage.publisher_shares(Models.of(spark, folder).credited_headlines)
 
 
 def approx_distinct_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def approx_distinct_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rolling_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's estimated distinct publishers over the trailing 30 days."""
-    return coverage.rolling_publishers(Models.of(spark, folder).articles)
+    return coverage.rolling_publishers(Models.of(spark, folder).credited_headlines)
 
 
 def approx_news_delay(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,20 +106,20 @@ def approx_news_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticker_co_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of tickers that the same articles cover."""
-    return network.co_mentions(Models.of(spark, folder).articles)
+    return network.co_mentions(Models.of(spark, folder).headlines)
 
 
 def peer_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether tickers that are covered together also move together."""
     models = Models.of(spark, folder)
-    return network.peer_correlations(models.articles, models.bars)
+    return network.peer_correlations(models.headlines, models.bars)
 
 
 def co_mention_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of tickers that shared coverage links, directly or through others."""
-    return network.coverage_groups(Models.of(spark, folder).articles)
+    return network.coverage_groups(Models.of(spark, folder).headlines)
 
 
 def co_mention_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each ticker is in the network of shared coverage."""
-    return network.coverage_rank(Models.of(spark, folder).articles)
+    return network.coverage_rank(Models.of(spark, folder).headlines)

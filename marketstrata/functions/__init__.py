@@ -1 +1,6 @@
-"""Column expressions shared by the jobs. All are built from Spark's own functions."""
+"""SQL expressions shared by the jobs, all made of Spark's built-in functions.
+
+Each helper takes and returns SQL text, for use in ``selectExpr``, ``where`` and ``F.expr``. Text
+reaches the JVM in one call, whereas a ``Column`` costs several calls per operator, and on a small
+table those take longer than the query. Values that come from a user never become SQL text.
+"""

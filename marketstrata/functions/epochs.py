@@ -6,9 +6,6 @@ integer and interval arithmetic instead, so their results are the same in every
 
 import datetime as dt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MILLIS_PER_DAY = 86_400_000
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -16,46 +13,50 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
-_ISO_TIME = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_ISO_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_SECONDS = r":\d\d(?:\.\d+)?"
+_ISO_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
-def floor_div(value: Column, divisor: int) -> Column:
+def floor_div(value: str, divisor: int) -> str:
     """Exact integer division toward minus infinity, so times before 1970 fall in the right unit."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return f"div(({value}) - pmod({value}, {divisor}), {divisor})"
 
 
-def day_of_millis(millis: Column) -> Column:
+def day_of_millis(millis: str) -> str:
     """The UTC day that holds an epoch time in milliseconds."""
-    return F.date_from_unix_date(floor_div(millis, MILLIS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int({floor_div(millis, MILLIS_PER_DAY)}))"
 
 
-def day_of_micros(micros: Column) -> Column:
+def day_of_micros(micros: str) -> str:
     """The UTC day that holds an epoch time in microseconds."""
-    return F.date_from_unix_date(floor_div(micros, MICROS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int({floor_div(micros, MICROS_PER_DAY)}))"
 
 
-def utc_time(micros: Column) -> Column:
+def utc_time(micros: str) -> str:
     """Epoch microseconds as a UTC time without a zone."""
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
+    return f"({_EPOCH} + {_MICROSECOND} * ({micros}))"
 
 
-def epoch_micros(time: Column) -> Column:
+def epoch_micros(time: str) -> str:
     """A UTC time without a zone as epoch microseconds."""
-    return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
+    return f"div(({time}) - {_EPOCH}, {_MICROSECOND})"
 
 
-def iso_micros(text: Column) -> Column:
+def iso_micros(text: str) -> str:
     """An ISO-8601 date and time as epoch microseconds, or null if it is anything else.
 
     An offset is applied, and a time without one is taken as UTC.
     """
-    minute, seconds, zone = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
-    spelled_out = F.concat(
-        F.nullif(minute, F.lit("")),
-        F.coalesce(F.nullif(seconds, F.lit("")), F.lit(":00")),
-        F.coalesce(F.nullif(zone, F.lit("")), F.lit("Z")),
-    )
-    return F.unix_micros(spelled_out.try_cast("timestamp_ltz"))
+    complete = rf"r'^{_ISO_MINUTE}{_ISO_SECONDS}(?:{_ISO_ZONE})\z'"
+    shortened = rf"r'^({_ISO_MINUTE})({_ISO_SECONDS})?({_ISO_ZONE})?\z'"
+    minute, seconds, zone = (f"nullif(regexp_extract({text}, {shortened}, {group}), '')" for group in (1, 2, 3))
+    completed = f"concat({minute}, coalesce({seconds}, ':00'), coalesce({zone}, 'Z'))"
+    return f"unix_micros(try_cast(if({text} RLIKE {complete}, {text}, {completed}) AS TIMESTAMP_LTZ))"
+
+
+def date_literal(day: dt.date) -> str:
+    return f"DATE '{day.isoformat()}'"
 
 
 def midnight_micros(day: dt.date) -> int:

@@ -1,36 +1,30 @@
 """Arithmetic on prices that neither fails on bad values nor depends on floating-point noise."""
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _NOISE_DECIMALS = 10
 # Below this size a double resolves the tenth decimal with room to spare.
-_ARITHMETIC_LIMIT = 1e4
+_ARITHMETIC_LIMIT = 10_000
 
 
-def finite(value: Column) -> Column:
+def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
 
 
-def round_half_away(value: Column, decimals: int = 4) -> Column:
+def round_half_away(value: str, decimals: int = 4) -> str:
     """Round to ten decimals and then to ``decimals``, halves away from zero.
 
     The first step absorbs floating-point noise, so a mean that lies exactly half-way goes the
     same way whatever order it was summed in. Spark's ``round`` builds a decimal from the text of
-    each value; everyday magnitudes take a shortcut in plain arithmetic that is ten times cheaper.
+    each value; everyday magnitudes take a much cheaper shortcut in plain arithmetic.
 
     ``value`` appears several times in the result: pass a window expression by its column name.
     """
-    scale = 10.0**decimals
     half = 0.5 + 0.5 * 10.0 ** (decimals - _NOISE_DECIMALS)
-    shortcut = (value * scale + F.signum(value) * half).cast("long") / scale
-    general = F.round(F.round(value, _NOISE_DECIMALS), decimals)
-    return F.when(F.abs(value) < _ARITHMETIC_LIMIT, shortcut).otherwise(general)
+    shortcut = f"bigint(({value}) * 1e{decimals} + signum({value}) * {half}D) / 1e{decimals}"
+    general = f"round(round({value}, {_NOISE_DECIMALS}), {decimals})"
+    return f"if(abs({value}) < {_ARITHMETIC_LIMIT}, {shortcut}, {general})"
 
 
-def percent_change(new: Column, old: Column) -> Column:
+def percent_change(new: str, old: str) -> str:
     """The change from ``old`` to ``new`` in percent, or null if ``old`` is null or zero."""
-    return F.try_divide(new - old, old) * 100
+    return f"(try_divide(({new}) - ({old}), {old}) * 100)"

@@ -2,28 +2,37 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+MIN_CORRELATED_PAIRS = 3
 
 
-def varies(value: Column) -> Column:
+def varies(value: str) -> str:
     """Whether a group holds two different values. A computed variance is seldom exactly zero."""
-    return F.min(value) < F.max(value)
+    return f"(min({value}) < max({value}))"
 
 
-def correlation(x: Column, y: Column, min_pairs: int = 3) -> Column:
+def paired_correlation(x: str, y: str) -> str:
+    """Pearson's correlation, where each row has both values or neither."""
+    defined = f"count({x}) >= {MIN_CORRELATED_PAIRS} AND {varies(x)} AND {varies(y)}"
+    return f"if({defined}, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"
+
+
+def correlation(x: str, y: str) -> str:
     """Pearson's correlation over the rows that have both values."""
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    defined = (F.count(x) >= min_pairs) & varies(x) & varies(y)
-    return F.when(defined, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    return paired_correlation(f"nvl2({y}, {x}, NULL)", f"nvl2({x}, {y}, NULL)")
 
 
-def slope(y: Column, x: Column) -> Column:
+def slope(y: str, x: str) -> str:
     """The least-squares slope of ``y`` on ``x``, neither of which may be null."""
-    return F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+    return f"if({varies(x)}, try_divide(covar_pop({x}, {y}), var_pop({x})), NULL)"
 
 
-def quantiles(value: Column, fractions: Mapping[str, float]) -> list[Column]:
+def quantiles(value: str, fractions: Mapping[str, float]) -> list[str]:
     """Named quantiles from one mergeable sketch. Each is a value of the group, within 0.1% in rank."""
-    sketch = F.percentile_approx(value, list(fractions.values()), accuracy=1_000)
-    return [sketch[index].alias(name) for index, name in enumerate(fractions)]
+    sketch = f"percentile_approx({value}, array({', '.join(map(str, fractions.values()))}), 1000)"
+    return [f"{sketch}[{index}] AS {name}" for index, name in enumerate(fractions)]
+
+
+def quantile_of_sorted(values: str, fraction: float) -> str:
+    """An exact quantile of a sorted array, the mean of two entries if it falls between them; null if empty."""
+    place = f"(size({values}) - 1) * {fraction}D"
+    return f"((get({values}, int(floor({place}))) + get({values}, int(ceil({place})))) / 2)"

@@ -1,7 +1,6 @@
 """Text for display and for matching."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 from marketstrata.functions.numbers import round_half_away
 
@@ -11,24 +10,35 @@ HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 
-def escape_html(text: Column) -> Column:
+def quoted(text: str) -> str:
+    """A constant as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def quoted_list(texts: Iterable[str]) -> str:
+    return ", ".join(map(quoted, texts))
+
+
+def escape_html(text: str) -> str:
     """Third-party text made safe to place in a page; null becomes the empty string."""
     for character, entity in HTML_ENTITIES.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
-    return F.coalesce(text, F.lit(""))
+        text = f"replace({text}, {quoted(character)}, {quoted(entity)})"
+    return f"coalesce({text}, '')"
 
 
-def two_decimals(value: Column, plus: str = "") -> Column:
+def two_decimals(value: str, plus: str = "") -> str:
     """A number with exactly two decimals and the sign it had before rounding; null stays null."""
-    sign = F.when(value < 0, "-").when(value >= 0, plus)
-    return F.concat(sign, F.format_string("%.2f", round_half_away(F.abs(value), 2)))
+    sign = f"CASE WHEN {value} < 0 THEN '-' WHEN {value} >= 0 THEN {quoted(plus)} END"
+    magnitude = round_half_away(f"abs({value})", 2)
+    return f"concat({sign}, format_string('%.2f', {magnitude}))"
 
 
-def plain_words(text: Column) -> Column:
+def plain_words(text: str) -> str:
     """The text's runs of letters and digits, in lower case, with one space between them."""
-    return F.lower(F.trim(F.regexp_replace(text, _BETWEEN_WORDS, " ")))
+    return f"lower(trim(regexp_replace({text}, {quoted(_BETWEEN_WORDS)}, ' ')))"
 
 
-def words(text: Column) -> Column:
+def words(text: str) -> str:
     """``plain_words`` as an array, empty for a text without words."""
-    return F.array_remove(F.split(plain_words(F.coalesce(text, F.lit(""))), " "), "")
+    return f"array_remove(split(coalesce({plain_words(text)}, ''), ' '), '')"

@@ -17,7 +17,7 @@ TRAINING_CUTOFF = dt.date(2025, 10, 1)
 
 
 def _headlines_and_model(inputs: Inputs, cutoff: dt.date) -> tuple[DataFrame, sentiment.ToneModel]:
-    headlines = materialize(Models(inputs).articles.select("ticker", "url", "title", "published_at", "published_date"))
+    headlines = materialize(Models(inputs).headlines.select("ticker", "url", "title", "published_at", "published_date"))
     return headlines, sentiment.ToneModel(sentiment.labelled_titles(headlines, inputs.read("headline_labels"), cutoff))
 
 

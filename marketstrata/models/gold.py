@@ -1,6 +1,6 @@
 """Gold: the tables that dashboards and analysts read."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.numbers import round_half_away
@@ -13,35 +13,35 @@ LONG_FRAME = 30
 
 PERFORMANCE_VALUES = ("close", "volume", "avg_close_7d", "avg_close_30d", "total_volume_7d", "avg_daily_return_7d")
 
+# The window over a ticker's rows. Use it only where a ticker has one row per day, so that the
+# calendar bounds what a single task receives.
+HISTORY = "PARTITION BY ticker ORDER BY date"
 
-def ticker_history() -> WindowSpec:
-    """A ticker's rows in date order. Use it on frames with one row per ticker and day."""
-    return Window.partitionBy("ticker").orderBy("date")
 
-
-def last_bars(count: int) -> WindowSpec:
-    """The current bar and the ticker's ``count - 1`` bars before it, or as many as there are."""
-    return ticker_history().rowsBetween(1 - count, Window.currentRow)
+def last_bars(count: int) -> str:
+    """The window of the current bar and the ticker's ``count - 1`` before it, or as many as there are."""
+    return f"{HISTORY} ROWS {count - 1} PRECEDING"
 
 
 def daily_article_counts(articles: DataFrame) -> DataFrame:
     """``article_count`` per ticker and publication ``date``, without undated articles."""
-    dated = articles.where(F.col("published_at").isNotNull())
-    return dated.groupBy("ticker", F.col("published_date").alias("date")).agg(F.count("*").alias("article_count"))
+    dated = articles.where("published_at IS NOT NULL")
+    return dated.groupBy("ticker", F.expr("published_date AS date")).agg(F.expr("count(*) AS article_count"))
 
 
 def daily_summary(bars: DataFrame, article_counts: DataFrame) -> DataFrame:
     """Each bar with the number of articles published on its day.
 
     ``article_counts`` is ``daily_article_counts`` or the news volume table. A bar's date is the
-    exchange's and an article's is UTC, and news on a day without a bar counts nowhere.
+    exchange's and an article's is UTC, and news on a day without a bar counts nowhere. Silver bars
+    and the counts are both partitioned by ticker and day already, so the join adds no shuffle.
     """
-    return bars.join(article_counts.select(*BAR_KEY, "article_count"), list(BAR_KEY), "left").select(
+    return bars.join(article_counts.hint("merge"), list(BAR_KEY), "left").selectExpr(
         *BAR_KEY,
         *BAR_VALUES,
         "daily_return_pct",
         "price_range",
-        F.coalesce("article_count", F.lit(0)).alias("news_article_count"),
+        "coalesce(article_count, 0) AS news_article_count",
         "ingested_at",
     )
 
@@ -49,18 +49,23 @@ def daily_summary(bars: DataFrame, article_counts: DataFrame) -> DataFrame:
 def ticker_performance(bars: DataFrame, *carried: str) -> DataFrame:
     """Rolling close, volume and return per bar, plus any ``carried`` columns, from one sort."""
     short, long = last_bars(SHORT_FRAME), last_bars(LONG_FRAME)
-    rolling = bars.select(
+    rolling = bars.selectExpr(
+        "*",
+        f"avg(close) OVER ({short}) AS short_close",
+        f"avg(close) OVER ({long}) AS long_close",
+        f"sum(volume) OVER ({short}) AS total_volume_7d",
+        f"avg(daily_return_pct) OVER ({short}) AS short_return",
+    )
+    return rolling.selectExpr(
         *BAR_KEY,
         "close",
         "volume",
-        F.avg("close").over(short).alias("avg_close_7d"),
-        F.avg("close").over(long).alias("avg_close_30d"),
-        F.sum("volume").over(short).alias("total_volume_7d"),
-        F.avg("daily_return_pct").over(short).alias("avg_daily_return_7d"),
+        f"{round_half_away('short_close')} AS avg_close_7d",
+        f"{round_half_away('long_close')} AS avg_close_30d",
+        "total_volume_7d",
+        f"{round_half_away('short_return')} AS avg_daily_return_7d",
         *carried,
     )
-    means = ("avg_close_7d", "avg_close_30d", "avg_daily_return_7d")
-    return rolling.withColumns({mean: round_half_away(F.col(mean)) for mean in means})
 
 
 def news_volume(articles: DataFrame) -> DataFrame:
@@ -69,23 +74,23 @@ def news_volume(articles: DataFrame) -> DataFrame:
     A ticker's undated articles form a row with a null date. Only the distinct publisher names of
     a day are gathered, never its articles.
     """
-    return articles.groupBy("ticker", F.col("published_date").alias("date")).agg(
-        F.count("*").alias("article_count"),
-        F.array_join(F.sort_array(F.collect_set("source")), ", ").alias("sources"),
-        F.min("published_at").alias("earliest_article"),
-        F.max("published_at").alias("latest_article"),
+    return articles.groupBy("ticker", F.expr("published_date AS date")).agg(
+        F.expr("count(*) AS article_count"),
+        F.expr("array_join(sort_array(collect_set(source)), ', ') AS sources"),
+        F.expr("min(published_at) AS earliest_article"),
+        F.expr("max(published_at) AS latest_article"),
     )
 
 
 def latest_performance(bars: DataFrame) -> DataFrame:
     """One row per ticker: its newest close, the close before it and the rolling metrics so far."""
-    age, close = F.col("age"), F.col("close")
-    newest = top_rows(bars, ["ticker"], [F.desc("date")], LONG_FRAME, position="age")
+    short_close = f"avg(close) FILTER (WHERE age <= {SHORT_FRAME})"
+    newest = top_rows(bars, ["ticker"], "date DESC", LONG_FRAME, position="age")
     return newest.groupBy("ticker").agg(
-        F.max("date").alias("date"),
-        F.min_by(close, age).alias("close"),
-        F.max_by(close, F.when(age <= 2, age)).alias("previous_close"),
-        round_half_away(F.avg(F.when(age <= SHORT_FRAME, close))).alias("avg_close_7d"),
-        round_half_away(F.avg(close)).alias("avg_close_30d"),
-        F.sum(F.when(age <= SHORT_FRAME, F.col("volume"))).alias("total_volume_7d"),
+        F.expr("max(date) AS date"),
+        F.expr("min_by(close, age) AS close"),
+        F.expr("max_by(close, age) FILTER (WHERE age <= 2) AS previous_close"),
+        F.expr(f"{round_half_away(short_close)} AS avg_close_7d"),
+        F.expr(f"{round_half_away('avg(close)')} AS avg_close_30d"),
+        F.expr(f"sum(volume) FILTER (WHERE age <= {SHORT_FRAME}) AS total_volume_7d"),
     )

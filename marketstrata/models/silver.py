@@ -10,12 +10,11 @@ however often it is polled, the calendar bounds every later window over a ticker
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketstrata.functions.epochs import day_of_millis, utc_time
 from marketstrata.functions.numbers import finite, percent_change, round_half_away
-from marketstrata.models.bronze import PRICES, TEXTS
+from marketstrata.functions.text import quoted
+from marketstrata.models.bronze import LOAD_TIME, PRICES, PUBLICATION_TIME, TEXTS, TRADING_DAY
 from marketstrata.operators.selection import greatest_rows
 
 BAR_KEY = ("ticker", "date")
@@ -25,69 +24,64 @@ ARTICLE_KEY = ("ticker", "url")
 
 # The load stamp decides; the other columns break ties, so that row order never does.
 BAR_PRECEDENCE = ("ingested_at", "volume", "close", "open", "high", "low")
-ARTICLE_PRECEDENCE = ("ingested_at", "published_at", "title", "source", "description")
+TEXT_PRECEDENCE = ("title", "source", "description")
+ARTICLE_PRECEDENCE = ("ingested_at", "published_at", *TEXT_PRECEDENCE)
 
 # The title that the news provider gives to an article it has withdrawn.
 RETRACTED_TITLE = "[Removed]"
 
+# NaN and infinite prices count as missing.
+FINITE_PRICES = tuple(f"{finite(price)} AS {price}" for price in PRICES)
+# A bar shows trading if it has volume and a close.
+IS_TRADED = "(volume > 0 AND close IS NOT NULL)"
+# An untrimmed article is readable if it has a headline and has not been withdrawn.
+IS_READABLE = f"(title IS NOT NULL AND trim(title) != '' AND title != {quoted(RETRACTED_TITLE)})"
+# A bar's move from open to close in percent; null without an open to divide by.
+DAILY_RETURN_PCT = round_half_away(percent_change("close", "open"))
 
-def finite_prices(bars: DataFrame) -> DataFrame:
-    """The bars with NaN and infinite prices set to null."""
-    return bars.withColumns({price: finite(F.col(price)) for price in PRICES})
 
-
-def bar_versions(raw_prices: DataFrame) -> DataFrame:
+def bar_versions(raw_prices: DataFrame, *carried: str) -> DataFrame:
     """Every raw bar under its key, with finite prices. The load stamp stays an epoch number."""
-    return finite_prices(raw_prices).withColumn("date", day_of_millis(F.col("date")))
+    return raw_prices.selectExpr("ticker", TRADING_DAY, *FINITE_PRICES, "volume", "ingested_at", *carried)
 
 
-def newest_bars(raw_prices: DataFrame, within: Sequence[str] = (), **measures: Column) -> DataFrame:
+def newest_bars(raw_prices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The newest version of each bar, good or bad, separately for each value of ``within``."""
-    newest = greatest_rows(bar_versions(raw_prices), (*BAR_KEY, *within), BAR_PRECEDENCE, **measures)
-    return newest.withColumn("ingested_at", utc_time(F.col("ingested_at")))
-
-
-def newest_articles(raw_news: DataFrame, within: Sequence[str] = (), **measures: Column) -> DataFrame:
-    """The newest version of each article, untrimmed, separately for each value of ``within``."""
-    newest = greatest_rows(raw_news, (*ARTICLE_KEY, *within), ARTICLE_PRECEDENCE, **measures)
-    return newest.withColumns({name: utc_time(F.col(name)) for name in ("published_at", "ingested_at")})
-
-
-def is_traded() -> Column:
-    """Whether a bar shows trading: it has volume and a close."""
-    return (F.col("volume") > 0) & F.col("close").isNotNull()
-
+    key = (*BAR_KEY, *within)
+    newest = greatest_rows(bar_versions(raw_prices, *within), key, BAR_PRECEDENCE)
+    return newest.selectExpr(*key, *BAR_VALUES, LOAD_TIME)
 
-def is_readable() -> Column:
-    """Whether an untrimmed article has a headline and has not been withdrawn."""
-    title = F.col("title")
-    return title.isNotNull() & (F.trim(title) != "") & (title != RETRACTED_TITLE)
 
+def newest_articles(raw_news: DataFrame, within: Sequence[str] = (), through: str = "description") -> DataFrame:
+    """The newest version of each article, untrimmed, separately for each value of ``within``.
 
-def daily_return_pct() -> Column:
-    """A bar's move from open to close in percent; null without an open to divide by."""
-    return round_half_away(percent_change(F.col("close"), F.col("open")))
+    Only the texts of ``TEXT_PRECEDENCE`` up to ``through`` are returned. The later ones merely
+    settle ties in which the earlier ones are equal, so they need not be read or shuffled.
+    """
+    key, texts = (*ARTICLE_KEY, *within), TEXT_PRECEDENCE[: TEXT_PRECEDENCE.index(through) + 1]
+    newest = greatest_rows(raw_news, key, ("ingested_at", "published_at", *texts))
+    return newest.selectExpr(*key, *texts, PUBLICATION_TIME, LOAD_TIME)
 
 
 def clean_bars(newest: DataFrame) -> DataFrame:
     """The traded ones among newest versions, with their return and range."""
-    return newest.where(is_traded()).select(
+    return newest.where(IS_TRADED).selectExpr(
         *BAR_KEY,
         *BAR_VALUES,
-        daily_return_pct().alias("daily_return_pct"),
-        round_half_away(F.col("high") - F.col("low")).alias("price_range"),
+        f"{DAILY_RETURN_PCT} AS daily_return_pct",
+        f"{round_half_away('high - low')} AS price_range",
         "ingested_at",
     )
 
 
-def clean_articles(newest: DataFrame, *carried: Column) -> DataFrame:
-    """The readable ones among newest versions, trimmed and dated, plus any ``carried`` columns."""
-    return newest.where(is_readable()).select(
+def clean_articles(newest: DataFrame, *carried: str) -> DataFrame:
+    """The readable ones among newest versions, trimmed and dated, plus any ``carried`` expressions."""
+    return newest.where(IS_READABLE).selectExpr(
         "ticker",
-        *(F.trim(text).alias(text) for text in TEXTS),
+        *(f"trim({text}) AS {text}" for text in TEXTS if text in newest.columns),
         "published_at",
         "ingested_at",
-        F.col("published_at").cast("date").alias("published_date"),
+        "date(published_at) AS published_date",
         *carried,
     )
 
@@ -97,6 +91,6 @@ def bars(raw_prices: DataFrame) -> DataFrame:
     return clean_bars(newest_bars(raw_prices))
 
 
-def articles(raw_news: DataFrame) -> DataFrame:
-    """The silver news model: one row per ticker and readable article."""
-    return clean_articles(newest_articles(raw_news))
+def articles(raw_news: DataFrame, through: str = "description") -> DataFrame:
+    """The silver news model: one row per ticker and readable article. See ``newest_articles``."""
+    return clean_articles(newest_articles(raw_news, through=through))

@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketstrata.operators.joins import join_on_key
 
-def _keyed(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    return rows.select(F.struct(*key).alias("_key"), F.struct(*rows.drop(*key).columns).alias(name))
 
-
-def same_key(key: Sequence[str], left: str, right: str) -> list[Column]:
-    """A join condition between two aliased frames under which null keys match each other."""
-    return [F.col(f"{left}.{column}").eqNullSafe(F.col(f"{right}.{column}")) for column in key]
+def _packed(rows: DataFrame, key: Sequence[str], side: str) -> DataFrame:
+    values = ", ".join(column for column in rows.columns if column not in key)
+    return rows.selectExpr(*(f"{column} AS {side}_{column}" for column in key), f"struct({values}) AS {side}")
 
 
 def compare(before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
@@ -21,23 +19,26 @@ def compare(before: DataFrame, after: DataFrame, key: Sequence[str], compared: S
     ``change`` is ``insert``, ``delete``, ``update`` if a ``compared`` column differs, or ``keep``.
     Nulls equal each other, in keys and in values.
     """
-    old, new = (F.struct(*(f"{side}.{column}" for column in compared)) for side in ("old", "new"))
-    change = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.col("new").isNull(), "delete")
-        .when(old.eqNullSafe(new), "keep")
-        .otherwise("update")
+    same_key = " AND ".join(f"old_{column} <=> new_{column}" for column in key)
+    same_values = " AND ".join(f"old.{column} <=> new.{column}" for column in compared)
+    both = _packed(before, key, "old").join(_packed(after, key, "new"), F.expr(same_key), "full")
+    return both.selectExpr(
+        *(f"coalesce(new_{column}, old_{column}) AS {column}" for column in key),
+        f"""CASE WHEN old IS NULL THEN 'insert'
+                 WHEN new IS NULL THEN 'delete'
+                 WHEN {same_values} THEN 'keep'
+                 ELSE 'update' END AS change""",
+        "old",
+        "new",
     )
-    both = _keyed(before, key, "old").join(_keyed(after, key, "new"), "_key", "full")
-    return both.select("_key.*", change.alias("change"), "old", "new")
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletes among the rows of ``compare``."""
-    return compare(before, after, key, compared).where(F.col("change") != "keep")
+    return compare(before, after, key, compared).where("change != 'keep'")
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` after the inserts, updates and deletes of ``changed_rows``."""
-    untouched = rows.alias("stored").join(changes.alias("changed"), same_key(key, "stored", "changed"), "left_anti")
-    return untouched.unionByName(changes.where(F.col("change") != "delete").select(*key, "new.*"))
+    untouched = join_on_key(rows, changes.selectExpr(*key), key, "left_anti")
+    return untouched.unionByName(changes.where("change != 'delete'").selectExpr(*key, "new.*"))

@@ -10,6 +10,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketstrata.operators.joins import join_on_key
 from marketstrata.operators.overlap import Pairing
 from marketstrata.sources.scratch import materialize
 
@@ -17,18 +18,17 @@ _STEPS_PER_CHECKPOINT = 6
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    turned = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return edges.select(F.inline(F.array(F.struct("node", "other"), turned)))
+    return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")), "node")
+    return join_on_key(edges, edges.groupBy("node").agg(F.expr("least(min(other), node) AS least")), ["node"])
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
-    return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(F.expr("min(other) < node AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -37,13 +37,12 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which flatten even a long chain in a logarithmic number of passes.
     """
-    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("other"))
-    edges = materialize(edges.where(F.col("node") != F.col("other")))
+    edges = links.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS other")
+    edges = materialize(edges.where("node != other"))
     while not _is_star_forest(edges):
-        greater = _with_least_neighbour(_both_ways(edges)).where(F.col("other") > F.col("node"))
-        lesser = _with_least_neighbour(greater.select(F.col("other").alias("node"), F.col("least").alias("other")))
-        moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-        edges = materialize(lesser.select(moved.alias("node"), F.col("least").alias("other")).distinct())
+        greater = _with_least_neighbour(_both_ways(edges)).where("other > node")
+        lesser = _with_least_neighbour(greater.selectExpr("other AS node", "least AS other"))
+        edges = materialize(lesser.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct())
     return edges.withColumnRenamed("other", "root")
 
 
@@ -53,15 +52,15 @@ def _transitions(pairing: Pairing) -> DataFrame:
     Each member also has a row to itself. It carries the member's state through a step, and takes
     back what the member would otherwise receive from itself through its held-back group.
     """
-    strength = pairing.members.groupBy("member").agg(F.sum(F.greatest(F.col("size") - 1, F.lit(0))).alias("strength"))
-    own = strength.select("member", F.col("member").alias("partner"), F.lit(0).alias("shared"))
-    weights = pairing.direct.unionByName(own)
+    strength = pairing.members.groupBy("member").agg(F.expr("sum(greatest(size - 1, 0)) AS strength"))
+    weights = pairing.direct.unionByName(strength.selectExpr("member", "member AS partner", "0 AS shared"))
     if pairing.held is not None:
-        taken_back = pairing.held.select("member", F.col("member").alias("partner"), F.lit(-1).alias("shared"))
-        to_group = pairing.held.select("member", "group", F.lit(1).alias("shared"))
+        taken_back = pairing.held.selectExpr("member", "member AS partner", "-1 AS shared")
+        to_group = pairing.held.selectExpr("member", "group", "1 AS shared")
         weights = weights.unionByName(taken_back).unionByName(to_group, allowMissingColumns=True)
-    share = F.coalesce(F.try_divide("shared", "strength"), F.lit(0.0))
-    return weights.join(strength, "member").withColumn("share", share).drop("shared", "strength")
+    return join_on_key(weights, strength, ["member"]).selectExpr(
+        "* EXCEPT (shared, strength)", "coalesce(try_divide(shared, strength), 0) AS share"
+    )
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -74,28 +73,23 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 
 
 def _step(state: DataFrame, moves: DataFrame, listeners: DataFrame | None, damping: float, weight: float) -> DataFrame:
-    is_own = F.col("member") == F.col("partner")
-    sent = moves.join(state, "member").withColumns(
-        {
-            "flow": F.col("share") * F.col("rank"),
-            "rank": F.when(is_own, F.col("rank")),
-            "earlier": F.when(is_own, F.col("earlier")),
-        }
+    """The plain next ``estimate``, the ``rank`` extrapolated from it, and the ``earlier`` rank."""
+    sent = join_on_key(moves, state, ["member"]).selectExpr(
+        "* EXCEPT (rank, earlier)",
+        "share * rank AS flow",
+        "if(member = partner, rank, NULL) AS rank",
+        "if(member = partner, earlier, NULL) AS earlier",
     )
-    totals = (F.sum("flow").alias("flow"), F.max("rank").alias("rank"), F.max("earlier").alias("earlier"))
     if listeners is not None:
-        relayed = sent.groupBy("partner", "group").agg(*totals).join(listeners, "group", "left")
-        sent = relayed.withColumn("partner", F.coalesce("partner", "listener"))
-    estimate = (1 - damping) + damping * F.col("flow")
-    return (
-        sent.groupBy("partner")
-        .agg(*totals)
-        .select(
-            F.col("partner").alias("member"),
-            estimate.alias("estimate"),
-            (weight * estimate + (1 - weight) * F.col("earlier")).alias("rank"),
-            F.col("rank").alias("earlier"),
-        )
+        totals = map(F.expr, ("sum(flow) AS flow", "max(rank) AS rank", "max(earlier) AS earlier"))
+        pooled = sent.groupBy("partner", "group").agg(*totals)
+        relayed = listeners.join(pooled.drop("partner"), "group")
+        sent = pooled.where("partner IS NOT NULL").unionByName(relayed)
+    estimate = f"(1 - {damping}D + {damping}D * sum(flow))"
+    return sent.groupBy(F.expr("partner AS member")).agg(
+        F.expr(f"{estimate} AS estimate"),
+        F.expr(f"{weight}D * {estimate} + (1 - {weight}D) * max(earlier) AS rank"),
+        F.expr("max(rank) AS earlier"),
     )
 
 
@@ -108,18 +102,17 @@ def pagerank(pairing: Pairing, damping: float = 0.85, tolerance: float = 1e-3) -
     plain step divided by 1 - d; the iteration ends when that is within ``tolerance``.
     """
     moves = materialize(_transitions(pairing))
-    listeners = None
-    if pairing.held is not None:
-        listeners = materialize(pairing.wide_partners.withColumnRenamed("partner", "listener"))
+    listeners = None if pairing.held is None else materialize(pairing.wide_partners)
+    # A step that relays through groups reads its state twice, so such steps are not chained.
+    chained = _STEPS_PER_CHECKPOINT if listeners is None else 1
     # The fixed point averages 1 over linked members, and is 1 - d for the others.
-    start = F.when(F.max("size") > 1, 1.0).otherwise(1 - damping)
-    state = pairing.members.groupBy("member").agg(start.alias("rank"), start.alias("earlier"))
-    total = state.agg(F.sum("rank")).scalar()
+    start = pairing.members.groupBy("member").agg(F.expr(f"if(max(size) > 1, 1, 1 - {damping}D) AS rank"))
+    state, total = start.selectExpr("*", "rank AS earlier"), start.selectExpr("sum(rank)").scalar()
 
     weights, change = _chebyshev_weights(damping), float("inf")
     while change > tolerance * (1 - damping):
-        for weight in islice(weights, _STEPS_PER_CHECKPOINT):
+        for weight in islice(weights, chained):
             state = _step(state, moves, listeners, damping, weight)
         state = materialize(state)
-        change = state.agg(F.max(F.abs(F.col("estimate") - F.col("earlier")))).first()[0] or 0.0
+        (change,) = state.selectExpr("coalesce(max(abs(estimate - earlier)), 0)").first()
     return state.select("member", (F.col("estimate") / total).alias("score"))

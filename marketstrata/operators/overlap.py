@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.operators.joins import striped_join
+from marketstrata.operators.joins import join_on_key, striped_join
 from marketstrata.operators.selection import top_rows
 from marketstrata.sources.scratch import materialize
 
@@ -22,9 +22,10 @@ _PAIR = ["member", "partner"]
 
 def memberships(rows: DataFrame, member: str, group: str) -> DataFrame:
     """The distinct (``member``, ``group``) pairs with the group's ``size``, which is 0 for a null group."""
-    pairs = rows.select(F.col(member).alias("member"), F.col(group).alias("group")).distinct()
-    sizes = pairs.groupBy("group").agg(F.count("group").alias("size")).withColumnRenamed("group", "_sized")
-    return materialize(pairs.join(sizes, F.col("group").eqNullSafe(F.col("_sized"))).drop("_sized"))
+    pairs = rows.selectExpr(f"{member} AS member", f"{group} AS group").distinct()
+    # Counting the members, rather than the rows, lets both sides of the join share one shuffle.
+    sizes = pairs.groupBy("group").agg(F.expr("count(member, group) AS size"))
+    return materialize(join_on_key(pairs, sizes, ["group"]))
 
 
 @dataclass(frozen=True)
@@ -42,20 +43,20 @@ class Pairing:
     @property
     def wide_partners(self) -> DataFrame:
         """Every member of a held-back group, as ``partner``."""
-        in_held_group = self.members.join(self.held.select("group").distinct(), "group")
-        return in_held_group.select(F.col("member").alias("partner"), "group")
+        in_held_group = join_on_key(self.members, self.held.select("group").distinct(), ["group"], "left_semi")
+        return in_held_group.selectExpr("member AS partner", "group")
 
 
 def pair_up(members: DataFrame, hold_back: int, wide_above: int = WIDE_ABOVE) -> Pairing:
     """Pair ``memberships``, leaving out up to ``hold_back`` of each member's widest groups."""
-    shared = members.where(F.col("size") > 1)
-    wide = shared.where(F.col("size") > wide_above)
+    shared = members.where("size > 1")
+    wide = shared.where(f"size > {wide_above}")
     held, expanded = None, shared
     if hold_back and not wide.isEmpty():
-        held = top_rows(wide, ["member"], [F.desc("size"), F.asc("group")], hold_back).drop("position")
+        held = top_rows(wide, ["member"], "size DESC, group", hold_back).drop("position")
         expanded = shared.join(held, ["member", "group"], "left_anti")
     pairs = striped_join(expanded, shared.withColumnRenamed("member", "partner"), "group", "size")
-    direct = pairs.where(F.col("member") != F.col("partner")).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    direct = pairs.where("member != partner").groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
     return Pairing(members, direct, held)
 
 
@@ -66,12 +67,12 @@ def overlaps(members: DataFrame, at_least: int, wide_above: int = WIDE_ABOVE) ->
     held-back groups need checking only for pairs that were found without them.
     """
     pairing = pair_up(members, at_least - 1, wide_above)
-    pairs = pairing.direct.where(F.col("member") < F.col("partner"))
+    pairs = pairing.direct.where("member < partner")
     if pairing.held is not None:
         also_shared = pairs.join(pairing.held, "member").join(pairing.wide_partners, ["partner", "group"], "left_semi")
-        pairs = pairs.unionByName(also_shared.select(*_PAIR, F.lit(1).alias("shared")))
-        pairs = pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-    return pairs.where(F.col("shared") >= at_least)
+        pairs = pairs.unionByName(also_shared.selectExpr(*_PAIR, "1 AS shared"))
+        pairs = pairs.groupBy(*_PAIR).agg(F.expr("sum(shared) AS shared"))
+    return pairs.where(f"shared >= {at_least}")
 
 
 def partner_counts(pairing: Pairing) -> DataFrame:
@@ -79,9 +80,9 @@ def partner_counts(pairing: Pairing) -> DataFrame:
 
     That group counts by its size, and the direct partners count if they are outside it.
     """
-    counted = pairing.direct.select(*_PAIR, F.lit(1).alias("partners"))
+    counted = pairing.direct.selectExpr(*_PAIR, "1 AS partners")
     if pairing.held is not None:
-        placed = counted.join(pairing.held, "member", "left")
+        placed = join_on_key(counted, pairing.held, ["member"], "left")
         outside = placed.join(pairing.wide_partners, ["partner", "group"], "left_anti").select("member", "partners")
-        counted = outside.unionByName(pairing.held.select("member", (F.col("size") - 1).alias("partners")))
-    return counted.groupBy("member").agg(F.sum("partners").alias("partners"))
+        counted = outside.unionByName(pairing.held.selectExpr("member", "size - 1 AS partners"))
+    return counted.groupBy("member").agg(F.expr("sum(partners) AS partners"))

@@ -1,14 +1,13 @@
 """Keeping an expensive expression from being evaluated again and again."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but later filters read the result instead of repeating the expression.
+def with_computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a column whose ``expression`` later filters will not repeat.
 
     Spark pushes a filter below a projection by pasting in the expressions it mentions, so a filter
     on three fields of a parsed document parses it three more times. It cannot push a filter below
     the generator that yields its input, and exploding one element is the cheapest generator.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")

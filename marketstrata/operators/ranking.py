@@ -6,30 +6,28 @@ are numbered inside their band, and the sizes of the earlier bands supply the of
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.sources.scratch import materialize
 
 
-def _rows_before(weight: str, group: Sequence[str], order: Column) -> Column:
-    return F.sum(weight).over(Window.partitionBy(*group).orderBy(order)) - F.col(weight)
-
-
 def number_rows(rows: DataFrame, key: str, position: str = "position") -> DataFrame:
     """Number all rows from 1 in the order of their unique ``key``.
 
     The bands are Spark's range partitions. Their limits come from a sample, so they are fixed on
     storage before they are counted; only one count per partition is collected.
     """
-    ordered = rows.repartitionByRange(key).sortWithinPartitions(key)
-    banded = materialize(ordered.withColumns({"_band": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    ordered = materialize(rows).repartitionByRange(key).sortWithinPartitions(key)
+    banded = materialize(
+        ordered.selectExpr("*", "spark_partition_id() AS _band", "monotonically_increasing_id() AS _id")
+    )
     shifts, numbered = [], 0
     for band, first_id, size in sorted(banded.groupBy("_band").agg(F.min("_id"), F.count("*")).collect()):
         shifts += [numbered + 1 - first_id] * (band + 1 - len(shifts))
         numbered += size
-    shift = F.get(F.lit(shifts).cast("ARRAY<BIGINT>"), "_band")
-    return banded.select(*rows.columns, (F.col("_id") + shift).cast("int").alias(position))
+    shift = f"get(cast(array({', '.join(map(str, shifts))}) AS ARRAY<BIGINT>), _band)"
+    return banded.selectExpr(*rows.columns, f"int(_id + {shift}) AS {position}")
 
 
 def rank_descending(rows: DataFrame, group: Sequence[str], value: str, band_width: float) -> DataFrame:
@@ -38,18 +36,26 @@ def rank_descending(rows: DataFrame, group: Sequence[str], value: str, band_widt
     Equal values share a rank and are counted before any window, so a task sees at most the
     distinct values in one ``band_width``, or one row per band. No column used may be null.
     """
-    ties = rows.groupBy(*group, value).agg(F.count("*").alias("_ties"))
-    ties = ties.withColumn("_band", F.floor(F.col(value) / band_width))
-    bands = ties.groupBy(*group, "_band").agg(
-        F.sum("_ties").alias("_size"), F.sum(F.col("_ties") * F.col(value)).alias("_total")
+    rows, per_group = materialize(rows), f"PARTITION BY {', '.join(group)}"
+    ties = rows.groupBy(*group, value).agg(
+        F.expr("count(*) AS _ties"), F.expr(f"floor({value} / {band_width}D) AS _band")
+    )
+    bands = (
+        ties.groupBy(*group, "_band")
+        .agg(F.expr("sum(_ties) AS _size"), F.expr(f"sum(_ties * {value}) AS _total"))
+        .selectExpr(
+            *group,
+            "_band",
+            f"sum(_size) OVER ({per_group} ORDER BY _band DESC) - _size AS _offset",
+            f"sum(_size) OVER ({per_group}) AS group_size",
+            f"sum(_total) OVER ({per_group}) AS group_total",
+        )
     )
-    bands = bands.select(
+    ranks = ties.join(bands, [*group, "_band"]).selectExpr(
         *group,
-        "_band",
-        _rows_before("_size", group, F.desc("_band")).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(*group)).alias("group_size"),
-        F.sum("_total").over(Window.partitionBy(*group)).alias("group_total"),
+        value,
+        f"_offset + sum(_ties) OVER ({per_group}, _band ORDER BY {value} DESC) - _ties + 1 AS rank",
+        "group_size",
+        "group_total",
     )
-    rank = F.col("_offset") + _rows_before("_ties", [*group, "_band"], F.desc(value)) + 1
-    ranks = ties.join(bands, [*group, "_band"]).select(*group, value, rank.alias("rank"), "group_size", "group_total")
     return rows.join(ranks, [*group, value])

@@ -1,9 +1,9 @@
 """Ordinary least squares on two regressors, from one aggregation."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketstrata.functions.statistics import varies
+from marketstrata.functions.text import quoted
 
 # Regressors whose squared correlation is this close to 1 differ only by floating-point noise.
 _COLLINEAR = 1e-12
@@ -14,38 +14,36 @@ def fit_plane(rows: DataFrame, target: str, first: str, second: str) -> DataFram
 
     The normal equations are solved on centred moments, which Spark accumulates stably. Estimates
     are null when the fit is not unique; a library solver would return an arbitrary one instead.
+    Below, y is the target, a and b are the regressors, and two letters name their covariance.
     """
-    sides = {"y": F.col(target), "a": F.col(first), "b": F.col(second)}
-    moments = rows.agg(
-        F.count("*").alias("observations"),
-        (varies(sides["a"]) & varies(sides["b"])).alias("regressors_vary"),
-        varies(sides["y"]).alias("target_varies"),
-        *(F.avg(side).alias(f"mean_{name}") for name, side in sides.items()),
-        *(F.covar_pop(sides[one], sides[two]).alias(one + two) for one, two in ("aa", "ab", "bb", "ay", "by", "yy")),
+    moments = rows.selectExpr(f"{target} AS y", f"{first} AS a", f"{second} AS b").selectExpr(
+        "count(*) AS observations",
+        *(f"{varies(side)} AS {side}_varies" for side in "yab"),
+        *(f"avg({side}) AS mean_{side}" for side in "yab"),
+        *(f"covar_pop({one}, {two}) AS {one}{two}" for one, two in ("aa", "ab", "bb", "ya", "yb", "yy")),
     )
-    aa, ab, bb, ay, by, yy = map(F.col, ("aa", "ab", "bb", "ay", "by", "yy"))
-    mean_a, mean_b, slope_a, slope_b = map(F.col, ("mean_a", "mean_b", "slope_a", "slope_b"))
-    determinant, unexplained = F.col("determinant"), F.col("unexplained")
-    unique = F.col("regressors_vary") & (ab * ab < (1 - _COLLINEAR) * aa * bb)
+    unique = f"a_varies AND b_varies AND ab * ab < (1 - {_COLLINEAR}) * aa * bb"
     solved = (
-        moments.withColumn("determinant", F.when(unique, aa * bb - ab * ab))
-        .withColumns({"slope_a": (bb * ay - ab * by) / determinant, "slope_b": (aa * by - ab * ay) / determinant})
-        .withColumn("unexplained", F.abs(yy - slope_a * ay - slope_b * by))
+        moments.selectExpr("*", f"if({unique}, aa * bb - ab * ab, NULL) AS determinant")
+        .selectExpr("*", "(bb * ya - ab * yb) / determinant AS slope_a", "(aa * yb - ab * ya) / determinant AS slope_b")
+        .selectExpr("*", "abs(yy - slope_a * ya - slope_b * yb) AS unexplained")
     )
 
     # Each term's coefficient, and its entry on the diagonal of the inverse moment matrix.
     terms = {
         "intercept": (
-            F.col("mean_y") - slope_a * mean_a - slope_b * mean_b,
-            1 + (mean_a * mean_a * bb - 2 * mean_a * mean_b * ab + mean_b * mean_b * aa) / determinant,
+            "mean_y - slope_a * mean_a - slope_b * mean_b",
+            "1 + (mean_a * mean_a * bb - 2 * mean_a * mean_b * ab + mean_b * mean_b * aa) / determinant",
         ),
-        first: (slope_a, bb / determinant),
-        second: (slope_b, aa / determinant),
+        first: ("slope_a", "bb / determinant"),
+        second: ("slope_b", "aa / determinant"),
     }
-    noise = F.try_divide(unexplained, F.col("observations") - len(terms))
-    estimates = [
-        F.struct(F.lit(term).alias("term"), value.alias("coefficient"), F.sqrt(noise * inverse).alias("std_error"))
-        for term, (value, inverse) in terms.items()
-    ]
-    r_squared = F.when(F.col("target_varies"), 1 - F.try_divide(unexplained, yy))
-    return solved.select(F.inline(F.array(*estimates)), "observations", r_squared.alias("r_squared"))
+    noise = f"try_divide(unexplained, observations - {len(terms)})"
+    estimates = ", ".join(
+        f"{quoted(term)}, {value}, sqrt({noise} * ({inverse}))" for term, (value, inverse) in terms.items()
+    )
+    return solved.selectExpr(
+        f"stack({len(terms)}, {estimates}) AS (term, coefficient, std_error)",
+        "observations",
+        "if(y_varies, 1 - try_divide(unexplained, yy), NULL) AS r_squared",
+    )

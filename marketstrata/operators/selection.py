@@ -2,32 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_LISTED_KEYS = 1_000
+_MAX_LISTED_KEYS = 100
 
 
-def greatest_rows(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], **measures: Column) -> DataFrame:
-    """Each key's greatest row by the ``precedence`` columns, nulls lowest.
+def top_rows(rows: DataFrame, key: Sequence[str], order: str, count: int, position: str = "position") -> DataFrame:
+    """Each key's first ``count`` rows by the SQL sort ``order``, numbered from 1 in ``position``.
 
-    The result has the key, the precedence columns and any further aggregate ``measures``. Because
-    it is an aggregation, a key with very many copies sends one row per task through the shuffle.
+    Spark plans this as a ``WindowGroupLimit`` on both sides of the shuffle. However many rows a
+    key has, each task sends on only ``count`` of them.
     """
-    greatest = F.max(F.struct(*precedence)).alias("_greatest")
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.groupBy(*key).agg(greatest, *named).select(*key, "_greatest.*", *measures)
+    number = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
+    return rows.selectExpr("*", f"{number} AS {position}").where(f"{position} <= {count:d}")
 
 
-def top_rows(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, position: str = "position"
-) -> DataFrame:
-    """Each key's first ``count`` rows in ``order``, numbered from 1 in ``position``.
+def greatest_rows(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by the ``precedence`` columns, nulls lowest.
 
-    Spark applies the limit on both sides of the shuffle, so a key sends ``count`` rows per task.
+    Other columns are dropped, since nothing would settle a tie between their values.
     """
-    numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return numbered.where(F.col(position) <= count)
+    order = ", ".join(f"{column} DESC NULLS LAST" for column in precedence)
+    return top_rows(rows, key, order, 1).selectExpr(*key, *precedence)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, max_listed: int = _MAX_LISTED_KEYS) -> DataFrame:

@@ -7,26 +7,32 @@ window that sees one row per block.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import floor_div
+from marketstrata.operators.joins import broadcast_if_small
 from marketstrata.operators.selection import greatest_rows
+from marketstrata.sources.scratch import materialize
 
 _ROWS_FOR_ONE_TASK = 100_000
 
 
+def _in_order(group: Sequence[str], order: str) -> str:
+    return f"PARTITION BY {', '.join(group)} ORDER BY {order}"
+
+
+def _with_block(rows: DataFrame, stamp: str, span: int) -> DataFrame:
+    return rows.selectExpr("*", f"{floor_div(stamp, span)} AS _block")
+
+
 def consecutive_stamps(rows: DataFrame, key: str, stamp: str, span: int) -> DataFrame:
     """Each distinct ``stamp`` of a key, except its first, with the ``previous`` one."""
-    stamps = rows.select(key, stamp).distinct().withColumn("_block", floor_div(F.col(stamp), span))
-    inside = F.lag(stamp).over(Window.partitionBy(key, "_block").orderBy(stamp))
-    across = F.lag("_last").over(Window.partitionBy(key).orderBy(stamp))
-    blocks = stamps.groupBy(key, "_block").agg(F.min(stamp).alias(stamp), F.max(stamp).alias("_last"))
-    return (
-        stamps.select(key, stamp, inside.alias("previous"))
-        .unionByName(blocks.select(key, stamp, across.alias("previous")))
-        .where(F.col("previous").isNotNull())
-    )
+    stamps = _with_block(rows.selectExpr(key, stamp).distinct(), stamp, span)
+    blocks = stamps.groupBy(key, "_block").agg(F.expr(f"min({stamp}) AS {stamp}"), F.expr(f"max({stamp}) AS _last"))
+    inside = stamps.selectExpr(key, stamp, f"lag({stamp}) OVER ({_in_order([key, '_block'], stamp)}) AS previous")
+    across = blocks.selectExpr(key, stamp, f"lag(_last) OVER ({_in_order([key], stamp)}) AS previous")
+    return inside.unionByName(across).where("previous IS NOT NULL")
 
 
 def value_runs(
@@ -40,65 +46,70 @@ def value_runs(
     """Collapse each key's history into runs during which its ``values`` stay the same.
 
     Of the rows that share a stamp, the greatest by ``values`` counts. A run has its number ``run``
-    from 1, its ``length`` in stamps, its ``start``, and as ``end`` the start of the next run.
-    Only keys with more than ``crowded_above`` rows pay for being cut into blocks.
+    from 1, its ``length`` in stamps, its first stamp ``since``, and as ``until`` that of the next
+    run. Only keys with more than ``crowded_above`` rows pay for being cut into blocks.
     """
     key = list(key)
-
-    def in_one_task(quiet: DataFrame) -> DataFrame:
-        return _runs(greatest_rows(quiet.repartition(*key), [*key, stamp], values), key, stamp, values)
-
-    crowded = rows.groupBy(*key).count().where(F.col("count") > crowded_above)
-    if crowded.isEmpty():
-        return in_one_task(rows)
+    crowded = materialize(rows.groupBy(*key).count().where(f"count > {crowded_above}").drop("count"))
+    (crowded_bytes,) = crowded.selectExpr("sum(64 + octet_length(to_json(struct(*))))").first()
+    if not crowded_bytes:
+        return _runs(rows, key, stamp, values)
+    crowded = broadcast_if_small(crowded, crowded_bytes)
+    quiet = _runs(rows.join(crowded, key, "left_anti"), key, stamp, values)
     busy = greatest_rows(rows.join(crowded, key, "left_semi"), [*key, stamp], values)
-    pieces = _runs(busy.withColumn("_block", floor_div(F.col(stamp), span)), [*key, "_block"], stamp, values)
-    return in_one_task(rows.join(crowded, key, "left_anti")).unionByName(_connect_blocks(pieces, key, values))
+    pieces = materialize(_runs(_with_block(busy, stamp, span), [*key, "_block"], stamp, values))
+    return quiet.unionByName(_connect_blocks(pieces, key, values))
 
 
 def _runs(rows: DataFrame, group: Sequence[str], stamp: str, values: Sequence[str]) -> DataFrame:
-    history = Window.partitionBy(*group).orderBy(stamp)
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    state = F.struct(*values)
-    marked = rows.withColumns(
-        {
-            "_index": F.row_number().over(history),
-            "_total": F.count("*").over(whole),
-            "_changed": ~state.eqNullSafe(F.lag(state).over(history)),
-        }
-    )
-    return marked.where("_changed").select(
-        *group,
-        F.row_number().over(history).alias("run"),
-        *values,
-        (F.coalesce(F.lead("_index").over(history), F.col("_total") + 1) - F.col("_index")).alias("length"),
-        F.col(stamp).alias("start"),
-        F.lead(stamp).over(history).alias("end"),
+    """The runs of each group, from one sort: the three windows all follow the order of the first."""
+    history, listed = _in_order(group, stamp), ", ".join(values)
+    return (
+        rows.selectExpr("*", f"lead({stamp}) OVER ({history}, {listed}) <=> {stamp} AS _outranked")
+        .where("NOT _outranked")
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({history}) AS _index",
+            f"count(*) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _total",
+            f"lag(struct({listed})) OVER ({history}) <=> struct({listed}) AS _unchanged",
+        )
+        .where("NOT _unchanged")
+        .selectExpr(
+            *group,
+            f"row_number() OVER ({history}) AS run",
+            *values,
+            f"coalesce(lead(_index) OVER ({history}), _total + 1) - _index AS length",
+            f"{stamp} AS since",
+            f"lead({stamp}) OVER ({history}) AS until",
+        )
     )
 
 
 def _connect_blocks(pieces: DataFrame, key: list[str], values: Sequence[str]) -> DataFrame:
     """Renumber the runs found per block, and fuse those that go on across a block's edge."""
-    state, in_order = F.struct(*values), Window.partitionBy(*key).orderBy("_block")
-    blocks = pieces.groupBy(*key, "_block").agg(
-        F.min_by(state, "run").alias("_first"),
-        F.max_by(state, "run").alias("_last"),
-        F.count("*").alias("_runs"),
-        F.min("start").alias("_start"),
-    )
-    goes_on = F.col("_first").eqNullSafe(F.lag("_last").over(in_order))
-    links = blocks.withColumn("_new_runs", F.col("_runs") - goes_on.cast("int")).select(
-        *key,
-        "_block",
-        (F.sum("_new_runs").over(in_order) - F.col("_runs")).alias("_offset"),
-        F.lead("_start").over(in_order).alias("_next_start"),
+    state, in_order = f"struct({', '.join(values)})", _in_order(key, "_block")
+    links = (
+        pieces.groupBy(*key, "_block")
+        .agg(
+            F.expr(f"min_by({state}, run) AS _first"),
+            F.expr(f"max_by({state}, run) AS _last"),
+            F.expr("count(*) AS _runs"),
+            F.expr("min(since) AS _since"),
+        )
+        .selectExpr("*", f"_runs - int(_first <=> lag(_last) OVER ({in_order})) AS _new_runs")
+        .selectExpr(
+            *key,
+            "_block",
+            f"sum(_new_runs) OVER ({in_order}) - _runs AS _offset",
+            f"lead(_since) OVER ({in_order}) AS _next_since",
+        )
     )
     return (
         pieces.join(links, [*key, "_block"])
-        .groupBy(*key, (F.col("run") + F.col("_offset")).cast("int").alias("run"), *values)
+        .groupBy(*key, F.expr("int(run + _offset) AS run"), *values)
         .agg(
-            F.sum("length").alias("length"),
-            F.min("start").alias("start"),
-            F.max_by(F.coalesce("end", "_next_start"), "start").alias("end"),
+            F.expr("sum(length) AS length"),
+            F.expr("min(since) AS since"),
+            F.expr("max_by(coalesce(until, _next_since), since) AS until"),
         )
     )

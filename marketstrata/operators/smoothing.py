@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Short enough that the largest weight in a block stays far from overflow for any span above 1.
 _BLOCK = 256
@@ -18,24 +17,24 @@ def with_exponential_averages(
     d^i times a running sum of w x[j] / d^j. The powers would overflow on a long history, so the
     sum restarts every ``block`` rows and the ends of all earlier blocks are folded back in.
     """
-    history = Window.partitionBy(key).orderBy(order)
-    in_block = Window.partitionBy(key, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    index, place = F.col("_index"), F.col("_index") % block
-    decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
+    history = f"PARTITION BY {key} ORDER BY {order}"
+    decays = {name: f"{1 - 2 / (span + 1)}D" for name, span in spans.items()}
 
-    def from_own_block(decay: float) -> Column:
-        weight = F.when(index == 0, 1.0).otherwise(1 - decay)
-        return F.pow(decay, place) * F.sum(weight * F.col(value) * F.pow(decay, -place)).over(in_block)
+    def from_own_block(decay: str) -> str:
+        term = f"if(_index = 0, 1, 1 - {decay}) * {value} * pow({decay}, -_place)"
+        in_block = f"PARTITION BY {key}, _block ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+        return f"pow({decay}, _place) * sum({term}) OVER ({in_block})"
 
-    def from_earlier_blocks(name: str, decay: float) -> Column:
-        ends = F.collect_list(F.when(place == block - 1, F.col(name))).over(earlier)
-        return F.pow(decay, place + 1) * F.aggregate(ends, F.lit(0.0), lambda past, end: past * decay**block + end)
+    def from_earlier_blocks(name: str, decay: str) -> str:
+        earlier = f"{history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        ends = f"collect_list(if(_place = {block - 1}, {name}, NULL)) OVER ({earlier})"
+        return f"pow({decay}, _place + 1) * aggregate({ends}, 0D, (past, own) -> past * pow({decay}, {block}) + own)"
 
     return (
-        rows.withColumn("_index", F.row_number().over(history) - 1)
-        .withColumn("_block", F.floor(index / block))
-        .withColumns({name: from_own_block(decay) for name, decay in decays.items()})
-        .withColumns({name: F.col(name) + from_earlier_blocks(name, decay) for name, decay in decays.items()})
-        .drop("_index", "_block")
+        rows.selectExpr("*", f"row_number() OVER ({history}) - 1 AS _index")
+        .selectExpr("*", f"div(_index, {block}) AS _block", f"_index % {block} AS _place")
+        .selectExpr("*", *(f"{from_own_block(decay)} AS {name}" for name, decay in decays.items()))
+        .selectExpr(
+            *rows.columns, *(f"{name} + {from_earlier_blocks(name, decay)} AS {name}" for name, decay in decays.items())
+        )
     )
