@@ -1,22 +1,26 @@
 """Bronze: the raw rows with their epoch numbers decoded, and nothing filtered."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import day_of_millis, utc_time
 
 PRICES = ("open", "high", "low", "close")
 TEXTS = ("source", "title", "description", "url")
 
-TRADING_DAY = f"{day_of_millis('date')} AS date"
-LOAD_TIME = f"{utc_time('ingested_at')} AS ingested_at"
-PUBLICATION_TIME = f"{utc_time('published_at')} AS published_at"
-
 
 def decoded_prices(raw_prices: DataFrame) -> DataFrame:
     """Raw bars with the trading day as a date and the load stamp as a UTC time."""
-    return raw_prices.selectExpr("ticker", TRADING_DAY, *PRICES, "volume", LOAD_TIME)
+    return raw_prices.select(
+        "ticker",
+        day_of_millis(F.col("date")).alias("date"),
+        *PRICES,
+        "volume",
+        utc_time(F.col("ingested_at")).alias("ingested_at"),
+    )
 
 
 def decoded_articles(raw_news: DataFrame) -> DataFrame:
     """Raw articles with their publication and load stamps as UTC times."""
-    return raw_news.selectExpr("ticker", *TEXTS, PUBLICATION_TIME, LOAD_TIME)
+    times = [utc_time(F.col(name)).alias(name) for name in ("published_at", "ingested_at")]
+    return raw_news.select("ticker", *TEXTS, *times)
