@@ -47,7 +47,7 @@ def session_gaps(raw_prices: DataFrame, calendar: DataFrame) -> DataFrame:
         .withColumns({"first_bar": F.array_min("traded"), "last_bar": F.array_max("traded")})
         .withColumn("missing", F.array_except(in_order.scalar(), "traded"))
     )
-    missing = tickers.select("*", F.posexplode("missing").alias("missing_no", "session_date"))
+    missing = tickers.select("*", F.posexplode_outer("missing").alias("missing_no", "session_date"))
     return (
         missing.where(F.col("session_date").between(F.col("first_bar"), F.col("last_bar")))
         .join(F.broadcast(numbered), "session_date")

@@ -7,31 +7,43 @@ from marketstrata.models import silver
 from marketstrata.models.silver import BAR_KEY
 
 
-def _fates(kept: Column) -> list[Column]:
-    """Aggregates over newest versions that carry their key's number of ``copies``."""
-    return [
-        F.sum("copies").alias("raw_rows"),
-        F.sum(F.col("copies") - 1).alias("superseded"),
-        F.count_if(~kept).alias("rejected"),
-        F.count_if(kept).alias("silver_rows"),
-    ]
+def row_fates(raw_prices: DataFrame, raw_news: DataFrame) -> DataFrame:
+    """Per feed and ticker, the raw rows that were superseded, rejected or kept, and that reach the summary.
+
+    Both feeds meet in one row per ticker and day, so each is reduced to its newest versions once.
+    """
+    bars = silver.newest_bars(raw_prices).select(*BAR_KEY, silver.is_traded().alias("traded"))
+    news_days = (
+        silver.newest_articles(raw_news, through="title")
+        .groupBy("ticker", F.col("published_at").cast("date").alias("date"))
+        .agg(F.count("*").alias("articles"), F.count_if(silver.is_readable()).alias("readable"))
+    )
 
+    def fate(feed: str, newest: Column, kept: Column, in_summary: Column) -> Column:
+        counts = (newest.alias("newest"), kept.alias("silver_rows"), in_summary.alias("in_summary"))
+        return F.struct(F.lit(feed).alias("feed"), *counts)
 
-def row_fates(raw_prices: DataFrame, raw_news: DataFrame) -> DataFrame:
-    """Per feed and ticker, the raw rows that were superseded, rejected or kept, and that reach the summary."""
-    bars = silver.newest_bars(raw_prices, copies=F.count("*"))
-    prices = bars.groupBy("ticker").agg(*_fates(silver.is_traded())).withColumn("in_summary", F.col("silver_rows"))
-
-    articles = silver.newest_articles(raw_news, copies=F.count("*"))
-    days = articles.groupBy("ticker", F.col("published_at").cast("date").alias("date")).agg(*_fates(silver.is_readable()))
-    traded = bars.where(silver.is_traded()).select(*BAR_KEY, F.lit(True).alias("traded"))
-    news = (
-        days.join(traded, list(BAR_KEY), "left")
-        .withColumn("in_summary", F.when(F.col("traded"), F.col("silver_rows")).otherwise(0))
-        .groupBy("ticker")
-        .agg(*(F.sum(count).alias(count) for count in prices.columns[1:]))
+    traded, on_traded_days = F.count_if("traded"), F.sum(F.when(F.col("traded"), F.col("readable")))
+    feeds = F.array(
+        fate("prices", F.count("traded"), traded, traded),
+        fate("news", F.sum("articles"), F.sum("readable"), F.coalesce(on_traded_days, F.lit(0))),
+    )
+    fates = bars.join(news_days, list(BAR_KEY), "full").groupBy("ticker").agg(feeds.alias("feeds"))
+    loaded = raw_prices.select(F.lit("prices").alias("feed"), "ticker").union(raw_news.select(F.lit("news"), "ticker"))
+    return (
+        loaded.groupBy("feed", "ticker")
+        .agg(F.count("*").alias("raw_rows"))
+        .join(fates.select("ticker", F.inline("feeds")), ["feed", "ticker"])
+        .select(
+            "feed",
+            "ticker",
+            "raw_rows",
+            (F.col("raw_rows") - F.col("newest")).alias("superseded"),
+            (F.col("newest") - F.col("silver_rows")).alias("rejected"),
+            "silver_rows",
+            "in_summary",
+        )
     )
-    return prices.select(F.lit("prices").alias("feed"), "*").unionByName(news.withColumn("feed", F.lit("news")))
 
 
 def gold_inventory(summary: DataFrame, performance: DataFrame, news_volume: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import MICROS_PER_MINUTE, midnight_micros, utc_time
+from marketstrata.functions.statistics import quantile_of_sorted
 from marketstrata.models import silver
 from marketstrata.models.silver import ARTICLE_KEY, BAR_KEY, BAR_PRECEDENCE, BAR_VALUES, RETRACTED_TITLE
+from marketstrata.operators.joins import join_on_key
 from marketstrata.operators.projection import with_computed_once
 from marketstrata.operators.sequences import consecutive_stamps, value_runs
 
@@ -31,11 +34,6 @@ def bar_revisions(raw_prices: DataFrame) -> DataFrame:
     )
 
 
-def _median(ordered: Column) -> Column:
-    middle = (F.size(ordered) - 1) / 2
-    return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2
-
-
 def restatements(raw_prices: DataFrame) -> DataFrame:
     """The loads in which the provider rescaled a ticker's closes, as after a split or a dividend.
 
@@ -60,7 +58,7 @@ def restatements(raw_prices: DataFrame) -> DataFrame:
         utc_time(F.col("ingested_at")).alias("ingested_at"),
         utc_time(F.col("previous")).alias("previous_ingested_at"),
         F.size("ratios").cast("long").alias("shared_days"),
-        _median(F.col("ratios")).alias("ratio"),
+        quantile_of_sorted(F.col("ratios"), 0.5).alias("ratio"),
     )
     return compared.where((F.col("shared_days") >= MIN_SHARED_DAYS) & ~F.col("ratio").between(*UNCHANGED_RATIO))
 
@@ -75,7 +73,7 @@ def adjusted_closes(bars: DataFrame, restated: DataFrame) -> DataFrame:
     supplying = bars.groupBy("ticker").agg(F.collect_set("ingested_at").alias("stamps"))
     last_before = F.array_max(F.filter("stamps", lambda stamp: stamp < F.col("ingested_at")))
     steps = (
-        restated.join(supplying, "ticker")
+        join_on_key(restated, supplying, ["ticker"])
         .groupBy("ticker", last_before.alias("ingested_at"))
         .agg(F.count("*").alias("restatements"), F.product("ratio").alias("ratio"))
     )
@@ -130,7 +128,8 @@ def summary_as_of(raw_prices: DataFrame, raw_news: DataFrame, days: Sequence[dt.
     """The daily summary as it stood at 00:00 UTC on each of ``days``, without hindsight."""
     days, key = sorted(set(days)), ["as_of", *BAR_KEY]
     bars = _known_on(raw_prices, silver.newest_bars, BAR_KEY, days).where(silver.is_traded())
-    articles = _known_on(raw_news, silver.newest_articles, ARTICLE_KEY, days).where(silver.is_readable())
+    newest_headlines = partial(silver.newest_articles, through="title")
+    articles = _known_on(raw_news, newest_headlines, ARTICLE_KEY, days).where(silver.is_readable())
     counts = articles.withColumn("date", F.col("published_at").cast("date")).groupBy(*key).count()
     return bars.join(counts, key, "left").select(
         *key, "close", "volume", F.coalesce("count", F.lit(0)).alias("news_article_count"), "ingested_at"

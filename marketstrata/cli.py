@@ -8,22 +8,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.catalog import all_queries
 from marketstrata.incremental.refresh import DERIVED_FROM, apply_batch
 from marketstrata.ingest.loads import EmptyLoad, load_news, load_prices
 from marketstrata.models.store import SUMMARY
-from marketstrata.plans.build import building, describe, stored_models
+from marketstrata.models.views import read_model
+from marketstrata.plans.build import build_models
 from marketstrata.plans.compaction import compact
-from marketstrata.plans.daily import run_daily
+from marketstrata.plans.daily import run_daily, run_daily_incrementally
 from marketstrata.quality.gate import QualityError, validate
-from marketstrata.quality.structure import check_models, report_tests
+from marketstrata.quality.structure import STRUCTURES, report_tests, run_model_tests
 from marketstrata.serving import pages
 from marketstrata.session import build_session, local_rows
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import LAYERS, Lake
+from marketstrata.sources.landing import LandedFiles
 from marketstrata.sources.schemas import SCHEMAS
 from marketstrata.sources.tables import MissingTable
 from marketstrata.streaming import jobs
@@ -36,12 +38,6 @@ FOLDERS = {
     "lake": "root folder of the lake",
     "output": "folder to write to; it must not hold the result yet",
 }
-PAGES = {
-    "history": pages.daily_history,
-    "performance": pages.performance,
-    "news-volume": pages.news_volume,
-    "articles": pages.latest_articles,
-}
 STREAMS = {
     "ingest-prices": jobs.ingest_prices,
     "ingest-news": lambda inbox, lake: jobs.ingest_news(inbox, lake, _access_key()),
@@ -56,9 +52,23 @@ def _access_key() -> str:
     return os.environ.get(ACCESS_KEY_VARIABLE, "")
 
 
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+    reader = LandedFiles if args.landed_files else Inputs
+    return reader(spark, args.input, getattr(args, "files_per_batch", None))
+
+
+def _print_json_lines(rows: DataFrame) -> None:
+    for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
+        print(line)
+
+
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load both feeds, rebuild the models, and run both layers of checks."""
-    report = run_daily(Inputs(spark, args.input), Lake(spark, args.lake), _access_key(), gated=args.gated)
+    """Load both feeds, update the models, and run both layers of checks."""
+    inputs, lake = _inputs(spark, args), Lake(spark, args.lake)
+    if args.mode == "incremental":
+        report = run_daily_incrementally(inputs, lake, _access_key())
+    else:
+        report = run_daily(inputs, lake, _access_key(), gated=args.mode == "gated")
     print(report)
     if not report.ok:
         raise QualityError("The daily run failed its checks.")
@@ -66,26 +76,25 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append landed price files to the raw table."""
-    inputs = Inputs(spark, args.input)
+    inputs = _inputs(spark, args)
     print(load_prices(Lake(spark, args.lake).with_history(inputs), inputs.read("price_fetches")))
 
 
 def _load_news(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append landed news responses to the raw table."""
-    inputs = Inputs(spark, args.input)
+    inputs = _inputs(spark, args)
     print(load_news(Lake(spark, args.lake).with_history(inputs), inputs.read("news_responses"), _access_key()))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the gold tables from the lake's raw tables."""
-    with building(Lake(spark, args.lake)) as build:
-        describe(build.models).show(truncate=False)
+    build_models(Lake(spark, args.lake)).show(truncate=False)
 
 
 def _test_models(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the structural tests on a built lake."""
-    universe = Inputs(spark, args.input).read("ticker_universe")
-    results = check_models(stored_models(Lake(spark, args.lake)), universe).collect()
+    models = {name: read_model(Lake(spark, args.lake), name) for name in STRUCTURES}
+    results = run_model_tests(models, _inputs(spark, args).read("ticker_universe"))
     print(report_tests(results))
     if not all(result.passed for result in results):
         raise QualityError("A model test failed.")
@@ -100,21 +109,27 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one ticker's page as JSON lines."""
-    page = PAGES[args.page](Lake(spark, args.lake), args.ticker, args.upper_case)
-    for (line,) in page.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
-        print(line)
+    _print_json_lines(pages.PAGES[args.page].read(Lake(spark, args.lake), args.ticker, args.upper_case))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL query over the lake's models, and write its result as Parquet."""
+    result = pages.read_sql(Lake(spark, args.lake), args.query, dict(args.bind), args.upper_case)
+    result.write.mode("errorifexists").parquet(args.output)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the raw rows in the input folder to an incrementally kept lake."""
     inputs = Inputs(spark, args.input)
-    batch = {name: inputs.read(name) if inputs.has(name) else local_rows(spark, [], SCHEMAS[name]) for name in LAYERS["raw"]}
+    batch = {
+        name: inputs.read(name) if inputs.has(name) else local_rows(spark, [], SCHEMAS[name]) for name in LAYERS["raw"]
+    }
     apply_batch(Lake(spark, args.lake), batch, DERIVED_FROM.keys())
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in the input folder."""
-    writer = STREAMS[args.job](Inputs(spark, args.input), Lake(spark, args.lake))
+    writer = STREAMS[args.job](_inputs(spark, args), Lake(spark, args.lake))
     if args.every:
         jobs.follow(writer, args.every).awaitTermination()
     else:
@@ -127,6 +142,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{name}: {compact(Lake(spark, args.lake), name, Inputs(spark, args.output)).count()} rows kept")
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the data folders that recent table versions no longer read. Nothing is deleted."""
+    for table in Lake(spark, args.lake).tables():
+        for folder in table.unused_folders(args.keep_versions):
+            print(folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on the input folder, and write its result as Parquet."""
     all_queries()[args.name](spark, args.input).write.mode("errorifexists").parquet(args.output)
@@ -139,24 +161,33 @@ class Command:
     options: dict[str, dict[str, Any]] = field(default_factory=dict)
 
 
+_LANDED_FILES = {"--landed-files": {"action": "store_true", "help": "the input folder holds CSV and JSON files"}}
+_UPPER_CASE = {"--upper-case": {"action": "store_true", "help": "give column names in upper case"}}
+_MODE_HELP = "rebuild gold (the default), rebuild it but publish only if all checks pass, or rewrite changed months"
+
 COMMANDS = {
     "daily-run": Command(
         _daily_run,
         ("input", "lake"),
-        {"--gated": {"action": "store_true", "help": "publish gold only if every check passes"}},
+        {"--mode": {"choices": ("rebuild", "gated", "incremental"), "help": _MODE_HELP}, **_LANDED_FILES},
     ),
-    "load-prices": Command(_load_prices, ("input", "lake")),
-    "load-news": Command(_load_news, ("input", "lake")),
+    "load-prices": Command(_load_prices, ("input", "lake"), _LANDED_FILES),
+    "load-news": Command(_load_news, ("input", "lake"), _LANDED_FILES),
     "build": Command(_build, ("lake",)),
-    "test-models": Command(_test_models, ("input", "lake")),
+    "test-models": Command(_test_models, ("input", "lake"), _LANDED_FILES),
     "validate": Command(_validate, ("lake",)),
     "serve": Command(
         _serve,
         ("lake",),
+        {"page": {"choices": pages.PAGES}, "--ticker": {"help": "by default the first that has bars"}, **_UPPER_CASE},
+    ),
+    "sql": Command(
+        _sql,
+        ("lake", "output"),
         {
-            "page": {"choices": PAGES},
-            "--ticker": {"help": "by default the first ticker that has bars"},
-            "--upper-case": {"action": "store_true", "help": "print column names in upper case"},
+            "query": {"help": "SQL text, with :name for each parameter"},
+            "--bind": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
+            **_UPPER_CASE,
         },
     ),
     "refresh": Command(_refresh, ("input", "lake")),
@@ -166,9 +197,12 @@ COMMANDS = {
         {
             "job": {"choices": STREAMS},
             "--every": {"help": "keep running at this interval, such as '5 minutes'; by default catch up and stop"},
+            "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this many files"},
+            **_LANDED_FILES,
         },
     ),
     "compact": Command(_compact, ("lake", "output")),
+    "unused": Command(_unused, ("lake",), {"--keep-versions": {"type": int, "default": 2}}),
     "query": Command(_query, ("input", "output"), {"name": {"choices": sorted(all_queries()), "metavar": "NAME"}}),
 }
 

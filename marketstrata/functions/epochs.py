@@ -16,7 +16,9 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
-_ISO_TIME = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_ISO_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_SECONDS = r":\d\d(?:\.\d+)?"
+_ISO_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -49,13 +51,11 @@ def iso_micros(text: Column) -> Column:
 
     An offset is applied, and a time without one is taken as UTC.
     """
-    minute, seconds, zone = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
-    spelled_out = F.concat(
-        F.nullif(minute, F.lit("")),
-        F.coalesce(F.nullif(seconds, F.lit("")), F.lit(":00")),
-        F.coalesce(F.nullif(zone, F.lit("")), F.lit("Z")),
-    )
-    return F.unix_micros(spelled_out.try_cast("timestamp_ltz"))
+    shortened = rf"^({_ISO_MINUTE})({_ISO_SECONDS})?({_ISO_ZONE})?\z"
+    minute, seconds, zone = (F.nullif(F.regexp_extract(text, shortened, group), F.lit("")) for group in (1, 2, 3))
+    completed = F.concat(minute, F.coalesce(seconds, F.lit(":00")), F.coalesce(zone, F.lit("Z")))
+    is_complete = text.rlike(rf"^{_ISO_MINUTE}{_ISO_SECONDS}(?:{_ISO_ZONE})\z")
+    return F.unix_micros(F.when(is_complete, text).otherwise(completed).try_cast("timestamp_ltz"))
 
 
 def midnight_micros(day: dt.date) -> int:

@@ -27,3 +27,9 @@ def quantiles(value: Column, fractions: Mapping[str, float]) -> list[Column]:
     """Named quantiles from one mergeable sketch. Each is a value of the group, within 0.1% in rank."""
     sketch = F.percentile_approx(value, list(fractions.values()), accuracy=1_000)
     return [sketch[index].alias(name) for index, name in enumerate(fractions)]
+
+
+def quantile_of_sorted(values: Column, fraction: float) -> Column:
+    """An exact quantile of a sorted array, the mean of two entries if it falls between them; null if empty."""
+    place = (F.size(values) - 1) * fraction
+    return (F.get(values, F.floor(place).cast("int")) + F.get(values, F.ceil(place).cast("int"))) / 2

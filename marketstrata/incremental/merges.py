@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from marketstrata.models import bronze, silver
 from marketstrata.models.silver import ARTICLE_KEY, ARTICLE_PRECEDENCE, BAR_KEY, BAR_PRECEDENCE
-from marketstrata.operators.changes import same_key
+from marketstrata.models.store import STORED_ARTICLES, STORED_BARS, stored_bars
+from marketstrata.operators.joins import join_on_key
 from marketstrata.operators.selection import greatest_rows, rows_with_keys, top_rows
 from marketstrata.sources.lake import Lake
 from marketstrata.sources.tables import Version, months_in
 
-STORED_BARS = "newest_bars"
-STORED_ARTICLES = "newest_articles"
-
 # Enough for 30 bars of a ticker that trades normally.
 _RECENT_MONTHS = 3
 
@@ -46,23 +44,12 @@ def merge_news(lake: Lake, raw_news: DataFrame) -> Merge:
     """An edit can move an article to another month, so the stored keys are searched for the old one."""
     stored = lake.table(STORED_ARTICLES).current()
     batch, day = bronze.decoded_articles(raw_news), F.col("published_at")
-    keys = batch.select(*ARTICLE_KEY).distinct().alias("batch")
-    known = stored.read(like=batch).alias("stored").join(keys, same_key(ARTICLE_KEY, "stored", "batch"), "left_semi")
+    known = join_on_key(stored.read(like=batch), batch.select(*ARTICLE_KEY).distinct(), ARTICLE_KEY, "left_semi")
     months = months_in(known.select(day).unionByName(batch.select(day)), day)
     merged = greatest_rows(stored.read(months, like=batch).unionByName(batch), ARTICLE_KEY, ARTICLE_PRECEDENCE)
     return Merge(batch, stored.replace_months(months, merged, day), months)
 
 
-def stored_bars(version: Version, months: Collection[str] | None = None) -> DataFrame:
-    """The silver price model of a stored table, or of some of its months."""
-    return silver.clean_bars(version.read(months))
-
-
-def stored_articles(version: Version, months: Collection[str] | None = None) -> DataFrame:
-    """The silver news model of a stored table, with the untrimmed url that keys it as ``raw_url``."""
-    return silver.clean_articles(version.read(months), F.col("url").alias("raw_url"))
-
-
 def last_stored_bars(version: Version, months: Collection[str], tickers: DataFrame, count: int) -> DataFrame:
     """The newest ``count`` bars of each of ``tickers`` within ``months``.
 

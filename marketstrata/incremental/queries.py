@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import midnight_micros
-from marketstrata.incremental.merges import STORED_ARTICLES, STORED_BARS, stored_articles, stored_bars
 from marketstrata.incremental.refresh import DERIVED_FROM, apply_batch, changes_between
 from marketstrata.models.gold import PERFORMANCE_VALUES
 from marketstrata.models.silver import BAR_KEY, BAR_VALUES
-from marketstrata.models.store import PERFORMANCE, SUMMARY
+from marketstrata.models.store import PERFORMANCE, STORED_ARTICLES, STORED_BARS, SUMMARY, stored_articles, stored_bars
 from marketstrata.operators.changes import compare
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake

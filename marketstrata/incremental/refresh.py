@@ -6,19 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.incremental.merges import (
-    Merge,
-    last_stored_bars,
-    merge_news,
-    merge_prices,
+from marketstrata.incremental.merges import Merge, last_stored_bars, merge_news, merge_prices
+from marketstrata.models import gold
+from marketstrata.models.silver import BAR_KEY
+from marketstrata.models.store import (
+    LATEST_PERFORMANCE,
+    NEWS_VOLUME,
+    PERFORMANCE,
+    SUMMARY,
     stored_articles,
     stored_bars,
 )
-from marketstrata.models import gold
-from marketstrata.models.silver import BAR_KEY
-from marketstrata.models.store import LATEST_PERFORMANCE, NEWS_VOLUME, PERFORMANCE, SUMMARY
 from marketstrata.operators.changes import apply_changes, changed_rows
-from marketstrata.session import concurrently
+from marketstrata.session import concurrently, local_rows
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.scratch import materialize
 from marketstrata.sources.tables import Version, month_of, months_in
@@ -100,6 +100,16 @@ def apply_batch(lake: Lake, batch: Mapping[str, DataFrame], gold_tables: Collect
         merge.draft.publish()
 
 
+def apply_new_loads(lake: Lake, gold_tables: Collection[str]) -> None:
+    """Apply whatever was appended to the lake's own raw tables since this last succeeded."""
+    progress = lake.table("applied_loads")
+    applied = dict(progress.read().collect()) if progress.exists() else {}
+    raw = {name: lake.table(name).current() for name in _MERGES}
+    apply_batch(lake, {name: version.added_since(applied.get(name, 0)) for name, version in raw.items()}, gold_tables)
+    reached = [(name, version.number) for name, version in raw.items()]
+    progress.overwrite(local_rows(lake.spark, reached, "raw_table STRING, version INT"))
+
+
 def changes_between(before: Version, after: Version, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The ``changed_rows`` between two versions of a table. Months that share their files are not read."""
     rewritten = {month for month, _ in before.slices.items() ^ after.slices.items()}

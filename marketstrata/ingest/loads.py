@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.ingest import news, prices
-from marketstrata.session import cached, concurrently
-from marketstrata.sources.lake import Lake
+from marketstrata.session import concurrently
+from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 
 logger = logging.getLogger(__name__)
 
@@ -44,14 +44,23 @@ class LoadReport:
         return ", ".join(parts)
 
 
-def _load_name(landed: DataFrame, id_column: str) -> str:
+def _load_name(landed: DataFrame) -> str:
     """A name that depends on which answers landed, and not on their order."""
-    digest = F.sum(F.xxhash64(id_column, "ticker", "fetched_at").cast("DECIMAL(28, 0)"))
+    digest = F.sum(F.xxhash64(*landed.columns).cast("DECIMAL(28, 0)"))
     answers, total = landed.agg(F.count("*"), digest).first()
     return f"load-{answers}-{int(total or 0) % 2**64:016x}"
 
 
-def _append(lake: Lake, load: str, outputs: Mapping[str, DataFrame]) -> list[DataFrame]:
+def _append(lake: Lake, landed: DataFrame, outputs: Mapping[str, DataFrame], allow_empty: bool) -> list[DataFrame]:
+    """Append each of ``outputs``, of which the first is for the raw table, and return them as stored.
+
+    Each output reads the landed answers itself. That costs less than caching what is parsed,
+    because the quarantine outputs need only a part of the parsing.
+    """
+    raw_table, rows = next(iter(outputs.items()))
+    load, refused = concurrently(lake.spark, partial(_load_name, landed), lambda: not allow_empty and rows.isEmpty())
+    if refused:
+        raise EmptyLoad(f"No landed answer holds a row for {raw_table}.")
     return concurrently(lake.spark, *(partial(lake.table(name).append, rows, load) for name, rows in outputs.items()))
 
 
@@ -68,27 +77,20 @@ def _report(feed: str, rows: DataFrame, failures: DataFrame, *quarantined: DataF
 
 def append_prices(lake: Lake, fetches: DataFrame, allow_empty: bool = False) -> list[DataFrame]:
     """Store the good rows, failed requests and bad lines of ``fetches``, and return them as stored."""
-    with cached(prices.parse_price_lines(fetches)) as lines:
-        outputs = {
-            "raw_stock_prices": prices.good_price_rows(lines),
-            "price_fetch_errors": prices.failed_price_requests(fetches),
-            "price_lines": prices.bad_price_lines(lines),
-        }
-        if not allow_empty and outputs["raw_stock_prices"].isEmpty():
-            raise EmptyLoad("No landed price file holds a good line.")
-        return _append(lake, _load_name(fetches, "fetch_id"), outputs)
+    lines = prices.parse_price_lines(fetches)
+    outputs = {
+        RAW_PRICES: prices.good_price_rows(lines),
+        "price_fetch_errors": prices.failed_price_requests(fetches),
+        "price_lines": prices.bad_price_lines(lines),
+    }
+    return _append(lake, fetches.select("fetch_id", "ticker", "fetched_at"), outputs, allow_empty)
 
 
 def append_news(lake: Lake, responses: DataFrame, access_key: str, allow_empty: bool = False) -> list[DataFrame]:
     """Store the articles and redacted failures of ``responses``, and return them as stored."""
-    with cached(news.parse_responses(responses)) as parsed:
-        outputs = {
-            "raw_news_articles": news.article_rows(parsed),
-            "news_fetch_errors": news.failed_news_requests(parsed, access_key),
-        }
-        if not allow_empty and outputs["raw_news_articles"].isEmpty():
-            raise EmptyLoad("No landed news response holds an article.")
-        return _append(lake, _load_name(responses, "response_id"), outputs)
+    parsed = news.parse_responses(responses)
+    outputs = {RAW_NEWS: news.article_rows(parsed), "news_fetch_errors": news.failed_news_requests(parsed, access_key)}
+    return _append(lake, responses.select("response_id", "ticker", "fetched_at"), outputs, allow_empty)
 
 
 def load_prices(lake: Lake, fetches: DataFrame) -> LoadReport:

@@ -8,7 +8,7 @@ from marketstrata.operators.projection import with_computed_once
 from marketstrata.session import local_rows
 
 # The declared shape of a response. VARIANT keeps an absent field apart from one that is null.
-RESPONSE_SCHEMA = "STRUCT<status STRING, message STRING, articles ARRAY<{article}>>"
+ENVELOPE_SCHEMA = "STRUCT<status STRING, message STRING>"
 ARTICLE_SCHEMA = (
     "STRUCT<source STRUCT<name VARIANT>, title VARIANT, description VARIANT, url VARIANT, publishedAt STRING>"
 )
@@ -28,11 +28,12 @@ def parse_responses(responses: DataFrame, article_schema: str = ARTICLE_SCHEMA)
     # The JSON reader stops after the first value. Placed in a list, a body with anything after
     # its object no longer reads as exactly two values.
     listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",null]")))
-    schema = RESPONSE_SCHEMA.format(article=article_schema)
-    parsed = with_computed_once(responses, "values", listed.try_cast(f"ARRAY<{schema}>"))
+    parsed = with_computed_once(responses, "listed", listed)
 
-    document = F.get("values", 0)
-    malformed = document.isNull() | (F.size("values") != 2)
+    envelopes = F.col("listed").try_cast(f"ARRAY<{ENVELOPE_SCHEMA}>")
+    articles = F.try_variant_get("listed", "$[0].articles", f"ARRAY<{article_schema}>")
+    document = F.get(envelopes, 0)
+    malformed = document.isNull() | (F.size(envelopes) != 2)
     failure = (
         F.when(F.col("error_text").isNotNull(), "request")
         .when(malformed, "malformed")
@@ -45,14 +46,15 @@ def parse_responses(responses: DataFrame, article_schema: str = ARTICLE_SCHEMA)
         epoch_micros(F.col("fetched_at")).alias("ingested_at"),
         failure.alias("failure"),
         F.coalesce("error_text", F.when(~malformed, document["message"]), F.lit(UNKNOWN_ERROR)).alias("message"),
-        F.when(failure.isNull(), document["articles"]).alias("articles"),
+        F.when(failure.isNull(), articles).alias("articles"),
     )
 
 
 def each_article(parsed: DataFrame) -> DataFrame:
     """One row per JSON object in the article lists, as ``article``; ``article_no`` counts from 1."""
     origin = ("response_id", "run_date", "ticker", "ingested_at")
-    exploded = parsed.select(*origin, F.posexplode("articles").alias("index", "article"))
+    # For a plain explode Spark would add a filter that reads the article list twice more.
+    exploded = parsed.select(*origin, F.posexplode_outer("articles").alias("index", "article"))
     objects = exploded.where(F.col("article").isNotNull())
     return objects.select(*origin, (F.col("index") + 1).alias("article_no"), "article")
 

@@ -1,10 +1,11 @@
 """Reading landed price files: each is one ticker's recent bars as CSV text without quoting."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import epoch_micros, floor_div
-from marketstrata.functions.numbers import finite
 from marketstrata.models.bronze import PRICES
 from marketstrata.operators.projection import with_computed_once
 
@@ -17,13 +18,12 @@ LINE_SCHEMA = {
     "close": "DOUBLE",
     "volume": "BIGINT",
 }
-# How the provider writes a price that it does not have.
-MISSING_PRICES = ("", "NaN")
 
-_LINE_END = r"\r?\n"
 _WALL_CLOCK = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 # Stricter than Spark's cast, which also reads Java literals such as 1.5d and 0x1p3.
-_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*$"
+_NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+\s*+"
+# The provider leaves a price that it does not have empty, or writes NaN.
+_READABLE_PRICES = rf"^[^,]*+,(?:(?:{_NUMBER}|NaN|),){{{len(PRICES)}}}"
 
 
 def _wall_clock(text: Column) -> Column:
@@ -31,17 +31,17 @@ def _wall_clock(text: Column) -> Column:
     return F.when(text.rlike(_WALL_CLOCK), F.substring(text, 1, 19).try_cast("TIMESTAMP_NTZ"))
 
 
-def _finite_number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("DOUBLE")))
+def _number(text: Column) -> Column:
+    return F.nanvl(text.try_cast("DOUBLE"), F.lit(None))
 
 
 def _whole_number(text: Column) -> Column:
-    """A number cut toward zero, exact over all 64 bits."""
-    exact = F.coalesce(text.try_cast("BIGINT"), text.try_cast("DECIMAL(38, 19)").try_cast("BIGINT"))
-    return F.when(text.rlike(_NUMBER), exact)
+    """A number cut toward zero, exact over all 64 bits. As a decimal, 1e-999999999 would take minutes."""
+    as_decimal = F.when(F.abs(text.try_cast("DOUBLE")) < 1, 0).otherwise(text.try_cast("DECIMAL(38, 19)"))
+    return F.coalesce(text.try_cast("BIGINT"), F.when(text.rlike(f"^{_NUMBER}$"), as_decimal.try_cast("BIGINT")))
 
 
-_READERS = {"TIMESTAMP_NTZ": _wall_clock, "DOUBLE": _finite_number, "BIGINT": _whole_number}
+_READERS = {"TIMESTAMP_NTZ": _wall_clock, "DOUBLE": _number, "BIGINT": _whole_number}
 
 
 def has_price_lines() -> Column:
@@ -52,30 +52,29 @@ def has_price_lines() -> Column:
 def parse_price_lines(fetches: DataFrame) -> DataFrame:
     """One row per data line of the answered requests, with its typed fields.
 
-    ``reason`` names the first thing wrong with a line and is null for a good one. ``line`` holds
-    the text of bad lines only. ``line_no`` counts from 1, header and empty lines included.
+    ``reason`` names the first thing wrong with a ``line`` and is null for a good one. ``line_no``
+    counts from 1, header and empty lines included.
     """
-    origin = ("fetch_id", "run_date", "ticker")
+    origin = ("fetch_id", "run_date", "ticker", "ingested_at")
+    body = F.replace("body", F.lit("\r\n"), F.lit("\n"))
     lines = (
-        fetches.where(F.col("error_text").isNull())
-        .select(*origin, epoch_micros(F.col("fetched_at")).alias("ingested_at"), "body")
-        .select(*origin, "ingested_at", F.posexplode(F.split("body", _LINE_END)).alias("index", "line"))
-        .where((F.col("index") > 0) & (F.col("line") != ""))
+        fetches.where("error_text IS NULL")
+        .withColumn("ingested_at", epoch_micros(F.col("fetched_at")))
+        .select(*origin, F.posexplode(F.split(body, "\n")).alias("index", "line"))
+        .where("index > 0 AND line != ''")
     )
-    text = {name: F.get("fields", index) for index, name in enumerate(LINE_SCHEMA)}
-    typed = F.struct(*(_READERS[kind](text[name]).alias(name) for name, kind in LINE_SCHEMA.items()))
-    lines = with_computed_once(with_computed_once(lines, "fields", F.split("line", ",")), "bar", typed)
+    values = {name: _READERS[kind](F.get("fields", index)) for index, (name, kind) in enumerate(LINE_SCHEMA.items())}
+    typed = with_computed_once(lines, "fields", F.split("line", ",")).withColumns(values)
 
-    unreadable = [F.col(f"bar.{price}").isNull() & ~text[price].isin(*MISSING_PRICES) for price in PRICES]
+    overflows = F.greatest(*map(F.abs, PRICES)) == math.inf
     reason = (
         F.when(F.size("fields") < len(LINE_SCHEMA), "short_line")
-        .when(F.col("bar.date").isNull(), "bad_date")
-        .when(F.greatest(*unreadable), "bad_price")
-        .when(F.col("bar.volume").isNull(), "bad_volume")
+        .when(F.isnull("date"), "bad_date")
+        .when(~F.col("line").rlike(_READABLE_PRICES) | overflows, "bad_price")
+        .when(F.isnull("volume"), "bad_volume")
     )
     line_no = (F.col("index") + 1).alias("line_no")
-    judged = lines.select(*origin, line_no, "bar.*", "ingested_at", reason.alias("reason"), "line")
-    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return with_computed_once(typed, "reason", reason).select(*origin, line_no, *LINE_SCHEMA, "reason", "line")
 
 
 def good_price_rows(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketstrata.functions.statistics import quantile_of_sorted
 from marketstrata.models.gold import ticker_history
 from marketstrata.models.silver import BAR_KEY
 from marketstrata.quality.rules import SUMMARY_RULES, broken_rules
@@ -37,14 +38,14 @@ def _log(column: str) -> Column:
 def _signals(summary: DataFrame) -> DataFrame:
     """Scale-free measures of each bar. Levels are compared with the median of the bars before, so
     that the sound bar after a bad one is not blamed for the jump back."""
-    logs = summary.withColumns({f"log_{column}": _log(column) for column in ("close", "volume")})
-    before = ticker_history().rowsBetween(-_LEVEL_BARS, -1)
-    values = (
-        F.col("log_close") - F.percentile("log_close", 0.5).over(before),
-        F.col("log_close") - _log("open"),
-        _log("high") - _log("low"),
-        F.col("log_volume") - F.percentile("log_volume", 0.5).over(before),
-    )
+    levels, before = ("close", "volume"), ticker_history().rowsBetween(-_LEVEL_BARS, -1)
+    logs = summary.withColumns({f"log_{level}": _log(level) for level in levels})
+    logs = logs.withColumns({f"recent_{level}": F.collect_list(f"log_{level}").over(before) for level in levels})
+
+    def jump(level: str) -> Column:
+        return F.col(f"log_{level}") - quantile_of_sorted(F.sort_array(f"recent_{level}"), 0.5)
+
+    values = (jump("close"), F.col("log_close") - _log("open"), _log("high") - _log("low"), jump("volume"))
     return logs.select(
         *BAR_KEY,
         "close",
@@ -58,7 +59,7 @@ def _normal_ranges() -> Column:
     """Per signal, the ``centre`` and ``deviation`` of a group of bars."""
 
     def normal_range(signal: str) -> Column:
-        quartiles = F.percentile_approx(signal, [0.25, 0.5, 0.75])
+        quartiles = F.percentile_approx(signal, [0.25, 0.5, 0.75], accuracy=200)
         deviation = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(_LEAST_DEVIATION))
         return F.struct(quartiles[1].alias("centre"), deviation.alias("deviation")).alias(signal)
 

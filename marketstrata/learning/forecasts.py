@@ -63,7 +63,7 @@ def next_volume(summary: DataFrame, cutoff: dt.date) -> DataFrame:
         }
     )
     size, move, news = F.col("size"), F.col("move"), F.col("news")
-    usual = _mean_before(size, LONG_FRAME)
+    bars, usual = bars.withColumn("usual", _mean_before(size, LONG_FRAME)), F.col("usual")
     features = [
         _previous(size) - usual,
         _mean_before(size, SHORT_FRAME) - usual,

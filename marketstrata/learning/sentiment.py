@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.text import words
+from marketstrata.operators.projection import with_computed_once
 from marketstrata.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -80,7 +81,8 @@ class ToneModel:
 def daily_tone(articles: DataFrame, model: ToneModel) -> DataFrame:
     """Each ticker's articles per day and tone, and the balance of positive over negative ones."""
     scored = model.score(articles.where(F.col("published_at").isNotNull()))
+    scored = with_computed_once(scored, "tone", F.col("sentiment"))
     days = scored.groupBy("ticker", F.col("published_date").alias("date")).agg(
-        F.count("*").alias("article_count"), *(F.count_if(F.col("sentiment") == tone).alias(tone) for tone in TONES)
+        F.count("*").alias("article_count"), *(F.count_if(F.col("tone") == tone).alias(tone) for tone in TONES)
     )
     return days.withColumn("net_sentiment", (F.col("positive") - F.col("negative")) / F.col("article_count"))

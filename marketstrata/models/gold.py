@@ -34,9 +34,10 @@ def daily_summary(bars: DataFrame, article_counts: DataFrame) -> DataFrame:
     """Each bar with the number of articles published on its day.
 
     ``article_counts`` is ``daily_article_counts`` or the news volume table. A bar's date is the
-    exchange's and an article's is UTC, and news on a day without a bar counts nowhere.
+    exchange's and an article's is UTC, and news on a day without a bar counts nowhere. Silver bars
+    and the counts are both partitioned by ticker and day already, so the join adds no shuffle.
     """
-    return bars.join(article_counts.select(*BAR_KEY, "article_count"), list(BAR_KEY), "left").select(
+    return bars.join(article_counts.hint("merge"), list(BAR_KEY), "left").select(
         *BAR_KEY,
         *BAR_VALUES,
         "daily_return_pct",

@@ -41,21 +41,26 @@ def bar_versions(raw_prices: DataFrame) -> DataFrame:
     return finite_prices(raw_prices).withColumn("date", day_of_millis(F.col("date")))
 
 
-def newest_bars(raw_prices: DataFrame, within: Sequence[str] = (), **measures: Column) -> DataFrame:
+def newest_bars(raw_prices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The newest version of each bar, good or bad, separately for each value of ``within``."""
-    newest = greatest_rows(bar_versions(raw_prices), (*BAR_KEY, *within), BAR_PRECEDENCE, **measures)
+    newest = greatest_rows(bar_versions(raw_prices), (*BAR_KEY, *within), BAR_PRECEDENCE)
     return newest.withColumn("ingested_at", utc_time(F.col("ingested_at")))
 
 
-def newest_articles(raw_news: DataFrame, within: Sequence[str] = (), **measures: Column) -> DataFrame:
-    """The newest version of each article, untrimmed, separately for each value of ``within``."""
-    newest = greatest_rows(raw_news, (*ARTICLE_KEY, *within), ARTICLE_PRECEDENCE, **measures)
+def newest_articles(raw_news: DataFrame, within: Sequence[str] = (), through: str = "description") -> DataFrame:
+    """The newest version of each article, untrimmed, separately for each value of ``within``.
+
+    Only the columns of ``ARTICLE_PRECEDENCE`` up to ``through`` are returned. The later ones merely
+    settle ties in which the earlier ones are equal, so they need not be read or shuffled.
+    """
+    precedence = ARTICLE_PRECEDENCE[: ARTICLE_PRECEDENCE.index(through) + 1]
+    newest = greatest_rows(raw_news, (*ARTICLE_KEY, *within), precedence)
     return newest.withColumns({name: utc_time(F.col(name)) for name in ("published_at", "ingested_at")})
 
 
 def is_traded() -> Column:
     """Whether a bar shows trading: it has volume and a close."""
-    return (F.col("volume") > 0) & F.col("close").isNotNull()
+    return F.expr("volume > 0 AND close IS NOT NULL")
 
 
 def is_readable() -> Column:
@@ -84,7 +89,7 @@ def clean_articles(newest: DataFrame, *carried: Column) -> DataFrame:
     """The readable ones among newest versions, trimmed and dated, plus any ``carried`` columns."""
     return newest.where(is_readable()).select(
         "ticker",
-        *(F.trim(text).alias(text) for text in TEXTS),
+        *(F.trim(text).alias(text) for text in TEXTS if text in newest.columns),
         "published_at",
         "ingested_at",
         F.col("published_at").cast("date").alias("published_date"),
@@ -97,6 +102,6 @@ def bars(raw_prices: DataFrame) -> DataFrame:
     return clean_bars(newest_bars(raw_prices))
 
 
-def articles(raw_news: DataFrame) -> DataFrame:
-    """The silver news model: one row per ticker and readable article."""
-    return clean_articles(newest_articles(raw_news))
+def articles(raw_news: DataFrame, through: str = "description") -> DataFrame:
+    """The silver news model: one row per ticker and readable article. See ``newest_articles``."""
+    return clean_articles(newest_articles(raw_news, through=through))

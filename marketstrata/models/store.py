@@ -1,15 +1,36 @@
-"""Writing gold models to a lake."""
+"""The models as a lake stores them."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marketstrata.models import silver
 from marketstrata.sources.lake import Lake
 from marketstrata.sources.tables import Version
 
+# The newest version of every key, good or bad. Only an incrementally kept lake has these tables.
+STORED_BARS = "newest_bars"
+STORED_ARTICLES = "newest_articles"
+
 SUMMARY = "gold_daily_stock_summary"
 PERFORMANCE = "gold_ticker_performance"
 NEWS_VOLUME = "gold_news_volume"
 LATEST_PERFORMANCE = "gold_latest_performance"
 
+# The gold tables of a full build.
+GOLD_MODELS = (SUMMARY, PERFORMANCE, NEWS_VOLUME)
+
+
+def stored_bars(version: Version, months: Collection[str] | None = None) -> DataFrame:
+    """The silver price model of a stored table, or of some of its months."""
+    return silver.clean_bars(version.read(months))
+
+
+def stored_articles(version: Version, months: Collection[str] | None = None) -> DataFrame:
+    """The silver news model of a stored table, with the untrimmed url that keys it as ``raw_url``."""
+    return silver.clean_articles(version.read(months), F.col("url").alias("raw_url"))
+
 
 def draft_gold(lake: Lake, name: str, rows: DataFrame) -> Version:
     """Write a replacement for a gold table out of readers' sight.

@@ -5,19 +5,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstrata.models import bronze, gold, silver
+from marketstrata.models import bronze, gold, silver, store
+from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY
 from marketstrata.sources.inputs import Inputs
-from marketstrata.sources.lake import Lake
+from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
+from marketstrata.sources.tables import MissingTable
+
+BRONZE_PRICES = "stg_stock_prices"
+BRONZE_NEWS = "stg_news_articles"
+SILVER_PRICES = "silver_stock_prices"
+SILVER_NEWS = "silver_news_articles"
 
 # Each model comes after the ones it builds on.
 MODEL_LAYERS = {
-    "stg_stock_prices": "bronze",
-    "stg_news_articles": "bronze",
-    "silver_stock_prices": "silver",
-    "silver_news_articles": "silver",
-    "gold_daily_stock_summary": "gold",
-    "gold_ticker_performance": "gold",
-    "gold_news_volume": "gold",
+    BRONZE_PRICES: "bronze",
+    BRONZE_NEWS: "bronze",
+    SILVER_PRICES: "silver",
+    SILVER_NEWS: "silver",
+    SUMMARY: "gold",
+    PERFORMANCE: "gold",
+    NEWS_VOLUME: "gold",
 }
 
 
@@ -34,11 +41,11 @@ class Models:
 
     @cached_property
     def raw_prices(self) -> DataFrame:
-        return self.source.read("raw_stock_prices")
+        return self.source.read(RAW_PRICES)
 
     @cached_property
     def raw_news(self) -> DataFrame:
-        return self.source.read("raw_news_articles")
+        return self.source.read(RAW_NEWS)
 
     @cached_property
     def bars(self) -> DataFrame:
@@ -48,9 +55,19 @@ class Models:
     def articles(self) -> DataFrame:
         return silver.articles(self.raw_news)
 
+    @cached_property
+    def headlines(self) -> DataFrame:
+        """The silver articles without publisher and description, at a fraction of the cost."""
+        return silver.articles(self.raw_news, through="title")
+
+    @cached_property
+    def credited_headlines(self) -> DataFrame:
+        """The silver articles with their publisher, but without description."""
+        return silver.articles(self.raw_news, through="source")
+
     @cached_property
     def article_counts(self) -> DataFrame:
-        return gold.daily_article_counts(self.articles)
+        return gold.daily_article_counts(self.headlines)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -62,16 +79,48 @@ class Models:
 
     @cached_property
     def news_volume(self) -> DataFrame:
-        return gold.news_volume(self.articles)
+        return gold.news_volume(self.credited_headlines)
+
+    def silver_and_gold(self) -> dict[str, DataFrame]:
+        """The silver and gold models by name, all built on the same two silver frames.
 
-    def by_name(self) -> dict[str, DataFrame]:
-        """All seven models under their table names."""
+        Article descriptions are left out, since no gold model and no test reads them.
+        """
         return {
-            "stg_stock_prices": bronze.decoded_prices(self.raw_prices),
-            "stg_news_articles": bronze.decoded_articles(self.raw_news),
-            "silver_stock_prices": self.bars,
-            "silver_news_articles": self.articles,
-            "gold_daily_stock_summary": self.summary,
-            "gold_ticker_performance": self.performance,
-            "gold_news_volume": self.news_volume,
+            SILVER_PRICES: self.bars,
+            SILVER_NEWS: self.credited_headlines,
+            SUMMARY: gold.daily_summary(self.bars, gold.daily_article_counts(self.credited_headlines)),
+            PERFORMANCE: self.performance,
+            NEWS_VOLUME: self.news_volume,
         }
+
+
+_VIEWS = {
+    BRONZE_PRICES: (RAW_PRICES, bronze.decoded_prices),
+    BRONZE_NEWS: (RAW_NEWS, bronze.decoded_articles),
+    SILVER_PRICES: (RAW_PRICES, silver.bars),
+    SILVER_NEWS: (RAW_NEWS, silver.articles),
+}
+_STORED_VIEWS = {
+    SILVER_PRICES: (store.STORED_BARS, silver.clean_bars),
+    SILVER_NEWS: (store.STORED_ARTICLES, silver.clean_articles),
+}
+
+
+def read_model(lake: Lake, name: str) -> DataFrame:
+    """A model of a built lake. Silver comes from its stored table if the lake keeps one, else from raw."""
+    if name not in _VIEWS:
+        return lake.read(name)
+    is_stored = name in _STORED_VIEWS and lake.table(_STORED_VIEWS[name][0]).exists()
+    table, view = (_STORED_VIEWS if is_stored else _VIEWS)[name]
+    return view(lake.read(table))
+
+
+def register_views(lake: Lake) -> None:
+    """Make the models that a lake has available to ``spark.sql`` under their names."""
+    for name in MODEL_LAYERS:
+        try:
+            read_model(lake, name).createOrReplaceTempView(name)
+        except MissingTable:
+            # The name must not go on pointing at a lake that was registered earlier.
+            lake.spark.catalog.dropTempView(name)

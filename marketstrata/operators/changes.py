@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketstrata.operators.joins import join_on_key
 
-def _keyed(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    return rows.select(F.struct(*key).alias("_key"), F.struct(*rows.drop(*key).columns).alias(name))
 
-
-def same_key(key: Sequence[str], left: str, right: str) -> list[Column]:
-    """A join condition between two aliased frames under which null keys match each other."""
-    return [F.col(f"{left}.{column}").eqNullSafe(F.col(f"{right}.{column}")) for column in key]
+def _packed(rows: DataFrame, key: Sequence[str], side: str) -> DataFrame:
+    values = F.struct(*(column for column in rows.columns if column not in key))
+    return rows.select(*key, values).toDF(*(f"{side}_{column}" for column in key), side)
 
 
 def compare(before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
@@ -28,8 +26,11 @@ def compare(before: DataFrame, after: DataFrame, key: Sequence[str], compared: S
         .when(old.eqNullSafe(new), "keep")
         .otherwise("update")
     )
-    both = _keyed(before, key, "old").join(_keyed(after, key, "new"), "_key", "full")
-    return both.select("_key.*", change.alias("change"), "old", "new")
+    sides = {column: (f"old_{column}", f"new_{column}") for column in key}
+    same_key = [F.equal_null(*names) for names in sides.values()]
+    both = _packed(before, key, "old").join(_packed(after, key, "new"), same_key, "full")
+    either_key = (F.coalesce(*names).alias(column) for column, names in sides.items())
+    return both.select(*either_key, change.alias("change"), "old", "new")
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
@@ -39,5 +40,5 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str], compar
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` after the inserts, updates and deletes of ``changed_rows``."""
-    untouched = rows.alias("stored").join(changes.alias("changed"), same_key(key, "stored", "changed"), "left_anti")
+    untouched = join_on_key(rows, changes.select(*key), key, "left_anti")
     return untouched.unionByName(changes.where(F.col("change") != "delete").select(*key, "new.*"))

@@ -7,13 +7,16 @@ one task. Each pass ends in a checkpoint on shared storage.
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketstrata.operators.joins import join_on_key
 from marketstrata.operators.overlap import Pairing
 from marketstrata.sources.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 6
+# Prefixes that keep the two kinds of PageRank nodes apart.
+_MEMBER, _POOL = "m:", "p:"
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -22,7 +25,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")), "node")
+    least = edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    return join_on_key(edges, least, ["node"])
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -47,21 +51,38 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     return edges.withColumnRenamed("other", "root")
 
 
-def _transitions(pairing: Pairing) -> DataFrame:
-    """The ``share`` of a ``member``'s rank that goes to a ``partner``, or to everyone in a ``group``.
+def _member(column: str) -> Column:
+    return F.concat(F.lit(_MEMBER), column)
 
-    Each member also has a row to itself. It carries the member's state through a step, and takes
-    back what the member would otherwise receive from itself through its held-back group.
+
+def _equations(pairing: Pairing) -> DataFrame:
+    """PageRank as linear equations: each ``target`` is its ``restart`` plus ``share``s of ``node``s.
+
+    A held-back group becomes a node of its own, which stands for the rank its members pool in it,
+    so its k members take k rows instead of k². Each of them takes back its own contribution. A
+    pool's equation is the weighted sum of its members' equations, so both advance in one step.
+    Every node has a row to itself, which carries its state through a step.
     """
     strength = pairing.members.groupBy("member").agg(F.sum(F.greatest(F.col("size") - 1, F.lit(0))).alias("strength"))
-    own = strength.select("member", F.col("member").alias("partner"), F.lit(0).alias("shared"))
-    weights = pairing.direct.unionByName(own)
+    own = strength.selectExpr("member", "member AS partner", "0 AS shared", "1D AS restart")
+    weights = pairing.direct.unionByName(own, allowMissingColumns=True)
     if pairing.held is not None:
-        taken_back = pairing.held.select("member", F.col("member").alias("partner"), F.lit(-1).alias("shared"))
-        to_group = pairing.held.select("member", "group", F.lit(1).alias("shared"))
-        weights = weights.unionByName(taken_back).unionByName(to_group, allowMissingColumns=True)
-    share = F.coalesce(F.try_divide("shared", "strength"), F.lit(0.0))
-    return weights.join(strength, "member").withColumn("share", share).drop("shared", "strength")
+        taken_back = pairing.held.selectExpr("member", "member AS partner", "-1 AS shared")
+        weights = weights.unionByName(taken_back, allowMissingColumns=True)
+    columns = ("node", "target", "share", "restart")
+    share = F.zeroifnull(F.try_divide("shared", "strength"))
+    moves = join_on_key(weights, strength, ["member"]).select(_member("member"), _member("partner"), share, "restart")
+    if pairing.held is None:
+        return materialize(moves.toDF(*columns))
+
+    pool = F.concat(F.lit(_POOL), "group")
+    from_pools = pairing.wide_partners.select(pool, _member("partner"), F.lit(1.0), F.lit(None))
+    moves = materialize(moves.union(from_pools).toDF(*columns))
+    stakes = pairing.held.join(strength, "member").select(_member("member"), pool, "strength")
+    into_pools = join_on_key(moves, stakes.toDF("target", "pool", "strength"), ["target"]).selectExpr(
+        "stack(2, node, share / strength, NULL, pool, 0D, restart / strength) AS (node, share, restart)", "pool"
+    )
+    return materialize(moves.union(into_pools.groupBy("node", "pool").sum("share", "restart")))
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -73,29 +94,15 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _step(state: DataFrame, moves: DataFrame, listeners: DataFrame | None, damping: float, weight: float) -> DataFrame:
-    is_own = F.col("member") == F.col("partner")
-    sent = moves.join(state, "member").withColumns(
-        {
-            "flow": F.col("share") * F.col("rank"),
-            "rank": F.when(is_own, F.col("rank")),
-            "earlier": F.when(is_own, F.col("earlier")),
-        }
-    )
-    totals = (F.sum("flow").alias("flow"), F.max("rank").alias("rank"), F.max("earlier").alias("earlier"))
-    if listeners is not None:
-        relayed = sent.groupBy("partner", "group").agg(*totals).join(listeners, "group", "left")
-        sent = relayed.withColumn("partner", F.coalesce("partner", "listener"))
-    estimate = (1 - damping) + damping * F.col("flow")
+def _step(state: DataFrame, equations: DataFrame, damping: float, weight: float) -> DataFrame:
+    """The plain next ``estimate``, the ``rank`` extrapolated from it, and the ``earlier`` rank."""
+    estimate = (1 - damping) * F.sum("restart") + damping * F.expr("sum(share * rank)")
+    own_rank, own_earlier = (F.expr(f"max({value}) FILTER (WHERE node = target)") for value in ("rank", "earlier"))
     return (
-        sent.groupBy("partner")
-        .agg(*totals)
-        .select(
-            F.col("partner").alias("member"),
-            estimate.alias("estimate"),
-            (weight * estimate + (1 - weight) * F.col("earlier")).alias("rank"),
-            F.col("rank").alias("earlier"),
-        )
+        join_on_key(equations, state, ["node"])
+        .groupBy("target")
+        .agg(estimate, weight * estimate + (1 - weight) * own_earlier, own_rank)
+        .toDF("node", "estimate", "rank", "earlier")
     )
 
 
@@ -107,19 +114,18 @@ def pagerank(pairing: Pairing, damping: float = 0.85, tolerance: float = 1e-3) -
     the steps to about a third. No entry is further off, relatively, than the largest change of a
     plain step divided by 1 - d; the iteration ends when that is within ``tolerance``.
     """
-    moves = materialize(_transitions(pairing))
-    listeners = None
-    if pairing.held is not None:
-        listeners = materialize(pairing.wide_partners.withColumnRenamed("partner", "listener"))
+    equations = _equations(pairing)
     # The fixed point averages 1 over linked members, and is 1 - d for the others.
-    start = F.when(F.max("size") > 1, 1.0).otherwise(1 - damping)
-    state = pairing.members.groupBy("member").agg(start.alias("rank"), start.alias("earlier"))
-    total = state.agg(F.sum("rank")).scalar()
+    start = F.sum("restart") * F.when(F.max(F.abs("share")) > 0, 1.0).otherwise(1 - damping)
+    state = equations.groupBy("node").agg(start.alias("rank"), start.alias("earlier"))
+    is_member = F.col("node").startswith(_MEMBER)
+    total = state.where(is_member).agg(F.sum("rank")).scalar()
 
     weights, change = _chebyshev_weights(damping), float("inf")
     while change > tolerance * (1 - damping):
         for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            state = _step(state, moves, listeners, damping, weight)
+            state = _step(state, equations, damping, weight)
         state = materialize(state)
-        change = state.agg(F.max(F.abs(F.col("estimate") - F.col("earlier")))).first()[0] or 0.0
-    return state.select("member", (F.col("estimate") / total).alias("score"))
+        (change,) = state.where(is_member).selectExpr("coalesce(max(abs(estimate - earlier)), 0)").first()
+    member = F.substr("node", F.lit(len(_MEMBER) + 1))
+    return state.where(is_member).select(member.alias("member"), (F.col("estimate") / total).alias("score"))

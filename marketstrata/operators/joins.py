@@ -1,11 +1,31 @@
-"""A many-to-many join whose large keys are shared among tasks."""
+"""Joins that hold up when one key is large, or when a side that is usually small is not."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
 _STRIPE_ROWS = 128
 
 
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a join side for broadcast if its measured size allows, and for a shuffled join if not."""
+    return rows.hint("broadcast" if measured_bytes <= MAX_BROADCAST_BYTES else "merge")
+
+
+def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join so that null keys match each other. The result has the key once, as ``rows`` has it.
+
+    Use it also to put an aggregate next to the rows it was made from. Adaptive execution splits a
+    skewed key only if both sides come straight from a shuffle. A plain join would reuse the
+    aggregate's partitioning and forfeit that; a null-safe one shuffles on expressions of its own.
+    """
+    renamed = {column: f"_other_{column}" for column in key}
+    same_key = [F.equal_null(*names) for names in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def striped_join(left: DataFrame, right: DataFrame, key: str, size: str, stripe_rows: int = _STRIPE_ROWS) -> DataFrame:
     """The inner join on ``key``, where the ``size`` column of both sides counts a key's left rows.
 
@@ -13,9 +33,9 @@ def striped_join(left: DataFrame, right: DataFrame, key: str, size: str, stripe_
     going in and huge coming out. Here the left rows of a key are dealt into stripes of about
     ``stripe_rows`` and its right rows are copied to each stripe. Small keys are not copied.
     """
-    stripes = F.ceil(F.col(size) / stripe_rows)
+    spark, stripes = left.sparkSession, F.ceil(F.col(size) / stripe_rows)
     dealt = left.withColumn("_stripe", F.pmod(F.xxhash64(*left.columns), stripes))
     copied = right.withColumn("_stripe", F.explode(F.sequence(F.lit(0), stripes - 1))).drop(size)
     # An explicit number keeps the stripes from being coalesced again for being small.
-    tasks = left.sparkSession.sparkContext.defaultParallelism
-    return dealt.repartition(tasks, key, "_stripe").join(copied, [key, "_stripe"]).drop("_stripe")
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return dealt.repartition(tasks, key, "_stripe").join(copied.hint("merge"), [key, "_stripe"]).drop("_stripe")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.operators.joins import striped_join
+from marketstrata.operators.joins import join_on_key, striped_join
 from marketstrata.operators.selection import top_rows
 from marketstrata.sources.scratch import materialize
 
@@ -23,8 +23,9 @@ _PAIR = ["member", "partner"]
 def memberships(rows: DataFrame, member: str, group: str) -> DataFrame:
     """The distinct (``member``, ``group``) pairs with the group's ``size``, which is 0 for a null group."""
     pairs = rows.select(F.col(member).alias("member"), F.col(group).alias("group")).distinct()
-    sizes = pairs.groupBy("group").agg(F.count("group").alias("size")).withColumnRenamed("group", "_sized")
-    return materialize(pairs.join(sizes, F.col("group").eqNullSafe(F.col("_sized"))).drop("_sized"))
+    # Counting both columns, rather than the rows, lets the two sides of the join share one shuffle.
+    sizes = pairs.groupBy("group").agg(F.expr("count(member, group) AS size"))
+    return materialize(join_on_key(pairs, sizes, ["group"]))
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Pairing:
     @property
     def wide_partners(self) -> DataFrame:
         """Every member of a held-back group, as ``partner``."""
-        in_held_group = self.members.join(self.held.select("group").distinct(), "group")
+        in_held_group = join_on_key(self.members, self.held.select("group").distinct(), ["group"], "left_semi")
         return in_held_group.select(F.col("member").alias("partner"), "group")
 
 
@@ -68,7 +69,8 @@ def overlaps(members: DataFrame, at_least: int, wide_above: int = WIDE_ABOVE) ->
     pairing = pair_up(members, at_least - 1, wide_above)
     pairs = pairing.direct.where(F.col("member") < F.col("partner"))
     if pairing.held is not None:
-        also_shared = pairs.join(pairing.held, "member").join(pairing.wide_partners, ["partner", "group"], "left_semi")
+        unchecked = join_on_key(pairs, pairing.held, ["member"])
+        also_shared = unchecked.join(pairing.wide_partners, ["partner", "group"], "left_semi")
         pairs = pairs.unionByName(also_shared.select(*_PAIR, F.lit(1).alias("shared")))
         pairs = pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
     return pairs.where(F.col("shared") >= at_least)
@@ -81,7 +83,7 @@ def partner_counts(pairing: Pairing) -> DataFrame:
     """
     counted = pairing.direct.select(*_PAIR, F.lit(1).alias("partners"))
     if pairing.held is not None:
-        placed = counted.join(pairing.held, "member", "left")
+        placed = join_on_key(counted, pairing.held, ["member"], "left")
         outside = placed.join(pairing.wide_partners, ["partner", "group"], "left_anti").select("member", "partners")
         counted = outside.unionByName(pairing.held.select("member", (F.col("size") - 1).alias("partners")))
     return counted.groupBy("member").agg(F.sum("partners").alias("partners"))

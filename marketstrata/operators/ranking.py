@@ -22,7 +22,7 @@ def number_rows(rows: DataFrame, key: str, position: str = "position") -> DataFr
     The bands are Spark's range partitions. Their limits come from a sample, so they are fixed on
     storage before they are counted; only one count per partition is collected.
     """
-    ordered = rows.repartitionByRange(key).sortWithinPartitions(key)
+    ordered = materialize(rows).repartitionByRange(key).sortWithinPartitions(key)
     banded = materialize(ordered.withColumns({"_band": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     shifts, numbered = [], 0
     for band, first_id, size in sorted(banded.groupBy("_band").agg(F.min("_id"), F.count("*")).collect()):
@@ -38,6 +38,7 @@ def rank_descending(rows: DataFrame, group: Sequence[str], value: str, band_widt
     Equal values share a rank and are counted before any window, so a task sees at most the
     distinct values in one ``band_width``, or one row per band. No column used may be null.
     """
+    rows = materialize(rows)
     ties = rows.groupBy(*group, value).agg(F.count("*").alias("_ties"))
     ties = ties.withColumn("_band", F.floor(F.col(value) / band_width))
     bands = ties.groupBy(*group, "_band").agg(

@@ -5,18 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MAX_LISTED_KEYS = 1_000
-
-
-def greatest_rows(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], **measures: Column) -> DataFrame:
-    """Each key's greatest row by the ``precedence`` columns, nulls lowest.
-
-    The result has the key, the precedence columns and any further aggregate ``measures``. Because
-    it is an aggregation, a key with very many copies sends one row per task through the shuffle.
-    """
-    greatest = F.max(F.struct(*precedence)).alias("_greatest")
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.groupBy(*key).agg(greatest, *named).select(*key, "_greatest.*", *measures)
+_MAX_LISTED_KEYS = 100
 
 
 def top_rows(
@@ -24,10 +13,19 @@ def top_rows(
 ) -> DataFrame:
     """Each key's first ``count`` rows in ``order``, numbered from 1 in ``position``.
 
-    Spark applies the limit on both sides of the shuffle, so a key sends ``count`` rows per task.
+    Spark plans this as a ``WindowGroupLimit`` on both sides of the shuffle. However many rows a
+    key has, each task sends on only ``count`` of them.
+    """
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(position, number).where(f"{position} <= {count:d}")
+
+
+def greatest_rows(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by the ``precedence`` columns, nulls lowest.
+
+    Other columns are dropped, since nothing would settle a tie between their values.
     """
-    numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return numbered.where(F.col(position) <= count)
+    return top_rows(rows, key, [F.desc(column) for column in precedence], 1).select(*key, *precedence)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, max_listed: int = _MAX_LISTED_KEYS) -> DataFrame:

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import floor_div
+from marketstrata.operators.joins import broadcast_if_small
 from marketstrata.operators.selection import greatest_rows
+from marketstrata.sources.scratch import materialize
 
 _ROWS_FOR_ONE_TASK = 100_000
+_ROW_OVERHEAD_BYTES = 64
 
 
 def consecutive_stamps(rows: DataFrame, key: str, stamp: str, span: int) -> DataFrame:
@@ -44,23 +47,25 @@ def value_runs(
     Only keys with more than ``crowded_above`` rows pay for being cut into blocks.
     """
     key = list(key)
-
-    def in_one_task(quiet: DataFrame) -> DataFrame:
-        return _runs(greatest_rows(quiet.repartition(*key), [*key, stamp], values), key, stamp, values)
-
-    crowded = rows.groupBy(*key).count().where(F.col("count") > crowded_above)
-    if crowded.isEmpty():
-        return in_one_task(rows)
+    crowded = materialize(rows.groupBy(*key).count().where(F.col("count") > crowded_above).drop("count"))
+    (crowded_bytes,) = crowded.agg(F.sum(_ROW_OVERHEAD_BYTES + F.octet_length(F.to_json(F.struct(*key))))).first()
+    if not crowded_bytes:
+        return _runs(rows, key, stamp, values)
+    crowded = broadcast_if_small(crowded, crowded_bytes)
+    quiet = _runs(rows.join(crowded, key, "left_anti"), key, stamp, values)
     busy = greatest_rows(rows.join(crowded, key, "left_semi"), [*key, stamp], values)
     pieces = _runs(busy.withColumn("_block", floor_div(F.col(stamp), span)), [*key, "_block"], stamp, values)
-    return in_one_task(rows.join(crowded, key, "left_anti")).unionByName(_connect_blocks(pieces, key, values))
+    return quiet.unionByName(_connect_blocks(materialize(pieces), key, values))
 
 
 def _runs(rows: DataFrame, group: Sequence[str], stamp: str, values: Sequence[str]) -> DataFrame:
+    """The runs of each group, from one sort: all the windows follow the order of the first."""
     history = Window.partitionBy(*group).orderBy(stamp)
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     state = F.struct(*values)
-    marked = rows.withColumns(
+    outranked = F.equal_null(stamp, F.lead(stamp).over(history.orderBy(stamp, *values)))
+    one_per_stamp = rows.withColumn("_outranked", outranked).where("NOT _outranked")
+    marked = one_per_stamp.withColumns(
         {
             "_index": F.row_number().over(history),
             "_total": F.count("*").over(whole),

@@ -8,9 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY, draft_gold
-from marketstrata.models.views import MODEL_LAYERS, Models
-from marketstrata.session import cached, concurrently
+from marketstrata.models.store import GOLD_MODELS, draft_gold
+from marketstrata.models.views import MODEL_LAYERS, SILVER_NEWS, SILVER_PRICES, Models, read_model
+from marketstrata.session import cached, concurrently, local_rows
 from marketstrata.sources.lake import Lake
 from marketstrata.sources.tables import Version
 
@@ -23,63 +23,55 @@ def quietly(step: str) -> None:
 
 @dataclass(frozen=True)
 class Build:
-    """The seven ``models`` by name, gold as read back from its files, and the gold ``versions``."""
+    """The gold ``drafts`` of a build, and the silver and gold ``models``, the latter read from the drafts."""
 
     models: Mapping[str, DataFrame]
-    versions: Mapping[str, Version]
+    drafts: Mapping[str, Version]
+
+    def publish(self, on_step: Progress = quietly) -> None:
+        """Replace the lake's gold tables one by one, and tell ``on_step`` the name of each."""
+        for name, draft in self.drafts.items():
+            draft.publish()
+            on_step(name)
 
 
 @contextmanager
-def building(lake: Lake, publish: bool = True, on_step: Progress = quietly) -> Iterator[Build]:
-    """Rebuild the gold tables from the lake's raw tables.
+def building(lake: Lake) -> Iterator[Build]:
+    """Write new gold tables from the lake's raw tables, side by side and out of readers' sight.
 
     Silver stays cached until the block ends, so the raw tables are reduced once for all gold
-    tables and for any checks in the block. Without ``publish`` the gold tables are left as drafts.
-    ``on_step`` is told the name of each table once it is written.
+    tables and for any checks in the block.
     """
-    views = Models(lake)
-    models = views.by_name()
-
-    def write(name: str) -> Version:
-        version = draft_gold(lake, name, models[name])
-        if publish:
-            version.publish()
-        on_step(name)
-        return version
-
-    with cached(views.bars), cached(views.articles):
-        # The summary reads both silver models, so it fills the caches for the other two.
-        versions = {SUMMARY: write(SUMMARY)}
-        rest = (PERFORMANCE, NEWS_VOLUME)
-        versions.update(zip(rest, concurrently(lake.spark, *(partial(write, name) for name in rest))))
-        yield Build(models | {name: version.read() for name, version in versions.items()}, versions)
-
-
-def stored_models(lake: Lake) -> dict[str, DataFrame]:
-    """The seven models of a built lake: bronze and silver as views, gold as last published."""
-    return Models(lake).by_name() | {name: lake.read(name) for name in (SUMMARY, PERFORMANCE, NEWS_VOLUME)}
-
-
-def register_views(models: Mapping[str, DataFrame]) -> None:
-    """Make the models available to ``spark.sql`` under their names."""
-    for name, rows in models.items():
-        rows.createOrReplaceTempView(name)
+    models = Models(lake).silver_and_gold()
+    with cached(models[SILVER_PRICES]), cached(models[SILVER_NEWS]):
+        written = concurrently(lake.spark, *(partial(draft_gold, lake, name, models[name]) for name in GOLD_MODELS))
+        drafts = dict(zip(GOLD_MODELS, written))
+        yield Build(models | {name: draft.read() for name, draft in drafts.items()}, drafts)
 
 
 def describe(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model: its layer, how it is kept, its rows and tickers, and the days it spans."""
 
-    def one(name: str, rows: DataFrame) -> DataFrame:
+    def dated(name: str, rows: DataFrame) -> DataFrame:
         day = F.col("date") if "date" in rows.columns else F.col("published_at").cast("date")
-        layer = MODEL_LAYERS[name]
-        return rows.agg(
-            F.lit(name).alias("model"),
-            F.lit(layer).alias("layer"),
-            F.lit("table" if layer == "gold" else "view").alias("materialized"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("ticker").alias("ticker_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-        )
-
-    return reduce(DataFrame.unionByName, (one(name, rows) for name, rows in models.items()))
+        return rows.select(F.lit(name).alias("model"), "ticker", day.alias("day"))
+
+    rows = reduce(DataFrame.unionByName, (dated(name, rows) for name, rows in models.items()))
+    contents = rows.groupBy("model").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("ticker").alias("ticker_count"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+    )
+    kinds = [(name, MODEL_LAYERS[name], "table" if name in GOLD_MODELS else "view") for name in models]
+    listed = local_rows(rows.sparkSession, kinds, "model STRING, layer STRING, materialized STRING")
+    return listed.join(contents, "model", "left").fillna(0, ["row_count", "ticker_count"])
+
+
+def build_models(lake: Lake) -> DataFrame:
+    """Rebuild and publish the gold tables, and return the ``describe`` rows of all seven models."""
+    with building(lake) as build:
+        build.publish()
+        bronze = {name: read_model(lake, name) for name in MODEL_LAYERS if name not in build.models}
+        description = describe(bronze | dict(build.models))
+        return local_rows(lake.spark, description.collect(), description.schema)

@@ -1,21 +1,23 @@
-"""The daily run: load both feeds, rebuild the models, test them, and validate the summary.
+"""The daily run: load both feeds, update the models, test them, and validate the summary.
 
 Every step either appears whole on storage or not at all, and can be repeated. A run that stopped
-anywhere is finished by starting it again; it needs no cleanup and no record of its own.
+anywhere is finished by starting it again; it needs no cleanup.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from marketstrata.incremental.refresh import apply_new_loads
 from marketstrata.ingest.loads import LoadReport, load_news, load_prices
 from marketstrata.models.silver import BAR_KEY
-from marketstrata.models.store import PERFORMANCE, SUMMARY
+from marketstrata.models.store import GOLD_MODELS, PERFORMANCE, SUMMARY
+from marketstrata.models.views import read_model
 from marketstrata.plans.build import Progress, building, quietly
 from marketstrata.quality.gate import Verdict, validate
-from marketstrata.quality.structure import check_models, report_tests
+from marketstrata.quality.structure import STRUCTURES, report_tests, run_model_tests
 from marketstrata.session import concurrently
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import Lake
@@ -40,6 +42,22 @@ class RunReport:
         return "\n".join(map(str, (*self.loads, report_tests(self.tests), gate)))
 
 
+def _load_feeds(inputs: Inputs, lake: Lake, access_key: str) -> list[LoadReport]:
+    lake.with_history(inputs)
+    return concurrently(
+        lake.spark,
+        lambda: load_prices(lake, inputs.read("price_fetches")),
+        lambda: load_news(lake, inputs.read("news_responses"), access_key),
+    )
+
+
+def _check(loads: Sequence[LoadReport], models: Mapping[str, DataFrame], inputs: Inputs) -> RunReport:
+    tests = run_model_tests(models, inputs.read("ticker_universe"))
+    report = RunReport(loads, tests, validate(models[SUMMARY]) if all(test.passed for test in tests) else None)
+    logger.info("%s", report)
+    return report
+
+
 def run_daily(
     inputs: Inputs, lake: Lake, access_key: str, gated: bool = False, on_step: Progress = quietly
 ) -> RunReport:
@@ -48,26 +66,29 @@ def run_daily(
     A new lake starts from the raw tables in ``inputs``, if there are any; they are only read. A
     feed without a single row raises ``EmptyLoad`` before anything is built. Gold is published as
     soon as it is written, unless the run is ``gated``: then readers keep the earlier tables until
-    every check has passed. ``on_step`` is told of the loads and of each gold table.
+    every check has passed. ``on_step`` is told of the loads and of each published gold table.
     """
-    lake.with_history(inputs)
-    loads = concurrently(
-        lake.spark,
-        lambda: load_prices(lake, inputs.read("price_fetches")),
-        lambda: load_news(lake, inputs.read("news_responses"), access_key),
-    )
+    loads = _load_feeds(inputs, lake, access_key)
     on_step("loads")
-    with building(lake, publish=not gated, on_step=on_step) as build:
-        tests = check_models(build.models, inputs.read("ticker_universe")).collect()
-    verdict = validate(build.models[SUMMARY]) if all(test.passed for test in tests) else None
-    report = RunReport(loads, tests, verdict)
+    with building(lake) as build:
+        if not gated:
+            build.publish(on_step)
+        report = _check(loads, build.models, inputs)
     if gated and report.ok:
-        for draft in build.versions.values():
-            draft.publish()
-    logger.info("%s", report)
+        build.publish(on_step)
     return report
 
 
+def run_daily_incrementally(inputs: Inputs, lake: Lake, access_key: str) -> RunReport:
+    """Like ``run_daily``, with the same gold tables, but rewriting only the months that new loads touch.
+
+    Earlier raw rows are never read again. Keep a lake either this way or by full rebuilds.
+    """
+    loads = _load_feeds(inputs, lake, access_key)
+    apply_new_loads(lake, GOLD_MODELS)
+    return _check(loads, {name: read_model(lake, name) for name in STRUCTURES}, inputs)
+
+
 def summary_with_performance(lake: Lake) -> DataFrame:
-    """The stored daily summary with each row's rolling metrics."""
-    return lake.read(SUMMARY).join(lake.read(PERFORMANCE).drop("close", "volume"), list(BAR_KEY))
+    """The stored daily summary with each row's rolling metrics. Both sides grow alike, so neither is broadcast."""
+    return lake.read(SUMMARY).join(lake.read(PERFORMANCE).drop("close", "volume").hint("merge"), list(BAR_KEY))

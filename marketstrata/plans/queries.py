@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from marketstrata.audit.reconciliation import gold_inventory
 from marketstrata.ingest.queries import SAMPLE_ACCESS_KEY
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY
-from marketstrata.plans.build import building, describe, register_views
+from marketstrata.models.views import register_views
+from marketstrata.plans.build import build_models
 from marketstrata.plans.compaction import compact
 from marketstrata.plans.daily import run_daily, summary_with_performance
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import Lake
-from marketstrata.sources.scratch import materialize, scratch_folder
+from marketstrata.sources.scratch import scratch_folder
 
 
 class _Stopped(Exception):
@@ -45,9 +46,9 @@ def daily_run_restart(
 
 def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build the seven models, name them as views, and describe each."""
-    with building(Lake.scratch(spark).with_history(Inputs(spark, folder))) as build:
-        description = materialize(describe(build.models))
-    register_views(build.models)
+    lake = Lake.scratch(spark).with_history(Inputs(spark, folder))
+    description = build_models(lake)
+    register_views(lake)
     return description
 
 

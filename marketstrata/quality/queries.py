@@ -22,7 +22,7 @@ def _stored_summary_results(spark: SparkSession, folder: str) -> DataFrame:
 def model_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The 19 structural tests of the silver and gold models."""
     inputs = Inputs(spark, folder)
-    return structure.check_models(Models(inputs).by_name(), inputs.read("ticker_universe"))
+    return structure.check_models(Models(inputs).silver_and_gold(), inputs.read("ticker_universe"))
 
 
 def gold_quality_suite(spark: SparkSession, folder: str) -> DataFrame:

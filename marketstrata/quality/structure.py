@@ -2,15 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY
+from marketstrata.models.views import SILVER_NEWS, SILVER_PRICES
+from marketstrata.session import concurrently
+
 
 @dataclass(frozen=True)
 class Structure:
-    """What one model must look like."""
+    """What one model must look like. A ``unique_key`` must include the ticker."""
 
     required: Sequence[str]
     tracked_tickers_only: bool = False
@@ -19,16 +24,16 @@ class Structure:
 
 
 STRUCTURES = {
-    "silver_stock_prices": Structure(required=("ticker", "date", "close")),
-    "silver_news_articles": Structure(required=("ticker", "title", "url")),
-    "gold_daily_stock_summary": Structure(
+    SILVER_PRICES: Structure(required=("ticker", "date", "close")),
+    SILVER_NEWS: Structure(required=("ticker", "title", "url")),
+    SUMMARY: Structure(
         required=("ticker", "date", "close"),
         tracked_tickers_only=True,
         positive=("close",),
         unique_key=("ticker", "date"),
     ),
-    "gold_ticker_performance": Structure(required=("ticker", "date"), tracked_tickers_only=True),
-    "gold_news_volume": Structure(required=("ticker", "date", "article_count"), tracked_tickers_only=True),
+    PERFORMANCE: Structure(required=("ticker", "date"), tracked_tickers_only=True),
+    NEWS_VOLUME: Structure(required=("ticker", "date", "article_count"), tracked_tickers_only=True),
 }
 
 
@@ -39,7 +44,7 @@ def not_positive(column: str) -> Column:
 def repeated_keys(rows: DataFrame, key: Sequence[str], **measures: Column) -> DataFrame:
     """The keys that occur more than once, with ``num_records`` and any further ``measures``."""
     named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.groupBy(*key).agg(F.count("*").alias("num_records"), *named).where(F.col("num_records") > 1)
+    return rows.groupBy(*key).agg(F.count("*").alias("num_records"), *named).where("num_records > 1")
 
 
 def check_model(name: str, rows: DataFrame, structure: Structure, universe: DataFrame) -> DataFrame:
@@ -48,42 +53,43 @@ def check_model(name: str, rows: DataFrame, structure: Structure, universe: Data
     Rows are first counted per ticker, or per key where that must be unique, so the lookup among
     the tracked tickers sees each of them once.
     """
-    row_tests = {("not_null", column): F.col(column).isNull() for column in structure.required}
+    row_tests = {("not_null", column): F.isnull(column) for column in structure.required}
     row_tests |= {(f"positive_{column}", column): not_positive(column) for column in structure.positive}
-    grain = dict.fromkeys(("ticker", *structure.unique_key))
+    grain = structure.unique_key or (["ticker"] if structure.tracked_tickers_only else [])
     counts = rows.groupBy(*grain).agg(
-        F.count("*").alias("rows"), *(F.count_if(fails).alias("_".join(test)) for test, fails in row_tests.items())
+        F.count("*").alias("copies"), *(F.count_if(fails).alias("_".join(test)) for test, fails in row_tests.items())
     )
 
     failures = {test: F.sum("_".join(test)) for test in row_tests}
     if structure.tracked_tickers_only:
-        counts = counts.join(universe.select("ticker", F.lit(True).alias("tracked")), "ticker", "left")
-        untracked = F.col("ticker").isNotNull() & F.col("tracked").isNull()
-        failures["accepted_values", "ticker"] = F.sum(F.when(untracked, F.col("rows")))
+        counts = counts.join(universe.selectExpr("ticker", "true AS tracked"), "ticker", "left")
+        untracked = F.expr("sum(copies) FILTER (WHERE ticker IS NOT NULL AND tracked IS NULL)")
+        failures["accepted_values", "ticker"] = untracked
     if structure.unique_key:
-        failures["unique_key", ",".join(structure.unique_key)] = F.count_if(F.col("rows") > 1)
-
-    results = [
-        F.struct(
-            F.lit(name).alias("model"),
-            F.lit(test).alias("test"),
-            F.lit(column).alias("column_name"),
-            F.coalesce(count, F.lit(0)).alias("failures"),
-        )
-        for (test, column), count in failures.items()
-    ]
-    per_test = counts.agg(F.array(*results).alias("results")).select(F.inline("results"))
-    return per_test.withColumn("passed", F.col("failures") == 0)
+        failures["unique_key", ",".join(structure.unique_key)] = F.expr("count_if(copies > 1)")
+
+    results = (F.struct(F.lit(test), F.lit(column), F.zeroifnull(count)) for (test, column), count in failures.items())
+    per_test = counts.agg(F.array(*results).alias("results")).select(F.lit(name), F.inline("results"))
+    return per_test.toDF("model", "test", "column_name", "failures").withColumn("passed", F.expr("failures = 0"))
 
 
 def check_models(models: Mapping[str, DataFrame], universe: DataFrame) -> DataFrame:
-    """Every structural test of the silver and gold ``models``, also after one has failed."""
+    """Every structural test of the silver and gold ``models``, as one lazy result."""
     results = (check_model(name, models[name], structure, universe) for name, structure in STRUCTURES.items())
     return reduce(DataFrame.unionByName, results)
 
 
+def run_model_tests(models: Mapping[str, DataFrame], universe: DataFrame) -> list[Row]:
+    """The rows of ``check_models``, from one job per model. A failing test stops no other."""
+
+    def results(name: str) -> list[Row]:
+        return check_model(name, models[name], STRUCTURES[name], universe).collect()
+
+    return list(chain(*concurrently(universe.sparkSession, *(partial(results, name) for name in STRUCTURES))))
+
+
 def report_tests(results: Sequence[Row]) -> str:
-    """The collected results of ``check_models`` as text, one line per test."""
+    """The results of ``run_model_tests`` as text, one line per test."""
     headline = f"model tests: {sum(result.passed for result in results)} of {len(results)} passed"
     details = [
         f"  {'pass' if result.passed else 'FAIL'} {result.model} {result.test}({result.column_name}): "

@@ -1,10 +1,12 @@
-"""One ticker's pages, read from a lake.
+"""One ticker's pages, and free SQL reads, from a built lake.
 
-The ticker is compared as a value and never becomes part of SQL text, so any string is safe to
-pass. The comparison reaches the Parquet scan. Rows carry a ``position`` from 1, newest first.
+A ticker or other parameter is compared as a value and never becomes part of SQL text, so any
+string is safe to pass. The comparison reaches the Parquet scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from marketstrata.models.bronze import TEXTS
 from marketstrata.models.silver import BAR_VALUES
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY
-from marketstrata.models.views import Models
+from marketstrata.models.views import SILVER_NEWS, read_model, register_views
 from marketstrata.serving.overview import FEED_LENGTH, newest_article_first
 from marketstrata.sources.lake import Lake
 
@@ -21,44 +23,61 @@ class UnknownTicker(LookupError):
     """A page was asked for a ticker that has no bars."""
 
 
-def choose_ticker(bars: DataFrame, ticker: str | None) -> Column:
-    """A filter for ``ticker``, which must have bars, or by default for the first that has any."""
+def choose_ticker(bars: DataFrame, ticker: str | None) -> str | None:
+    """``ticker``, which must have bars, or by default the first that has any; None if none has."""
     if ticker is None:
-        ticker = bars.agg(F.min("ticker")).first()[0]
-    elif bars.where(F.col("ticker") == ticker).isEmpty():
+        return bars.agg(F.min("ticker")).first()[0]
+    if bars.where(F.col("ticker") == ticker).isEmpty():
         raise UnknownTicker(f"There is no daily summary for {ticker!r}.")
-    return F.col("ticker") == F.lit(ticker)
+    return ticker
 
 
-def _page(rows: DataFrame, order: Sequence[Column], columns: Sequence[str], upper_case: bool) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy("ticker").orderBy(*order))
-    # A page has a row per day, or a fixed few, so one task can put it in order.
-    page = rows.repartition(1).select(position.alias("position"), *columns).sortWithinPartitions("position")
-    return page.toDF(*map(str.upper, page.columns)) if upper_case else page
+def _newest_day_first() -> list[Column]:
+    return [F.desc_nulls_first("date")]
 
 
-def daily_history(lake: Lake, ticker: str | None = None, upper_case: bool = False) -> DataFrame:
-    """The ticker's daily summary."""
-    summary = lake.read(SUMMARY)
-    columns = ("date", *BAR_VALUES, "daily_return_pct", "price_range", "news_article_count")
-    return _page(summary.where(choose_ticker(summary, ticker)), [F.desc("date")], columns, upper_case)
+def _with_names(rows: DataFrame, upper_case: bool) -> DataFrame:
+    return rows.toDF(*map(str.upper, rows.columns)) if upper_case else rows
 
 
-def performance(lake: Lake, ticker: str | None = None, upper_case: bool = False) -> DataFrame:
-    """The ticker's rolling metrics. The table has a row for each summary row, so it vouches for itself."""
-    metrics = lake.read(PERFORMANCE)
-    columns = ("date", "close", "avg_close_7d", "avg_close_30d", "avg_daily_return_7d")
-    return _page(metrics.where(choose_ticker(metrics, ticker)), [F.desc("date")], columns, upper_case)
+@dataclass(frozen=True)
+class Page:
+    """The ``columns`` of a ticker's rows in a ``model``, or of its first ``length``, in ``order``."""
 
+    model: str
+    columns: Sequence[str]
+    order: Callable[[], list[Column]] = _newest_day_first
+    length: int | None = None
 
-def news_volume(lake: Lake, ticker: str | None = None, upper_case: bool = False) -> DataFrame:
-    """The ticker's articles and publishers per day, undated ones first."""
-    days = lake.read(NEWS_VOLUME).where(choose_ticker(lake.read(SUMMARY), ticker))
-    return _page(days, [F.desc_nulls_first("date")], ("date", "article_count", "sources"), upper_case)
+    def read(self, lake: Lake, ticker: str | None = None, upper_case: bool = False) -> DataFrame:
+        """The page of a ticker that the lake's daily summary has rows for."""
+        return self.render(read_model(lake, self.model), choose_ticker(lake.read(SUMMARY), ticker), upper_case)
 
+    def render(self, rows: DataFrame, ticker: str | None, upper_case: bool = False) -> DataFrame:
+        """The page of a ticker from ``choose_ticker``, with a ``position`` that counts from 1."""
+        rows, order = rows.where(F.col("ticker") == F.lit(ticker)), self.order()
+        if self.length:
+            rows = rows.orderBy(*order).limit(self.length)
+        position = F.row_number().over(Window.partitionBy("ticker").orderBy(*order))
+        # A page has a row per day, or a fixed few, so one task can put it in order.
+        page = rows.repartition(1).select(position.alias("position"), *self.columns).sortWithinPartitions("position")
+        return _with_names(page, upper_case)
 
-def latest_articles(lake: Lake, ticker: str | None = None, upper_case: bool = False) -> DataFrame:
-    """The ticker's ten newest silver articles, undated ones first."""
-    articles = Models(lake).articles.where(choose_ticker(lake.read(SUMMARY), ticker))
-    order = newest_article_first()
-    return _page(articles.orderBy(*order).limit(FEED_LENGTH), order, ("published_date", *TEXTS), upper_case)
+
+HISTORY_PAGE = Page(SUMMARY, ("date", *BAR_VALUES, "daily_return_pct", "price_range", "news_article_count"))
+PERFORMANCE_PAGE = Page(PERFORMANCE, ("date", "close", "avg_close_7d", "avg_close_30d", "avg_daily_return_7d"))
+NEWS_VOLUME_PAGE = Page(NEWS_VOLUME, ("date", "article_count", "sources"))
+ARTICLES_PAGE = Page(SILVER_NEWS, ("published_date", *TEXTS), newest_article_first, FEED_LENGTH)
+
+PAGES = {
+    "history": HISTORY_PAGE,
+    "performance": PERFORMANCE_PAGE,
+    "news-volume": NEWS_VOLUME_PAGE,
+    "articles": ARTICLES_PAGE,
+}
+
+
+def read_sql(lake: Lake, query: str, parameters: Mapping[str, Any] | None = None, upper_case: bool = False) -> DataFrame:
+    """Run a query over the lake's models by their names, binding each ``:name`` in it to a parameter."""
+    register_views(lake)
+    return _with_names(lake.spark.sql(query, args=dict(parameters or {})), upper_case)

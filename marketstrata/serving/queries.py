@@ -6,10 +6,10 @@ lake. To read a lake that is already built, call ``marketstrata.serving.pages``
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstrata.models import gold
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY, write_gold
 from marketstrata.models.views import Models
 from marketstrata.serving import overview, pages
+from marketstrata.session import concurrently
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import Lake
 
@@ -20,35 +20,37 @@ def serve_daily_history(
     """One ticker's daily summary, newest first."""
     lake = Lake.scratch(spark)
     write_gold(lake, SUMMARY, Models.of(spark, folder).summary)
-    return pages.daily_history(lake, ticker, upper_case)
+    return pages.HISTORY_PAGE.read(lake, ticker, upper_case)
 
 
 def serve_performance(
     spark: SparkSession, folder: str, ticker: str | None = None, upper_case: bool = False
 ) -> DataFrame:
     """One ticker's rolling metrics, newest first."""
-    lake = Lake.scratch(spark)
-    write_gold(lake, PERFORMANCE, Models.of(spark, folder).performance)
-    return pages.performance(lake, ticker, upper_case)
+    # This table has a row for each summary row, so it can vouch for the ticker itself.
+    metrics = write_gold(Lake.scratch(spark), PERFORMANCE, Models.of(spark, folder).performance)
+    return pages.PERFORMANCE_PAGE.render(metrics, pages.choose_ticker(metrics, ticker), upper_case)
 
 
 def serve_news_volume(
     spark: SparkSession, folder: str, ticker: str | None = None, upper_case: bool = False
 ) -> DataFrame:
     """One ticker's daily news volume, newest first."""
-    lake, models = Lake.scratch(spark), Models.of(spark, folder)
-    volume = write_gold(lake, NEWS_VOLUME, models.news_volume)
-    write_gold(lake, SUMMARY, gold.daily_summary(models.bars, volume))
-    return pages.news_volume(lake, ticker, upper_case)
+    models = Models.of(spark, folder)
+    volume, chosen = concurrently(
+        spark,
+        lambda: write_gold(Lake.scratch(spark), NEWS_VOLUME, models.news_volume),
+        lambda: pages.choose_ticker(models.bars, ticker),
+    )
+    return pages.NEWS_VOLUME_PAGE.render(volume, chosen, upper_case)
 
 
 def serve_latest_articles(
     spark: SparkSession, folder: str, ticker: str | None = None, upper_case: bool = False
 ) -> DataFrame:
     """One ticker's ten newest articles."""
-    lake = Lake.scratch(spark).with_history(Inputs(spark, folder))
-    write_gold(lake, SUMMARY, Models(lake).summary)
-    return pages.latest_articles(lake, ticker, upper_case)
+    models = Models.of(spark, folder)
+    return pages.ARTICLES_PAGE.render(models.articles, pages.choose_ticker(models.bars, ticker), upper_case)
 
 
 def available_tickers(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entries[index].getPath().getName() for index in range(len(entries))]
 
 
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into ``folder``, where it appears whole."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, folder)
+    if not (system.mkdirs(target) and system.rename(location, target.suffix(f"/{location.getName()}"))):
+        raise OSError(f"Could not move {path} into {folder}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

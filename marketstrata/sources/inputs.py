@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from marketstrata.sources import files
 from marketstrata.sources.schemas import SCHEMAS
@@ -10,10 +11,14 @@ from marketstrata.sources.schemas import SCHEMAS
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads input tables with their declared schemas, as batches or as streams."""
+    """Reads input tables with their declared schemas, as batches or as streams.
+
+    ``files_per_batch`` makes a stream work through a backlog in steps, instead of all at once.
+    """
 
     spark: SparkSession
     folder: str
+    files_per_batch: int | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -22,8 +27,15 @@ class Inputs:
         return files.exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self._load(self.spark.read, table)
 
     def stream(self, table: str) -> DataFrame:
-        """The files that land in the table's folder, each delivered once."""
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(self.path(table))
+        """The files that land in the table's folder or below it, each delivered once."""
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        return self._load(reader.option("maxFileAge", "36500d"), table)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
+        return reader.schema(SCHEMAS[table]).parquet(self.path(table))

@@ -16,7 +16,7 @@ LAYERS = {
     "raw": (RAW_PRICES, RAW_NEWS),
     "quarantine": ("price_lines", "price_fetch_errors", "news_fetch_errors", "summary_violations"),
     # Only incremental jobs store silver; a full build reads it as views.
-    "silver": ("newest_bars", "newest_articles", "article_sightings"),
+    "silver": ("newest_bars", "newest_articles", "article_sightings", "applied_loads"),
     "gold": (
         "gold_daily_stock_summary",
         "gold_ticker_performance",
@@ -45,6 +45,10 @@ class Lake:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{_LAYER_OF[name]}/{name}")
 
+    def tables(self) -> list[Table]:
+        """Every table that a lake can hold, published or not."""
+        return [self.table(name) for name in _LAYER_OF]
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

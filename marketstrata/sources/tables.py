@@ -27,6 +27,7 @@ UNDATED = "undated"
 _WHOLE = "all"
 _DATA = "data/"
 _MONTH = "month_slice"
+_MAX_MONTHS_PER_TASK = 24
 
 
 class MissingTable(LookupError):
@@ -41,8 +42,9 @@ def month_of(day: Column) -> Column:
 
 
 def months_in(rows: DataFrame, day: Column) -> set[str]:
-    """The monthly slices that ``rows`` fall in. The calendar bounds how many are collected."""
-    return {month for (month,) in rows.select(month_of(day)).distinct().collect()}
+    """The monthly slices that ``rows`` fall in. At most one value per calendar day is collected."""
+    days = rows.select(day.cast("date").alias("day")).distinct()
+    return {month for (month,) in days.select(month_of(F.col("day"))).collect()}
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,14 @@ class Table:
 
     def current(self) -> "Version":
         """The newest published version; number 0, without slices, if there is none."""
-        numbers = self._published()
-        return self._load(numbers[-1]) if numbers else Version(self, 0, None, {})
+        return self.version(max(self._published(), default=0))
+
+    def version(self, number: int) -> "Version":
+        """The table as it was published under ``number``."""
+        if number == 0:
+            return Version(self, 0, None, {})
+        stored = json.loads(files.read_text(self.spark, self.version_file(number)))
+        return Version(self, number, StructType.fromJson(stored["schema"]), stored["slices"])
 
     def exists(self) -> bool:
         return bool(self._published())
@@ -82,7 +90,9 @@ class Table:
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that none of the newest versions reads, unpublished ones included."""
-        kept = [self._load(number) for number in self._published()[-keep_versions:]]
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept.")
+        kept = [self.version(number) for number in self._published()[-keep_versions:]]
         used = {folder.split("/")[1] for version in kept for folder in version.slices.values()}
         written = files.list_names(self.spark, f"{self.path}/{_DATA}")
         return sorted(f"{self.path}/{_DATA}{name}" for name in written if name not in used)
@@ -94,10 +104,6 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/versions")
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
-    def _load(self, number: int) -> "Version":
-        stored = json.loads(files.read_text(self.spark, self.version_file(number)))
-        return Version(self, number, StructType.fromJson(stored["schema"]), stored["slices"])
-
 
 @dataclass(frozen=True)
 class Version:
@@ -121,6 +127,10 @@ class Version:
         paths = [f"{self.table.path}/{folder}" if folder.startswith(_DATA) else folder for folder in folders]
         return spark.read.schema(schema).parquet(*paths)
 
+    def added_since(self, number: int) -> DataFrame:
+        """The rows of the slices that an earlier version of the table did not have."""
+        return self.read(self.slices.keys() - self.table.version(number).slices.keys())
+
     def replace(self, rows: DataFrame) -> "Version":
         """A draft that holds only ``rows``."""
         return self._next(rows, {_WHOLE: self._write(rows)})
@@ -132,12 +142,15 @@ class Version:
     def replace_months(self, months: Collection[str], rows: DataFrame, day: Column) -> "Version":
         """A draft in which ``rows`` take the place of ``months``; other months keep their files.
 
-        Rebalancing splits a large month over many tasks and keeps a small one in a single file.
-        Files are ordered by ticker, so a read for one ticker skips most of their pages.
+        Each task writes a file per month that it holds. A backfill of many months would make those
+        files tiny, so only then are the rows shuffled by month, with large months split. Files are
+        ordered by ticker, so a read for one ticker skips most of their pages.
         """
         if _WHOLE in self.slices:
             raise ValueError(f"{self.table.path} was written whole and cannot be updated by month.")
-        arranged = rows.withColumn(_MONTH, month_of(day)).hint("rebalance", _MONTH)
+        arranged = rows.withColumn(_MONTH, month_of(day))
+        if len(months) > _MAX_MONTHS_PER_TASK:
+            arranged = arranged.hint("rebalance", _MONTH)
         folder = self._write(arranged.sortWithinPartitions(_MONTH, "ticker"), _MONTH)
         written = {
             name.removeprefix(f"{_MONTH}="): f"{folder}/{name}"

@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstrata.incremental.bursts import RUNS, bursts
-from marketstrata.incremental.merges import STORED_BARS, stored_bars
 from marketstrata.incremental.refresh import DERIVED_FROM
 from marketstrata.ingest.queries import SAMPLE_ACCESS_KEY
-from marketstrata.models.store import LATEST_PERFORMANCE, NEWS_VOLUME, SUMMARY
+from marketstrata.models.store import LATEST_PERFORMANCE, NEWS_VOLUME, STORED_BARS, SUMMARY, stored_bars
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.streaming import jobs

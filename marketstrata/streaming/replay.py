@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketstrata.session import concurrently
+from marketstrata.sources import files
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.scratch import scratch_folder
@@ -40,13 +41,16 @@ def replay(
 
     The job is stopped after each delivery, and resumed from its checkpoint for the next.
     """
-    spark = history.spark
-    inbox, lake = Inputs(spark, scratch_folder(spark, "inbox")), Lake.scratch(spark)
+    spark, waiting = history.spark, scratch_folder(history.spark, "deliveries")
 
-    def land(table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(inbox.path(table))
+    def prepare(table: str) -> None:
+        parts = enumerate(in_deliveries(history.read(table), ARRIVAL_ORDER[table], deliveries))
+        concurrently(spark, *(partial(rows.write.parquet, f"{waiting}/{table}/{number}") for number, rows in parts))
 
-    for delivery in zip(*(in_deliveries(history.read(table), ARRIVAL_ORDER[table], deliveries) for table in tables)):
-        concurrently(spark, *(partial(land, table, rows) for table, rows in zip(tables, delivery)))
+    concurrently(spark, *(partial(prepare, table) for table in tables))
+    inbox, lake = Inputs(spark, scratch_folder(spark, "inbox")), Lake.scratch(spark)
+    for number in range(deliveries):
+        for table in tables:
+            files.move(spark, f"{waiting}/{table}/{number}", inbox.path(table))
         catch_up(job(inbox, lake))
     return lake

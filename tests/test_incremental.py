@@ -3,10 +3,18 @@ import random
 import pytest
 
 from marketstrata.incremental import bursts
-from marketstrata.incremental.merges import STORED_ARTICLES, STORED_BARS, stored_articles, stored_bars
 from marketstrata.incremental.refresh import DERIVED_FROM, apply_batch
 from marketstrata.models import gold, silver
-from marketstrata.models.store import LATEST_PERFORMANCE, NEWS_VOLUME, PERFORMANCE, SUMMARY
+from marketstrata.models.store import (
+    LATEST_PERFORMANCE,
+    NEWS_VOLUME,
+    PERFORMANCE,
+    STORED_ARTICLES,
+    STORED_BARS,
+    SUMMARY,
+    stored_articles,
+    stored_bars,
+)
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES
 from tests.awkward import awkward_tables
 from tests.support import article, assert_matches_definition, assert_same_rows, bar, day, days_from, frame, time

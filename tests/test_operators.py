@@ -18,8 +18,7 @@ from tests.support import assert_same_rows, exact_pagerank, least_squares
 
 def test_greatest_rows_puts_nulls_lowest_and_keeps_a_null_key(spark):
     rows = local_rows(spark, [("a", 1, None), ("a", 1, -5), ("a", 0, 9), (None, None, 2)], "key STRING, x INT, y INT")
-    result = selection.greatest_rows(rows, ["key"], ["x", "y"], copies=F.count("*"))
-    assert_same_rows(result, [("a", 1, -5, 3), (None, None, 2, 1)])
+    assert_same_rows(selection.greatest_rows(rows, ["key"], ["x", "y"]), [("a", 1, -5), (None, None, 2)])
 
 
 @pytest.mark.parametrize("keys, max_listed", [(0, 5), (3, 5), (3, 2)])

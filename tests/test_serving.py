@@ -7,7 +7,7 @@ from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import Lake
 from tests.support import article, assert_same_rows, bar, day, days_from, frame, write_inputs
 
-PAGES = [pages.daily_history, pages.performance, pages.news_volume, pages.latest_articles]
+PAGES = list(pages.PAGES.values())
 DAYS = days_from("2025-03-03", 12)
 
 
@@ -19,31 +19,32 @@ def built(spark, tmp_path_factory):
         + [article("O'B", date, published=date) for date in DAYS],
     }
     lake = Lake.scratch(spark).with_history(Inputs(spark, write_inputs(tmp_path_factory.mktemp("pages"), tables)))
-    with building(lake):
-        return lake
+    with building(lake) as build:
+        build.publish()
+    return lake
 
 
 @pytest.mark.parametrize("page", PAGES)
 @pytest.mark.parametrize("ticker", ["NEWS", "a", "' OR '1'='1"])
 def test_a_ticker_without_bars_is_refused(built, page, ticker):
     with pytest.raises(pages.UnknownTicker):
-        page(built, ticker)
+        page.read(built, ticker)
 
 
-@pytest.mark.parametrize("page, length", zip(PAGES, (12, 12, 13, 10)))
+@pytest.mark.parametrize("page, length", list(zip(PAGES, (12, 12, 13, 10))))
 def test_pages_come_in_order_and_offer_upper_case_names(built, page, length):
-    rows = page(built, "O'B", upper_case=True)
+    rows = page.read(built, "O'B", upper_case=True)
     assert all(name.isupper() for name in rows.columns)
     assert [row.POSITION for row in rows.collect()] == list(range(1, length + 1))
 
 
 def test_undated_articles_come_before_the_newest(built):
-    assert [row.url for row in pages.latest_articles(built, "O'B").take(2)] == ["undated", DAYS[-1]]
-    assert [row.date for row in pages.news_volume(built, "O'B").take(2)] == [None, day(DAYS[-1])]
+    assert [row.url for row in pages.ARTICLES_PAGE.read(built, "O'B").take(2)] == ["undated", DAYS[-1]]
+    assert [row.date for row in pages.NEWS_VOLUME_PAGE.read(built, "O'B").take(2)] == [None, day(DAYS[-1])]
 
 
 def test_the_default_ticker_is_the_first_with_bars_even_without_news(built):
-    assert (pages.daily_history(built).count(), pages.news_volume(built).count()) == (1, 0)
+    assert (pages.HISTORY_PAGE.read(built).count(), pages.NEWS_VOLUME_PAGE.read(built).count()) == (1, 0)
 
 
 def test_choices_fall_back_to_the_tracked_tickers(spark):
