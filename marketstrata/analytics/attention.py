@@ -67,7 +67,8 @@ def returns_around_spikes(bars: DataFrame, spike_days: DataFrame, reach: int = 5
         .unionByName(spike_days.select(*BAR_KEY, F.col("date").alias("spike")), allowMissingColumns=True)
         .withColumn("last_spike", F.max("spike").over(ticker_history()))
         .where(F.col("spike").isNull())
-        .withColumns({"bar_before": F.lag("date").over(ticker_history()), "nearby": _neighbours(F.col("excess"), reach)})
+        .withColumn("bar_before", F.lag("date").over(ticker_history()))
+        .withColumn("nearby", _neighbours(F.col("excess"), reach))
     )
     first_since_spike = F.col("bar_before").isNull() | (F.col("bar_before") < F.col("last_spike"))
     return (

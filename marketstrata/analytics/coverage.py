@@ -96,7 +96,10 @@ def rolling_publishers(articles: DataFrame) -> DataFrame:
     days = (
         articles.where(F.col("published_at").isNotNull())
         .groupBy("ticker", F.col("published_date").alias("date"))
-        .agg(F.count("*").alias("articles"), F.hll_sketch_agg(_sketchable(F.col("source")), _SKETCH_BITS).alias("sources"))
+        .agg(
+            F.count("*").alias("articles"),
+            F.hll_sketch_agg(_sketchable(F.col("source")), _SKETCH_BITS).alias("sources"),
+        )
     )
     month = trailing_days(ROLLING_DAYS - 1)
     return days.select(

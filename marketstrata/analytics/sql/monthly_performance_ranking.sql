@@ -6,7 +6,8 @@ WITH month_ends AS (
     GROUP BY ALL
 )
 SELECT later.month, later.ticker, later.close AS month_close,
-       CAST(round(CAST((later.close - earlier.close) / earlier.close * 100 AS DECIMAL(38, 10)), 4) AS DOUBLE) AS return_pct,
+       CAST(round(CAST((later.close - earlier.close) / earlier.close * 100 AS DECIMAL(38, 10)), 4) AS DOUBLE)
+           AS return_pct,
        rank() OVER (PARTITION BY later.month ORDER BY return_pct DESC) AS return_rank,
        count(*) OVER (PARTITION BY later.month) AS tickers_ranked
 FROM month_ends AS later

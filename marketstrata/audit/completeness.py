@@ -69,7 +69,8 @@ def freshness(universe: DataFrame, raw_prices: DataFrame, raw_news: DataFrame) -
     def last_loads(feed: str, raw: DataFrame, last_day: Column) -> DataFrame:
         per_ticker = raw.groupBy("ticker").agg(F.max("ingested_at").alias("loaded"), last_day.alias("last_data_date"))
         newest = raw.agg(F.max("ingested_at")).scalar()
-        return per_ticker.withColumns({"feed": F.lit(feed), "hours_behind": (newest - F.col("loaded")) / MICROS_PER_HOUR})
+        hours_behind = (newest - F.col("loaded")) / MICROS_PER_HOUR
+        return per_ticker.withColumns({"feed": F.lit(feed), "hours_behind": hours_behind})
 
     loads = last_loads("prices", raw_prices, day_of_millis(F.max("date"))).unionByName(
         last_loads("news", raw_news, day_of_micros(F.max("published_at")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketstrata.audit import completeness, profile, reconciliation, revisions
 from marketstrata.models.views import Models
 from marketstrata.sources.inputs import Inputs
+from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES
 
 QUARTER_STARTS = (dt.date(2025, 4, 1), dt.date(2025, 7, 1), dt.date(2025, 10, 1))
 BACKFILL_RUN_DATE = dt.date(2025, 12, 1)
@@ -49,7 +50,7 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def price_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of trading sessions missing from each ticker's history."""
     inputs = Inputs(spark, folder)
-    return completeness.session_gaps(inputs.read("raw_stock_prices"), inputs.read("market_calendar"))
+    return completeness.session_gaps(inputs.read(RAW_PRICES), inputs.read("market_calendar"))
 
 
 def backfill_window(spark: SparkSession, folder: str, run_date: dt.date = BACKFILL_RUN_DATE) -> DataFrame:
@@ -60,11 +61,11 @@ def backfill_window(spark: SparkSession, folder: str, run_date: dt.date = BACKFI
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """How far each tracked ticker's prices and news lag behind the newest load."""
     inputs = Inputs(spark, folder)
-    return completeness.freshness(*map(inputs.read, ("ticker_universe", "raw_stock_prices", "raw_news_articles")))
+    return completeness.freshness(*map(inputs.read, ("ticker_universe", RAW_PRICES, RAW_NEWS)))
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every column of both raw tables."""
     inputs = Inputs(spark, folder)
-    prices, news = (profile.column_profile(name, inputs.read(name)) for name in ("raw_stock_prices", "raw_news_articles"))
+    prices, news = (profile.column_profile(name, inputs.read(name)) for name in (RAW_PRICES, RAW_NEWS))
     return prices.unionByName(news)

@@ -49,7 +49,9 @@ def row_fates(raw_prices: DataFrame, raw_news: DataFrame) -> DataFrame:
 def gold_inventory(summary: DataFrame, performance: DataFrame, news_volume: DataFrame) -> DataFrame:
     """What the three gold tables hold for each ticker; two builds of the same data agree on it."""
     in_summary = summary.groupBy("ticker").agg(F.count("*").alias("summary_rows"))
-    in_news = news_volume.groupBy("ticker").agg(F.count("*").alias("news_days"), F.sum("article_count").alias("articles"))
+    in_news = news_volume.groupBy("ticker").agg(
+        F.count("*").alias("news_days"), F.sum("article_count").alias("articles")
+    )
     in_performance = performance.groupBy("ticker").agg(
         F.count("*").alias("performance_rows"),
         F.max("date").alias("last_date"),

@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import MICROS_PER_MINUTE, midnight_micros, utc_time
@@ -93,7 +93,9 @@ def headline_edits(raw_news: DataFrame) -> DataFrame:
     lives = (
         raw_news.where(F.col("url") != "")
         .groupBy(*ARTICLE_KEY)
-        .agg(F.min(version).alias("first"), F.max(version).alias("last"), F.count_distinct("ingested_at").alias("loads"))
+        .agg(
+            F.min(version).alias("first"), F.max(version).alias("last"), F.count_distinct("ingested_at").alias("loads")
+        )
     )
     first_title, last_title = F.trim("first.title"), F.trim("last.title")
     status = F.when(F.col("last.title") == RETRACTED_TITLE, "retracted").when(last_title != "", "edited")

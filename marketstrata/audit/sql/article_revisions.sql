@@ -1,6 +1,8 @@
 -- uses: stg_news_articles
 SELECT ticker, url,
-       CASE WHEN newest = '[Removed]' THEN 'retracted' WHEN coalesce(trim(newest, ' '), '') = '' THEN 'blanked' ELSE 'edited' END AS status,
+       CASE WHEN newest = '[Removed]' THEN 'retracted'
+            WHEN coalesce(trim(newest, ' '), '') = '' THEN 'blanked'
+            ELSE 'edited' END AS status,
        trim(oldest, ' ') AS first_title, trim(newest, ' ') AS last_title, loads, first_seen, last_seen
 FROM (
     SELECT ticker, url,

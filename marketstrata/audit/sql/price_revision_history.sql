@@ -5,7 +5,8 @@ WITH loads AS (
     FROM bar_versions
     WHERE superseded_at IS DISTINCT FROM ingested_at
 ), numbered AS (
-    SELECT *, CAST(count(*) FILTER (changed) OVER (PARTITION BY ticker, date ORDER BY ingested_at) AS INTEGER) AS revision
+    SELECT *,
+           CAST(count(*) FILTER (changed) OVER (PARTITION BY ticker, date ORDER BY ingested_at) AS INTEGER) AS revision
     FROM loads
 )
 SELECT ticker, date, revision, open, high, low, close, volume, count(*) AS loads, min(ingested_at) AS valid_from,

@@ -6,7 +6,18 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("plans", "ingest", "models", "quality", "serving", "incremental", "streaming", "audit", "analytics", "learning")
+PACKAGES = (
+    "plans",
+    "ingest",
+    "models",
+    "quality",
+    "serving",
+    "incremental",
+    "streaming",
+    "audit",
+    "analytics",
+    "learning",
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

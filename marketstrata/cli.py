@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.catalog import all_queries
@@ -57,11 +57,6 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     return reader(spark, args.input, getattr(args, "files_per_batch", None))
 
 
-def _print_json_lines(rows: DataFrame) -> None:
-    for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
-        print(line)
-
-
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load both feeds, update the models, and run both layers of checks."""
     inputs, lake = _inputs(spark, args), Lake(spark, args.lake)
@@ -109,7 +104,9 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one ticker's page as JSON lines."""
-    _print_json_lines(pages.PAGES[args.page].read(Lake(spark, args.lake), args.ticker, args.upper_case))
+    page = pages.PAGES[args.page].read(Lake(spark, args.lake), args.ticker, args.upper_case)
+    for (line,) in page.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
+        print(line)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,13 +6,17 @@ articles in a cell belong to one run, so runs are found among cells, four per ti
 however many articles there are, and a late article re-opens only the runs next to its cell.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import MICROS_PER_HOUR, day_of_micros, epoch_micros, floor_div, utc_time
+from marketstrata.operators.joins import join_on_key
+from marketstrata.session import concurrently
 from marketstrata.sources.lake import Lake
 from marketstrata.sources.scratch import materialize
-from marketstrata.sources.tables import months_in
+from marketstrata.sources.tables import Version, months_in
 
 # A run ends after a longer pause than this, and is a burst from this many distinct urls on.
 MAX_PAUSE_MICROS = 6 * MICROS_PER_HOUR
@@ -22,6 +26,7 @@ SIGHTINGS = "article_sightings"
 RUNS = "gold_coverage_runs"
 
 _CELL = ["ticker", "cell"]
+_RUNS_SCHEMA = "ticker STRING, first_published TIMESTAMP_NTZ, last_published TIMESTAMP_NTZ, articles BIGINT"
 
 
 def _cell(micros: Column) -> Column:
@@ -29,21 +34,20 @@ def _cell(micros: Column) -> Column:
 
 
 def sightings(raw_news: DataFrame) -> DataFrame:
-    """The ticker, url and publication stamp of every raw row that has them, whatever its version."""
-    return raw_news.select("ticker", "url", "published_at").dropna()
+    """The ticker, url, publication stamp and cell of every raw row that has them, whatever its version."""
+    return raw_news.select("ticker", "url", "published_at", _cell(F.col("published_at")).alias("cell")).dropna()
 
 
 def coverage_runs(seen: DataFrame) -> DataFrame:
     """The runs among ``sightings``, each with its first and last time and its distinct urls."""
-    placed = seen.withColumn("cell", _cell(F.col("published_at")))
-    cells = placed.groupBy(*_CELL).agg(F.min("published_at").alias("first"), F.max("published_at").alias("last"))
+    cells = seen.groupBy(*_CELL).agg(F.min("published_at").alias("first"), F.max("published_at").alias("last"))
     in_order = Window.partitionBy("ticker").orderBy("cell")
     pause = F.col("first") - F.lag("last").over(in_order)
     runs = cells.withColumn("pause", pause).select(
         *_CELL, F.count_if(F.col("pause") > MAX_PAUSE_MICROS).over(in_order).alias("run")
     )
     return (
-        placed.join(runs, _CELL)
+        seen.join(runs, _CELL)
         .groupBy("ticker", "run")
         .agg(
             utc_time(F.min("published_at")).alias("first_published"),
@@ -60,7 +64,7 @@ def bursts(runs: DataFrame) -> DataFrame:
 
 def _cells_to_redo(runs: DataFrame, seen: DataFrame) -> DataFrame:
     """The cells of new sightings, and every cell of the stored runs that they could extend or join."""
-    new = seen.select("ticker", _cell(F.col("published_at")).alias("cell")).distinct()
+    new = seen.select(*_CELL).distinct()
     first, last = F.col("first_cell"), F.col("last_cell")
     reached = (
         runs.withColumns({f"{end}_cell": _cell(epoch_micros(F.col(f"{end}_published"))) for end in ("first", "last")})
@@ -74,17 +78,18 @@ def _cells_to_redo(runs: DataFrame, seen: DataFrame) -> DataFrame:
 
 def update_runs(lake: Lake, raw_news: DataFrame) -> None:
     """Add a batch of raw articles to the lake's stored runs. Repeating a batch changes nothing."""
-    seen, seen_day = sightings(raw_news), day_of_micros(F.col("published_at"))
+    seen, seen_day, start = sightings(raw_news), day_of_micros(F.col("published_at")), F.col("first_published")
     stored_seen, stored_runs = lake.table(SIGHTINGS).current(), lake.table(RUNS).current()
-    shape = coverage_runs(seen)
-    redo = materialize(_cells_to_redo(stored_runs.read(like=shape), seen))
+    redo = materialize(_cells_to_redo(stored_runs.read(if_new=_RUNS_SCHEMA), seen))
     months = months_in(redo, day_of_micros(F.col("cell") * MAX_PAUSE_MICROS))
+    all_seen = stored_seen.read(months, seen.schema).unionByName(seen)
 
-    all_seen = stored_seen.read(months, like=seen).unionByName(seen).distinct()
-    all_seen = stored_seen.replace_months(months, all_seen, seen_day).publish().read(months)
+    def draft_runs() -> Version:
+        kept = stored_runs.read(months, _RUNS_SCHEMA).withColumn("cell", _cell(epoch_micros(start)))
+        kept = kept.join(redo, _CELL, "left_anti").drop("cell")
+        redone = coverage_runs(join_on_key(all_seen, redo, _CELL, "left_semi"))
+        return stored_runs.replace_months(months, kept.unionByName(redone), start)
 
-    in_scope = all_seen.withColumn("cell", _cell(F.col("published_at"))).join(redo, _CELL, "left_semi")
-    start = F.col("first_published")
-    kept = stored_runs.read(months, like=shape).withColumn("cell", _cell(epoch_micros(start)))
-    kept = kept.join(redo, _CELL, "left_anti").drop("cell")
-    stored_runs.replace_months(months, kept.unionByName(coverage_runs(in_scope)), start).publish()
+    draft_seen = partial(stored_seen.replace_months, months, all_seen.distinct(), seen_day)
+    for draft in concurrently(lake.spark, draft_seen, draft_runs):
+        draft.publish()

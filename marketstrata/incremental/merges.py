@@ -36,7 +36,7 @@ def merge_prices(lake: Lake, raw_prices: DataFrame) -> Merge:
     stored = lake.table(STORED_BARS).current()
     batch, day = silver.finite_prices(bronze.decoded_prices(raw_prices)), F.col("date")
     months = months_in(batch, day)
-    merged = greatest_rows(stored.read(months, like=batch).unionByName(batch), BAR_KEY, BAR_PRECEDENCE)
+    merged = greatest_rows(batch.unionByName(stored.read(months, batch.schema)), BAR_KEY, BAR_PRECEDENCE)
     return Merge(batch, stored.replace_months(months, merged, day), months)
 
 
@@ -44,9 +44,10 @@ def merge_news(lake: Lake, raw_news: DataFrame) -> Merge:
     """An edit can move an article to another month, so the stored keys are searched for the old one."""
     stored = lake.table(STORED_ARTICLES).current()
     batch, day = bronze.decoded_articles(raw_news), F.col("published_at")
-    known = join_on_key(stored.read(like=batch), batch.select(*ARTICLE_KEY).distinct(), ARTICLE_KEY, "left_semi")
+    keys = batch.select(*ARTICLE_KEY).distinct()
+    known = join_on_key(stored.read(if_new=batch.schema), keys, ARTICLE_KEY, "left_semi")
     months = months_in(known.select(day).unionByName(batch.select(day)), day)
-    merged = greatest_rows(stored.read(months, like=batch).unionByName(batch), ARTICLE_KEY, ARTICLE_PRECEDENCE)
+    merged = greatest_rows(batch.unionByName(stored.read(months, batch.schema)), ARTICLE_KEY, ARTICLE_PRECEDENCE)
     return Merge(batch, stored.replace_months(months, merged, day), months)
 
 

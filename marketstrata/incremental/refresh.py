@@ -21,7 +21,7 @@ from marketstrata.operators.changes import apply_changes, changed_rows
 from marketstrata.session import concurrently, local_rows
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.scratch import materialize
-from marketstrata.sources.tables import Version, month_of, months_in
+from marketstrata.sources.tables import Version, months_in
 
 
 def _summary(stored: Version, prices: Merge, news: Merge) -> Version:
@@ -40,16 +40,16 @@ def _performance(stored: Version, prices: Merge) -> Version:
     So the batch's tickers are recomputed from its first month on, led in by their 29 bars before
     that month. Only the months in which a row really changed are rewritten.
     """
-    day, tickers = F.col("date"), prices.batch.select("ticker").distinct()
-    earlier = {month for month in prices.draft.slices if all(month < touched for touched in prices.months)}
-    onward = (prices.draft.slices.keys() | prices.months) - earlier
-    bars = stored_bars(prices.draft, onward)
+    day, bars = F.col("date"), prices.draft
     if not stored.slices:
-        return stored.replace_months(prices.draft.slices, gold.ticker_performance(stored_bars(prices.draft)), day)
-
-    lead_in = last_stored_bars(prices.draft, earlier, tickers, gold.LONG_FRAME - 1)
-    fresh = gold.ticker_performance(bars.join(tickers, "ticker", "left_semi").unionByName(lead_in))
-    fresh = fresh.where(month_of(day).isin(sorted(onward)))
+        return stored.replace_months(bars.slices, gold.ticker_performance(stored_bars(bars)), day)
+
+    tickers = materialize(prices.batch.select("ticker").distinct())
+    earlier = {month for month in bars.slices if all(month < touched for touched in prices.months)}
+    onward = bars.slices.keys() - earlier
+    lead_in = last_stored_bars(bars, earlier, tickers, gold.LONG_FRAME - 1).withColumn("leads_in", F.lit(True))
+    reached = stored_bars(bars, onward).join(tickers, "ticker", "left_semi").withColumn("leads_in", F.lit(False))
+    fresh = gold.ticker_performance(reached.unionByName(lead_in), "leads_in").where("NOT leads_in").drop("leads_in")
     stale = stored.read(onward).join(tickers, "ticker", "left_semi")
     changes = materialize(changed_rows(stale, fresh, BAR_KEY, gold.PERFORMANCE_VALUES))
     months = months_in(changes, day)
@@ -59,7 +59,7 @@ def _performance(stored: Version, prices: Merge) -> Version:
 def _latest_performance(stored: Version, prices: Merge) -> Version:
     tickers = prices.batch.select("ticker").distinct()
     fresh = gold.latest_performance(last_stored_bars(prices.draft, prices.draft.slices, tickers, gold.LONG_FRAME))
-    return stored.replace(stored.read(like=fresh).join(tickers, "ticker", "left_anti").unionByName(fresh))
+    return stored.replace(stored.read(if_new=fresh.schema).join(tickers, "ticker", "left_anti").unionByName(fresh))
 
 
 _MERGES = {RAW_PRICES: merge_prices, RAW_NEWS: merge_news}
@@ -114,4 +114,4 @@ def changes_between(before: Version, after: Version, key: Sequence[str], compare
     """The ``changed_rows`` between two versions of a table. Months that share their files are not read."""
     rewritten = {month for month, _ in before.slices.items() ^ after.slices.items()}
     new = after.read(rewritten)
-    return changed_rows(before.read(rewritten, like=new), new, key, compared)
+    return changed_rows(before.read(rewritten, if_new=new.schema), new, key, compared)

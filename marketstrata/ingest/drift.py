@@ -27,7 +27,8 @@ def article_fields(responses: DataFrame) -> DataFrame:
     names = F.array_union(F.map_keys("article"), F.lit(list(EXPECTED_FIELDS)))
     value = F.try_element_at("article", F.col("field"))
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    json_type = F.when(value.isNull(), "absent").otherwise(F.coalesce(_lookup(_JSON_TYPES, spark_type), F.lit("number")))
+    type_if_present = F.coalesce(_lookup(_JSON_TYPES, spark_type), F.lit("number"))
+    json_type = F.when(value.isNull(), "absent").otherwise(type_if_present)
     counts = (
         articles.select("run_date", "article", F.explode(names).alias("field"))
         .groupBy("run_date", "field", json_type.alias("json_type"))

@@ -3,7 +3,8 @@ WITH names AS (
     FROM (SELECT ticker, unnest(string_split(company, ' OR ')) AS name FROM ticker_universe)
 ), searchable AS (
     SELECT *, array_to_string([
-               lower(regexp_replace(' ' || field || ' ', '[^\pL\pN]+', ' ', 'g')) FOR field IN [title, description, content]
+               lower(regexp_replace(' ' || field || ' ', '[^\pL\pN]+', ' ', 'g'))
+               FOR field IN [title, description, content]
            ], '|') AS words
     FROM article_archive
     WHERE lang = 'en'
@@ -13,7 +14,8 @@ WITH names AS (
     WHERE name <> ' ' AND contains(words, ' stock ')
 )
 SELECT ticker,
-       CAST(row_number() OVER (PARTITION BY ticker ORDER BY published_at DESC NULLS LAST, article_id) AS INTEGER) AS position,
+       CAST(row_number() OVER (PARTITION BY ticker ORDER BY published_at DESC NULLS LAST, article_id) AS INTEGER)
+           AS position,
        article_id, source, title, url, published_at
 FROM matches
 QUALIFY position <= 20

@@ -1,11 +1,13 @@
 -- uses: landed_articles
 WITH fields AS (
     SELECT run_date, article,
-           unnest(list_distinct(json_keys(article) || ['source', 'title', 'description', 'url', 'publishedAt'])) AS field
+           unnest(list_distinct(json_keys(article) || ['source', 'title', 'description', 'url', 'publishedAt']))
+               AS field
     FROM landed_articles
 ), typed AS (
     SELECT run_date, field,
-           regexp_replace(coalesce(lower(json_type(article, '$."' || field || '"')), 'absent'), 'u?bigint|double', 'number')
+           regexp_replace(coalesce(lower(json_type(article, '$."' || field || '"')), 'absent'),
+                          'u?bigint|double', 'number')
                .replace('varchar', 'string') AS json_type
     FROM fields
 )

@@ -87,7 +87,8 @@ def score_bars(summary: DataFrame, cutoff: dt.date, alarm_score: float = ALARM_S
         normal = F.coalesce("own", "pooled")[signal]
         wider = F.col(f"pooled_news.{signal}.deviation") / F.col(f"pooled.{signal}.deviation")
         allowance = normal["deviation"] * F.greatest(F.when(has_news, wider), F.lit(1.0))
-        return F.struct((F.abs(F.col(signal) - normal["centre"]) / allowance).alias("score"), F.lit(signal).alias("signal"))
+        distance = F.abs(F.col(signal) - normal["centre"])
+        return F.struct((distance / allowance).alias("score"), F.lit(signal).alias("signal"))
 
     score = F.col("worst.score")
     return judged.withColumn("worst", F.greatest(*map(deviations, SIGNALS))).select(

@@ -76,7 +76,8 @@ def peer_clusters(bars: DataFrame, clusters: int = 6) -> DataFrame:
     means = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     offsets = F.zip_with(vector_to_array(F.col("features")), "mean", lambda value, mean: value - mean)
     distance = F.sqrt(F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset))
-    return assigned.join(F.broadcast(means), "cluster_id").select("ticker", "bars", "cluster_id", distance.alias("distance"))
+    with_means = assigned.join(F.broadcast(means), "cluster_id")
+    return with_means.select("ticker", "bars", "cluster_id", distance.alias("distance"))
 
 
 def common_factors(bars: DataFrame, components: int = 3) -> DataFrame:

@@ -33,7 +33,8 @@ def labelled_titles(articles: DataFrame, labels: DataFrame, cutoff: dt.date) ->
 
 def _with_features(titles: DataFrame) -> DataFrame:
     """Hashed words and word pairs. Pairs let "ends its slump" count against "slump"."""
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(titles.withColumn("words", words(F.col("title"))))
+    split = titles.withColumn("words", words(F.col("title")))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(split)
     hashing = HashingTF(numFeatures=_HASH_BUCKETS, binary=True, inputCol="terms", outputCol="features")
     return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
 

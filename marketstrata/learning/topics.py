@@ -55,7 +55,8 @@ def monthly_topic_mix(articles: DataFrame, topics: int = 8) -> DataFrame:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     counted = materialize(counter.transform(texts.withColumn("words", words(F.col("text")))).drop("text", "words"))
     step_share = min(1.0, max(1 / _TRAINING_STEPS, _ARTICLES_PER_STEP / total))
-    model = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=_SEED).fit(counted)
+    lda = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=_SEED)
+    model = lda.fit(counted)
     strongest = model.topicsMatrix().toArray().T.argsort(axis=1)[:, ::-1][:, :_TERMS_SHOWN]
     labels = [", ".join(vocabulary[index] for index in indexes) for indexes in strongest]
 

@@ -4,8 +4,7 @@ A node's edges are only ever aggregated or joined, never gathered, so a hub does
 one task. Each pass ends in a checkpoint on shared storage.
 """
 
-from collections.abc import Iterator
-from itertools import islice
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,47 +84,39 @@ def _equations(pairing: Pairing) -> DataFrame:
     return materialize(moves.union(into_pools.groupBy("node", "pool").sum("share", "restart")))
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """Extrapolation weights for an iteration whose eigenvalues are real and within ±``damping``."""
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+def _step_results(damping: float) -> list[Column]:
+    """A step's aggregates: the plain next ``estimate``, the ``rank`` extrapolated from it, and the ``earlier`` rank.
 
-
-def _step(state: DataFrame, equations: DataFrame, damping: float, weight: float) -> DataFrame:
-    """The plain next ``estimate``, the ``rank`` extrapolated from it, and the ``earlier`` rank."""
+    Links are symmetric, so a step has real eigenvalues within ±``damping``. For those, the weight
+    here (second-order Richardson iteration) cuts the number of steps to about a third.
+    """
+    weight = 2 / (1 + math.sqrt(1 - damping**2))
     estimate = (1 - damping) * F.sum("restart") + damping * F.expr("sum(share * rank)")
     own_rank, own_earlier = (F.expr(f"max({value}) FILTER (WHERE node = target)") for value in ("rank", "earlier"))
-    return (
-        join_on_key(equations, state, ["node"])
-        .groupBy("target")
-        .agg(estimate, weight * estimate + (1 - weight) * own_earlier, own_rank)
-        .toDF("node", "estimate", "rank", "earlier")
-    )
+    extrapolated = weight * estimate + (1 - weight) * own_earlier
+    return [estimate.alias("estimate"), extrapolated.alias("rank"), own_rank.alias("earlier")]
 
 
 def pagerank(pairing: Pairing, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``member``'s PageRank ``score`` when links weigh as much as the groups two members share.
 
     Solves x = (1 - d) + d P x and normalises it, which equals restarting uniformly from members
-    without links. Links are symmetric, so P has real eigenvalues and Chebyshev extrapolation cuts
-    the steps to about a third. No entry is further off, relatively, than the largest change of a
-    plain step divided by 1 - d; the iteration ends when that is within ``tolerance``.
+    without links. No entry is further off, relatively, than the largest change of a plain step
+    divided by 1 - d; the iteration ends when that is within ``tolerance``.
     """
     equations = _equations(pairing)
     # The fixed point averages 1 over linked members, and is 1 - d for the others.
     start = F.sum("restart") * F.when(F.max(F.abs("share")) > 0, 1.0).otherwise(1 - damping)
     state = equations.groupBy("node").agg(start.alias("rank"), start.alias("earlier"))
     is_member = F.col("node").startswith(_MEMBER)
-    total = state.where(is_member).agg(F.sum("rank")).scalar()
 
-    weights, change = _chebyshev_weights(damping), float("inf")
+    results, change = _step_results(damping), math.inf
     while change > tolerance * (1 - damping):
-        for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            state = _step(state, equations, damping, weight)
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            state = join_on_key(equations, state, ["node"]).groupBy("target").agg(*results)
+            state = state.withColumnRenamed("target", "node")
         state = materialize(state)
-        (change,) = state.where(is_member).selectExpr("coalesce(max(abs(estimate - earlier)), 0)").first()
+        members = state.where(is_member)
+        change, total = members.selectExpr("coalesce(max(abs(estimate - earlier)), 0)", "sum(estimate)").first()
     member = F.substr("node", F.lit(len(_MEMBER) + 1))
-    return state.where(is_member).select(member.alias("member"), (F.col("estimate") / total).alias("score"))
+    return members.select(member.alias("member"), (F.col("estimate") / total).alias("score"))

@@ -49,7 +49,8 @@ def gated_gold_publish(spark: SparkSession, folder: str) -> DataFrame:
     attempts = []
     for attempt, candidate in enumerate((sound, summary), start=1):
         verdict = publish_if_valid(candidate.rebased())
-        attempts.append((attempt, verdict.rows_checked, len(verdict.failed), verdict.success, lake.read(SUMMARY).count()))
+        visible_rows = lake.read(SUMMARY).count()
+        attempts.append((attempt, verdict.rows_checked, len(verdict.failed), verdict.success, visible_rows))
     schema = "attempt INT, candidate_rows BIGINT, rules_failed INT, published BOOLEAN, visible_rows BIGINT"
     return local_rows(spark, attempts, schema)
 

@@ -19,6 +19,20 @@ def ticker_choices(bars: DataFrame, universe: DataFrame) -> DataFrame:
     return number_rows(universe.select("ticker"), "ticker") if choices.isEmpty() else choices
 
 
+def directory(bars: DataFrame, articles: DataFrame, universe: DataFrame) -> DataFrame:
+    """Every ticker that is tracked or has data, with its company and how much the lake holds of it.
+
+    The rows that are not ``tracked`` are the ones that fail the models' test for accepted tickers.
+    """
+    priced = bars.groupBy("ticker").agg(
+        F.count("*").alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+    covered = articles.groupBy("ticker").agg(F.count("*").alias("articles"))
+    tracked = universe.select("ticker", "company", F.lit(True).alias("tracked"))
+    everything = tracked.join(priced, "ticker", "full").join(covered, "ticker", "full")
+    return everything.fillna({"tracked": False, "bars": 0, "articles": 0})
+
+
 def headlines(bars: DataFrame, article_counts: DataFrame) -> DataFrame:
     """Each ticker's newest bar and its change from the bar before, which is none for a first bar."""
     last_two = top_rows(bars, ["ticker"], [F.desc("date")], 2, position="age")

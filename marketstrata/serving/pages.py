@@ -77,7 +77,9 @@ PAGES = {
 }
 
 
-def read_sql(lake: Lake, query: str, parameters: Mapping[str, Any] | None = None, upper_case: bool = False) -> DataFrame:
+def read_sql(
+    lake: Lake, query: str, parameters: Mapping[str, Any] | None = None, upper_case: bool = False
+) -> DataFrame:
     """Run a query over the lake's models by their names, binding each ``:name`` in it to a parameter."""
     register_views(lake)
     return _with_names(lake.spark.sql(query, args=dict(parameters or {})), upper_case)

@@ -59,6 +59,13 @@ def available_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return overview.ticker_choices(Models(inputs).bars, inputs.read("ticker_universe"))
 
 
+def ticker_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tracked or loaded ticker with its company, its span of bars and its number of articles."""
+    inputs = Inputs(spark, folder)
+    models = Models(inputs)
+    return overview.directory(models.bars, models.headlines, inputs.read("ticker_universe"))
+
+
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's latest close with its change, volume, range and article count."""
     models = Models.of(spark, folder)

@@ -21,12 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketstrata.session import local_rows
 from marketstrata.sources import files
 
 UNDATED = "undated"
 _WHOLE = "all"
 _DATA = "data/"
-_MONTH = "month_slice"
+_MONTH = "month_start"
+# What Spark calls the folder for a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MAX_MONTHS_PER_TASK = 24
 
 
@@ -34,17 +37,18 @@ class MissingTable(LookupError):
     """A table was read before anything was published to it."""
 
 
-def month_of(day: Column) -> Column:
-    """The name of the monthly slice that holds a day, such as ``2025-03``."""
-    day = day.cast("date")
-    name = F.concat(F.year(day).cast("string"), F.lit("-"), F.lpad(F.month(day).cast("string"), 2, "0"))
-    return F.coalesce(name, F.lit(UNDATED))
+def _month_start(day: Column) -> Column:
+    return F.trunc(day.cast("date"), "month").alias(_MONTH)
+
+
+def _slice_name(month_start: str | None) -> str:
+    return UNDATED if month_start in (None, _NULL_PARTITION) else month_start.removesuffix("-01")
 
 
 def months_in(rows: DataFrame, day: Column) -> set[str]:
-    """The monthly slices that ``rows`` fall in. At most one value per calendar day is collected."""
-    days = rows.select(day.cast("date").alias("day")).distinct()
-    return {month for (month,) in days.select(month_of(F.col("day"))).collect()}
+    """The monthly slices that ``rows`` fall in, such as ``2025-03``. The calendar bounds their number."""
+    starts = rows.select(_month_start(day)).distinct()
+    return {_slice_name(start) for (start,) in starts.select(F.col(_MONTH).cast("string")).collect()}
 
 
 @dataclass(frozen=True)
@@ -114,16 +118,14 @@ class Version:
     schema: StructType | None
     slices: Mapping[str, str]
 
-    def read(self, slices: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The rows of the named slices, or of all. A new table reads as empty if ``like`` gives its shape."""
-        spark = self.table.spark
-        if self.schema is None and like is None:
+    def read(self, slices: Collection[str] | None = None, if_new: str | StructType | None = None) -> DataFrame:
+        """The rows of the named slices, or of all. A new table reads as empty, given its schema ``if_new``."""
+        spark, schema = self.table.spark, self.schema or if_new
+        if schema is None:
             raise MissingTable(f"Nothing is published at {self.table.path}")
-        schema = like.schema if self.schema is None else self.schema
         folders = [folder for name, folder in self.slices.items() if slices is None or name in slices]
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return spark.range(0).select(*nulls).limit(0)
+            return local_rows(spark, [], schema)
         paths = [f"{self.table.path}/{folder}" if folder.startswith(_DATA) else folder for folder in folders]
         return spark.read.schema(schema).parquet(*paths)
 
@@ -148,12 +150,12 @@ class Version:
         """
         if _WHOLE in self.slices:
             raise ValueError(f"{self.table.path} was written whole and cannot be updated by month.")
-        arranged = rows.withColumn(_MONTH, month_of(day))
+        arranged = rows.select("*", _month_start(day))
         if len(months) > _MAX_MONTHS_PER_TASK:
             arranged = arranged.hint("rebalance", _MONTH)
         folder = self._write(arranged.sortWithinPartitions(_MONTH, "ticker"), _MONTH)
         written = {
-            name.removeprefix(f"{_MONTH}="): f"{folder}/{name}"
+            _slice_name(name.removeprefix(f"{_MONTH}=")): f"{folder}/{name}"
             for name in files.list_names(self.table.spark, f"{self.table.path}/{folder}")
             if name.startswith(_MONTH)
         }

@@ -5,7 +5,8 @@ WITH paused AS (
     FROM stg_news_articles
     WHERE url IS NOT NULL AND published_at IS NOT NULL
 )
-SELECT ticker, min(published_at) AS first_published, max(published_at) AS last_published, count(DISTINCT url) AS articles
+SELECT ticker, min(published_at) AS first_published, max(published_at) AS last_published,
+       count(DISTINCT url) AS articles
 FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY ticker ORDER BY published_at) AS run FROM paused)
 GROUP BY ticker, run
 HAVING articles >= 3

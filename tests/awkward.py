@@ -110,7 +110,8 @@ def _news_responses(rng: random.Random) -> list[tuple]:
     def body() -> str | None:
         good = json.dumps({"status": "ok", "articles": [story() for _ in range(6)]}, indent=rng.choice((None, 1)))
         refused = json.dumps({"status": "error", "message": f"{SAMPLE_ACCESS_KEY} or {SAMPLE_ACCESS_KEY}"})
-        odd = (good[:-9], good + " x", f"[{good}]", "<html>", "", None, refused, "{}", '{"status": "OK", "articles": [{}]}')
+        odd = (good[:-9], good + " x", f"[{good}]", "<html>", "", None, refused, "{}")
+        odd += ('{"status": "OK", "articles": [{}]}',)
         return rng.choice((good,) * 12 + odd + ('{"status": "ok"}', '{"status": "ok", "articles": "none"}'))
 
     return _answers(rng, body)

@@ -130,7 +130,7 @@ def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None
 
 def exact_pagerank(groups: Mapping[str, set], damping: float = 0.85) -> dict[str, float]:
     """The stationary distribution, by a dense solve, where links weigh as much as shared groups."""
-    weights = np.array([[len(groups[one] & groups[other]) * (one != other) for other in groups] for one in groups], float)
+    weights = np.array([[len(groups[one] & groups[other]) * (one != other) for other in groups] for one in groups])
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
     size = len(groups)

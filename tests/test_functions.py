@@ -46,7 +46,8 @@ def test_finite_drops_nan_and_infinities(spark):
 
 def test_epoch_conversions_ignore_the_session_zone(spark):
     # The first time does not exist in the session's zone, and the second exists twice.
-    moments = ["2025-03-09 02:30:00.000001", "2025-11-02 01:30", "1969-12-31 23:59:59.999999", "1970-01-01", "2400-01-01"]
+    moments = ["2025-03-09 02:30:00.000001", "2025-11-02 01:30"]
+    moments += ["1969-12-31 23:59:59.999999", "1970-01-01", "2400-01-01"]
     stamps = list(map(micros, moments))
     assert apply(spark, epochs.utc_time, stamps, "BIGINT") == list(map(time, moments))
     assert apply(spark, epochs.epoch_micros, map(time, moments), "TIMESTAMP_NTZ") == stamps
@@ -93,6 +94,7 @@ def test_correlation_is_null_unless_both_sides_vary_over_three_pairs(spark):
         "constant": [(1.0, 0.1), (2.0, 0.1), (3.0, 0.1), (None, 5.0)],
         "short": [(1.0, 2.0), (2.0, 1.0)],
     }
-    rows = local_rows(spark, [(name, *pair) for name in groups for pair in groups[name]], "name STRING, x DOUBLE, y DOUBLE")
+    pairs = [(name, *pair) for name in groups for pair in groups[name]]
+    rows = local_rows(spark, pairs, "name STRING, x DOUBLE, y DOUBLE")
     result = dict(rows.groupBy("name").agg(statistics.correlation(F.col("x"), F.col("y"))).collect())
     assert result == {"line": pytest.approx(1), "constant": None, "short": None}

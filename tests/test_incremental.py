@@ -43,10 +43,13 @@ def test_a_late_older_version_revives_nothing(lake):
 
 def test_a_correction_rewrites_only_the_months_it_reaches(lake):
     tables = (SUMMARY, PERFORMANCE)
-    apply(lake, tables, raw_stock_prices=[bar(date=date) for date in days_from("2025-01-01", 180)], raw_news_articles=[])
+    history = [bar(date=date) for date in days_from("2025-01-01", 180)]
+    apply(lake, tables, raw_stock_prices=history, raw_news_articles=[])
     before = {name: lake.table(name).current().slices for name in (STORED_BARS, *tables)}
-    apply(lake, tables, raw_stock_prices=[bar(date="2025-03-20", close=11.0, loaded="2025-12-21")], raw_news_articles=[])
-    rewritten = {name: sorted(dict(lake.table(name).current().slices.items() - before[name].items())) for name in before}
+    correction = bar(date="2025-03-20", close=11.0, loaded="2025-12-21")
+    apply(lake, tables, raw_stock_prices=[correction], raw_news_articles=[])
+    after = {name: lake.table(name).current().slices for name in before}
+    rewritten = {name: sorted(dict(after[name].items() - before[name].items())) for name in before}
     assert rewritten == {STORED_BARS: ["2025-03"], SUMMARY: ["2025-03"], PERFORMANCE: ["2025-03", "2025-04"]}
 
 

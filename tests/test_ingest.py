@@ -37,7 +37,8 @@ def test_a_price_line_keeps_its_wall_clock_and_loses_missing_prices(spark):
 
 
 def test_volumes_are_cut_toward_zero_and_exact_over_64_bits(spark):
-    volumes = {"7.9": 7, "-7.9": -7, "1.5e3": 1500, ".5": 0, "9007199254740993.5": 2**53 + 1, str(2**63 - 1): 2**63 - 1}
+    volumes = {"7.9": 7, "-7.9": -7, "1.5e3": 1500, ".5": 0, "1e-999999999": 0}
+    volumes |= {"9007199254740993.5": 2**53 + 1, str(2**63 - 1): 2**63 - 1}
     rows = prices.good_price_rows(lines_of(spark, *(f"{DATE},1,1,1,1,{volume}" for volume in volumes)))
     assert [row.volume for row in rows.orderBy("line_no").collect()] == list(volumes.values())
 
@@ -49,7 +50,7 @@ def test_bad_lines_get_the_first_reason_that_applies(spark):
         "2025-02-29 00:00:00,n/a,1,1,1,": "bad_date",
         "2025-12-01,1,1,1,1,1": "bad_date",
         "2025-12-01T00:00:00,1,1,1,1,1": "bad_date",
-        **{f"{DATE},1,1,1,{price},": "bad_price" for price in ("n/a", "nan", "Infinity", "1e999", "1.5d", "0x1p3", " ")},
+        **{f"{DATE},1,1,1,{text},": "bad_price" for text in ("n/a", "nan", "Infinity", "1e999", "1.5d", "0x1p3", " ")},
         **{f"{DATE},1,1,1,1,{volume}": "bad_volume" for volume in ("", "NaN", "1.2M", "1e19", "1e999", str(2**63))},
     }
     lines = lines_of(spark, *reasons)
@@ -153,7 +154,11 @@ def test_search_matches_whole_words_within_one_field_of_any_length(spark):
         ("stock of Alder", "Sons"),
         ("Alder and Sons stock", "Áldertek"),
     ]
-    archive = [(number, "en", "s", title, None, "u", content, time("2025-01-01")) for number, (title, content) in enumerate(texts)]
-    universe = frame(spark, "ticker_universe", [("A", "Alder & Sons OR Aldertek OR &"), ("B", "Alder Sons S Stock Fund")])
+    archive = [
+        (number, "en", "s", title, None, "u", content, time("2025-01-01"))
+        for number, (title, content) in enumerate(texts)
+    ]
+    companies = [("A", "Alder & Sons OR Aldertek OR &"), ("B", "Alder Sons S Stock Fund")]
+    universe = frame(spark, "ticker_universe", companies)
     found = search.search_archive(frame(spark, "article_archive", archive), universe)
     assert_same_rows(found.select("ticker", "position", "article_id"), [("A", 1, 0), ("A", 2, 1)])

@@ -73,14 +73,17 @@ def test_tone_is_right_on_most_held_out_labels_and_is_reported_so(spark, sample,
 def test_daily_tone_covers_every_dated_article(spark, any_folder):
     days = queries.daily_news_sentiment(spark, any_folder).toPandas()
     volume = defined(any_folder, "gold_news_volume").to_pandas().dropna(subset="date")
-    assert_same_rows(days[["ticker", "date", "article_count"]].values, volume[["ticker", "date", "article_count"]].values)
+    counts = ["ticker", "date", "article_count"]
+    assert_same_rows(days[counts].values, volume[counts].values)
     assert (days[list(sentiment.TONES)].sum(axis=1) == days.article_count).all()
     assert np.allclose(days.net_sentiment * days.article_count, days.positive - days.negative)
 
 
 def test_held_out_labels_do_not_teach_and_a_missing_tone_is_never_predicted(spark):
-    articles = silver.articles(frame(spark, "raw_news_articles", [article(url=title, title=title) for title in ("up", "down")]))
-    labels = [("up", "positive", "2025-09-30 23:59"), ("down", "negative", "2025-01-01"), ("up", "unsure", "2025-01-01")]
+    rows = [article(url=title, title=title) for title in ("up", "down")]
+    articles = silver.articles(frame(spark, "raw_news_articles", rows))
+    labels = [("up", "positive", "2025-09-30 23:59"), ("down", "negative", "2025-01-01")]
+    labels += [("up", "unsure", "2025-01-01")]
     labels += [("up", "neutral", "2025-10-01")] * 9
     labels = frame(spark, "headline_labels", [(n, url, tone, time(when)) for n, (url, tone, when) in enumerate(labels)])
     model = sentiment.ToneModel(sentiment.labelled_titles(articles, labels, CUTOFF))
@@ -109,7 +112,8 @@ def test_volume_forecast_beats_the_previous_volume(spark, any_folder):
 
 def test_big_move_forecast_has_a_chance_for_every_later_usable_bar(spark, any_folder):
     result = queries.big_move_forecast(spark, any_folder).toArrow()
-    assert_same_rows(result.drop_columns("probability"), later_bars(any_folder, "usable_bars", "abs(daily_return_pct) > 3"))
+    expected = later_bars(any_folder, "usable_bars", "abs(daily_return_pct) > 3")
+    assert_same_rows(result.drop_columns("probability"), expected)
     assert result.to_pandas().probability.between(0, 1).all()
 
 
@@ -155,7 +159,8 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, any_folder):
 
 
 def test_no_cluster_is_empty_when_tickers_move_identically(spark):
-    rows = [row for ticker in "ABCDEFGH" for row in random_walk(ticker, days_from("2025-01-01", 30), ticker < "C").values()]
+    dates = days_from("2025-01-01", 30)
+    rows = [row for ticker in "ABCDEFGH" for row in random_walk(ticker, dates, ticker < "C").values()]
     result = comovement.peer_clusters(silver.bars(frame(spark, "raw_stock_prices", rows))).collect()
     assert {row.cluster_id for row in result} == set(range(6)) and max(row.distance for row in result) < 1e-9
 
@@ -213,7 +218,8 @@ def test_open_ended_models_give_finite_results_on_awkward_rows(spark, awkward_fo
 
 
 @pytest.mark.parametrize(
-    "name", ["headline_sentiment", "volume_forecast", "ticker_clusters", "return_factors", "bar_anomaly_scores", "news_topics"]
+    "name",
+    ["headline_sentiment", "volume_forecast", "ticker_clusters", "return_factors", "bar_anomaly_scores", "news_topics"],
 )
 def test_empty_tables_give_empty_results(spark, empty_folder, name):
     assert getattr(queries, name)(spark, empty_folder).collect() == []

@@ -27,7 +27,8 @@ def test_equal_stamps_are_settled_by_volume_and_then_by_finite_close(spark):
 
 def test_return_and_range(spark):
     rows = bars_of(spark, bar("A", close=4.0, open=3.0, high=4.00005, low=3.0), bar("B", open=0.0, high=None))
-    assert_same_rows(rows.select("ticker", "daily_return_pct", "price_range"), [("A", 33.3333, 1.0001), ("B", None, None)])
+    expected = [("A", 33.3333, 1.0001), ("B", None, None)]
+    assert_same_rows(rows.select("ticker", "daily_return_pct", "price_range"), expected)
 
 
 def test_titles_are_judged_before_they_are_trimmed(spark):
@@ -37,7 +38,8 @@ def test_titles_are_judged_before_they_are_trimmed(spark):
 
 
 def test_articles_are_keyed_by_ticker_and_untrimmed_url(spark):
-    rows = articles_of(spark, article("A", "u"), article("A", " u"), article("B", "u"), article("B", None), article("B", None))
+    keys = [("A", "u"), ("A", " u"), ("B", "u"), ("B", None), ("B", None)]
+    rows = articles_of(spark, *(article(*key) for key in keys))
     assert_same_rows(rows.select("ticker", "url"), [("A", "u"), ("A", "u"), ("B", "u"), ("B", None)])
 
 
@@ -46,7 +48,8 @@ def test_a_retraction_hides_the_earlier_article(spark):
 
 
 def test_frames_count_bars_and_are_short_at_the_start(spark):
-    rows = [bar(date=date, close=number + 1.0, open=None) for number, date in enumerate(days_from("2025-01-01", 8, step=20))]
+    dates = days_from("2025-01-01", 8, step=20)
+    rows = [bar(date=date, close=number + 1.0, open=None) for number, date in enumerate(dates)]
     first, *_, last = gold.ticker_performance(bars_of(spark, *rows)).orderBy("date").collect()
     assert first[2:] == (1.0, 100, 1.0, 1.0, 100, None)
     assert last[2:] == (8.0, 100, 5.0, 4.5, 700, None)

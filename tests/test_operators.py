@@ -72,7 +72,8 @@ def test_value_runs_are_the_same_however_keys_are_cut(spark, crowded_above):
 def test_exponential_averages_follow_the_recurrence(spark, length, block):
     rng = random.Random(4)
     values = [rng.uniform(-5, 500) for _ in range(length)]
-    rows = local_rows(spark, [("a", *row) for row in enumerate(values)] + [("b", 0, 7.0)], "key STRING, at INT, x DOUBLE")
+    series = [("a", *row) for row in enumerate(values)] + [("b", 0, 7.0)]
+    rows = local_rows(spark, series, "key STRING, at INT, x DOUBLE")
     fast, slow = (accumulate(values, lambda past, x, w=2 / (n + 1): w * x + (1 - w) * past) for n in (7, 30))
     expected = [("a", *row) for row in zip(range(length), values, fast, slow)] + [("b", 0, 7.0, 7.0, 7.0)]
     assert_same_rows(with_exponential_averages(rows, "key", "at", "x", {"fast": 7, "slow": 30}, block), expected)
@@ -151,7 +152,12 @@ def test_fit_plane_equals_least_squares(spark):
 
 @pytest.mark.parametrize(
     "rows",
-    [[], [(1.0, 2.0, 3.0), (2.0, 5.0, 4.0)], [(n * n, 0.1, n) for n in range(9)], [(n * n, n / 3, n / 7) for n in range(9)]],
+    [
+        [],
+        [(1.0, 2.0, 3.0), (2.0, 5.0, 4.0)],
+        [(n * n, 0.1, n) for n in range(9)],
+        [(n * n, n / 3, n / 7) for n in range(9)],
+    ],
     ids=["empty", "too few", "constant", "collinear"],
 )
 def test_fit_plane_gives_nulls_when_the_fit_is_not_unique(spark, rows):

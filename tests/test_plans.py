@@ -6,17 +6,17 @@ import pytest
 
 from marketstrata import cli
 from marketstrata.ingest.loads import EmptyLoad
-from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY
+from marketstrata.models.store import GOLD_MODELS, NEWS_VOLUME, PERFORMANCE, SUMMARY
 from marketstrata.models.views import MODEL_LAYERS, Models
 from marketstrata.plans import queries
 from marketstrata.plans.compaction import compact
-from marketstrata.plans.daily import run_daily
+from marketstrata.plans.daily import run_daily, run_daily_incrementally
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from tests.support import PRICE_HEADER, answer, article, assert_same_rows, bar, rows_of, write_inputs
 
 ACCESS_KEY = "not-a-real-key"
-TABLES = (RAW_PRICES, RAW_NEWS, SUMMARY, PERFORMANCE, NEWS_VOLUME)
+TABLES = (RAW_PRICES, RAW_NEWS, *GOLD_MODELS)
 
 
 def landing(folder, line="2025-12-26 00:00:00-05:00,10,12,9,11,500", number=1, **tables):
@@ -88,6 +88,23 @@ def test_a_gated_run_keeps_the_earlier_gold_when_a_check_fails(spark, inputs, fi
     assert_same_rows(lake.read(SUMMARY), finished.read(SUMMARY))
 
 
+def test_incremental_runs_end_like_rebuilds_and_pick_up_the_load_of_a_run_that_died(
+    spark, inputs, lake, tmp_path, crash_before_publishing
+):
+    second = Inputs(spark, landing(tmp_path / "2", "2025-12-29 00:00:00,11,13,10,12,600", number=2))
+    third = Inputs(spark, landing(tmp_path / "3", "2026-01-02 00:00:00,12,14,11,13,700", number=3))
+    assert run_daily_incrementally(inputs, lake, ACCESS_KEY).ok
+    march = lake.table(SUMMARY).current().slices["2025-03"]
+    with crash_before_publishing(PERFORMANCE):
+        run_daily_incrementally(second, lake, ACCESS_KEY)
+    assert run_daily_incrementally(third, lake, ACCESS_KEY).ok
+    assert lake.table(SUMMARY).current().slices["2025-03"] == march
+    assert lake.read(SUMMARY).count() == 4
+    rebuilt = Models(lake).silver_and_gold()
+    for name in GOLD_MODELS:
+        assert_same_rows(lake.read(name), rebuilt[name])
+
+
 def test_a_build_names_its_models_as_views(spark, inputs):
     queries.build_all_models(spark, inputs.folder)
     assert [spark.sql(f"SELECT ticker FROM {name}").first().ticker for name in MODEL_LAYERS] == ["A"] * 7
@@ -141,3 +158,19 @@ def test_compact_refresh_and_query_commands(spark, command, finished, lake, tmp_
     assert command("query", SUMMARY, "--input", tmp_path / "raw", "--output", tmp_path / "result")[0] == 0
     assert_same_rows(lake.read(SUMMARY), finished.read(SUMMARY))
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), finished.read(SUMMARY))
+    assert command("serve", "articles", "--lake", lake.root) == command("serve", "articles", "--lake", finished.root)
+
+
+def test_the_sql_command_binds_its_parameters(spark, command, finished, tmp_path):
+    query = f"SELECT close FROM {SUMMARY} WHERE ticker = :ticker AND date > :since"
+    bound = ("--bind", "ticker", "A", "--bind", "since", "2025-06-01")
+    assert command("sql", query, *bound, "--lake", finished.root, "--output", tmp_path / "result")[0] == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), [(11.0,)])
+
+
+def test_the_unused_command_lists_replaced_folders(spark, command, lake):
+    for size in (1, 2):
+        lake.table(SUMMARY).overwrite(spark.range(size))
+    assert command("unused", "--lake", lake.root) == (0, "")
+    (folder,) = command("unused", "--lake", lake.root, "--keep-versions", 1)[1].splitlines()
+    assert spark.read.parquet(folder).count() == 1

@@ -33,7 +33,8 @@ def test_each_defect_breaks_exactly_one_rule(spark, change, rule):
 
 def test_the_summary_names_failed_rules_in_order(spark):
     results = rules.evaluate(summary(spark, {"high": 0.5}, {"open": None}), rules.SUMMARY_RULES)
-    assert_same_rows(rules.summarize(results), [(2, 10, 7, 3, 70.0, False, "high_ge_close, high_ge_low, open_not_null")])
+    failed = "high_ge_close, high_ge_low, open_not_null"
+    assert_same_rows(rules.summarize(results), [(2, 10, 7, 3, 70.0, False, failed)])
 
 
 def test_the_gate_raises_only_on_failure(spark):

@@ -47,6 +47,12 @@ def test_the_default_ticker_is_the_first_with_bars_even_without_news(built):
     assert (pages.HISTORY_PAGE.read(built).count(), pages.NEWS_VOLUME_PAGE.read(built).count()) == (1, 0)
 
 
+def test_sql_reads_treat_parameters_as_values(built):
+    query = "SELECT count(*) AS articles FROM silver_news_articles WHERE ticker = :ticker"
+    assert pages.read_sql(built, query, {"ticker": "O'B"}, upper_case=True).first().ARTICLES == 13
+    assert pages.read_sql(built, query, {"ticker": "' OR '1'='1"}).first().articles == 0
+
+
 def test_choices_fall_back_to_the_tracked_tickers(spark):
     bars = silver.bars(frame(spark, "raw_stock_prices", [bar(volume=0)]))
     choices = overview.ticker_choices(bars, frame(spark, "ticker_universe", [("Z", "z"), ("B", "b")]))

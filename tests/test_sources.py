@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from marketstrata.session import concurrently, local_rows
 from marketstrata.sources import scratch
 from marketstrata.sources.inputs import Inputs
-from marketstrata.sources.tables import MissingTable, Table
-from tests.support import assert_same_rows, bar, day, frame, write_inputs
+from marketstrata.sources.tables import MissingTable, Table, months_in
+from tests.support import assert_same_rows, bar, day, days_from, frame, write_inputs
 
 
 @pytest.fixture
@@ -36,7 +36,7 @@ def test_a_draft_is_invisible_until_published_and_open_readers_keep_their_versio
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.overwrite(spark.range(3))
     with pytest.raises(Exception, match="halfway"):
-        table.overwrite(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("halfway")).otherwise(1).alias("id")))
+        table.overwrite(spark.range(9).selectExpr("if(id = 8, raise_error('halfway'), 1) AS id"))
     assert_same_rows(table.read(), spark.range(3))
 
 
@@ -65,6 +65,13 @@ def test_replacing_months_keeps_the_files_of_the_others(spark, table):
         second.replace_months({"2025-02"}, dated(spark, "2025-01-09"), date)
 
 
+def test_a_long_backfill_writes_one_file_per_small_month(spark, table):
+    date = F.col("date")
+    rows = dated(spark, *days_from("2022-01-01", 150, step=7)).repartition(4)
+    months = months_in(rows, date)
+    assert len(table.current().replace_months(months, rows, date).read().inputFiles()) == len(months) == 35
+
+
 def test_a_table_written_whole_refuses_monthly_updates(spark, table):
     table.overwrite(dated(spark, "2025-01-31"))
     with pytest.raises(ValueError, match="written whole"):
