@@ -77,7 +77,7 @@ def breadth(bars: DataFrame) -> DataFrame:
             F.count("*").alias("tickers"),
             F.count_if(move > 0).alias("advancers"),
             F.count_if(move < 0).alias("decliners"),
-            F.sum("volume").alias("total_volume"),
+            F.try_sum("volume").alias("total_volume"),
             _mean_return().alias("mean_return_pct"),
         )
     )

@@ -47,7 +47,7 @@ def longer_bars(bars: DataFrame) -> DataFrame:
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", "date").alias("close"),
-            F.sum("volume").alias("volume"),
+            F.try_sum("volume").alias("volume"),
         )
     )
 

@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import MICROS_PER_MINUTE, midnight_micros, utc_time
@@ -14,11 +14,14 @@ from marketstrata.models.silver import ARTICLE_KEY, BAR_KEY, BAR_PRECEDENCE, BAR
 from marketstrata.operators.joins import join_on_key
 from marketstrata.operators.projection import with_computed_once
 from marketstrata.operators.sequences import consecutive_stamps, value_runs
+from marketstrata.operators.skew import CROWDED_ABOVE, by_key_size
 
 # A load is a restatement if, over this many days or more, its median close ratio leaves this range.
 MIN_SHARED_DAYS = 3
 UNCHANGED_RATIO = (0.999, 1.001)
 
+_LOAD = ["ticker", "ingested_at"]
+
 
 def bar_revisions(raw_prices: DataFrame) -> DataFrame:
     """Each bar's successive values, good or bad, with the period in which each was current."""
@@ -34,26 +37,42 @@ def bar_revisions(raw_prices: DataFrame) -> DataFrame:
     )
 
 
-def restatements(raw_prices: DataFrame) -> DataFrame:
+def _closes_per_load(raw_prices: DataFrame, crowded_above: int) -> DataFrame:
+    """Each load as one row: its positive ``closes`` and their ``days``, a day's greatest close first."""
+
+    def one_per_day(crowded: DataFrame) -> DataFrame:
+        return crowded.groupBy(*_LOAD, "date").agg(F.max("close").alias("close"))
+
+    closes = silver.bar_versions(raw_prices).where("close > 0").select(*_LOAD, "date", "close")
+    return (
+        by_key_size(closes, _LOAD, lambda quiet: quiet, one_per_day, crowded_above)
+        .groupBy(*_LOAD)
+        .agg(F.sort_array(F.collect_list(F.struct("date", "close")), asc=False).alias("bars"))
+        .selectExpr(*_LOAD, "bars.date AS days", "bars.close AS closes")
+    )
+
+
+def restatements(raw_prices: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """The loads in which the provider rescaled a ticker's closes, as after a split or a dividend.
 
     A load is compared with the ticker's load before it, over the days that both have. The median
-    ratio ignores the odd corrected bar. A load becomes one row, with one close per day it covers.
+    ratio ignores the odd corrected bar.
     """
-    load = ["ticker", "ingested_at"]
-    closes = (
-        silver.bar_versions(raw_prices)
-        .where(F.col("close") > 0)
-        .groupBy(*load, "date")
-        .agg(F.max("close").alias("close"))
-        .groupBy(*load)
-        .agg(F.map_from_entries(F.collect_list(F.struct("date", "close"))).alias("closes"))
+
+    def ratio_on(day: Column) -> Column:
+        new, old = (
+            F.element_at(f"{side}_closes", F.array_position(f"{side}_days", day).cast("int")) for side in ("new", "old")
+        )
+        return new / old
+
+    loads = _closes_per_load(raw_prices, crowded_above)
+    paired = (
+        consecutive_stamps(raw_prices, *_LOAD, span=MICROS_PER_MINUTE)
+        .join(loads.toDF(*_LOAD, "new_days", "new_closes"), _LOAD)
+        .join(loads.toDF("ticker", "previous", "old_days", "old_closes"), ["ticker", "previous"])
     )
-    earlier = closes.withColumnsRenamed({"ingested_at": "previous", "closes": "previous_closes"})
-    succession = consecutive_stamps(raw_prices, *load, span=MICROS_PER_MINUTE)
-    paired = succession.join(closes, load).join(earlier, ["ticker", "previous"])
-    by_day = F.map_zip_with("closes", "previous_closes", lambda day, new, old: new / old)
-    compared = with_computed_once(paired, "ratios", F.sort_array(F.array_compact(F.map_values(by_day)))).select(
+    ratios = F.sort_array(F.transform(F.array_intersect("new_days", "old_days"), ratio_on))
+    compared = with_computed_once(paired, "ratios", ratios).select(
         "ticker",
         utc_time(F.col("ingested_at")).alias("ingested_at"),
         utc_time(F.col("previous")).alias("previous_ingested_at"),

@@ -1,4 +1,9 @@
-"""Topics in headlines and descriptions, and each ticker's mix of them over time."""
+"""Topics in headlines and descriptions, and each ticker's mix of them over time.
+
+Single articles are short, and the words that occur together in them are mostly set phrases. So a
+ticker's articles of one month are pooled into one document, and words that every ticker and month
+uses alike are left out.
+"""
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
@@ -6,68 +11,98 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.functions.text import words
+from marketstrata.operators.joins import join_on_key
 from marketstrata.session import local_rows
 from marketstrata.sources.scratch import materialize
 
-MIX_SCHEMA = "ticker STRING, month DATE, topic_id INT, top_terms STRING, articles BIGINT, share DOUBLE"
+MIX_SCHEMA = "ticker STRING, month DATE, topic_id INT, top_terms STRING, share DOUBLE, mentions BIGINT"
 
-_SEED = 7
+_DOCUMENT = ("ticker", "month")
+_LOWER_CASE_WORD = r"(?U)\b\p{Ll}{3,}+\b"
+_MIN_MENTIONS = 3
+# With enough articles every word is a little uneven. This much means clearly so, at any size.
+_MIN_GAIN_PER_USE = 0.3
 _VOCABULARY_SIZE = 20_000
-_MIN_ARTICLES = 3
-_MAX_ARTICLE_SHARE = 0.3
-_LOWER_CASE_WORD = r"(?<![\p{L}\p{N}])\p{Ll}{3,}(?![\p{L}\p{N}])"
-_TERMS_SHOWN = 8
+_TERMS_SHOWN = 5
 _TRAINING_STEPS = 20
-# Each training step sees at least this many articles, and all steps together a whole pass.
-_ARTICLES_PER_STEP = 2_000
+# Each training step sees at least this many documents, and all steps together a whole pass.
+_DOCUMENTS_PER_STEP = 2_000
+_SEED = 7
 
 
-def _vocabulary(texts: DataFrame, articles: int) -> list[str]:
-    """The most widely used words that can tell topics apart.
+def _term_counts(articles: DataFrame) -> DataFrame:
+    """The ``mentions`` of each ``term`` in each document: the number of its articles that have it.
 
-    A word has to occur in lower case, which leaves out company and product names. With them, the
+    Only words in lower case are terms, which leaves out company and product names. With them, the
     topics found would simply be the best-covered companies.
     """
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(_LOWER_CASE_WORD), 0))
-    terms = texts.select(F.explode(found).alias("term")).groupBy("term").count()
-    telling = terms.where(
-        F.col("count").between(_MIN_ARTICLES, _MAX_ARTICLE_SHARE * articles)
-        & ~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    found = F.regexp_extract_all(F.concat_ws(" ", "title", "description"), F.lit(_LOWER_CASE_WORD), 0)
+    month = F.trunc("published_date", "month").alias("month")
+    terms = articles.select("ticker", month, F.explode(F.array_distinct(found)).alias("term"))
+    meaningful = terms.where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
+    return meaningful.groupBy(*_DOCUMENT, "term").agg(F.count("*").alias("mentions"))
+
+
+def _unevenness(counts: DataFrame, by: str) -> DataFrame:
+    """Per term, how much better a rate for each value of ``by`` explains it than one common rate.
+
+    The ``gain`` is in log-likelihood, less one for each further rate, as in Akaike's criterion.
+    """
+    cells = counts.groupBy(by, "term").agg(F.sum("mentions").alias("mentions"))
+    lengths = counts.groupBy(by).agg(F.sum("mentions").alias("length"))
+    rates, total = lengths.agg(F.count("*"), F.sum("length")).first()
+    uses = F.sum("mentions")
+    gain = F.expr("sum(mentions * ln(mentions / length))") - uses * F.ln(uses / total) - (rates - 1)
+    return join_on_key(cells, lengths, [by]).groupBy("term").agg(uses.alias("uses"), gain.alias("gain"))
+
+
+def _vocabulary(counts: DataFrame, topics: int) -> list[str]:
+    """The terms that tell tickers or months apart; all terms if those are too few for ``topics``."""
+    gains = _unevenness(counts, "ticker").union(_unevenness(counts, "month")).where(F.col("uses") >= _MIN_MENTIONS)
+    best = gains.groupBy("term", "uses").agg(F.max("gain").alias("gain"))
+    ranked = best.orderBy(F.desc("gain"), "term").limit(_VOCABULARY_SIZE).collect()
+    telling = [row for row in ranked if row.gain > _MIN_GAIN_PER_USE * row.uses]
+    return sorted(row.term for row in (telling if len(telling) >= topics else ranked))
+
+
+def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Each document as a vector of ``features``, in which a term weighs the logarithm of its mentions.
+
+    That bounds a document's size by the vocabulary, and keeps one busy ticker from setting all topics.
+    """
+    known = local_rows(counts.sparkSession, [(term,) for term in vocabulary], "term STRING")
+    weighted = F.array_repeat("term", F.ceil(F.log2(F.col("mentions") + 1)).cast("int"))
+    pooled = (
+        counts.join(F.broadcast(known), "term")
+        .groupBy(*_DOCUMENT)
+        .agg(F.sum("mentions").alias("mentions"), F.flatten(F.collect_list(weighted)).alias("words"))
     )
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").limit(_VOCABULARY_SIZE).collect()]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    return counter.transform(pooled).drop("words")
 
 
 def monthly_topic_mix(articles: DataFrame, topics: int = 8) -> DataFrame:
     """Fit latent Dirichlet allocation to all articles, and give each ticker's mix per month.
 
-    There is a row for every ticker, month and topic. ``share`` is the topic's mean weight in the
-    ticker's articles of that month, and ``articles`` counts those that are mainly about it.
-    Undated articles have a null month; articles without a single vocabulary word have no topic.
+    There is a row for every ticker, month and topic, with the topic's ``share``. ``mentions`` tells
+    how many uses of vocabulary words the month's mix rests on; a month without any has no rows.
+    Undated articles have a null month.
     """
-    text = F.concat_ws(" ", "title", "description").alias("text")
-    texts = materialize(articles.select("ticker", F.trunc("published_date", "month").alias("month"), text))
-    total = texts.count()
-    vocabulary = _vocabulary(texts, total)
+    counts = materialize(_term_counts(articles))
+    vocabulary = _vocabulary(counts, topics)
     if not vocabulary:
         return local_rows(articles.sparkSession, [], MIX_SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    counted = materialize(counter.transform(texts.withColumn("words", words(F.col("text")))).drop("text", "words"))
-    step_share = min(1.0, max(1 / _TRAINING_STEPS, _ARTICLES_PER_STEP / total))
+    documents = materialize(_documents(counts, vocabulary))
+    step_share = min(1.0, max(1 / _TRAINING_STEPS, _DOCUMENTS_PER_STEP / documents.count()))
     lda = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=_SEED)
-    model = lda.fit(counted)
+    model = lda.fit(documents)
     strongest = model.topicsMatrix().toArray().T.argsort(axis=1)[:, ::-1][:, :_TERMS_SHOWN]
     labels = [", ".join(vocabulary[index] for index in indexes) for indexes in strongest]
 
-    weights = (
-        model.transform(counted)
-        .select("ticker", "month", vector_to_array(F.col("topicDistribution")).alias("mix"))
-        .select("*", F.posexplode(F.when(F.array_max("mix") > 0, F.col("mix"))).alias("topic_id", "weight"))
-    )
-    is_main = F.array_position("mix", F.array_max("mix")) == F.col("topic_id") + 1
+    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "share")
     return (
-        weights.groupBy("ticker", "month", "topic_id")
-        .agg(F.count_if(is_main).alias("articles"), F.avg("weight").alias("share"))
-        .select("ticker", "month", "topic_id", F.get(F.lit(labels), "topic_id").alias("top_terms"), "articles", "share")
+        model.transform(documents)
+        .select(*_DOCUMENT, "mentions", mix)
+        .select(*_DOCUMENT, "topic_id", F.get(F.lit(labels), "topic_id").alias("top_terms"), "share", "mentions")
     )

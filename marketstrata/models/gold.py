@@ -48,7 +48,10 @@ def daily_summary(bars: DataFrame, article_counts: DataFrame) -> DataFrame:
 
 
 def ticker_performance(bars: DataFrame, *carried: str) -> DataFrame:
-    """Rolling close, volume and return per bar, plus any ``carried`` columns, from one sort."""
+    """Rolling close, volume and return per bar, plus any ``carried`` columns, from one sort.
+
+    A total beyond 64 bits is null, so that one absurd volume cannot stop every later build.
+    """
     short, long = last_bars(SHORT_FRAME), last_bars(LONG_FRAME)
     rolling = bars.select(
         *BAR_KEY,
@@ -56,7 +59,7 @@ def ticker_performance(bars: DataFrame, *carried: str) -> DataFrame:
         "volume",
         F.avg("close").over(short).alias("avg_close_7d"),
         F.avg("close").over(long).alias("avg_close_30d"),
-        F.sum("volume").over(short).alias("total_volume_7d"),
+        F.try_sum("volume").over(short).alias("total_volume_7d"),
         F.avg("daily_return_pct").over(short).alias("avg_daily_return_7d"),
         *carried,
     )
@@ -88,5 +91,5 @@ def latest_performance(bars: DataFrame) -> DataFrame:
         F.max_by(close, F.when(age <= 2, age)).alias("previous_close"),
         round_half_away(F.avg(F.when(age <= SHORT_FRAME, close))).alias("avg_close_7d"),
         round_half_away(F.avg(close)).alias("avg_close_30d"),
-        F.sum(F.when(age <= SHORT_FRAME, F.col("volume"))).alias("total_volume_7d"),
+        F.try_sum(F.when(age <= SHORT_FRAME, F.col("volume"))).alias("total_volume_7d"),
     )

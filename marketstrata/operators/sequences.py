@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import floor_div
-from marketstrata.operators.joins import broadcast_if_small
 from marketstrata.operators.selection import greatest_rows
+from marketstrata.operators.skew import CROWDED_ABOVE, by_key_size
 from marketstrata.sources.scratch import materialize
 
-_ROWS_FOR_ONE_TASK = 100_000
-_ROW_OVERHEAD_BYTES = 64
-
 
 def consecutive_stamps(rows: DataFrame, key: str, stamp: str, span: int) -> DataFrame:
     """Each distinct ``stamp`` of a key, except its first, with the ``previous`` one."""
@@ -38,7 +35,7 @@ def value_runs(
     stamp: str,
     values: Sequence[str],
     span: int,
-    crowded_above: int = _ROWS_FOR_ONE_TASK,
+    crowded_above: int = CROWDED_ABOVE,
 ) -> DataFrame:
     """Collapse each key's history into runs during which its ``values`` stay the same.
 
@@ -46,16 +43,12 @@ def value_runs(
     from 1, its ``length`` in stamps, its ``start``, and as ``end`` the start of the next run.
     Only keys with more than ``crowded_above`` rows pay for being cut into blocks.
     """
-    key = list(key)
-    crowded = materialize(rows.groupBy(*key).count().where(F.col("count") > crowded_above).drop("count"))
-    (crowded_bytes,) = crowded.agg(F.sum(_ROW_OVERHEAD_BYTES + F.octet_length(F.to_json(F.struct(*key))))).first()
-    if not crowded_bytes:
-        return _runs(rows, key, stamp, values)
-    crowded = broadcast_if_small(crowded, crowded_bytes)
-    quiet = _runs(rows.join(crowded, key, "left_anti"), key, stamp, values)
-    busy = greatest_rows(rows.join(crowded, key, "left_semi"), [*key, stamp], values)
-    pieces = _runs(busy.withColumn("_block", floor_div(F.col(stamp), span)), [*key, "_block"], stamp, values)
-    return quiet.unionByName(_connect_blocks(materialize(pieces), key, values))
+
+    def in_blocks(crowded: DataFrame) -> DataFrame:
+        blocked = greatest_rows(crowded, [*key, stamp], values).withColumn("_block", floor_div(F.col(stamp), span))
+        return _connect_blocks(materialize(_runs(blocked, [*key, "_block"], stamp, values)), key, values)
+
+    return by_key_size(rows, key, lambda quiet: _runs(quiet, key, stamp, values), in_blocks, crowded_above)
 
 
 def _runs(rows: DataFrame, group: Sequence[str], stamp: str, values: Sequence[str]) -> DataFrame:
@@ -82,7 +75,7 @@ def _runs(rows: DataFrame, group: Sequence[str], stamp: str, values: Sequence[st
     )
 
 
-def _connect_blocks(pieces: DataFrame, key: list[str], values: Sequence[str]) -> DataFrame:
+def _connect_blocks(pieces: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Renumber the runs found per block, and fuse those that go on across a block's edge."""
     state, in_order = F.struct(*values), Window.partitionBy(*key).orderBy("_block")
     blocks = pieces.groupBy(*key, "_block").agg(

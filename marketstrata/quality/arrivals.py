@@ -1,11 +1,12 @@
-"""Counting bad price rows as they are loaded, before any model hides or repeats them."""
+"""Checks of the price rows as they were loaded, before any model hides the bad or repeated ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import day_of_micros
 from marketstrata.models.bronze import PRICES
-from marketstrata.models.silver import daily_return_pct, finite_prices
+from marketstrata.models.silver import BAR_KEY, bar_versions, daily_return_pct, finite_prices
+from marketstrata.operators.skew import distinct_counts
 from marketstrata.quality.rules import MAX_DAILY_MOVE_PCT
 from marketstrata.quality.structure import not_positive
 
@@ -25,3 +26,12 @@ def defects_per_load_day(raw_prices: DataFrame) -> DataFrame:
         .groupBy(day_of_micros(F.col("ingested_at")).alias("load_date"))
         .agg(F.count("*").alias("row_count"), *(F.count_if(found).alias(name) for name, found in defects.items()))
     )
+
+
+def repeated_bars(raw_prices: DataFrame) -> DataFrame:
+    """The bars with more than one raw row, with their numbers of loads and of different sets of values."""
+    # A set tells -0.0 from 0.0. Adding zero makes them the same.
+    variant = F.struct(*(F.col(price) + 0.0 for price in PRICES), "volume")
+    counted = {"num_loads": F.col("ingested_at"), "num_variants": variant}
+    bars = distinct_counts(bar_versions(raw_prices), BAR_KEY, counted).withColumnRenamed("count", "num_records")
+    return bars.where("num_records > 1")

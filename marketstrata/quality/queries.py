@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstrata.models.silver import BAR_KEY, BAR_VALUES, bar_versions
+from marketstrata.models.silver import BAR_KEY, BAR_VALUES
 from marketstrata.models.store import SUMMARY, draft_gold, write_gold
 from marketstrata.models.views import Models
-from marketstrata.quality import rules, structure
+from marketstrata.quality import arrivals, rules, structure
 from marketstrata.quality.gate import publish_if_valid
 from marketstrata.quality.rules import SUMMARY_RULES
 from marketstrata.session import local_rows
@@ -69,9 +69,4 @@ def nonpositive_close_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_price_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The bars that were loaded more than once, and in how many different forms."""
-    return structure.repeated_keys(
-        bar_versions(Models.of(spark, folder).raw_prices),
-        BAR_KEY,
-        num_loads=F.count_distinct("ingested_at"),
-        num_variants=F.count_distinct(F.struct(*BAR_VALUES)),
-    )
+    return arrivals.repeated_bars(Models.of(spark, folder).raw_prices)

@@ -41,12 +41,6 @@ def not_positive(column: str) -> Column:
     return F.col(column) <= 0
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str], **measures: Column) -> DataFrame:
-    """The keys that occur more than once, with ``num_records`` and any further ``measures``."""
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.groupBy(*key).agg(F.count("*").alias("num_records"), *named).where("num_records > 1")
-
-
 def check_model(name: str, rows: DataFrame, structure: Structure, universe: DataFrame) -> DataFrame:
     """One row per test of a model, with its number of ``failures``, from a single pass.
 

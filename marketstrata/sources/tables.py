@@ -9,10 +9,12 @@ table::
 
 A slice is what gets replaced as a unit: the whole table, one month, or one load. Rows stay out
 of sight until their version is published, which leaves room to check them first. A table has one
-writer at a time. Nothing is deleted here; ``Table.unused_folders`` tells what may be expired.
+writer at a time. Nothing is deleted here. ``Table.unused_folders`` tells which data folders may be
+expired; the version files must stay.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
@@ -60,7 +62,7 @@ class Table:
 
     def current(self) -> "Version":
         """The newest published version; number 0, without slices, if there is none."""
-        return self.version(max(self._published(), default=0))
+        return self.version(self._newest_number())
 
     def version(self, number: int) -> "Version":
         """The table as it was published under ``number``."""
@@ -70,7 +72,7 @@ class Table:
         return Version(self, number, StructType.fromJson(stored["schema"]), stored["slices"])
 
     def exists(self) -> bool:
-        return bool(self._published())
+        return self._is_published(1)
 
     def read(self) -> DataFrame:
         return self.current().read()
@@ -96,7 +98,7 @@ class Table:
         """The data folders that none of the newest versions reads, unpublished ones included."""
         if keep_versions < 1:
             raise ValueError("At least the current version must be kept.")
-        kept = [self.version(number) for number in self._published()[-keep_versions:]]
+        kept = map(self.version, range(self._newest_number() + 1)[-keep_versions:])
         used = {folder.split("/")[1] for version in kept for folder in version.slices.values()}
         written = files.list_names(self.spark, f"{self.path}/{_DATA}")
         return sorted(f"{self.path}/{_DATA}{name}" for name in written if name not in used)
@@ -104,9 +106,15 @@ class Table:
     def version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:06d}.json"
 
-    def _published(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def _is_published(self, number: int) -> bool:
+        return files.exists(self.spark, self.version_file(number))
+
+    def _newest_number(self) -> int:
+        """Versions have no gaps, so the newest is found by bisection without listing them all."""
+        beyond = 1
+        while self._is_published(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._is_published(number))
 
 
 @dataclass(frozen=True)

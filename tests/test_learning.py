@@ -204,7 +204,9 @@ def test_topics_recover_planted_themes_and_ignore_company_names(spark):
     ]
     rows += [article("BANK", "undated", "loan", None, description=None), article("MUTE", title="?!", description=None)]
     mix = topics.monthly_topic_mix(silver.articles(frame(spark, "raw_news_articles", rows)), topics=8).toPandas()
-    assert np.allclose(mix.groupby(["ticker", "month"], dropna=False).share.sum(), 1) and mix.articles.sum() == 241
+    assert np.allclose(mix.groupby(["ticker", "month"], dropna=False).share.sum(), 1)
+    theme_words = [set(f"{row[2]} {row[3]}".split()) & set(themes.get(row[0], ())) for row in rows]
+    assert mix.mentions[mix.topic_id == 0].sum() == sum(map(len, theme_words))
     main = mix.dropna().sort_values("share").groupby("ticker").last()
     assert set(main.index) == set(themes) and main.topic_id.is_unique
     assert all(row.top_terms.split(", ")[0] in themes[ticker] for ticker, row in main.iterrows())

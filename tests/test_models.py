@@ -55,6 +55,12 @@ def test_frames_count_bars_and_are_short_at_the_start(spark):
     assert last[2:] == (8.0, 100, 5.0, 4.5, 700, None)
 
 
+def test_an_absurd_volume_costs_only_the_totals_that_it_overflows(spark):
+    bars = bars_of(spark, bar(volume=2**63 - 1), bar(date="2025-03-04"), bar("B"))
+    totals = gold.ticker_performance(bars).select("ticker", "total_volume_7d")
+    assert_same_rows(totals, [("A", 2**63 - 1), ("A", None), ("B", 100)])
+
+
 def test_news_without_a_bar_or_a_date_counts_only_in_the_volume_table(spark):
     articles = articles_of(
         spark,

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketstrata.operators import changes, graph, overlap, ranking, selection, sequences
+from marketstrata.operators import changes, graph, overlap, ranking, selection, sequences, skew
 from marketstrata.operators.joins import striped_join
 from marketstrata.operators.regression import fit_plane
 from marketstrata.operators.smoothing import with_exponential_averages
@@ -68,6 +68,16 @@ def test_value_runs_are_the_same_however_keys_are_cut(spark, crowded_above):
     assert_same_rows(sequences.value_runs(table, ["key"], "at", ["value"], 4, crowded_above), expected)
 
 
+@pytest.mark.parametrize("crowded_above", [0, 100, 10_000])
+def test_distinct_counts_are_the_same_for_quiet_and_crowded_keys(spark, crowded_above):
+    rng = random.Random(8)
+    rows = [(rng.choice((None, None, None, "a", "b")), rng.choice((None, *range(90)))) for _ in range(300)]
+    values = {key: [value for name, value in rows if name == key] for key in (None, "a", "b")}
+    table = local_rows(spark, rows, "key STRING, value INT")
+    counts = skew.distinct_counts(table, ["key"], {"values": F.col("value")}, crowded_above)
+    assert_same_rows(counts, [(key, len(found), len(set(found) - {None})) for key, found in values.items()])
+
+
 @pytest.mark.parametrize("length, block", [(40, 3), (4_000, 256)])
 def test_exponential_averages_follow_the_recurrence(spark, length, block):
     rng = random.Random(4)

@@ -1,9 +1,9 @@
 import pytest
 
 from marketstrata.models.store import SUMMARY
-from marketstrata.quality import gate, rules, structure
+from marketstrata.quality import arrivals, gate, rules, structure
 from marketstrata.session import local_rows
-from tests.support import assert_same_rows, day, frame
+from tests.support import assert_same_rows, bar, day, frame
 
 SOUND = {"ticker": "A", "open": 2.0, "high": 3.0, "low": 1.0, "close": 2.0, "volume": 0, "daily_return_pct": 50.0}
 SCHEMA = "ticker STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT, daily_return_pct DOUBLE"
@@ -74,3 +74,9 @@ def test_every_structural_test_can_fail(spark):
         ("accepted_values", "ticker"): 2,
         ("unique_key", "ticker,date"): 1,
     }
+
+
+def test_signed_zeros_and_kinds_of_missing_prices_make_no_new_variant(spark):
+    rows = [bar(open=0.0, low=None), bar(open=-0.0, low=float("nan"), loaded="2025-12-21"), bar("once")]
+    repeated = arrivals.repeated_bars(frame(spark, "raw_stock_prices", rows))
+    assert_same_rows(repeated, [("A", day("2025-03-03"), 2, 2, 1)])

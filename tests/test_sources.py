@@ -48,6 +48,11 @@ def test_a_draft_that_was_overtaken_cannot_be_published(spark, table):
     assert table.read().count() == 2
 
 
+def test_the_newest_of_many_versions_is_found(spark, table):
+    draft = table.current().replace(spark.range(1))
+    assert [draft.rebased().publish().number for _ in range(18)] == list(range(1, 19))
+
+
 def test_a_load_is_appended_once(spark, table):
     for load, size in [("first", 2), ("second", 3), ("first", 2)]:
         assert table.append(spark.range(size), load).count() == size
