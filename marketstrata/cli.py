@@ -1,6 +1,7 @@
 """The command line. Exit status 0 is success, 1 a failed load or check, and 2 a wrong call."""
 
 import argparse
+import datetime as dt
 import logging
 import os
 import sys
@@ -8,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import LAYERS, Lake
 from marketstrata.sources.landing import LandedFiles
 from marketstrata.sources.schemas import SCHEMAS
-from marketstrata.sources.tables import MissingTable
+from marketstrata.sources.tables import MissingTable, UpdateConflict
 from marketstrata.streaming import jobs
 
 ACCESS_KEY_VARIABLE = "MARKETSTRATA_NEWS_KEY"
@@ -54,7 +56,7 @@ def _access_key() -> str:
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     reader = LandedFiles if args.landed_files else Inputs
-    return reader(spark, args.input, getattr(args, "files_per_batch", None))
+    return reader(spark, args.input, args.run_date, args.files_per_batch)
 
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,7 +119,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the raw rows in the input folder to an incrementally kept lake."""
-    inputs = Inputs(spark, args.input)
+    inputs = _inputs(spark, args)
     batch = {
         name: inputs.read(name) if inputs.has(name) else local_rows(spark, [], SCHEMAS[name]) for name in LAYERS["raw"]
     }
@@ -158,7 +160,9 @@ class Command:
     options: dict[str, dict[str, Any]] = field(default_factory=dict)
 
 
+_NAMED_VALUES = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
 _LANDED_FILES = {"--landed-files": {"action": "store_true", "help": "the input folder holds CSV and JSON files"}}
+_LOAD_OPTIONS = {"--run-date": {"type": dt.date.fromisoformat, "help": "load only this run's answers"}, **_LANDED_FILES}
 _UPPER_CASE = {"--upper-case": {"action": "store_true", "help": "give column names in upper case"}}
 _MODE_HELP = "rebuild gold (the default), rebuild it but publish only if all checks pass, or rewrite changed months"
 
@@ -166,10 +170,10 @@ COMMANDS = {
     "daily-run": Command(
         _daily_run,
         ("input", "lake"),
-        {"--mode": {"choices": ("rebuild", "gated", "incremental"), "help": _MODE_HELP}, **_LANDED_FILES},
+        {"--mode": {"choices": ("rebuild", "gated", "incremental"), "help": _MODE_HELP}, **_LOAD_OPTIONS},
     ),
-    "load-prices": Command(_load_prices, ("input", "lake"), _LANDED_FILES),
-    "load-news": Command(_load_news, ("input", "lake"), _LANDED_FILES),
+    "load-prices": Command(_load_prices, ("input", "lake"), _LOAD_OPTIONS),
+    "load-news": Command(_load_news, ("input", "lake"), _LOAD_OPTIONS),
     "build": Command(_build, ("lake",)),
     "test-models": Command(_test_models, ("input", "lake"), _LANDED_FILES),
     "validate": Command(_validate, ("lake",)),
@@ -183,7 +187,7 @@ COMMANDS = {
         ("lake", "output"),
         {
             "query": {"help": "SQL text, with :name for each parameter"},
-            "--bind": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
+            "--bind": {"help": "the value of a parameter", **_NAMED_VALUES},
             **_UPPER_CASE,
         },
     ),
@@ -211,6 +215,8 @@ def _variable(folder: str) -> str:
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     """Read the arguments, and refuse to go on without a required setting, naming each missing one."""
     parser = argparse.ArgumentParser(prog="marketstrata", description=__doc__)
+    parser.add_argument("--conf", help="a Spark setting, which overrides the library's default", **_NAMED_VALUES)
+    parser.set_defaults(job=None, landed_files=False, run_date=None, files_per_batch=None)
     subparsers = parser.add_subparsers(dest="command", required=True)
     for name, command in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
@@ -221,7 +227,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 
     args = parser.parse_args(argv)
     missing = [f"--{name} or {_variable(name)}" for name in COMMANDS[args.command].folders if not getattr(args, name)]
-    reads_responses = args.command in ("daily-run", "load-news") or getattr(args, "job", None) == "ingest-news"
+    reads_responses = args.command in ("daily-run", "load-news") or args.job == "ingest-news"
     if reads_responses and not _access_key():
         missing.append(ACCESS_KEY_VARIABLE)
     if missing:
@@ -233,9 +239,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketstrata").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(args.conf))
     try:
-        COMMANDS[args.command].run(SparkSession.getActiveSession() or build_session(), args)
-    except (EmptyLoad, MissingTable, QualityError, pages.UnknownTicker) as error:
+        COMMANDS[args.command].run(spark, args)
+    except (AnalysisException, EmptyLoad, MissingTable, QualityError, UpdateConflict, pages.UnknownTicker) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

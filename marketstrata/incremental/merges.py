@@ -30,6 +30,10 @@ class Merge:
     draft: Version
     months: set[str]
 
+    def as_if_all_new(self) -> "Merge":
+        """The same draft, with every stored row counted as part of the batch."""
+        return Merge(self.draft.read(), self.draft, set(self.draft.slices))
+
 
 def merge_prices(lake: Lake, raw_prices: DataFrame) -> Merge:
     """A bar's key fixes its month, so only the months in the batch are read and rewritten."""
@@ -59,8 +63,11 @@ def last_stored_bars(version: Version, months: Collection[str], tickers: DataFra
     """
     months = sorted(months)
     older, recent = months[:-_RECENT_MONTHS], months[-_RECENT_MONTHS:]
-    bars = stored_bars(version, recent).join(tickers, "ticker", "left_semi")
+    in_recent = stored_bars(version, recent)
+    bars = in_recent.join(tickers, "ticker", "left_semi")
     if older:
-        short = tickers.join(bars.groupBy("ticker").count().where(F.col("count") >= count), "ticker", "left_anti")
+        tally = tickers.selectExpr("ticker", "true AS wanted").union(in_recent.selectExpr("ticker", "false"))
+        is_short = F.bool_or("wanted") & (F.count_if(~F.col("wanted")) < count)
+        short = tally.groupBy("ticker").agg(is_short.alias("is_short")).where("is_short").select("ticker")
         bars = bars.unionByName(rows_with_keys(stored_bars(version, older), short))
     return top_rows(bars, ["ticker"], [F.desc("date")], count).drop("position")

@@ -78,11 +78,14 @@ DERIVED_FROM = {
 }
 
 
-def apply_batch(lake: Lake, batch: Mapping[str, DataFrame], gold_tables: Collection[str] = ()) -> None:
+def apply_batch(
+    lake: Lake, batch: Mapping[str, DataFrame], gold_tables: Collection[str] = (), start_over: bool = False
+) -> None:
     """Merge new rows of the named raw tables into stored silver, and refresh ``gold_tables``.
 
-    ``batch`` needs an entry, possibly empty, for each raw table that those are derived from. Give
-    a lake the same ``gold_tables`` with every batch, beginning with its first.
+    ``batch`` needs an entry, possibly empty, for each raw table that those are derived from. A gold
+    table is built from all of silver when it is new or with ``start_over``, and must be among
+    ``gold_tables`` with every batch from then on.
 
     Silver is published last. If the job dies before that, the repeated batch still finds the old
     versions, and with them the days that a moved or retracted article must be taken out of.
@@ -93,19 +96,26 @@ def apply_batch(lake: Lake, batch: Mapping[str, DataFrame], gold_tables: Collect
     merges = dict(zip(batch, concurrently(lake.spark, *merging)))
 
     def refresh(name: str) -> None:
-        _REFRESHES[name](lake.table(name).current(), *(merges[raw] for raw in DERIVED_FROM[name])).publish()
+        stored, sources = lake.table(name).current(), [merges[raw] for raw in DERIVED_FROM[name]]
+        if start_over or stored.number == 0:
+            stored, sources = stored.emptied(), [merge.as_if_all_new() for merge in sources]
+        _REFRESHES[name](stored, *sources).publish()
 
     concurrently(lake.spark, *(partial(refresh, name) for name in gold_tables))
     for merge in merges.values():
         merge.draft.publish()
 
 
-def apply_new_loads(lake: Lake, gold_tables: Collection[str]) -> None:
-    """Apply whatever was appended to the lake's own raw tables since this last succeeded."""
+def apply_new_loads(lake: Lake) -> None:
+    """Apply to all gold tables what was appended to the lake's raw tables since this last succeeded.
+
+    The first call reads all raw rows, and takes over any gold tables that full builds have left.
+    """
     progress = lake.table("applied_loads")
     applied = dict(progress.read().collect()) if progress.exists() else {}
     raw = {name: lake.table(name).current() for name in _MERGES}
-    apply_batch(lake, {name: version.added_since(applied.get(name, 0)) for name, version in raw.items()}, gold_tables)
+    batch = {name: version.added_since(applied.get(name, 0)) for name, version in raw.items()}
+    apply_batch(lake, batch, DERIVED_FROM.keys(), start_over=not applied)
     reached = [(name, version.number) for name, version in raw.items()]
     progress.overwrite(local_rows(lake.spark, reached, "raw_table STRING, version INT"))
 

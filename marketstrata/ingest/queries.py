@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketstrata.ingest import drift, ledger, loads, news, prices, search
 from marketstrata.sources.inputs import Inputs
-from marketstrata.sources.lake import Lake
+from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.schemas import column_names
 
 # A made-up key that occurs in the sample responses. Real runs pass their own.
@@ -15,14 +15,14 @@ def ingest_stock_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed price files into a new raw table, and return that table."""
     lake = Lake.scratch(spark)
     loads.load_prices(lake, Inputs(spark, folder).read("price_fetches"))
-    return lake.read("raw_stock_prices").select(column_names("raw_stock_prices"))
+    return lake.read(RAW_PRICES).select(column_names(RAW_PRICES))
 
 
 def ingest_news_articles(spark: SparkSession, folder: str, access_key: str = SAMPLE_ACCESS_KEY) -> DataFrame:
     """Load the landed news responses into a new raw table, and return that table."""
     lake = Lake.scratch(spark)
     loads.load_news(lake, Inputs(spark, folder).read("news_responses"), access_key)
-    return lake.read("raw_news_articles").select(column_names("raw_news_articles"))
+    return lake.read(RAW_NEWS).select(column_names(RAW_NEWS))
 
 
 def price_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 def missing_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """The tracked tickers that never got prices or never got news."""
     inputs = Inputs(spark, folder)
-    return ledger.never_loaded(*map(inputs.read, ("ticker_universe", "raw_stock_prices", "raw_news_articles")))
+    return ledger.never_loaded(*map(inputs.read, ("ticker_universe", RAW_PRICES, RAW_NEWS)))
 
 
 def news_search_topk(spark: SparkSession, folder: str) -> DataFrame:

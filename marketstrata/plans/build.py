@@ -8,11 +8,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.models.store import GOLD_MODELS, draft_gold
+from marketstrata.models.store import GOLD_MODELS, STORED_ARTICLES, STORED_BARS, draft_gold
 from marketstrata.models.views import MODEL_LAYERS, SILVER_NEWS, SILVER_PRICES, Models, read_model
 from marketstrata.session import cached, concurrently, local_rows
 from marketstrata.sources.lake import Lake
-from marketstrata.sources.tables import Version
+from marketstrata.sources.tables import UpdateConflict, Version
 
 Progress = Callable[[str], None]
 
@@ -42,6 +42,8 @@ def building(lake: Lake) -> Iterator[Build]:
     Silver stays cached until the block ends, so the raw tables are reduced once for all gold
     tables and for any checks in the block.
     """
+    if lake.table(STORED_BARS).exists() or lake.table(STORED_ARTICLES).exists():
+        raise UpdateConflict(f"{lake.root} is kept incrementally; a rebuild would leave its silver tables behind.")
     models = Models(lake).silver_and_gold()
     with cached(models[SILVER_PRICES]), cached(models[SILVER_NEWS]):
         written = concurrently(lake.spark, *(partial(draft_gold, lake, name, models[name]) for name in GOLD_MODELS))

@@ -11,7 +11,7 @@ from marketstrata.functions.epochs import day_of_millis
 from marketstrata.models.silver import ARTICLE_KEY, ARTICLE_PRECEDENCE, BAR_PRECEDENCE, finite_prices
 from marketstrata.operators.selection import greatest_rows
 from marketstrata.sources.inputs import Inputs
-from marketstrata.sources.lake import Lake
+from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.schemas import column_names
 
 
@@ -24,7 +24,7 @@ def _newest_raw_articles(raw_news: DataFrame) -> DataFrame:
     return greatest_rows(raw_news, ARTICLE_KEY, ARTICLE_PRECEDENCE)
 
 
-_NEWEST = {"raw_stock_prices": _newest_raw_bars, "raw_news_articles": _newest_raw_articles}
+_NEWEST = {RAW_PRICES: _newest_raw_bars, RAW_NEWS: _newest_raw_articles}
 
 
 def compact(source: Inputs | Lake, table: str, target: Inputs) -> DataFrame:

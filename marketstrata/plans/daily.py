@@ -4,7 +4,6 @@ Every step either appears whole on storage or not at all, and can be repeated. A
 anywhere is finished by starting it again; it needs no cleanup.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from marketstrata.incremental.refresh import apply_new_loads
 from marketstrata.ingest.loads import LoadReport, load_news, load_prices
 from marketstrata.models.silver import BAR_KEY
-from marketstrata.models.store import GOLD_MODELS, PERFORMANCE, SUMMARY
+from marketstrata.models.store import PERFORMANCE, SUMMARY
 from marketstrata.models.views import read_model
 from marketstrata.plans.build import Progress, building, quietly
 from marketstrata.quality.gate import Verdict, validate
@@ -22,8 +21,6 @@ from marketstrata.session import concurrently
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import Lake
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class RunReport:
@@ -53,9 +50,7 @@ def _load_feeds(inputs: Inputs, lake: Lake, access_key: str) -> list[LoadReport]
 
 def _check(loads: Sequence[LoadReport], models: Mapping[str, DataFrame], inputs: Inputs) -> RunReport:
     tests = run_model_tests(models, inputs.read("ticker_universe"))
-    report = RunReport(loads, tests, validate(models[SUMMARY]) if all(test.passed for test in tests) else None)
-    logger.info("%s", report)
-    return report
+    return RunReport(loads, tests, validate(models[SUMMARY]) if all(test.passed for test in tests) else None)
 
 
 def run_daily(
@@ -82,10 +77,10 @@ def run_daily(
 def run_daily_incrementally(inputs: Inputs, lake: Lake, access_key: str) -> RunReport:
     """Like ``run_daily``, with the same gold tables, but rewriting only the months that new loads touch.
 
-    Earlier raw rows are never read again. Keep a lake either this way or by full rebuilds.
+    Only the first such run reads earlier raw rows. After it, the lake refuses full rebuilds.
     """
     loads = _load_feeds(inputs, lake, access_key)
-    apply_new_loads(lake, GOLD_MODELS)
+    apply_new_loads(lake)
     return _check(loads, {name: read_model(lake, name) for name in STRUCTURES}, inputs)
 
 

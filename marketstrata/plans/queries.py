@@ -1,5 +1,6 @@
 """Whole jobs, each run on a folder of input tables and into a scratch lake."""
 
+import logging
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,11 @@ from marketstrata.plans.build import build_models
 from marketstrata.plans.compaction import compact
 from marketstrata.plans.daily import run_daily, summary_with_performance
 from marketstrata.sources.inputs import Inputs
-from marketstrata.sources.lake import Lake
+from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 class _Stopped(Exception):
     """Ends a run on purpose."""
@@ -25,6 +28,7 @@ def daily_run(spark: SparkSession, folder: str, access_key: str = SAMPLE_ACCESS_
     """Run the whole daily job. Returns the summary with its rolling metrics and the run's verdict."""
     lake = Lake.scratch(spark)
     report = run_daily(Inputs(spark, folder), lake, access_key)
+    logger.info("%s", report)
     return summary_with_performance(lake).withColumn("run_ok", F.lit(report.ok))
 
 
@@ -40,7 +44,8 @@ def daily_run_restart(
     inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
     with suppress(_Stopped):
         run_daily(inputs, lake, access_key, on_step=stop)
-    run_daily(inputs, lake, access_key)
+    report = run_daily(inputs, lake, access_key)
+    logger.info("%s", report)
     return gold_inventory(lake.read(SUMMARY), lake.read(PERFORMANCE), lake.read(NEWS_VOLUME))
 
 
@@ -54,9 +59,9 @@ def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_raw_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the raw price table reduced to the newest version of each bar."""
-    return compact(Inputs(spark, folder), "raw_stock_prices", Inputs(spark, scratch_folder(spark, "compacted")))
+    return compact(Inputs(spark, folder), RAW_PRICES, Inputs(spark, scratch_folder(spark, "compacted")))
 
 
 def compact_raw_news(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the raw article table reduced to the newest version of each article."""
-    return compact(Inputs(spark, folder), "raw_news_articles", Inputs(spark, scratch_folder(spark, "compacted")))
+    return compact(Inputs(spark, folder), RAW_NEWS, Inputs(spark, scratch_folder(spark, "compacted")))

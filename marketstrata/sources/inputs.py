@@ -1,8 +1,10 @@
 """A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from marketstrata.sources import files
@@ -13,11 +15,13 @@ from marketstrata.sources.schemas import SCHEMAS
 class Inputs:
     """Reads input tables with their declared schemas, as batches or as streams.
 
+    ``run_date`` picks one daily run's answers from a folder that also keeps earlier ones.
     ``files_per_batch`` makes a stream work through a backlog in steps, instead of all at once.
     """
 
     spark: SparkSession
     folder: str
+    run_date: dt.date | None = None
     files_per_batch: int | None = None
 
     def path(self, table: str) -> str:
@@ -38,4 +42,5 @@ class Inputs:
         return self._load(reader.option("maxFileAge", "36500d"), table)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
-        return reader.schema(SCHEMAS[table]).parquet(self.path(table))
+        rows = reader.schema(SCHEMAS[table]).parquet(self.path(table))
+        return rows.where(F.col("run_date") == self.run_date) if self.run_date and "run_date" in rows.columns else rows

@@ -26,7 +26,7 @@ class LandedFiles(Inputs):
 
     def path(self, table: str) -> str:
         if table in _ANSWER_SUFFIXES:
-            return f"{self.folder}/{table}"
+            return f"{self.folder}/{table}/{self.run_date or ''}"
         return f"{self.folder}/{table}.csv" if table == "ticker_universe" else super().path(table)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:

@@ -39,6 +39,10 @@ class MissingTable(LookupError):
     """A table was read before anything was published to it."""
 
 
+class UpdateConflict(ValueError):
+    """Tables that are kept month by month were to be rebuilt whole, or the other way around."""
+
+
 def _month_start(day: Column) -> Column:
     return F.trunc(day.cast("date"), "month").alias(_MONTH)
 
@@ -157,7 +161,7 @@ class Version:
         ordered by ticker, so a read for one ticker skips most of their pages.
         """
         if _WHOLE in self.slices:
-            raise ValueError(f"{self.table.path} was written whole and cannot be updated by month.")
+            raise UpdateConflict(f"{self.table.path} was written whole and cannot be updated by month.")
         arranged = rows.select("*", _month_start(day))
         if len(months) > _MAX_MONTHS_PER_TASK:
             arranged = arranged.hint("rebalance", _MONTH)
@@ -172,6 +176,10 @@ class Version:
         untouched = {month: kept for month, kept in self.slices.items() if month not in months}
         return self._next(rows, {**untouched, **written})
 
+    def emptied(self) -> "Version":
+        """This version without its rows, as the start of a draft that owes nothing to them."""
+        return Version(self.table, self.number, None, {})
+
     def rebased(self) -> "Version":
         """The same files as a draft that follows whatever is published now."""
         return Version(self.table, self.table.current().number + 1, self.schema, self.slices)

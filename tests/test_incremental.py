@@ -74,6 +74,12 @@ def test_a_moved_article_leaves_its_old_day_even_if_the_batch_is_interrupted(lak
     assert_same_rows(lake.read(NEWS_VOLUME).select("date", "article_count"), [(day("2025-08-08"), 1)])
 
 
+def test_a_gold_table_that_is_added_later_covers_the_earlier_batches(lake):
+    apply(lake, [], raw_stock_prices=[bar("A")], raw_news_articles=[article("A")])
+    apply(lake, DERIVED_FROM.keys(), raw_stock_prices=[], raw_news_articles=[])
+    assert [lake.read(name).count() for name in DERIVED_FROM] == [1] * 4
+
+
 def test_a_batch_must_cover_what_its_gold_tables_are_derived_from(lake):
     with pytest.raises(ValueError, match=RAW_NEWS):
         apply(lake, [SUMMARY], raw_stock_prices=[bar()])

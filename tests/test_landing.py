@@ -40,6 +40,8 @@ def test_each_file_is_one_answer(spark, landing):
     fetches = landing.read("price_fetches")
     assert fetches.dtypes == frame(spark, "price_fetches", []).dtypes
     assert fetches.select("fetch_id").distinct().count() == 4
+    one_run = LandedFiles(spark, landing.folder, run_date=day("2025-12-28")).read("price_fetches")
+    assert_same_rows(one_run, fetches.where("ticker != 'A'"))
     assert_same_rows(
         fetches.drop("fetch_id"),
         [

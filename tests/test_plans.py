@@ -105,6 +105,29 @@ def test_incremental_runs_end_like_rebuilds_and_pick_up_the_load_of_a_run_that_d
         assert_same_rows(lake.read(name), rebuilt[name])
 
 
+def test_a_rebuilt_lake_can_go_incremental_but_not_back(command, inputs, finished, lake):
+    def run(mode):
+        return command("daily-run", "--mode", mode, "--input", inputs.folder, "--lake", lake.root)
+
+    assert run("rebuild")[0] == run("incremental")[0] == 0
+    status, output = run("rebuild")
+    assert status == 1 and "kept incrementally" in output
+    assert contents(lake) == contents(finished)
+
+
+def test_a_load_can_be_narrowed_to_one_run(command, lake, tmp_path):
+    body = f"{PRICE_HEADER}\n2025-12-26 00:00:00,1,1,1,1,1"
+    landed = [answer(1, body, run="2025-12-29"), answer(2, body, run="2025-12-30")]
+    folder = write_inputs(tmp_path / "in", {"price_fetches": landed})
+    assert command("load-prices", "--run-date", "2025-12-30", "--input", folder, "--lake", lake.root)[0] == 0
+    assert_same_rows(lake.read(RAW_PRICES).select("fetch_id"), [(2,)])
+
+
+def test_a_missing_input_is_named(command, lake, tmp_path):
+    status, output = command("load-prices", "--input", tmp_path, "--lake", lake.root)
+    assert status == 1 and "price_fetches.parquet" in output
+
+
 def test_a_build_names_its_models_as_views(spark, inputs):
     queries.build_all_models(spark, inputs.folder)
     assert [spark.sql(f"SELECT ticker FROM {name}").first().ticker for name in MODEL_LAYERS] == ["A"] * 7
