@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.ingest.news import each_article, parse_responses
+from marketstrata.operators.projection import on_all_cores
 
 # The article fields that the load reads, and the JSON type it expects of each.
 EXPECTED_FIELDS = {
@@ -23,7 +24,7 @@ def _lookup(entries: dict[str, str], key: Column) -> Column:
 
 def article_fields(responses: DataFrame) -> DataFrame:
     """How many articles of each run show each field with each JSON type, and whether that is expected."""
-    articles = each_article(parse_responses(responses, article_schema="MAP<STRING, VARIANT>"))
+    articles = each_article(parse_responses(on_all_cores(responses, "response_id"), "MAP<STRING, VARIANT>"))
     names = F.array_union(F.map_keys("article"), F.lit(list(EXPECTED_FIELDS)))
     value = F.try_element_at("article", F.col("field"))
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)

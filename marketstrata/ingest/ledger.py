@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketstrata.ingest import news, prices
 from marketstrata.ingest.search import search_phrase
+from marketstrata.operators.projection import on_all_cores
 
 FEEDS = ("prices", "news")
 _RUN = ["feed", "run_date"]
@@ -48,7 +49,7 @@ def failed_tickers(fetches: DataFrame, responses: DataFrame, universe: DataFrame
 
 def rows_per_run(fetches: DataFrame, responses: DataFrame) -> DataFrame:
     """Answers and the rows they yield, per run and ticker (level ``ticker``) and per ``run``."""
-    good_lines = prices.parse_price_lines(fetches).where(F.col("reason").isNull())
+    good_lines = prices.parse_price_lines(on_all_cores(fetches, "fetch_id")).where(F.col("reason").isNull())
     request = ("fetch_id", "run_date", "ticker")
     price_yield = (
         fetches.select(*request, F.lit(0).alias("rows"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.text import plain_words, words
+from marketstrata.operators.projection import on_all_cores
 from marketstrata.operators.selection import top_rows
 
 # The news search: the word an article must have, its language, and how many to keep per ticker.
@@ -44,7 +45,8 @@ def company_mentions(archive: DataFrame, universe: DataFrame, required_word: str
     relevant = F.when(F.array_contains("words", required_word), F.col("words"))
     article = ("article_id", "published_at")
     return (
-        archive.select(*article, F.split(text, " ").alias("words"))
+        on_all_cores(archive, "article_id")
+        .select(*article, F.split(text, " ").alias("words"))
         .select(*article, "words", F.posexplode(relevant).alias("index", "word"))
         .select(*article, "word", F.slice("words", F.col("index") + 1, longest).alias("onward"))
         .join(openings, "word")

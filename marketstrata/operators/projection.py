@@ -1,4 +1,4 @@
-"""Keeping an expensive expression from being evaluated again and again."""
+"""Helping expensive per-row expressions, such as parsers, to run once and on all cores."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,13 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     the generator that yields its input, and exploding one element is the cheapest generator.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def on_all_cores(scanned: DataFrame, unique_column: str) -> DataFrame:
+    """Deal out freshly scanned rows if the scan would leave most cores idle.
+
+    Spark sizes scan tasks by compressed bytes, which say little about the work of parsing long
+    texts. A table that is large enough to fill the cluster is not shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, unique_column) if 2 * scanned.rdd.getNumPartitions() < cores else scanned

@@ -64,6 +64,19 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def lose_executors(spark):
+    """Throws away what only executors hold: all shuffle outputs and cached blocks."""
+
+    def lose():
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+
+    return lose
+
+
 @pytest.fixture
 def crash_before_publishing(monkeypatch):
     """A block that must die at the moment it is about to publish the named table."""

@@ -26,11 +26,12 @@ def test_rows_with_keys_is_the_same_as_filter_and_as_join(spark, keys, max_liste
     assert_same_rows(selection.rows_with_keys(spark.range(10), spark.range(keys), max_listed), spark.range(keys))
 
 
-def test_number_rows_across_many_partitions(spark, settings):
+def test_number_rows_across_many_partitions_and_lost_executors(spark, settings, lose_executors):
     names = random.Random(1).sample([f"T{number}" for number in range(3_000)], 3_000)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = ranking.number_rows(local_rows(spark, [(name,) for name in names], "name STRING"), "name")
     assert numbered.rdd.getNumPartitions() > 1
+    lose_executors()
     assert_same_rows(numbered, [(name, place) for place, name in enumerate(sorted(names), start=1)])
 
 

@@ -73,6 +73,11 @@ def test_a_stopped_run_is_finished_by_running_again(inputs, finished, lake, stop
     assert contents(lake) == contents(finished)
 
 
+def test_a_run_outlasts_the_loss_of_its_executors_after_every_step(inputs, finished, lake, lose_executors):
+    assert run_daily(inputs, lake, ACCESS_KEY, on_step=lambda step: lose_executors()).ok
+    assert contents(lake) == contents(finished)
+
+
 def test_nothing_is_built_when_a_feed_is_empty(spark, lake, tmp_path):
     with pytest.raises(EmptyLoad):
         run_daily(Inputs(spark, landing(tmp_path / "in", news_responses=[])), lake, ACCESS_KEY)

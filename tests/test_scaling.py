@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketstrata.analytics import market
 from marketstrata.models.views import Models
 from marketstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_on_key
+from marketstrata.operators.projection import on_all_cores
 from marketstrata.serving import overview, pages
 from marketstrata.sources.scratch import materialize
 
@@ -76,5 +77,11 @@ def test_a_side_is_broadcast_only_within_the_size_limit(spark):
     assert is_broadcast(MAX_BROADCAST_BYTES) and not is_broadcast(MAX_BROADCAST_BYTES + 1)
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert (SHUFFLE in plan_of(on_all_cores(spark.range(99, numPartitions=1), "id"))) == (cores > 2)
+    assert SHUFFLE not in plan_of(on_all_cores(spark.range(99, numPartitions=cores), "id"))
+
+
 def test_lineage_is_cut_on_storage_that_outlives_an_executor(spark):
     assert "ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString().decode()
