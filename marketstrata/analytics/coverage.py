@@ -118,5 +118,5 @@ def load_delays(raw_news: DataFrame) -> DataFrame:
         .agg(F.min("ingested_at").alias("loaded"), F.min("published_at").alias("published"))
     )
     return items.groupBy(F.trunc(day_of_micros(F.col("loaded")), "month").alias("month")).agg(
-        F.count("*").alias("items"), *quantiles(F.col("loaded") - F.col("published"), DELAY_QUANTILES)
+        F.count("*").alias("items"), *quantiles(F.try_subtract("loaded", "published"), DELAY_QUANTILES)
     )

@@ -23,7 +23,7 @@ _ISO_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division toward minus infinity, so times before 1970 fall in the right unit."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
 def day_of_millis(millis: Column) -> Column:

@@ -11,21 +11,23 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketstrata.functions.epochs import MICROS_PER_HOUR, day_of_micros, epoch_micros, floor_div, utc_time
+from marketstrata.functions.epochs import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, floor_div, utc_time
 from marketstrata.operators.joins import join_on_key
 from marketstrata.session import concurrently
 from marketstrata.sources.lake import Lake
 from marketstrata.sources.scratch import materialize
 from marketstrata.sources.tables import Version, months_in
 
-# A run ends after a longer pause than this, and is a burst from this many distinct urls on.
+# A run ends after a longer pause than this, which must divide a day.
 MAX_PAUSE_MICROS = 6 * MICROS_PER_HOUR
+# A run is a burst from this many distinct urls on.
 BURST_MIN_ARTICLES = 3
 
 SIGHTINGS = "article_sightings"
 RUNS = "gold_coverage_runs"
 
 _CELL = ["ticker", "cell"]
+_CELLS_PER_DAY = MICROS_PER_DAY // MAX_PAUSE_MICROS
 _RUNS_SCHEMA = "ticker STRING, first_published TIMESTAMP_NTZ, last_published TIMESTAMP_NTZ, articles BIGINT"
 
 
@@ -42,7 +44,8 @@ def coverage_runs(seen: DataFrame) -> DataFrame:
     """The runs among ``sightings``, each with its first and last time and its distinct urls."""
     cells = seen.groupBy(*_CELL).agg(F.min("published_at").alias("first"), F.max("published_at").alias("last"))
     in_order = Window.partitionBy("ticker").orderBy("cell")
-    pause = F.col("first") - F.lag("last").over(in_order)
+    # The difference of two stamps may not fit in 64 bits.
+    pause = F.col("first").cast("DECIMAL(20, 0)") - F.lag("last").over(in_order)
     runs = cells.withColumn("pause", pause).select(
         *_CELL, F.count_if(F.col("pause") > MAX_PAUSE_MICROS).over(in_order).alias("run")
     )
@@ -78,10 +81,11 @@ def _cells_to_redo(runs: DataFrame, seen: DataFrame) -> DataFrame:
 
 def update_runs(lake: Lake, raw_news: DataFrame) -> None:
     """Add a batch of raw articles to the lake's stored runs. Repeating a batch changes nothing."""
-    seen, seen_day, start = sightings(raw_news), day_of_micros(F.col("published_at")), F.col("first_published")
+    seen, start = sightings(raw_news), F.col("first_published")
+    day = F.date_from_unix_date(floor_div(F.col("cell"), _CELLS_PER_DAY).cast("int"))
     stored_seen, stored_runs = lake.table(SIGHTINGS).current(), lake.table(RUNS).current()
     redo = materialize(_cells_to_redo(stored_runs.read(if_new=_RUNS_SCHEMA), seen))
-    months = months_in(redo, day_of_micros(F.col("cell") * MAX_PAUSE_MICROS))
+    months = months_in(redo, day)
     all_seen = stored_seen.read(months, seen.schema).unionByName(seen)
 
     def draft_runs() -> Version:
@@ -90,6 +94,6 @@ def update_runs(lake: Lake, raw_news: DataFrame) -> None:
         redone = coverage_runs(join_on_key(all_seen, redo, _CELL, "left_semi"))
         return stored_runs.replace_months(months, kept.unionByName(redone), start)
 
-    draft_seen = partial(stored_seen.replace_months, months, all_seen.distinct(), seen_day)
+    draft_seen = partial(stored_seen.replace_months, months, all_seen.distinct(), day)
     for draft in concurrently(lake.spark, draft_seen, draft_runs):
         draft.publish()

@@ -16,7 +16,7 @@ from marketstrata.models.store import STORED_ARTICLES, STORED_BARS, stored_bars
 from marketstrata.operators.joins import join_on_key
 from marketstrata.operators.selection import greatest_rows, rows_with_keys, top_rows
 from marketstrata.sources.lake import Lake
-from marketstrata.sources.tables import Version, months_in
+from marketstrata.sources.tables import Version, in_time_order, months_in
 
 # Enough for 30 bars of a ticker that trades normally.
 _RECENT_MONTHS = 3
@@ -61,7 +61,7 @@ def last_stored_bars(version: Version, months: Collection[str], tickers: DataFra
     The latest months nearly always suffice. Older ones are searched only for the tickers that
     come up short there, such as new listings and halted stocks.
     """
-    months = sorted(months)
+    months = in_time_order(months)
     older, recent = months[:-_RECENT_MONTHS], months[-_RECENT_MONTHS:]
     in_recent = stored_bars(version, recent)
     bars = in_recent.join(tickers, "ticker", "left_semi")

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from marketstrata.operators.changes import apply_changes, changed_rows
 from marketstrata.session import concurrently, local_rows
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.scratch import materialize
-from marketstrata.sources.tables import Version, months_in
+from marketstrata.sources.tables import Version, in_time_order, months_in
 
 
 def _summary(stored: Version, prices: Merge, news: Merge) -> Version:
@@ -45,7 +46,7 @@ def _performance(stored: Version, prices: Merge) -> Version:
         return stored.replace_months(bars.slices, gold.ticker_performance(stored_bars(bars)), day)
 
     tickers = materialize(prices.batch.select("ticker").distinct())
-    earlier = {month for month in bars.slices if all(month < touched for touched in prices.months)}
+    earlier = set(takewhile(lambda month: month not in prices.months, in_time_order(bars.slices)))
     onward = bars.slices.keys() - earlier
     lead_in = last_stored_bars(bars, earlier, tickers, gold.LONG_FRAME - 1).withColumn("leads_in", F.lit(True))
     reached = stored_bars(bars, onward).join(tickers, "ticker", "left_semi").withColumn("leads_in", F.lit(False))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstrata.analytics.market import usable_bars
+from marketstrata.functions.numbers import finite
 from marketstrata.models.gold import LONG_FRAME, SHORT_FRAME, ticker_history
 from marketstrata.models.silver import BAR_KEY
 from marketstrata.sources.scratch import materialize
@@ -58,7 +59,7 @@ def next_volume(summary: DataFrame, cutoff: dt.date) -> DataFrame:
     bars = summary.withColumns(
         {
             "size": F.log("volume"),
-            "move": F.log1p(F.abs(F.coalesce("daily_return_pct", F.lit(0.0)))),
+            "move": F.log1p(F.abs(F.zeroifnull(finite(F.col("daily_return_pct"))))),
             "news": F.log1p("news_article_count"),
         }
     )

@@ -12,6 +12,7 @@ from marketstrata.models.store import GOLD_MODELS, STORED_ARTICLES, STORED_BARS,
 from marketstrata.models.views import MODEL_LAYERS, SILVER_NEWS, SILVER_PRICES, Models, read_model
 from marketstrata.session import cached, concurrently, local_rows
 from marketstrata.sources.lake import Lake
+from marketstrata.sources.scratch import materialize
 from marketstrata.sources.tables import UpdateConflict, Version
 
 Progress = Callable[[str], None]
@@ -75,5 +76,4 @@ def build_models(lake: Lake) -> DataFrame:
     with building(lake) as build:
         build.publish()
         bronze = {name: read_model(lake, name) for name in MODEL_LAYERS if name not in build.models}
-        description = describe(bronze | dict(build.models))
-        return local_rows(lake.spark, description.collect(), description.schema)
+        return materialize(describe({**bronze, **build.models}))

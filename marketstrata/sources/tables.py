@@ -57,6 +57,11 @@ def months_in(rows: DataFrame, day: Column) -> set[str]:
     return {_slice_name(start) for (start,) in starts.select(F.col(_MONTH).cast("string")).collect()}
 
 
+def in_time_order(months: Collection[str]) -> list[str]:
+    """Dated monthly slices, earliest first, whatever the number of digits in their years."""
+    return sorted(months, key=lambda month: tuple(map(int, month.rsplit("-", 1))))
+
+
 @dataclass(frozen=True)
 class Table:
     """The location of a table."""
