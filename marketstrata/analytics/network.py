@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketstrata.analytics.market import usable_bars
 from marketstrata.functions.statistics import correlation
 from marketstrata.operators import graph, overlap
-from marketstrata.operators.joins import striped_join
+from marketstrata.operators.joins import shuffled, striped_join
 from marketstrata.sources.scratch import materialize
 
 # How many shared urls make two tickers peers, and how many put them in one group.
@@ -43,7 +43,7 @@ def peer_correlations(articles: DataFrame, bars: DataFrame) -> DataFrame:
     first = returns.toDF("ticker_a", "date", "return_a").join(peer_counts, "ticker_a")
     together = (
         striped_join(peers.select(*pair).join(peer_counts, "ticker_a"), first, "ticker_a", "peers")
-        .join(returns.toDF("ticker_b", "date", "return_b"), ["ticker_b", "date"])
+        .join(shuffled(returns.toDF("ticker_b", "date", "return_b")), ["ticker_b", "date"])
         .groupBy(*pair)
         .agg(F.count("*").alias("common_days"), correlation(F.col("return_a"), F.col("return_b")).alias("correlation"))
     )

@@ -11,7 +11,7 @@ from marketstrata.functions.epochs import MICROS_PER_MINUTE, midnight_micros, ut
 from marketstrata.functions.statistics import quantile_of_sorted
 from marketstrata.models import silver
 from marketstrata.models.silver import ARTICLE_KEY, BAR_KEY, BAR_PRECEDENCE, BAR_VALUES, RETRACTED_TITLE
-from marketstrata.operators.joins import join_on_key
+from marketstrata.operators.joins import join_on_key, shuffled
 from marketstrata.operators.projection import with_computed_once
 from marketstrata.operators.sequences import consecutive_stamps, value_runs
 from marketstrata.operators.skew import CROWDED_ABOVE, by_key_size
@@ -65,7 +65,7 @@ def restatements(raw_prices: DataFrame, crowded_above: int = CROWDED_ABOVE) -> D
         )
         return new / old
 
-    loads = _closes_per_load(raw_prices, crowded_above)
+    loads = shuffled(_closes_per_load(raw_prices, crowded_above))
     paired = (
         consecutive_stamps(raw_prices, *_LOAD, span=MICROS_PER_MINUTE)
         .join(loads.toDF(*_LOAD, "new_days", "new_closes"), _LOAD)
@@ -92,7 +92,7 @@ def adjusted_closes(bars: DataFrame, restated: DataFrame) -> DataFrame:
     supplying = bars.groupBy("ticker").agg(F.collect_set("ingested_at").alias("stamps"))
     last_before = F.array_max(F.filter("stamps", lambda stamp: stamp < F.col("ingested_at")))
     steps = (
-        join_on_key(restated, supplying, ["ticker"])
+        join_on_key(restated, shuffled(supplying), ["ticker"])
         .groupBy("ticker", last_before.alias("ingested_at"))
         .agg(F.count("*").alias("restatements"), F.product("ratio").alias("ratio"))
     )
@@ -152,6 +152,6 @@ def summary_as_of(raw_prices: DataFrame, raw_news: DataFrame, days: Sequence[dt.
     newest_headlines = partial(silver.newest_articles, through="title")
     articles = _known_on(raw_news, newest_headlines, ARTICLE_KEY, days).where(silver.is_readable())
     counts = articles.withColumn("date", F.col("published_at").cast("date")).groupBy(*key).count()
-    return bars.join(counts, key, "left").select(
+    return bars.join(shuffled(counts), key, "left").select(
         *key, "close", "volume", F.coalesce("count", F.lit(0)).alias("news_article_count"), "ingested_at"
     )

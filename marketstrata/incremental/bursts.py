@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, floor_div, utc_time
-from marketstrata.operators.joins import join_on_key
+from marketstrata.operators.joins import join_on_key, shuffled
 from marketstrata.session import concurrently
 from marketstrata.sources.lake import Lake
 from marketstrata.sources.scratch import materialize
@@ -50,7 +50,7 @@ def coverage_runs(seen: DataFrame) -> DataFrame:
         *_CELL, F.count_if(F.col("pause") > MAX_PAUSE_MICROS).over(in_order).alias("run")
     )
     return (
-        seen.join(runs, _CELL)
+        seen.join(shuffled(runs), _CELL)
         .groupBy("ticker", "run")
         .agg(
             utc_time(F.min("published_at")).alias("first_published"),
@@ -72,7 +72,7 @@ def _cells_to_redo(runs: DataFrame, seen: DataFrame) -> DataFrame:
     reached = (
         runs.withColumns({f"{end}_cell": _cell(epoch_micros(F.col(f"{end}_published"))) for end in ("first", "last")})
         .withColumn("cell", F.explode(F.sequence(first - 1, last + 1)))
-        .join(new, _CELL, "left_semi")
+        .join(shuffled(new), _CELL, "left_semi")
         .select("ticker", first, last)
         .distinct()
     )
@@ -90,8 +90,8 @@ def update_runs(lake: Lake, raw_news: DataFrame) -> None:
 
     def draft_runs() -> Version:
         kept = stored_runs.read(months, _RUNS_SCHEMA).withColumn("cell", _cell(epoch_micros(start)))
-        kept = kept.join(redo, _CELL, "left_anti").drop("cell")
-        redone = coverage_runs(join_on_key(all_seen, redo, _CELL, "left_semi"))
+        kept = kept.join(shuffled(redo), _CELL, "left_anti").drop("cell")
+        redone = coverage_runs(join_on_key(all_seen, shuffled(redo), _CELL, "left_semi"))
         return stored_runs.replace_months(months, kept.unionByName(redone), start)
 
     draft_seen = partial(stored_seen.replace_months, months, all_seen.distinct(), day)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketstrata.models import bronze, silver
 from marketstrata.models.silver import ARTICLE_KEY, ARTICLE_PRECEDENCE, BAR_KEY, BAR_PRECEDENCE
 from marketstrata.models.store import STORED_ARTICLES, STORED_BARS, stored_bars
-from marketstrata.operators.joins import join_on_key
+from marketstrata.operators.joins import broadcast_if_small, join_on_key, measure_bytes
 from marketstrata.operators.selection import greatest_rows, rows_with_keys, top_rows
 from marketstrata.sources.lake import Lake
 from marketstrata.sources.tables import Version, in_time_order, months_in
@@ -48,9 +48,12 @@ def merge_news(lake: Lake, raw_news: DataFrame) -> Merge:
     """An edit can move an article to another month, so the stored keys are searched for the old one."""
     stored = lake.table(STORED_ARTICLES).current()
     batch, day = bronze.decoded_articles(raw_news), F.col("published_at")
-    keys = batch.select(*ARTICLE_KEY).distinct()
-    known = join_on_key(stored.read(if_new=batch.schema), keys, ARTICLE_KEY, "left_semi")
-    months = months_in(known.select(day).unionByName(batch.select(day)), day)
+    days = batch.select(day)
+    if stored.slices:
+        keys = batch.select(*ARTICLE_KEY)
+        keys = broadcast_if_small(keys.distinct(), measure_bytes(keys))
+        days = days.union(join_on_key(stored.read(), keys, ARTICLE_KEY, "left_semi").select(day))
+    months = months_in(days, day)
     merged = greatest_rows(batch.unionByName(stored.read(months, batch.schema)), ARTICLE_KEY, ARTICLE_PRECEDENCE)
     return Merge(batch, stored.replace_months(months, merged, day), months)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.text import plain_words, words
+from marketstrata.operators.joins import broadcast_if_small, measure_bytes, shuffled
 from marketstrata.operators.projection import on_all_cores
 from marketstrata.operators.selection import top_rows
 
@@ -37,7 +38,7 @@ def company_mentions(archive: DataFrame, universe: DataFrame, required_word: str
     the archive even when thousands of names start with the same word.
     """
     names = company_names(universe)
-    longest = names.agg(F.max(F.size("name"))).first()[0] or 1
+    longest, names_bytes = names.agg(F.max(F.size("name"))).first()[0] or 1, measure_bytes(names)
     openings = names.select(F.get("name", 0).alias("word"), F.size("name").alias("length")).distinct()
     phrases = names.select("ticker", F.array_join("name", " ").alias("phrase"))
 
@@ -49,9 +50,9 @@ def company_mentions(archive: DataFrame, universe: DataFrame, required_word: str
         .select(*article, F.split(text, " ").alias("words"))
         .select(*article, "words", F.posexplode(relevant).alias("index", "word"))
         .select(*article, "word", F.slice("words", F.col("index") + 1, longest).alias("onward"))
-        .join(openings, "word")
+        .join(broadcast_if_small(openings, names_bytes), "word")
         .select(*article, F.array_join(F.slice("onward", 1, F.col("length")), " ").alias("phrase"))
-        .join(phrases, "phrase")
+        .join(broadcast_if_small(phrases, names_bytes), "phrase")
         .select("ticker", *article)
         .distinct()
     )
@@ -64,6 +65,6 @@ def search_archive(
     candidates = archive.where(F.col("lang") == language)
     newest_first = [F.desc_nulls_last("published_at"), F.asc("article_id")]
     page = top_rows(company_mentions(candidates, universe), ["ticker"], newest_first, page_size)
-    return page.drop("published_at").join(candidates, "article_id").select(
+    return page.drop("published_at").join(shuffled(candidates), "article_id").select(
         "ticker", "position", "article_id", "source", "title", "url", "published_at"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.text import words
+from marketstrata.operators.joins import shuffled
 from marketstrata.operators.projection import with_computed_once
 from marketstrata.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ def labelled_titles(articles: DataFrame, labels: DataFrame, cutoff: dt.date) ->
     """
     held_out = (F.col("labeled_at").cast("date") >= cutoff).alias("held_out")
     votes = labels.where(F.col("sentiment").isin(*TONES)).groupBy("url", F.col("sentiment").alias("label"), held_out)
-    titled = articles.select("url", "title").distinct().join(votes.count(), "url")
+    titled = articles.select("url", "title").distinct().join(shuffled(votes.count()), "url")
     return materialize(titled.groupBy("title", "label", "held_out").agg(F.sum("count").alias("examples")))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketstrata.functions.numbers import round_half_away
 from marketstrata.models.silver import BAR_KEY, BAR_VALUES
+from marketstrata.operators.joins import shuffled
 from marketstrata.operators.selection import top_rows
 
 # Frames count bars, not calendar days, although their columns are named "7d" and "30d".
@@ -37,7 +38,7 @@ def daily_summary(bars: DataFrame, article_counts: DataFrame) -> DataFrame:
     exchange's and an article's is UTC, and news on a day without a bar counts nowhere. Silver bars
     and the counts are both partitioned by ticker and day already, so the join adds no shuffle.
     """
-    return bars.join(article_counts.hint("merge"), list(BAR_KEY), "left").select(
+    return bars.join(shuffled(article_counts), list(BAR_KEY), "left").select(
         *BAR_KEY,
         *BAR_VALUES,
         "daily_return_pct",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.operators.joins import join_on_key
+from marketstrata.operators.joins import join_on_key, shuffled
 
 
 def _packed(rows: DataFrame, key: Sequence[str], side: str) -> DataFrame:
@@ -40,5 +40,5 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str], compar
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` after the inserts, updates and deletes of ``changed_rows``."""
-    untouched = join_on_key(rows, changes.select(*key), key, "left_anti")
+    untouched = join_on_key(rows, shuffled(changes.select(*key)), key, "left_anti")
     return untouched.unionByName(changes.where(F.col("change") != "delete").select(*key, "new.*"))

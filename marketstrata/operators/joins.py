@@ -6,12 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 64
 _STRIPE_ROWS = 128
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join in which both sides grow with the data, so that neither is broadcast.
+
+    Spark estimates sizes from compressed files, and can take a large side for a small one.
+    """
+    return rows.hint("merge")
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """Run a job that tells roughly how much memory ``rows`` would take in a broadcast."""
+    row_bytes = _ROW_OVERHEAD_BYTES + F.octet_length(F.to_json(F.struct(*rows.columns)))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows, and for a shuffled join if not."""
-    return rows.hint("broadcast" if measured_bytes <= MAX_BROADCAST_BYTES else "merge")
+    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else shuffled(rows)
 
 
 def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,4 +53,4 @@ def striped_join(left: DataFrame, right: DataFrame, key: str, size: str, stripe_
     copied = right.withColumn("_stripe", F.explode(F.sequence(F.lit(0), stripes - 1))).drop(size)
     # An explicit number keeps the stripes from being coalesced again for being small.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return dealt.repartition(tasks, key, "_stripe").join(copied.hint("merge"), [key, "_stripe"]).drop("_stripe")
+    return dealt.repartition(tasks, key, "_stripe").join(shuffled(copied), [key, "_stripe"]).drop("_stripe")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.operators.joins import join_on_key, striped_join
+from marketstrata.operators.joins import join_on_key, shuffled, striped_join
 from marketstrata.operators.selection import top_rows
 from marketstrata.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def memberships(rows: DataFrame, member: str, group: str) -> DataFrame:
     pairs = rows.select(F.col(member).alias("member"), F.col(group).alias("group")).distinct()
     # Counting both columns, rather than the rows, lets the two sides of the join share one shuffle.
     sizes = pairs.groupBy("group").agg(F.expr("count(member, group) AS size"))
-    return materialize(join_on_key(pairs, sizes, ["group"]))
+    return materialize(join_on_key(pairs, shuffled(sizes), ["group"]))
 
 
 @dataclass(frozen=True)

@@ -6,14 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.operators.joins import broadcast_if_small, join_on_key
+from marketstrata.operators.joins import broadcast_if_small, join_on_key, measure_bytes
 from marketstrata.sources.scratch import materialize
 
 # A key with more rows than this is crowded: no single task should receive them all.
 CROWDED_ABOVE = 50_000
 
-_ROW_OVERHEAD_BYTES = 64
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -25,7 +23,7 @@ def by_key_size(
     Every row takes exactly one of the two. Only ``quiet`` may bring a key's rows together.
     """
     large = materialize(rows.groupBy(*key).count().where(F.col("count") > crowded_above).drop("count"))
-    (measured_bytes,) = large.agg(F.sum(_ROW_OVERHEAD_BYTES + F.octet_length(F.to_json(F.struct(*key))))).first()
+    measured_bytes = measure_bytes(large)
     if not measured_bytes:
         return quiet(rows)
     large = broadcast_if_small(large, measured_bytes)

@@ -14,6 +14,7 @@ from marketstrata.ingest.loads import LoadReport, load_news, load_prices
 from marketstrata.models.silver import BAR_KEY
 from marketstrata.models.store import PERFORMANCE, SUMMARY
 from marketstrata.models.views import read_model
+from marketstrata.operators.joins import shuffled
 from marketstrata.plans.build import Progress, building, quietly
 from marketstrata.quality.gate import Verdict, validate
 from marketstrata.quality.structure import STRUCTURES, report_tests, run_model_tests
@@ -85,5 +86,5 @@ def run_daily_incrementally(inputs: Inputs, lake: Lake, access_key: str) -> RunR
 
 
 def summary_with_performance(lake: Lake) -> DataFrame:
-    """The stored daily summary with each row's rolling metrics. Both sides grow alike, so neither is broadcast."""
-    return lake.read(SUMMARY).join(lake.read(PERFORMANCE).drop("close", "volume").hint("merge"), list(BAR_KEY))
+    """The stored daily summary with each row's rolling metrics."""
+    return lake.read(SUMMARY).join(shuffled(lake.read(PERFORMANCE).drop("close", "volume")), list(BAR_KEY))

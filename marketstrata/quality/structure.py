@@ -44,23 +44,24 @@ def not_positive(column: str) -> Column:
 def check_model(name: str, rows: DataFrame, structure: Structure, universe: DataFrame) -> DataFrame:
     """One row per test of a model, with its number of ``failures``, from a single pass.
 
-    Rows are first counted per ticker, or per key where that must be unique, so the lookup among
-    the tracked tickers sees each of them once.
+    Rows are counted per ticker before the lookup among the tracked tickers, so that sees each once.
     """
-    row_tests = {("not_null", column): F.isnull(column) for column in structure.required}
-    row_tests |= {(f"positive_{column}", column): not_positive(column) for column in structure.positive}
-    grain = structure.unique_key or (["ticker"] if structure.tracked_tickers_only else [])
-    counts = rows.groupBy(*grain).agg(
-        F.count("*").alias("copies"), *(F.count_if(fails).alias("_".join(test)) for test, fails in row_tests.items())
-    )
-
-    failures = {test: F.sum("_".join(test)) for test in row_tests}
+    fails = {("not_null", column): F.isnull(column) for column in structure.required}
+    fails |= {(f"positive_{column}", column): not_positive(column) for column in structure.positive}
+    tallies = [F.count("*").alias("copies"), *(F.count_if(fails[test]).alias("_".join(test)) for test in fails)]
+    failures = {test: F.sum("_".join(test)) for test in fails}
+
+    if structure.unique_key:
+        per_key = rows.groupBy(*structure.unique_key).agg(*tallies, F.expr("int(count(*) > 1) AS repeated"))
+        sums = (F.sum(tally).alias(tally) for tally in per_key.columns if tally not in structure.unique_key)
+        counts = per_key.groupBy("ticker").agg(*sums)
+        failures["unique_key", ",".join(structure.unique_key)] = F.sum("repeated")
+    else:
+        counts = rows.groupBy("ticker").agg(*tallies) if structure.tracked_tickers_only else rows.agg(*tallies)
     if structure.tracked_tickers_only:
         counts = counts.join(universe.selectExpr("ticker", "true AS tracked"), "ticker", "left")
         untracked = F.expr("sum(copies) FILTER (WHERE ticker IS NOT NULL AND tracked IS NULL)")
         failures["accepted_values", "ticker"] = untracked
-    if structure.unique_key:
-        failures["unique_key", ",".join(structure.unique_key)] = F.expr("count_if(copies > 1)")
 
     results = (F.struct(F.lit(test), F.lit(column), F.zeroifnull(count)) for (test, column), count in failures.items())
     per_test = counts.agg(F.array(*results).alias("results")).select(F.lit(name), F.inline("results"))

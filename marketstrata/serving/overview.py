@@ -7,6 +7,7 @@ from marketstrata.functions.numbers import percent_change
 from marketstrata.functions.text import escape_html, two_decimals
 from marketstrata.models.gold import ticker_history, ticker_performance
 from marketstrata.models.silver import BAR_KEY
+from marketstrata.operators.joins import shuffled
 from marketstrata.operators.ranking import number_rows
 from marketstrata.operators.selection import top_rows
 
@@ -40,7 +41,7 @@ def headlines(bars: DataFrame, article_counts: DataFrame) -> DataFrame:
     close, previous = F.col("close"), F.col("previous_close")
     return (
         newest.where(F.col("age") == 1)
-        .join(article_counts, list(BAR_KEY), "left")
+        .join(shuffled(article_counts), list(BAR_KEY), "left")
         .select(
             *BAR_KEY,
             close,

@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without a hint, broadcast only what a shuffle has measured; estimates can be far too low.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # A provider answer that repeats a JSON key is read, with the last value, instead of refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A stream checkpoints a few frames per batch; Spark removes each once nothing refers to it.

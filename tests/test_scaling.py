@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketstrata.analytics import market
+from marketstrata.audit import revisions
 from marketstrata.models.views import Models
 from marketstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_on_key
 from marketstrata.operators.projection import on_all_cores
 from marketstrata.serving import overview, pages
 from marketstrata.sources.scratch import materialize
+from tests.support import day
 
 SHUFFLE = "Exchange hashpartitioning"
 
@@ -25,7 +27,7 @@ def plan_of(rows) -> str:
 
 @pytest.fixture
 def models(spark, awkward_folder, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "10m"})
     return Models.of(spark, awkward_folder)
 
 
@@ -42,6 +44,16 @@ def test_every_task_limits_a_key_before_the_shuffle(models):
         assert len(re.findall(rf"{SHUFFLE}.*\n.*WindowGroupLimit.*Partial", plan)) == plan.count(SHUFFLE) > 0
 
 
+def test_sides_that_grow_with_the_data_are_not_broadcast_on_an_estimate(models):
+    joins = (
+        models.summary,
+        overview.headlines(models.bars, models.article_counts),
+        revisions.adjusted_closes(models.bars, revisions.restatements(models.raw_prices)),
+        revisions.summary_as_of(models.raw_prices, models.raw_news, [day("2025-10-01")]),
+    )
+    assert not any("Broadcast" in plan_of(rows) for rows in joins)
+
+
 def test_all_rolling_metrics_come_from_one_window(models):
     assert plan_of(models.performance).count("Window [") == plan_of(models.bars).count("Window [") + 1
 
@@ -59,7 +71,7 @@ def test_a_page_filters_its_ticker_in_the_scan(models):
 def test_a_hot_key_is_split_when_rows_are_joined_with_their_own_aggregate(spark, settings):
     settings(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
