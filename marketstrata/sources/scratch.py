@@ -8,7 +8,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketstrata.session import overridden
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @cache
@@ -40,3 +43,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def stash(rows: DataFrame, purpose: str, release_shuffles: bool = False) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder in the shared one, and read them from there.
+
+    Unlike a checkpoint, the copy is compressed and can be read column by column. With
+    ``release_shuffles``, Spark frees the shuffle files behind it at once, not at some later time.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with overridden(spark, _RELEASE_SHUFFLES if release_shuffles else {}):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
