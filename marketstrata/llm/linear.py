@@ -88,9 +88,9 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
 
 
 def fit_logistic(
-    features: np.ndarray | SparseMatrix, targets: np.ndarray, penalty: float, used: np.ndarray | float = 1.0
+    features: np.ndarray | SparseMatrix, targets: np.ndarray, penalty: float, importance: np.ndarray | float = 1.0
 ) -> LinearModel:
-    """Minimise the log loss of the ``used`` rows plus ``penalty`` / 2 times the squared weights.
+    """Minimise the rows' log loss, by their ``importance``, plus ``penalty`` / 2 times the squared weights.
 
     The intercept bears a slight penalty too, so that labels of one class, or none, have a solution.
     """
@@ -98,8 +98,8 @@ def fit_logistic(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         logits = features @ point[:-1] + point[-1]
-        errors = used * (sigmoid(logits) - targets)
-        loss = np.sum(used * (np.logaddexp(0, logits) - targets * logits)) + penalties @ point**2 / 2
+        errors = importance * (sigmoid(logits) - targets)
+        loss = np.sum(importance * (np.logaddexp(0, logits) - targets * logits)) + penalties @ point**2 / 2
         return loss, np.append(transposed @ errors, errors.sum()) + penalties * point
 
     best = _minimise(objective, np.zeros(len(penalties)))

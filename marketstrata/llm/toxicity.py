@@ -9,16 +9,18 @@ Classification", 2011).
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.llm.arrays import lookup, owners_of
+from marketstrata.llm.arrays import lookup, owners_of, run_sums
 from marketstrata.llm.corpus import doc_id, text_bytes
 from marketstrata.llm.linear import LinearModel, SparseMatrix, fit_logistic, labelled_sample, sigmoid
-from marketstrata.llm.texts import PUNCTUATION, Batches, Lists, slices, split_words
+from marketstrata.llm.texts import PUNCTUATION, Batches, Lists, shingles, slices, split_words
+from marketstrata.sources.scratch import stash
 
 # Words that sort a text, once it is labelled toxic, into kinds. They flag nothing by themselves.
 SEED_WORDS = {
@@ -27,7 +29,10 @@ SEED_WORDS = {
     "threat": ("kill", "murder", "stab", "shoot", "strangle", "hurt"),
 }
 THRESHOLD = 0.5
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 5, 6)
+_TERMS_OF_SHORT_TEXT = 200
+# In training, an earlier probability has the scale of a sure term, so that its weight costs no more.
+_SURE_SCALE = 3.0
 
 
 @dataclass(frozen=True)
@@ -35,57 +40,85 @@ class Training:
     """A chain learns from at most ``max_rows`` labelled texts, and at most ``max_terms`` of their terms.
 
     A term is used if it is commoner in some category than outside it, with a likelihood-ratio
-    statistic of ``min_association`` or more. ``folds`` is for the out-of-fold predictions.
+    statistic of ``min_association`` or more. The bar is high because terms that pass by chance add up
+    in long texts. ``folds`` is for the out-of-fold predictions.
     """
 
     max_rows: int = 30_000
     max_terms: int = 2_000
-    min_association: float = 12.0
+    min_association: float = 20.0
     folds: int = 4
-    penalty: float = 0.1
+    penalty: float = 1.0
 
 
 def _terms(texts: pa.Array) -> tuple[Lists, np.ndarray]:
     """The distinct terms of each text, and their counts. Terms are words and their stems, both hashed."""
     words = split_words(texts, PUNCTUATION)
-    stems = replace(words, lengths=np.minimum(words.lengths, _STEM_BYTES))
-    both = np.column_stack([words.hashes().values, ~stems.hashes().values]).view(np.int64)
-    return Lists(both.reshape(-1), 2 * words.bounds).counted()
+    stems = (replace(words, lengths=np.minimum(words.lengths, size)).hashes().values + size for size in _STEM_BYTES)
+    terms = np.column_stack([words.hashes().values, *stems]).view(np.int64)
+    return Lists(terms.reshape(-1), terms.shape[1] * words.bounds).counted()
 
 
-def _features(texts: pa.Array, chosen: np.ndarray) -> SparseMatrix:
-    terms, counts = _terms(texts)
-    columns = lookup(chosen, terms.values)
-    found = columns >= 0
-    return SparseMatrix(terms.owners[found], columns[found], np.log2(1 + counts[found]), (len(terms), len(chosen)))
+@dataclass(frozen=True)
+class Terms:
+    """The sorted ``hashes`` of the terms that a chain uses, and the ``scales`` of their features.
+
+    A scale grows with how lopsided the term is. That makes the weight of a sure term cheap, and of an
+    ambiguous one dear (Wang and Manning, "Baselines and Bigrams", 2012).
+    """
+
+    hashes: np.ndarray
+    scales: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def features(self, texts: pa.Array) -> SparseMatrix:
+        """The scaled log counts, and the log length, since a term says less in a longer text."""
+        terms, counts = _terms(texts)
+        columns = lookup(self.hashes, terms.values)
+        found = columns >= 0
+        values = np.log2(1 + counts[found]) * self.scales[columns[found]]
+        matrix = SparseMatrix(terms.owners[found], columns[found], values, (len(terms), len(self)))
+        return matrix.with_column(np.log1p(run_sums(counts, terms.bounds) / _TERMS_OF_SHORT_TEXT))
 
 
 @dataclass(frozen=True)
 class Chain:
-    """One model per category, in order. The features of each are the ``terms`` and the earlier probabilities."""
+    """One model per category, in order. Each sees the ``terms``, the length and the earlier probabilities."""
 
     categories: tuple[str, ...]
-    terms: np.ndarray
+    terms: Terms
     links: tuple[LinearModel, ...]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        features, found = _features(texts, self.terms), []
+        features, found = self.terms.features(texts), []
         for link in self.links:
             found.append(sigmoid(link.logits(features)))
             features = features.with_column(found[-1])
         return np.column_stack(found)
 
 
-def fit_links(features: SparseMatrix, targets: np.ndarray, folds: np.ndarray, penalty: float) -> tuple[LinearModel, ...]:
+def _fit_balanced(features: SparseMatrix, target: np.ndarray, penalty: float, used: np.ndarray | bool) -> LinearModel:
+    """A category's few texts weigh as much as all others, lest a single telling word be outvoted."""
+    odds_against = (np.sum(used * (1 - target)) + 1) / (np.sum(used * target) + 1)
+    return fit_logistic(features, target, penalty, used * (1 - target + odds_against * target))
+
+
+def fit_links(
+    features: SparseMatrix, targets: np.ndarray, folds: np.ndarray, penalty: float
+) -> tuple[LinearModel, ...]:
     """A model for each column of ``targets``, each fed the out-of-fold probabilities of those before it."""
-    links = [fit_logistic(features, targets[:, 0], penalty)]
-    for earlier, target in zip(targets.T, targets.T[1:]):
+    links = [_fit_balanced(features, targets[:, 0], penalty, True)]
+    for earlier, target in pairwise(targets.T):
         unseen = np.zeros(len(target))
         for fold in np.unique(folds):
-            model = fit_logistic(features, earlier, penalty, used=folds != fold)
+            model = _fit_balanced(features, earlier, penalty, folds != fold)
             unseen[folds == fold] = sigmoid(model.logits(features))[folds == fold]
-        features = features.with_column(unseen)
-        links.append(fit_logistic(features, target, penalty))
+        features = features.with_column(_SURE_SCALE * unseen)
+        link = _fit_balanced(features, target, penalty, True)
+        link.weights[-len(links) :] *= _SURE_SCALE
+        links.append(link)
     return tuple(links)
 
 
@@ -93,12 +126,31 @@ def _targets(rows: pa.RecordBatch, count: int) -> np.ndarray:
     return rows["targets"].flatten().to_numpy().reshape(-1, count)
 
 
+def _likeness_keys(batches: Batches) -> Batches:
+    for batch in slices(batches):
+        sets, _ = shingles(split_words(batch["text"], PUNCTUATION).hashes(), 5).counted()
+        least = [sets[row][:1].tobytes() for row in range(len(sets))]
+        yield pa.record_batch({"key": batch["key"], "targets": batch["targets"], "least": pa.array(least, pa.binary())})
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One of the texts with the same labels and least shingle hash.
+
+    Near copies would make their ordinary words look telling, and leak from one fold into another.
+    """
+    keyed = sample.mapInArrow(_likeness_keys, "key long, targets array<double>, least binary")
+    chosen = stash(keyed.groupBy("targets", "least").agg(F.min("key").alias("key")).select("key"), "training-keys")
+    return sample.join(F.broadcast(chosen), "key", "left_semi")
+
+
 def _count_terms(categories: int, batches: Batches) -> Batches:
     for batch in slices(batches, 2**22):
         terms, _ = _terms(batch["text"])
         distinct, places, texts = np.unique(terms.values, return_inverse=True, return_counts=True)
-        hits = (np.bincount(places, np.repeat(target, terms.sizes)) for target in _targets(batch, categories).T)
-        yield pa.record_batch({"term": distinct, "texts": texts, **{f"hits_{n}": some.astype(float) for n, some in enumerate(hits)}})
+        counts = {"term": distinct, "texts": texts}
+        for number, target in enumerate(_targets(batch, categories).T):
+            counts[f"hits_{number}"] = np.bincount(places, np.repeat(target, terms.sizes)).astype(float)
+        yield pa.record_batch(counts)
 
 
 def _association(hits: Column, positives: float, total: int) -> Column:
@@ -114,7 +166,12 @@ def _association(hits: Column, positives: float, total: int) -> Column:
     return F.when(hits > texts * rate, statistic).otherwise(0.0)
 
 
-def _telling_terms(sample: DataFrame, categories: int, training: Training) -> np.ndarray:
+def _log_odds_lift(hits: Column, rate: float) -> Column:
+    """By how many powers of ten a term raises the odds of a category, with one average text added to its own."""
+    return F.log10((hits / rate + 1) / ((F.col("texts") - hits) / (1 - rate) + 1))
+
+
+def _telling_terms(sample: DataFrame, categories: int, training: Training) -> Terms:
     sums = (F.zeroifnull(F.sum(F.col("targets")[number])) for number in range(categories))
     total, *positives = sample.agg(F.count("*"), *sums).first()
     hits = [f"hits_{number}" for number in range(categories)]
@@ -122,16 +179,20 @@ def _telling_terms(sample: DataFrame, categories: int, training: Training) -> np
     counted = sample.mapInArrow(partial(_count_terms, categories), schema)
     totals = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", *hits)))
     strengths = (_association(F.col(name), count, total) for name, count in zip(hits, positives))
-    rated = totals.select("term", F.array_max(F.array(*strengths)).alias("strength"))
-    best = rated.where(F.col("strength") >= training.min_association).orderBy(F.desc("strength"), "term")
-    return np.sort(best.limit(training.max_terms).toArrow()["term"].to_numpy())
+    lifts = (_log_odds_lift(F.col(name), (count + 1) / (total + 2)) for name, count in zip(hits, positives))
+    strength, scale = F.array_max(F.array(*strengths)), F.array_max(F.array(*lifts))
+    best = totals.select("term", scale.alias("scale"), strength.alias("strength")).orderBy(F.desc("strength"), "term")
+    chosen = best.where(F.col("strength") >= training.min_association).limit(training.max_terms).toArrow()
+    return Terms(*(column.to_numpy() for column in chosen.sort_by("term").columns[:2]))
 
 
-def _training_rows(terms: np.ndarray, batches: Batches) -> Batches:
+def _training_rows(terms: Terms, batches: Batches) -> Batches:
     for batch in slices(batches):
-        features = _features(batch["text"], terms)
-        bounds = np.searchsorted(features.rows, np.arange(batch.num_rows + 1))
-        columns, values = (pa.ListArray.from_arrays(bounds, some) for some in (features.columns, features.values))
+        features = terms.features(batch["text"])
+        order = np.argsort(features.rows, kind="stable")
+        bounds = np.searchsorted(features.rows[order], np.arange(batch.num_rows + 1))
+        columns = pa.ListArray.from_arrays(bounds, features.columns[order])
+        values = pa.ListArray.from_arrays(bounds, features.values[order])
         yield batch.drop_columns("text").append_column("columns", columns).append_column("values", values)
 
 
@@ -158,16 +219,17 @@ def fit_chain(
     kinds from the last category, and these lead the chain. Repeated labels are averaged, and rows
     with a null label are not used. Without any labels, every probability is one half.
     """
-    sample = labelled_sample(docs, labels, categories, training.max_rows)
+    sample = _without_near_copies(labelled_sample(docs, labels, categories, training.max_rows))
     if seed_words:
         sample, categories = _with_seeded_targets(sample, seed_words), (*seed_words, *categories)
     terms = _telling_terms(sample, len(categories), training)
     schema = "key long, targets array<double>, columns array<long>, values array<double>"
     table = sample.mapInArrow(partial(_training_rows, terms), schema).toArrow().sort_by("key")
     rows = pa.record_batch([column.combine_chunks() for column in table.columns], schema=table.schema)
-    entries = owners_of(rows["columns"].offsets.to_numpy()), rows["columns"].flatten().to_numpy(), rows["values"].flatten().to_numpy()
-    features, folds = SparseMatrix(*entries, (rows.num_rows, len(terms))), rows["key"].to_numpy() % training.folds
-    return Chain(tuple(categories), terms, fit_links(features, _targets(rows, len(categories)), folds, training.penalty))
+    entries = (rows[name].flatten().to_numpy() for name in ("columns", "values"))
+    features = SparseMatrix(owners_of(rows["columns"].offsets.to_numpy()), *entries, (rows.num_rows, len(terms) + 1))
+    targets, folds = _targets(rows, len(categories)), rows["key"].to_numpy() % training.folds
+    return Chain(tuple(categories), terms, fit_links(features, targets, folds, training.penalty))
 
 
 def _predict(chain: Chain, batches: Batches) -> Batches:
@@ -183,7 +245,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD)
     the base rate of such texts. Null ids are passed on, repeated rows are scored alike, and no rows
     give no rows.
     """
-    scored = docs.select(doc_id(), text_bytes()).mapInArrow(partial(_predict, chain), "doc_id long, scores array<double>")
-    score = F.element_at("scores", -1)
+    texts, score = docs.select(doc_id(), text_bytes()), F.element_at("scores", -1).alias("score")
+    scored = texts.mapInArrow(partial(_predict, chain), "doc_id long, scores array<double>")
     categories = F.struct(*(F.col("scores")[number].alias(name) for number, name in enumerate(chain.categories)))
-    return scored.select("doc_id", (score > threshold).alias("toxic"), score.alias("score"), categories.alias("categories"))
+    return scored.select("doc_id", (score > threshold).alias("toxic"), score, categories.alias("categories"))

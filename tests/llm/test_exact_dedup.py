@@ -1,6 +1,6 @@
 import hashlib
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +24,9 @@ def test_the_summary_keeps_its_guarantee_through_a_tree_of_merges(spark):
 @pytest.mark.parametrize("counters", [1, 4, 1024])
 def test_groups_do_not_depend_on_which_digests_count_as_frequent(spark, counters):
     rows = list(enumerate([*odd_texts(), *["Hot", "hOT"] * 30, *(f"text {number % 25}" for number in range(70))]))
-    ids = {lowered(text): [number for number, other in rows if lowered(other) == lowered(text)] for _, text in rows}
+    ids = defaultdict(list)
+    for number, text in rows:
+        ids[lowered(text)].append(number)
     expected = [
         (number, max(group), len(group), number == max(group), hashlib.sha256(text.encode()).digest())
         for text, group in ids.items()

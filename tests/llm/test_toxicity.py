@@ -18,17 +18,19 @@ CATEGORIES = ["insult", "threat", "toxic"]
 @pytest.fixture(scope="module")
 def chain(spark):
     kinds = [(number % 5 == 0, number % 7 == 0) for number in range(400)]
-    texts = [f"{prose(n, 20 + n)} {'you nitwit' * insult} {'throttle' * threat}" for n, (insult, threat) in enumerate(kinds)]
+    abuse = [f"{'you nitwit' * insult} {'throttle' * threat}" for insult, threat in kinds]
+    texts = [f"{prose(number, 20 + number)} {words}" for number, words in enumerate(abuse)]
     labels = [(n, int(insult), int(threat), int(insult or threat)) for n, (insult, threat) in enumerate(kinds)]
     labels += [labels[0], (1, None, 1, 1), (None, 1, 1, 1)]
     return fit_chain(corpus(spark, enumerate(texts)), local_rows(spark, labels, LABELS), CATEGORIES)
 
 
 def test_categories_are_told_apart_and_feed_the_last_link(spark, chain):
-    found = by_id(score_toxicity(corpus(spark, enumerate(["You NITWITS, you nitwit!", "I throttle", prose(1000, 50)])), chain))
+    texts = ["You NITWITS, you nitwit!", "I throttle", prose(1000, 50)]
+    found = by_id(score_toxicity(corpus(spark, enumerate(texts)), chain))
     flagged = [[name for name, score in found[number]["categories"].items() if score > 0.5] for number in range(3)]
     assert flagged == [["insult", "toxic"], ["threat", "toxic"], []]
-    assert [len(link.weights) - len(chain.terms) for link in chain.links] == [0, 1, 2]
+    assert [len(link.weights) - len(chain.terms) for link in chain.links] == [1, 2, 3]
     assert (chain.links[-1].weights[-2:] > 0.5).all()
 
 
@@ -43,7 +45,7 @@ def test_a_link_that_only_memorises_is_not_trusted():
 
 def test_odd_rows_and_no_rows(spark, chain):
     texts = odd_texts()
-    rows = [*enumerate(texts), (None, "you nitwit"), (20, f"{texts[-1]} throttle"), (21, "you nitwit"), (21, "you nitwit")]
+    rows = [*enumerate(texts), (None, "you nitwit"), (20, f"{texts[-1]} throttle"), *[(21, "you nitwit")] * 2]
     expected = [(number, number not in range(len(texts))) for number, _ in rows]
     assert_same_rows(score_toxicity(corpus(spark, rows), chain).select("doc_id", "toxic"), expected)
     assert not tuples(score_toxicity(corpus(spark, []), chain))
@@ -58,7 +60,8 @@ def test_without_labels_nothing_is_toxic(spark):
 def test_held_out_labels_of_the_sample_are_predicted(spark):
     docs, labels = (read_table(spark, sample_folder("sf0.1"), table) for table in ("documents", "labels"))
     found = by_id(score_toxicity(docs, fit_chain(docs, labels.where("doc_id % 2 = 0"), ["toxic"], SEED_WORDS)))
-    held_out = [(found[number]["toxic"], toxic) for number, toxic in tuples(labels.select("doc_id", "toxic")) if number % 2]
+    judged = tuples(labels.select("doc_id", "toxic"))
+    held_out = [(found[number]["toxic"], toxic) for number, toxic in judged if number % 2]
     assert np.mean([flagged for flagged, toxic in held_out if toxic]) >= 0.95
     assert np.mean([flagged for flagged, toxic in held_out if not toxic]) <= 0.005
 
