@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.analytics.market import usable_bars
-from marketstrata.functions.statistics import correlation
+from marketstrata.functions.statistics import array_correlation
 from marketstrata.operators import graph, overlap
-from marketstrata.operators.joins import shuffled, striped_join
-from marketstrata.sources.scratch import materialize
+from marketstrata.operators.joins import join_on_key, shuffled
+from marketstrata.operators.projection import with_computed_once
 
 # How many shared urls make two tickers peers, and how many put them in one group.
 PEER_MIN_SHARED = 2
@@ -35,25 +35,28 @@ def co_mentions(articles: DataFrame) -> DataFrame:
 
 
 def peer_correlations(articles: DataFrame, bars: DataFrame) -> DataFrame:
-    """For tickers that are repeatedly covered together, the correlation of their daily returns."""
-    pair = ["ticker_a", "ticker_b"]
-    peers = materialize(overlap.overlaps(_mentions(articles), PEER_MIN_SHARED).withColumnsRenamed(_PAIR_NAMES))
-    peer_counts = peers.groupBy("ticker_a").agg(F.count("*").alias("peers"))
-    returns = usable_bars(bars).select("ticker", "date", "daily_return_pct")
-    first = returns.toDF("ticker_a", "date", "return_a").join(peer_counts, "ticker_a")
-    together = (
-        striped_join(peers.select(*pair).join(peer_counts, "ticker_a"), first, "ticker_a", "peers")
-        .join(shuffled(returns.toDF("ticker_b", "date", "return_b")), ["ticker_b", "date"])
-        .groupBy(*pair)
-        .agg(F.count("*").alias("common_days"), correlation(F.col("return_a"), F.col("return_b")).alias("correlation"))
+    """For tickers that are repeatedly covered together, the correlation of their daily returns.
+
+    A pair stays one row. Each ticker brings its returns as one map, which the calendar bounds.
+    """
+    peers = overlap.overlaps(_mentions(articles), PEER_MIN_SHARED).withColumnsRenamed(_PAIR_NAMES)
+    by_day = F.map_from_entries(F.collect_list(F.struct("date", "daily_return_pct")))
+    returns = usable_bars(bars).groupBy("ticker").agg(by_day)
+    for side in "ab":
+        peers = join_on_key(peers, shuffled(returns.toDF(f"ticker_{side}", side)), [f"ticker_{side}"], "left")
+    both = F.map_zip_with("a", "b", lambda day, a, b: F.when((a + b).isNotNull(), F.struct(a.alias("a"), b.alias("b"))))
+    return with_computed_once(peers, "days", F.array_compact(F.map_values(both))).select(
+        *_PAIR_NAMES.values(),
+        F.zeroifnull(F.array_size("days")).cast("long").alias("common_days"),
+        array_correlation(F.col("days.a"), F.col("days.b")).alias("correlation"),
     )
-    return peers.join(together, pair, "left").fillna({"common_days": 0})
 
 
 def coverage_groups(articles: DataFrame) -> DataFrame:
     """Each covered ticker's connected group, named after its first ticker, and the group's size."""
     mentions = _mentions(articles)
-    roots = graph.component_roots(overlap.overlaps(mentions, GROUP_MIN_SHARED), "member", "partner")
+    links = overlap.connecting_links(overlap.pair_up(mentions), GROUP_MIN_SHARED)
+    roots = graph.component_roots(links, "member", "partner")
     sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg((F.count("*") + 1).alias("group_size"))
     return (
         mentions.select(F.col("member").alias("node"))
@@ -67,6 +70,6 @@ def coverage_groups(articles: DataFrame) -> DataFrame:
 
 def coverage_rank(articles: DataFrame) -> DataFrame:
     """Each covered ticker's number of neighbours and its PageRank, weighted by shared urls."""
-    pairing = overlap.pair_up(_mentions(articles), hold_back=1)
-    ranked = graph.pagerank(pairing).join(overlap.partner_counts(pairing), "member", "left")
+    mentions = _mentions(articles)
+    ranked = graph.pagerank(mentions).join(overlap.partner_counts(overlap.pair_up(mentions)), "member", "left")
     return ranked.select(F.col("member").alias("ticker"), F.coalesce("partners", F.lit(0)).alias("neighbours"), "score")

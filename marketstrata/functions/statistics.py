@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketstrata.functions.arrays import let, total
+
 
 def varies(value: Column) -> Column:
     """Whether a group holds two different values. A computed variance is seldom exactly zero."""
@@ -18,6 +20,22 @@ def correlation(x: Column, y: Column, min_pairs: int = 3) -> Column:
     return F.when(defined, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
+def array_correlation(xs: Column, ys: Column, min_pairs: int = 3) -> Column:
+    """Pearson's correlation of two equally long arrays without nulls."""
+
+    def centred(values: Column) -> Column:
+        return let(total(values) / F.size(values), lambda mean: F.transform(values, lambda value: value - mean))
+
+    def cosine(pairs: Column) -> Column:
+        def products(one: str, other: str) -> Column:
+            return total(pairs, lambda pair: pair[one] * pair[other])
+
+        return F.try_divide(products("x", "y"), F.sqrt(products("x", "x") * products("y", "y")))
+
+    defined = (F.size(xs) >= min_pairs) & (F.array_min(xs) < F.array_max(xs)) & (F.array_min(ys) < F.array_max(ys))
+    return F.when(defined, let(F.arrays_zip(centred(xs).alias("x"), centred(ys).alias("y")), cosine))
+
+
 def slope(y: Column, x: Column) -> Column:
     """The least-squares slope of ``y`` on ``x``, neither of which may be null."""
     return F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))

@@ -6,16 +6,13 @@ one task. Each pass ends in a checkpoint on shared storage.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.operators.joins import join_on_key
-from marketstrata.operators.overlap import Pairing
 from marketstrata.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 6
-# Prefixes that keep the two kinds of PageRank nodes apart.
-_MEMBER, _POOL = "m:", "p:"
+_STEPS_PER_CHECKPOINT = 4
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -50,73 +47,52 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     return edges.withColumnRenamed("other", "root")
 
 
-def _member(column: str) -> Column:
-    return F.concat(F.lit(_MEMBER), column)
+def _stakes(members: DataFrame) -> DataFrame:
+    """The memberships of shared groups, and for every member a group of its ``own`` that carries it through a step.
 
-
-def _equations(pairing: Pairing) -> DataFrame:
-    """PageRank as linear equations: each ``target`` is its ``restart`` plus ``share``s of ``node``s.
-
-    A held-back group becomes a node of its own, which stands for the rank its members pool in it,
-    so its k members take k rows instead of k². Each of them takes back its own contribution. A
-    pool's equation is the weighted sum of its members' equations, so both advance in one step.
-    Every node has a row to itself, which carries its state through a step.
+    ``share`` is the part of a member's rank that each fellow member of a group receives.
     """
-    strength = pairing.members.groupBy("member").agg(F.sum(F.greatest(F.col("size") - 1, F.lit(0))).alias("strength"))
-    own = strength.selectExpr("member", "member AS partner", "0 AS shared", "1D AS restart")
-    weights = pairing.direct.unionByName(own, allowMissingColumns=True)
-    if pairing.held is not None:
-        taken_back = pairing.held.selectExpr("member", "member AS partner", "-1 AS shared")
-        weights = weights.unionByName(taken_back, allowMissingColumns=True)
-    columns = ("node", "target", "share", "restart")
-    share = F.zeroifnull(F.try_divide("shared", "strength"))
-    moves = join_on_key(weights, strength, ["member"]).select(_member("member"), _member("partner"), share, "restart")
-    if pairing.held is None:
-        return materialize(moves.toDF(*columns))
-
-    pool = F.concat(F.lit(_POOL), "group")
-    from_pools = pairing.wide_partners.select(pool, _member("partner"), F.lit(1.0), F.lit(None))
-    moves = materialize(moves.union(from_pools).toDF(*columns))
-    stakes = pairing.held.join(strength, "member").select(_member("member"), pool, "strength")
-    into_pools = join_on_key(moves, stakes.toDF("target", "pool", "strength"), ["target"]).selectExpr(
-        "stack(2, node, share / strength, NULL, pool, 0D, restart / strength) AS (node, share, restart)", "pool"
+    shared = members.where("size > 1")
+    totals = members.groupBy("member").agg(
+        F.expr("zeroifnull(1 / sum(size - 1) FILTER (WHERE size > 1)) AS share"), F.expr("count_if(size > 1) AS groups")
     )
-    return materialize(moves.union(into_pools.groupBy("node", "pool").sum("share", "restart")))
+    # A member is no fellow of itself, so its own group takes back what it would get from itself.
+    own = totals.selectExpr("member", "member AS group", "true AS own", "-groups * share AS share")
+    pooled = join_on_key(shared, totals, ["member"]).selectExpr("member", "group", "false", "share")
+    return materialize(own.union(pooled))
 
 
-def _step_results(damping: float) -> list[Column]:
-    """A step's aggregates: the plain next ``estimate``, the ``rank`` extrapolated from it, and the ``earlier`` rank.
+def _step(stakes: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """Each member's plain next ``estimate``, the ``rank`` extrapolated from it, and its ``earlier`` rank.
 
     Links are symmetric, so a step has real eigenvalues within ±``damping``. For those, the weight
     here (second-order Richardson iteration) cuts the number of steps to about a third.
     """
     weight = 2 / (1 + math.sqrt(1 - damping**2))
-    estimate = (1 - damping) * F.sum("restart") + damping * F.expr("sum(share * rank)")
-    own_rank, own_earlier = (F.expr(f"max({value}) FILTER (WHERE node = target)") for value in ("rank", "earlier"))
-    extrapolated = weight * estimate + (1 - weight) * own_earlier
-    return [estimate.alias("estimate"), extrapolated.alias("rank"), own_rank.alias("earlier")]
-
-
-def pagerank(pairing: Pairing, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Each ``member``'s PageRank ``score`` when links weigh as much as the groups two members share.
-
-    Solves x = (1 - d) + d P x and normalises it, which equals restarting uniformly from members
-    without links. No entry is further off, relatively, than the largest change of a plain step
-    divided by 1 - d; the iteration ends when that is within ``tolerance``.
+    rank, earlier = (F.expr(f"max({value}) FILTER (WHERE own)") for value in ("rank", "earlier"))
+    pools = join_on_key(stakes, state, ["member"]).groupBy("group", "own")
+    pools = pools.agg(F.expr("sum(share * rank) AS pooled"), rank.alias("rank"), earlier.alias("earlier"))
+    estimate = (1 - damping) + damping * F.sum("pooled")
+    extrapolated = weight * estimate + (1 - weight) * earlier
+    received = join_on_key(stakes, pools, ["group", "own"]).groupBy("member")
+    return received.agg(estimate.alias("estimate"), extrapolated.alias("rank"), rank.alias("earlier"))
+
+
+def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """From ``memberships``, each ``member``'s PageRank ``score`` when links weigh as much as shared groups.
+
+    Members pool their rank in their groups and draw from the pools, so a step has a row per
+    membership and none per pair. This solves x = (1 - d) + d P x and normalises it, which equals
+    restarting uniformly from members without links. No entry is further off, relatively, than the
+    largest change of a plain step divided by 1 - d; the iteration ends when that is within ``tolerance``.
     """
-    equations = _equations(pairing)
+    stakes = _stakes(members)
     # The fixed point averages 1 over linked members, and is 1 - d for the others.
-    start = F.sum("restart") * F.when(F.max(F.abs("share")) > 0, 1.0).otherwise(1 - damping)
-    state = equations.groupBy("node").agg(start.alias("rank"), start.alias("earlier"))
-    is_member = F.col("node").startswith(_MEMBER)
-
-    results, change = _step_results(damping), math.inf
+    start = F.when(F.col("share") < 0, 1.0).otherwise(1 - damping)
+    state, change = stakes.where("own").select("member", start.alias("rank"), start.alias("earlier")), math.inf
     while change > tolerance * (1 - damping):
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = join_on_key(equations, state, ["node"]).groupBy("target").agg(*results)
-            state = state.withColumnRenamed("target", "node")
+            state = _step(stakes, state, damping)
         state = materialize(state)
-        members = state.where(is_member)
-        change, total = members.selectExpr("coalesce(max(abs(estimate - earlier)), 0)", "sum(estimate)").first()
-    member = F.substr("node", F.lit(len(_MEMBER) + 1))
-    return members.select(member.alias("member"), (F.col("estimate") / total).alias("score"))
+        change, total = state.selectExpr("coalesce(max(abs(estimate - earlier)), 0)", "sum(estimate)").first()
+    return state.select("member", (F.col("estimate") / total).alias("score"))

@@ -1,8 +1,8 @@
 """Members that belong to the same groups, such as tickers named in the same articles.
 
-A group of k members implies k² pairs, so a group that holds nearly everyone must not be expanded
-unless those pairs are themselves the answer. These operators hold each member's widest groups
-back from pairing and account for them by lookups. The results are exact either way.
+A group of k members implies k² pairs, so a wide group must not be expanded unless those pairs are
+themselves the answer. Only narrow groups are paired here. Members with the same wide groups form a
+kind, and wide groups are compared between kinds. The results are exact either way.
 """
 
 from dataclasses import dataclass
@@ -11,79 +11,103 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.operators.joins import join_on_key, shuffled, striped_join
-from marketstrata.operators.selection import top_rows
 from marketstrata.sources.scratch import materialize
 
-# Groups up to this size are cheaper to expand than to hold back.
+# Groups up to this size are cheap to expand.
 WIDE_ABOVE = 64
 
 _PAIR = ["member", "partner"]
 
 
-def memberships(rows: DataFrame, member: str, group: str) -> DataFrame:
-    """The distinct (``member``, ``group``) pairs with the group's ``size``, which is 0 for a null group."""
-    pairs = rows.select(F.col(member).alias("member"), F.col(group).alias("group")).distinct()
+def _with_sizes(pairs: DataFrame) -> DataFrame:
     # Counting both columns, rather than the rows, lets the two sides of the join share one shuffle.
     sizes = pairs.groupBy("group").agg(F.expr("count(member, group) AS size"))
     return materialize(join_on_key(pairs, shuffled(sizes), ["group"]))
 
 
+def memberships(rows: DataFrame, member: str, group: str) -> DataFrame:
+    """The distinct (``member``, ``group``) pairs with the group's ``size``, which is 0 for a null group."""
+    return _with_sizes(rows.select(F.col(member).alias("member"), F.col(group).alias("group")).distinct())
+
+
+def _shared_groups(members: DataFrame) -> DataFrame:
+    pairs = striped_join(members, members.withColumnRenamed("member", "partner"), "group", "size")
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+
+
 @dataclass(frozen=True)
 class Pairing:
-    """Memberships split into a part that is expanded into pairs and a part that is held back.
+    """Who shares how many groups, without a row for each pair within a wide group.
 
-    ``direct`` has, per ``member`` and ``partner``, the number of ``shared`` groups among those not
-    held back for that member. ``held`` has the held-back memberships, or is None if there are none.
+    ``direct`` has every ``member`` and ``partner`` that share a narrow group, with all their ``shared``
+    groups and how many of those are ``wide``. ``kinds`` has the members of wide groups, with the least
+    member of their kind as ``group``, and its ``size``. ``kind_pairs`` has the wide groups ``shared`` by
+    two kinds, or by a kind with itself. Without wide groups, both are None.
     """
 
-    members: DataFrame
     direct: DataFrame
-    held: DataFrame | None
-
-    @property
-    def wide_partners(self) -> DataFrame:
-        """Every member of a held-back group, as ``partner``."""
-        in_held_group = join_on_key(self.members, self.held.select("group").distinct(), ["group"], "left_semi")
-        return in_held_group.select(F.col("member").alias("partner"), "group")
-
-
-def pair_up(members: DataFrame, hold_back: int, wide_above: int = WIDE_ABOVE) -> Pairing:
-    """Pair ``memberships``, leaving out up to ``hold_back`` of each member's widest groups."""
-    shared = members.where(F.col("size") > 1)
-    wide = shared.where(F.col("size") > wide_above)
-    held, expanded = None, shared
-    if hold_back and not wide.isEmpty():
-        held = top_rows(wide, ["member"], [F.desc("size"), F.asc("group")], hold_back).drop("position")
-        expanded = shared.join(held, ["member", "group"], "left_anti")
-    pairs = striped_join(expanded, shared.withColumnRenamed("member", "partner"), "group", "size")
-    direct = pairs.where(F.col("member") != F.col("partner")).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
-    return Pairing(members, direct, held)
+    kinds: DataFrame | None = None
+    kind_pairs: DataFrame | None = None
+
+
+def pair_up(members: DataFrame, wide_above: int = WIDE_ABOVE) -> Pairing:
+    """The ``Pairing`` of ``memberships``."""
+    direct = _shared_groups(members.where(F.col("size").between(2, wide_above))).where("member != partner")
+    wide = members.where(F.col("size") > wide_above).drop("size")
+    if wide.isEmpty():
+        return Pairing(direct.withColumn("wide", F.lit(0)))
+
+    # A sum of 128-bit digests stands for a member's set of groups, which is never gathered.
+    halves = (F.conv(F.substring(F.md5("group"), start, 16), 16, 10).cast("DECIMAL(20, 0)") for start in (1, 17))
+    signed = wide.groupBy("member").agg(F.struct(*map(F.sum, halves)).alias("groups"))
+    least = signed.groupBy("groups").agg(F.min("member").alias("group"))
+    kinds = _with_sizes(join_on_key(signed, shuffled(least), ["groups"]).drop("groups"))
+    speakers = kinds.where("member = group").select("member")
+    kind_pairs = materialize(_shared_groups(_with_sizes(wide.join(shuffled(speakers), "member", "left_semi"))))
+
+    for end in _PAIR:
+        direct = join_on_key(direct, shuffled(kinds.select("member", "group").toDF(end, f"{end}_kind")), [end], "left")
+    # Outside wide groups a member is a kind of its own, which spreads the rows that find no match.
+    direct = direct.withColumns({f"{end}_kind": F.coalesce(f"{end}_kind", end) for end in _PAIR})
+    both_kinds = [f"{end}_kind" for end in _PAIR]
+    direct = direct.join(shuffled(kind_pairs.toDF(*both_kinds, "wide")), both_kinds, "left").fillna({"wide": 0})
+    return Pairing(direct.selectExpr(*_PAIR, "shared + wide AS shared", "wide"), kinds, kind_pairs)
 
 
 def overlaps(members: DataFrame, at_least: int, wide_above: int = WIDE_ABOVE) -> DataFrame:
     """The pairs, lesser ``member`` first, with at least ``at_least`` ``shared`` groups.
 
-    Such a pair still meets in some group when ``at_least - 1`` of them are held back, so the
-    held-back groups need checking only for pairs that were found without them.
+    Two kinds are expanded only if all their pairs belong to the answer.
     """
-    pairing = pair_up(members, at_least - 1, wide_above)
-    pairs = pairing.direct.where(F.col("member") < F.col("partner"))
-    if pairing.held is not None:
-        unchecked = join_on_key(pairs, pairing.held, ["member"])
-        also_shared = unchecked.join(pairing.wide_partners, ["partner", "group"], "left_semi")
-        pairs = pairs.unionByName(also_shared.select(*_PAIR, F.lit(1).alias("shared")))
-        pairs = pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-    return pairs.where(F.col("shared") >= at_least)
+    pairing = pair_up(members, wide_above)
+    pairs = pairing.direct.where(F.col("shared") >= at_least)
+    if pairing.kinds is not None:
+        enough = pairing.kind_pairs.where(F.col("shared") >= at_least).toDF("group", "other", "shared")
+        sizes = pairing.kinds.where("member = group").drop("member")
+        half = striped_join(pairing.kinds, enough.join(shuffled(sizes), "group"), "group", "size")
+        half = half.selectExpr("member AS partner", "other AS group", "shared").join(shuffled(sizes), "group")
+        whole = striped_join(pairing.kinds, half, "group", "size").select(*_PAIR, "shared")
+        pairs = pairs.drop("wide").union(whole).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+    return pairs.where("member < partner").select(*_PAIR, "shared")
+
+
+def connecting_links(pairing: Pairing, at_least: int) -> DataFrame:
+    """Few (member, partner) links with the same components as all pairs that share ``at_least`` groups."""
+    links = pairing.direct.where(F.col("shared") >= at_least).where("member < partner").select(*_PAIR)
+    if pairing.kinds is None:
+        return links
+    linked = pairing.kind_pairs.where(F.col("shared") >= at_least).select(*_PAIR)
+    linked_within = linked.where("member = partner").select(F.col("member").alias("group"))
+    stars = pairing.kinds.join(shuffled(linked_within), "group", "left_semi").select("member", "group")
+    return links.union(linked.where("member < partner")).union(stars)
 
 
 def partner_counts(pairing: Pairing) -> DataFrame:
-    """Each member's number of distinct ``partners``, for a pairing that holds back one group at most.
-
-    That group counts by its size, and the direct partners count if they are outside it.
-    """
-    counted = pairing.direct.select(*_PAIR, F.lit(1).alias("partners"))
-    if pairing.held is not None:
-        placed = join_on_key(counted, pairing.held, ["member"], "left")
-        outside = placed.join(pairing.wide_partners, ["partner", "group"], "left_anti").select("member", "partners")
-        counted = outside.unionByName(pairing.held.select("member", (F.col("size") - 1).alias("partners")))
+    """Each member's number of distinct ``partners``. Those in a shared wide group are counted by kind."""
+    counted = pairing.direct.where("wide = 0").select("member", F.lit(1).alias("partners"))
+    if pairing.kinds is not None:
+        sizes = pairing.kinds.where("member = group").select(F.col("member").alias("partner"), "size")
+        reach = pairing.kind_pairs.join(shuffled(sizes), "partner").groupBy(F.col("member").alias("group"))
+        others = reach.agg((F.sum("size") - 1).alias("partners"))
+        counted = counted.union(join_on_key(pairing.kinds, shuffled(others), ["group"]).select("member", "partners"))
     return counted.groupBy("member").agg(F.sum("partners").alias("partners"))

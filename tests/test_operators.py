@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketstrata.analytics import network
 from marketstrata.operators import changes, graph, overlap, ranking, selection, sequences, skew
 from marketstrata.operators.joins import striped_join
 from marketstrata.operators.regression import fit_plane
@@ -127,22 +128,38 @@ def members(spark, groups):
 
 
 @pytest.mark.parametrize("at_least, wide_above", [(1, 4), (2, 4), (3, 1), (3, 100)])
-def test_overlaps_are_exact_when_wide_groups_are_held_back(members, groups, at_least, wide_above):
+def test_overlaps_are_exact_whichever_groups_count_as_wide(members, groups, at_least, wide_above):
     pairs = [(one, other, len(groups[one] & groups[other])) for one, other in combinations(sorted(groups), 2)]
     assert_same_rows(overlap.overlaps(members, at_least, wide_above), [pair for pair in pairs if pair[2] >= at_least])
 
 
-def test_a_group_of_everyone_is_never_expanded(spark):
-    everyone = spark.range(50_000).select(F.col("id").cast("string").alias("who"), F.lit("all").alias("what"))
-    pairing = overlap.pair_up(overlap.memberships(everyone, "who", "what"), hold_back=1)
-    assert pairing.direct.isEmpty()
-    assert_same_rows(overlap.partner_counts(pairing).groupBy("partners").count(), [(49_999, 50_000)])
+def test_groups_of_everyone_are_never_expanded(spark):
+    """Five urls cover all tickers but one, which is under only two of them."""
+    tickers = spark.range(50_000).select(F.format_string("T%05d", "id").alias("ticker"))
+    articles = tickers.withColumn("url", F.explode(F.lit(list("abcde")))).where("ticker != 'T00007' OR url < 'c'")
+    pairing = overlap.pair_up(overlap.memberships(articles, "ticker", "url"))
+    assert pairing.direct.isEmpty() and pairing.kind_pairs.count() == 4
+    assert overlap.connecting_links(pairing, 3).count() == 49_999
+    groups = network.coverage_groups(articles).groupBy("group_ticker", "group_size").count()
+    assert_same_rows(groups, [("T00000", 49_999, 49_999), ("T00007", 1, 1)])
+    ranks = network.coverage_rank(articles).toPandas().set_index("ticker")
+    assert len(ranks) == 50_000 and (ranks.neighbours == 49_999).all()
+    assert 50_000 * ranks.score[["T00007", "T00008"]].to_numpy() == pytest.approx([0.15 + 0.85 * 2 / 5, 1], rel=1e-3)
+
+
+def test_pagerank(members, groups):
+    assert dict(graph.pagerank(members).collect()) == pytest.approx(exact_pagerank(groups), rel=1e-3)
+
+
+@pytest.mark.parametrize("wide_above", [4, 100])
+def test_few_links_connect_like_all_pairs(members, wide_above):
+    few, every = overlap.connecting_links(overlap.pair_up(members, wide_above), 3), overlap.overlaps(members, 3)
+    assert_same_rows(*(graph.component_roots(links, "member", "partner") for links in (few, every)))
 
 
 @pytest.mark.parametrize("wide_above", [4, 100])
-def test_pagerank_and_partner_counts(members, groups, wide_above):
-    pairing = overlap.pair_up(members, 1, wide_above)
-    assert dict(graph.pagerank(pairing).collect()) == pytest.approx(exact_pagerank(groups), rel=1e-3)
+def test_partner_counts(members, groups, wide_above):
+    pairing = overlap.pair_up(members, wide_above)
     partners = {one: sum(bool(groups[one] & groups[other]) for other in groups if other != one) for one in groups}
     assert dict(overlap.partner_counts(pairing).collect()) == +Counter(partners)
 
