@@ -146,7 +146,8 @@ def _search(part: Broadcast, matching: Matching, batches: Batches) -> Batches:
     for batch in slices(batches):
         if leaks := index.leaks(batch["text"]):
             rows, items, *found = map(pa.array, zip(*leaks))
-            yield pa.record_batch([batch["doc_id"].take(rows), batch["key"].take(rows), item_ids.take(items), *found], _LEAKS)
+            names = batch["doc_id"].take(rows), batch["key"].take(rows), item_ids.take(items)
+            yield pa.record_batch([*names, *found], _LEAKS)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -174,14 +175,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For each row: ``doc_id``, whether ``find_leaks`` finds it ``contaminated``, the ``item_ids`` and best ``similarity``."""
+    """For each row: ``doc_id``, whether it is ``contaminated``, its leaks' ``item_ids`` and best ``similarity``."""
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     leaky = _leaks(docs, benchmark, matching).groupBy("doc_id", "key").agg(item_ids, F.max("similarity").alias("best"))
     leaky = stash(leaky, "contaminated")
     rows = docs.select(doc_id(), text_key().alias("key"))
     rows = join_on_key(rows, broadcast_if_small(leaky, measure_bytes(leaky)), ["doc_id", "key"], "left")
     return rows.selectExpr(
-        "doc_id", "best IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids", "coalesce(best, 0) AS similarity"
+        "doc_id",
+        "best IS NOT NULL AS contaminated",
+        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(best, 0) AS similarity",
     )
 
 

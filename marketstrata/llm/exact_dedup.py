@@ -92,5 +92,6 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     has_winning_id = F.equal_null("doc_id", "winner.doc_id")
     rows = docs.select(doc_id(), text_digest().alias("digest"), F.struct("*").alias("document"))
     rows = rows.join(heavy, "digest", "left").where(F.col("winner").isNull() | has_winning_id)
-    verdicts = frequent.where(has_winning_id).unionByName(others).select("doc_id", F.col("digest").alias("key"), _kept())
+    remaining = frequent.where(has_winning_id).unionByName(others)
+    verdicts = remaining.select("doc_id", F.col("digest").alias("key"), _kept())
     return keep_rows(rows.select("doc_id", "digest", "document"), F.col("digest"), verdicts).select("document.*")

@@ -36,7 +36,8 @@ class Vocabulary:
         least = min(weights.values())
         spellings = [*(bytes([code]) for code in range(256)), b"", *(piece for piece in weights if len(piece) > 1)]
         numbers = {piece: number for number, piece in enumerate(spellings)}
-        prefixes = sorted({piece[:end] for piece in spellings for end in range(len(piece) + 1)}, key=lambda p: (len(p), p))
+        prefixes = {piece[:end] for piece in spellings for end in range(len(piece) + 1)}
+        prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         steps = np.array([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes[1:]], np.int32)
         pieces = np.array([numbers.get(prefix, _NO_PIECE) for prefix in prefixes[1:]], np.int32)

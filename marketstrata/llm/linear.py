@@ -27,7 +27,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
     present = judged.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
     chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     # An id with several texts contributes one, which keeps the bound.
-    texts = docs.select(doc_id(), text_bytes()).join(chosen, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), *means)
+    texts = docs.select(doc_id(), text_bytes()).join(chosen, "doc_id")
+    texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"), *means)
     distinct = texts.groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), *means)
     return stash(distinct.select("key", "text", F.array(*names).alias("targets")), "labelled", release_shuffles=True)
 

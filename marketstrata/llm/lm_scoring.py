@@ -32,6 +32,9 @@ DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 
 # The end of a text is counted as the empty word.
 _END_WORD = b""
+_PARTIAL_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<binary>"
+)
 _SLICE_BYTES = 2**22
 _LATTICE_BYTES = 2**16
 _COUNTED_BYTES = 2**23
@@ -151,12 +154,12 @@ def score_texts(
     # Fewer than n words can each make up more than one n-th of all tokens.
     is_frequent = (count > total // estimation.broadcast_words) & (F.length("word") <= _LONGEST_BROADCAST_WORD)
     table = context.broadcast(words.where(is_frequent | is_end).drop("count").toArrow().sort_by("word"))
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<binary>"
-    rows = numbered(texts.mapInArrow(partial(_sum_frequent_words, table), schema), "row", "partial-scores")
+    rows = numbered(texts.mapInArrow(partial(_sum_frequent_words, table), _PARTIAL_SCORES), "row", "partial-scores")
 
     summed = ("n_known", "base_score", "score")
     looked_up = rows.select("row", F.explode("rare").alias("word")).join(shuffled(words.where(~is_frequent)), "word")
     rest = looked_up.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in summed))
-    whole = rows.join(shuffled(rest), "row", "left").withColumns({name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in summed})
+    added = {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in summed}
+    whole = rows.join(shuffled(rest), "row", "left").withColumns(added)
     train_tokens = F.lit(total).cast("long").alias("train_tokens")
     return whole.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

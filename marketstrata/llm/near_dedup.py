@@ -143,7 +143,8 @@ def _tiles(followers: DataFrame, likeness: Likeness) -> DataFrame:
     in_main, spread = F.col("root") == F.col("main_root"), F.xxhash64("node")
     block = F.when(in_main, -1 - F.pmod(spread, "main_blocks")).otherwise(F.pmod(spread, "other_blocks"))
     partners = F.sequence(F.when(in_main, 0).otherwise(-F.col("main_blocks")), F.col("other_blocks") - 1)
-    return unsettled.select("node", "root", "bucket", F.transform(partners, lambda partner: _tile(block, partner)).alias("tiles"))
+    tiles = F.transform(partners, lambda partner: _tile(block, partner))
+    return unsettled.select("node", "root", "bucket", tiles.alias("tiles"))
 
 
 def _tile_links(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -166,7 +167,7 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     followers = stash(_followers(nodes), "followers")
     pairs = stash(followers.select("node", F.col("leader").alias("other")).distinct(), "pairs")
     paired = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    wanted = stash(nodes.join(shuffled(paired), "node", "left_semi").select("doc_id", "key", "node", "n_shingles"), "nodes")
+    wanted = stash(nodes.drop("digest", "buckets", "row").join(shuffled(paired), "node", "left_semi"), "nodes")
     texts = join_on_key(texts, _measured(wanted.drop("n_shingles")), ["doc_id", "key"])
     texts = stash(texts.groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
 

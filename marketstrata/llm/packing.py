@@ -64,8 +64,8 @@ def _pack_group(group: pa.Table, capacity: int, tree: PackingTree) -> pa.Table:
     underfull = np.flatnonzero((filled > 0) & (filled < tree.nearly_full * capacity))
     closed = np.ones(len(items), bool)
     closed[underfull[np.argsort(filled[underfull], kind="stable")[: tree.group_items // tree.fan_in]]] = False
-    open_lengths = pa.array(filled, mask=closed)
-    return pa.table({"item": items, "bin": items[firsts], "offset": offsets, "group": group["group"], "open_length": open_lengths})
+    placed = {"item": items, "bin": items[firsts], "offset": offsets}
+    return pa.table({**placed, "group": group["group"], "open_length": pa.array(filled, mask=closed)})
 
 
 def _placements(items: DataFrame, groups: int, capacity: int, tree: PackingTree) -> DataFrame:

@@ -70,9 +70,10 @@ def prior_weight(groups: DataFrame, parent_size: Column, parent_good: Column) ->
 
 def _posteriors(docs: DataFrame, model: QualityModel, host: Column, path: Column, threshold: float) -> DataFrame:
     texts = docs.select(doc_id(), _row_key(host, path).alias("key"), *_site(host, path), text_bytes())
-    weighed = texts.mapInArrow(partial(_weigh, model), "doc_id long, key long, host string, path string, evidence double")
+    schema = "doc_id long, key long, host string, path string, evidence double"
+    weighed = stash(texts.mapInArrow(partial(_weigh, model), schema), "quality")
     own = F.col("text_quality")
-    rows = stash(weighed, "quality").withColumn("text_quality", _sigmoid(F.col("evidence") + float(model.training_log_odds)))
+    rows = weighed.withColumn("text_quality", _sigmoid(F.col("evidence") + float(model.training_log_odds)))
 
     paths = stash(rows.groupBy("host", "path").agg(F.count("*").alias("size"), F.sum(own).alias("good")), "paths")
     hosts = stash(paths.groupBy("host").agg(F.sum("size").alias("size"), F.sum("good").alias("good")), "hosts")
@@ -94,7 +95,9 @@ def _posteriors(docs: DataFrame, model: QualityModel, host: Column, path: Column
     )
 
 
-def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Column, threshold: float = THRESHOLD) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, host: Column, path: Column, threshold: float = THRESHOLD
+) -> DataFrame:
     """For each row: ``doc_id``, ``host``, ``path``, three probabilities of being good, and whether it is ``kept``.
 
     ``text_quality`` is by the text alone, ``site_quality`` by the site alone, and ``quality`` by
@@ -109,6 +112,8 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
     return scored.select("doc_id", "host", "path", "text_quality", "site_quality", "quality", "kept")
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, host: Column, path: Column, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, host: Column, path: Column, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that ``score_quality`` keeps, with all their columns."""
     return keep_rows(docs, _row_key(host, path), _posteriors(docs, model, host, path, threshold))

@@ -14,9 +14,11 @@ from marketstrata.llm.texts import Batches, as_bytes, shingles, slices, split_wo
 MAX_TRAINING_ROWS = 20_000
 
 # Classes of characters whose shares are features. Small and non-ASCII letters make up the rest.
-_CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\n\r", ".", ",;:", "!?", "'\"()-", "#$%&*+/<=>@[\\]^_`{|}~")
+_SYMBOLS = "#$%&*+/<=>@[\\]^_`{|}~"
+_CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\n\r", ".", ",;:", "!?", "'\"()-", _SYMBOLS)
 _CLASS_OF_BYTE = bytes(
-    next((number for number, members in enumerate(_CHARACTER_CLASSES, 1) if chr(code) in members), 0) for code in range(256)
+    next((number for number, members in enumerate(_CHARACTER_CLASSES, 1) if chr(code) in members), 0)
+    for code in range(256)
 )
 _CLASS_COUNT = len(_CHARACTER_CLASSES) + 1
 FEATURE_COUNT = _CLASS_COUNT + 9
@@ -78,7 +80,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     be good at odds of nine to one.
     """
     sample = labelled_sample(docs, labels, ["quality"], max_rows)
-    rows = sample.mapInArrow(_training_rows, "key long, targets array<double>, features array<double>").toArrow().sort_by("key")
+    schema = "key long, targets array<double>, features array<double>"
+    rows = sample.mapInArrow(_training_rows, schema).toArrow().sort_by("key")
     targets = rows["targets"].combine_chunks().flatten().to_numpy()
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURE_COUNT)
     if not 0 < targets.sum() < len(targets):
@@ -87,4 +90,5 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     centres, scales = features.mean(axis=0), np.maximum(features.std(axis=0), 0.02)
     fitted = fit_logistic((features - centres) / scales, targets, _PENALTY)
     weights = fitted.weights / scales
-    return QualityModel(LinearModel(weights, fitted.intercept - centres @ weights), np.log(targets.sum() / (1 - targets).sum()))
+    classifier = LinearModel(weights, fitted.intercept - centres @ weights)
+    return QualityModel(classifier, np.log(targets.sum() / (1 - targets).sum()))

@@ -2,12 +2,13 @@
 
 import math
 import string
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketstrata.functions.arrays import let, record, total
+
 _LETTERS_AND_DIGITS = string.ascii_uppercase + string.ascii_lowercase + string.digits
 # The encodings that keys are written in, smallest alphabet first, with the symbols in order of value.
 ALPHABETS = {
@@ -26,19 +27,10 @@ _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Spark would compute it anew at each use in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
 def inferred_encoding(token: Column) -> Column:
     """The ``name`` and ``alphabet`` of the smallest encoding that can write ``token``; null if none can."""
     choices = (
-        F.when(F.btrim(token, F.lit(symbols)) == "", F.struct(F.lit(name).alias("name"), F.lit(symbols).alias("alphabet")))
+        F.when(F.btrim(token, F.lit(symbols)) == "", record(name=F.lit(name), alphabet=F.lit(symbols)))
         for name, symbols in ALPHABETS.items()
     )
     return F.coalesce(*choices)
@@ -56,7 +48,7 @@ def _chi_squared(cells: Column) -> Column:
     """Pearson's test of (seen, expected) ``cells``, as a normal score by Wilson and Hilferty's cube root."""
 
     def score(cells: Column) -> Column:
-        statistic = total(F.transform(cells, lambda cell: (cell["seen"] - cell["expected"]) ** 2 / cell["expected"]))
+        statistic = total(cells, lambda cell: (cell["seen"] - cell["expected"]) ** 2 / cell["expected"])
         freedom = F.size(cells) - 1
         variance = 2 / (9 * freedom)
         return (F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance)
@@ -64,10 +56,6 @@ def _chi_squared(cells: Column) -> Column:
     return let(F.filter(cells, lambda cell: cell["expected"] > 0), score)
 
 
-def _cell(seen: Column, expected: Column) -> Column:
-    return F.struct(seen.alias("seen"), expected.alias("expected"))
-
-
 def _lag_score(values: Column) -> Column:
     """The normal score of the products of neighbours, for values of mean 0 and variance 1."""
     pairs = F.size(values) - 1
@@ -85,8 +73,13 @@ def battery_scores(token: Column, alphabet: Column) -> Column:
     """
     length, size = F.octet_length(token), F.octet_length(alphabet)
     each = length / size
-    symbols = F.transform(F.split(alphabet, ""), lambda one: _cell(length - F.octet_length(F.replace(token, one)), each))
-    classes = [_cell(F.regexp_count(token, F.lit(kind)), each * F.regexp_count(alphabet, F.lit(kind))) for kind in _SYMBOL_CLASSES]
+    symbols = F.transform(
+        F.split(alphabet, ""), lambda one: record(seen=length - F.octet_length(F.replace(token, one)), expected=each)
+    )
+    classes = [
+        record(seen=F.regexp_count(token, kind), expected=each * F.regexp_count(alphabet, kind))
+        for kind in map(F.lit, _SYMBOL_CLASSES)
+    ]
     middle, spread = (size + 1) / 2, F.sqrt((size * size - 1) / 12)
     return let(
         F.transform(F.split(token, ""), lambda one: (F.instr(alphabet, one) - middle) / spread),

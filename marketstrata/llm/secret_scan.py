@@ -7,12 +7,15 @@ doubling of length, so that the certainty of long tokens does not get short keys
 """
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketstrata.functions.arrays import let, record
 from marketstrata.llm.corpus import doc_id, whole_text
-from marketstrata.llm.randomness import inferred_encoding, let, randomness_p_value
+from marketstrata.llm.randomness import inferred_encoding, randomness_p_value
 from marketstrata.sources.scratch import stash
 
 
@@ -44,7 +47,7 @@ _SUM_BLOCK = 128
 
 
 def _partial_sums(values: Column) -> Column:
-    return F.aggregate(values, F.array(F.lit(0)), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
+    return F.aggregate(values, F.lit([0]), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
 
 
 def _running_totals(values: Column) -> Column:
@@ -53,8 +56,8 @@ def _running_totals(values: Column) -> Column:
 
     def joined(blocks: Column) -> Column:
         before = F.slice(_partial_sums(F.transform(blocks, lambda sums: F.element_at(sums, -1))), 1, F.size(blocks))
-        shifted = F.zip_with(blocks, before, lambda sums, base: F.transform(F.slice(sums, 2, _SUM_BLOCK), lambda s: s + base))
-        return F.flatten(shifted)
+        shifted = F.zip_with(blocks, before, lambda sums, base: F.transform(sums, lambda one: one + base))
+        return F.flatten(F.transform(shifted, lambda sums: F.slice(sums, 2, _SUM_BLOCK)))
 
     return let(F.transform(firsts, lambda first: _partial_sums(F.slice(values, first, _SUM_BLOCK))), joined)
 
@@ -66,9 +69,7 @@ def _matches(text: Column, pattern: Pattern) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
         ends = let(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), _running_totals)
         values = F.transform(matches, lambda match: F.regexp_extract(match, pattern.regex, pattern.group))
-        found = F.zip_with(
-            values, ends, lambda value, end: F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"))
-        )
+        found = F.zip_with(values, ends, lambda value, end: record(value=value, start=end - F.length(value), end=end))
         long_enough = F.filter(found, lambda one: F.length(one["value"]) >= pattern.min_length)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
@@ -82,11 +83,11 @@ def _tested_tokens(text: Column) -> Column:
         p_value = F.greatest(randomness_p_value(token["value"], encoding["alphabet"]), F.lit(_LEAST_P_VALUE))
         stratum = F.concat_ws(":", encoding["name"], F.length(F.bin(token["end"] - token["start"])))
         level = F.floor(-F.log2(p_value) * _LEVELS_PER_HALVING)
-        fields = token["start"].alias("start"), token["end"].alias("end"), stratum.alias("stratum"), level.alias("level")
-        return F.when(encoding.isNotNull(), F.struct(*fields))
+        result = record(start=token["start"], end=token["end"], stratum=stratum, level=level)
+        return F.when(encoding.isNotNull(), result)
 
     tokens = F.filter(_matches(text, _TOKENS), lambda token: ~token["value"].rlike(_WORD_OR_NUMBER))
-    results = F.transform(tokens, lambda token: let(inferred_encoding(token["value"]), lambda found: tested(token, found)))
+    results = F.transform(tokens, lambda token: let(inferred_encoding(token["value"]), partial(tested, token)))
     return F.filter(results, lambda result: result.isNotNull())
 
 
@@ -103,7 +104,7 @@ def dismissal_levels(tokens: DataFrame, rate: float) -> dict[str, int]:
 
 
 def _spans(found: Column, rank: int) -> Column:
-    return F.transform(found, lambda one: F.struct(one["start"].alias("start"), F.lit(rank).alias("rank"), one["end"].alias("end")))
+    return F.transform(found, lambda one: record(start=one["start"], rank=F.lit(rank), end=one["end"]))
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
@@ -119,14 +120,15 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     text = F.col("text")
     patterned = F.concat(*(_spans(_matches(text, pattern), rank) for rank, pattern in enumerate(PATTERNS)))
     texts = docs.select(doc_id(), whole_text().alias("text"))
-    scanned = stash(texts.select("doc_id", patterned.alias("patterned"), _tested_tokens(text).alias("tokens")), "secrets")
+    tokens = _tested_tokens(text).alias("tokens")
+    scanned = stash(texts.select("doc_id", patterned.alias("patterned"), tokens), "secrets")
 
     levels = dismissal_levels(scanned.select(F.inline("tokens")), false_discovery_rate)
-    least_dismissed = F.create_map(*(F.lit(part) for entry in levels.items() for part in entry)).cast("map<string,long>")
-    random = F.filter("tokens", lambda token: F.coalesce(token["level"] < least_dismissed[token["stratum"]], F.lit(True)))
+    limits = F.create_map(*map(F.lit, chain(*levels.items()))).cast("map<string,long>")
+    random = F.filter("tokens", lambda token: F.coalesce(token["level"] < limits[token["stratum"]], F.lit(True)))
     kinds = F.lit([*(pattern.kind for pattern in PATTERNS), RANDOM])
     secrets = F.transform(
         F.sort_array(F.concat("patterned", _spans(random, len(PATTERNS)))),
-        lambda span: F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
+        lambda span: record(kind=kinds[span["rank"]], start=span["start"], end=span["end"]),
     )
     return scanned.select("doc_id", secrets.alias("secrets"))

@@ -62,7 +62,8 @@ class HammingIndex:
             begins = bounds.take(values)
             counts = bounds.take(values + 1) - begins
             asking, listed = np.repeat(asking, counts), entries.take(ranges(begins, counts))
-            close = np.flatnonzero(np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(listed)) <= self._radius)
+            distances = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(listed))
+            close = np.flatnonzero(distances <= self._radius)
             pairs.append((asking[close], listed[close]))
         asking, listed = map(np.concatenate, zip(*pairs))
         return asking, listed

@@ -174,7 +174,9 @@ class Windows:
         texts["doc_id"], texts["key"], texts["windows"] = ids, keys, np.maximum(np.diff(bounds) - self.length + 1, 0)
         return self._cut(data, bounds[:-1], texts, self.anchor_widths[0])
 
-    def settle(self, parts: Iterable[Stretches], count: int, level: int = 0) -> Iterator[tuple[int, Stretches, np.ndarray]]:
+    def settle(
+        self, parts: Iterable[Stretches], count: int, level: int = 0
+    ) -> Iterator[tuple[int, Stretches, np.ndarray]]:
         """Fold about ``count`` stretches at a time, and cut anew those with a crowded anchor.
 
         Yields the number of the anchor width, the stretches that stay, and places known to repeat.

@@ -40,7 +40,8 @@ def _settled(windows: Windows, sharding: Sharding, batches: Batches) -> Iterator
     def cut() -> Iterator[Stretches]:
         for batch in slices(batches, 2**22):
             texts = as_bytes(batch["text"])
-            yield from windows.cut_texts(texts.values, texts.bounds, batch["doc_id"].to_numpy(), batch["key"].to_numpy())
+            ids, keys = batch["doc_id"].to_numpy(), batch["key"].to_numpy()
+            yield from windows.cut_texts(texts.values, texts.bounds, ids, keys)
 
     return windows.settle(cut(), sharding.stretches_per_shard)
 
@@ -58,9 +59,10 @@ def _plan_windows(texts: DataFrame, min_length: int, sharding: Sharding) -> tupl
     windows = Windows(min_length)
     for _ in windows.anchor_widths[1:]:
         counted = texts.mapInArrow(partial(_count_anchors, windows, sharding), "anchor long, count long")
-        totals = counted.groupBy("anchor").agg(F.sum("count").alias("count")).where(F.col("count") > sharding.crowded_above)
+        totals = counted.groupBy("anchor").agg(F.sum("count").alias("count"))
+        crowded = totals.where(F.col("count") > sharding.crowded_above)
         # Anchors beyond the limit stay in one shard each, which is slower and just as exact.
-        largest = totals.orderBy(F.desc("count"), "anchor").limit(_MOST_CROWDED_ANCHORS + 1).toArrow()
+        largest = crowded.orderBy(F.desc("count"), "anchor").limit(_MOST_CROWDED_ANCHORS + 1).toArrow()
         anchors, counts = largest["anchor"].to_numpy(), largest["count"].to_numpy()
         if len(anchors) <= 1:
             break
@@ -157,7 +159,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, sharding: Sharding =
     texts = docs.select(doc_id(), F.shiftright(text_key(), 32).cast("int").alias("key"), text_bytes())
     found = _repeated_ranges(texts.where("doc_id IS NOT NULL"), min_length, sharding)
     both = F.col("start").cast("long") * 2**32 + F.col("end")
-    found = stash(found.groupBy("doc_id", "key").agg(F.collect_set(both).alias("ranges")), "repeats", release_shuffles=True)
+    per_text = found.groupBy("doc_id", "key").agg(F.collect_set(both).alias("ranges"))
+    found = stash(per_text, "repeats", release_shuffles=True)
     measured_bytes = found.agg(F.sum(96 + 8 * F.size("ranges").cast("long"))).first()[0] or 0
     marked = texts.join(broadcast_if_small(found, measured_bytes), ["doc_id", "key"], "left")
-    return marked.mapInArrow(_cut_out, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary")
+    schema = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
+    return marked.mapInArrow(_cut_out, schema)

@@ -43,7 +43,8 @@ def prose(seed: int, count: int) -> str:
     """Invented words with common ones and stops in between."""
     rng, words = random.Random(seed), []
     for _ in range(count):
-        word = rng.choice(_COMMON_WORDS) if rng.random() < 0.3 else "".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4)))
+        is_common = rng.random() < 0.3
+        word = rng.choice(_COMMON_WORDS) if is_common else "".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4)))
         words.append(word + rng.choice([""] * 12 + [".", ","]))
     return " ".join(words)
 

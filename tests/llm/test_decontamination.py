@@ -45,7 +45,8 @@ def test_sliding_fingerprints_equal_weighted_votes(size):
 def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     rng = random.Random(radius)
     listed = [rng.getrandbits(64) for _ in range(50)]
-    queries = [one ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(radius, radius + 1))) for one in listed * 60]
+    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(radius, radius + 1))) for _ in range(3000)]
+    queries = [one ^ flip for one, flip in zip(listed * 60, flips)]
     listed, queries = np.array(listed, np.uint64), np.array(queries, np.uint64)
     expected = np.nonzero(np.bitwise_count(queries[:, None] ^ listed) <= radius)
     assert set(zip(*HammingIndex(listed, radius).near(queries))) == set(zip(*expected))
@@ -73,7 +74,8 @@ def test_edited_items_are_found_nearly_as_by_brute_force(spark):
     texts = [f"{prose(n + 100, 20)} {edited(items[n % 60], n, 1 + n // 120)} {prose(n + 500, 20)}" for n in range(300)]
     similarities = {(n, n % 60): best_similarity(text, items[n % 60]) for n, text in enumerate(texts)}
     expected = {pair for pair, similarity in similarities.items() if similarity >= 0.8}
-    found = {row[:2]: row[-1] for row in tuples(find_leaks(corpus(spark, enumerate(texts)), benchmark_of(spark, enumerate(items))))}
+    leaks = find_leaks(corpus(spark, enumerate(texts)), benchmark_of(spark, enumerate(items)))
+    found = {row[:2]: row[-1] for row in tuples(leaks)}
     assert found.keys() <= expected and len(found) >= 0.95 * len(expected) > 150
     assert all(similarity <= similarities[pair] + 1e-12 for pair, similarity in found.items())
 
@@ -93,8 +95,11 @@ def test_no_rows_and_no_items(spark):
 
 
 def test_the_sample_is_flagged_where_it_quotes_an_item(spark):
-    items = [(number, f" {' '.join(bare_words_of(text))} ") for number, text in sample_rows("benchmark", "item_id", "text")]
-    texts = [(number, f" {' '.join(bare_words_of(text))} ") for number, text in sample_rows("documents", "doc_id", "text")]
+    def spelled(table, key):
+        return [(number, f" {' '.join(bare_words_of(text))} ") for number, text in sample_rows(table, key, "text")]
+
+    items, texts = spelled("benchmark", "item_id"), spelled("documents", "doc_id")
     expected = {number: sorted(item for item, words in items if words in text) for number, text in texts}
     assert any(expected.values())
-    assert dict(tuples(benchmark_contamination(spark, sample_folder("sf0.01")).select("doc_id", "item_ids"))) == expected
+    found = benchmark_contamination(spark, sample_folder("sf0.01"))
+    assert dict(tuples(found.select("doc_id", "item_ids"))) == expected

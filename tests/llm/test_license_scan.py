@@ -56,7 +56,8 @@ def test_labels_and_scores(spark):
         ("reserved is the first", [], 0.5),
     ]
     found = by_id(scan_licenses(corpus(spark, enumerate(text for text, *_ in cases), 1).sortWithinPartitions("doc_id")))
-    assert [(found[number]["labels"], found[number]["score"]) for number in range(len(cases))] == [case[1:] for case in cases]
+    for number, (_, labels, score) in enumerate(cases):
+        assert (found[number]["labels"], found[number]["score"]) == (labels, score)
 
 
 def test_the_report_matches_brute_force_on_sample_and_odd_rows(spark, tmp_path):

@@ -58,7 +58,7 @@ def test_the_lattice_sums_over_all_segmentations():
     words = ["a", "ababab", "xébaba", "bab", "zzz", "abaéab"]
     lattice = Lattice(VOCABULARY, as_bytes(pa.array([word.encode() for word in words])))
     weights = VOCABULARY.probabilities
-    assert lattice.log_marginals(np.log(weights)) == pytest.approx([math.log(marginal(word, weights)) for word in words])
+    assert np.exp(lattice.log_marginals(np.log(weights))) == pytest.approx([marginal(word, weights) for word in words])
     assert lattice.expected_counts(np.log(weights), np.full(6, 2)) == pytest.approx(2 * expected_counts(words, weights))
 
 
@@ -70,7 +70,7 @@ def test_scores_equal_brute_force_training(spark, passes):
         weights = 5 * VOCABULARY.probabilities + expected_counts(words_of(" ".join(texts[:2])), weights)
         weights[END] += 3
         weights /= weights.sum()
-    expected = [math.log10(weights[END] * math.prod(marginal(word, weights) for word in words_of(text))) for text in texts]
+    expected = [np.log10([weights[END], *(marginal(one, weights) for one in words_of(text))]).sum() for text in texts]
     estimation = Estimation(passes, prior_pieces=5, broadcast_words=6)
     scored = score_texts(corpus(spark, enumerate(texts)), F.col("doc_id") == 3, VOCABULARY, estimation)
     assert_same_rows(scored.select("doc_id", "score"), enumerate(expected))

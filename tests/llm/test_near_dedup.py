@@ -42,7 +42,8 @@ def tangled_texts():
 @pytest.mark.parametrize("size", [1, 3, 30, 3000])
 def test_sketches_are_full_and_agree_as_often_as_the_sets_are_similar(size):
     elements = np.random.default_rng(size).integers(0, 2**63, (200, 4 * size)).astype(np.uint64)
-    halves = (Lists(part.reshape(-1), bounds_of([3 * size] * 200)) for part in (elements[:, :-size], elements[:, size:]))
+    parts = elements[:, :-size], elements[:, size:]
+    halves = (Lists(part.reshape(-1), bounds_of([3 * size] * 200)) for part in parts)
     one, other = (fast_sketches(half, 128) for half in halves)
     agreement = (one == other).mean(axis=1)
     assert (one != EMPTY).all()

@@ -33,7 +33,8 @@ def encoders(name=DEFAULT_TOKENIZER):
 def assert_same_ids(texts, name=DEFAULT_TOKENIZER):
     plain, wordwise = encoders(name)
     found = wordwise.encode(as_bytes(pa.array([text.encode() for text in texts], pa.binary())))
-    assert [found[row].tolist() for row in range(len(found))] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [found[row].tolist() for row in range(len(found))] == expected
 
 
 def expected_pieces(rows):
@@ -86,7 +87,8 @@ def test_merging_underfull_bins_up_a_tree_saves_sequences(spark):
 
 
 def test_sequences_give_back_every_document(spark):
-    rows = [*enumerate([*odd_texts(), " a" * 2047, " a" * 2048, " a" * 4095]), (None, "no id"), (50, "twice"), (50, "twice")]
+    texts = [*odd_texts(), " a" * 2047, " a" * 2048, " a" * 4095]
+    rows = [*enumerate(texts), (None, "no id"), (50, "twice"), (50, "twice")]
     packed = pack(token_pieces(corpus(spark, rows)))
     count_sequences(packed)
     recovered = [
@@ -104,7 +106,8 @@ def test_no_rows_and_pieces_that_cannot_fit(spark):
 
 
 def test_the_sample_is_packed_tightly(spark):
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(sample_rows("documents", "doc_id", "text"))]
+    rows = sample_rows("documents", "doc_id", "text")
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(rows)]
     packed = packed_pieces(spark, sample_folder("sf0.01"))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)

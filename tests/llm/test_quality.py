@@ -88,7 +88,8 @@ def test_no_rows(spark):
 def test_held_out_labels_of_the_sample_are_predicted(spark):
     docs, labels = (read_table(spark, sample_folder("sf0.01"), table) for table in ("documents", "labels"))
     found = by_id(score_quality(docs, fit_quality(docs, labels.where("doc_id % 2 = 0")), *site()))
-    held_out = [(found[number]["kept"], good) for number, good in sample_rows("labels", "doc_id", "quality") if number % 2]
+    judged = sample_rows("labels", "doc_id", "quality")
+    held_out = [(found[number]["kept"], good) for number, good in judged if number % 2]
     assert np.mean([kept for kept, good in held_out if good]) >= 0.99
     assert np.mean([kept for kept, good in held_out if not good]) <= 0.1
     assert by_id(quality_scores(spark, sample_folder("sf0.01"))).keys() == found.keys()

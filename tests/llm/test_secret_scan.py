@@ -39,7 +39,7 @@ def spans(row, is_random):
 
 def test_patterns_are_located_as_by_brute_force(spark):
     rng = random.Random(1)
-    parts = ["Token", "secret", "API_KEY", "paſſwd", "=", ": ", '"', " ", "😀", "é", "AKIA", "ABCD1234", "0f" * 8, "\n", "x"]
+    parts = ["Token", "secret", "API_KEY", "paſſwd", ": ", "AKIA", "ABCD1234", "0f" * 8, *'=" 😀é\nx']
     texts = [
         *odd_texts(),
         *("".join(rng.choices(parts, k=80)) for _ in range(200)),
@@ -84,7 +84,8 @@ def test_the_battery_equals_its_formulas(spark):
         (25 - 2 * runs) / math.sqrt(23),
         values[1:] @ values[:-1] / math.sqrt(23),
     ]
-    p_values = sorted([*(math.erfc(z / 2**0.5) / 2 for z in scores[:2]), *(math.erfc(abs(z) / 2**0.5) for z in scores[2:])])
+    one_sided = [math.erfc(z / 2**0.5) / 2 for z in scores[:2]]
+    p_values = sorted(one_sided + [math.erfc(abs(z) / 2**0.5) for z in scores[2:]])
     given = F.lit(token), F.lit(alphabet)
     row = spark.range(1).select(inferred_encoding(given[0]), battery_scores(*given), randomness_p_value(*given)).first()
     assert tuple(row[0]) == ("hex", alphabet)
@@ -110,6 +111,6 @@ def test_the_report_on_the_sample(spark):
     for number, text in sample_rows("documents", "doc_id", "text"):
         row, listed = report.pop(number), [":".join(map(str, span)) for span in pattern_spans(text)]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind, *_ in KINDS] == [sum(one.startswith(kind) for one in listed) for kind, *_ in KINDS]
+        assert all(row[f"n_{kind}"] == sum(one.startswith(kind) for one in listed) for kind, *_ in KINDS)
         assert set(listed) <= set(row["spans"].split(","))
     assert not report

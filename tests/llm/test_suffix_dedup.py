@@ -53,7 +53,8 @@ def test_nearest_smaller_values(values):
 def test_longest_previous_factors(text):
     suffixes = sliding_window_view(np.array(text, np.uint8), 6).copy()
     rows = suffixes.tolist()
-    expected = [max((len(os.path.commonprefix([row, other])) for other in rows[:at]), default=0) for at, row in enumerate(rows)]
+    matches = [[len(os.path.commonprefix([row, other])) for other in rows[:at]] for at, row in enumerate(rows)]
+    expected = [max(lengths, default=0) for lengths in matches]
     assert longest_previous_factors(suffixes).tolist() == expected
 
 
@@ -62,7 +63,7 @@ def test_later_copies_go_as_by_brute_force(spark, sharding):
     passage, line, unique = prose(1, 60), prose(2, 15), "".join(random.Random(1).choices("abcdefgh", k=400))
     texts = [
         *odd_texts(),
-        *(f"{prose(seed, 10)} {passage} {prose(seed + 100, 10)} {line} {prose(seed + 200, 10)}" for seed in range(10, 70)),
+        *(f"{prose(n, 10)} {passage} {prose(n + 100, 10)} {line} {prose(n + 200, 10)}" for n in range(10, 70)),
         *(edited(prose(3, 200), seed, seed % 4) for seed in range(40)),
         unique,
         f"<{unique[:99]}> <{unique[150:250]}>",
@@ -84,7 +85,8 @@ def test_texts_of_two_letters(spark, length):
 
 def test_a_crowded_anchor_is_split_without_losing_a_window():
     texts = [f"{prose(seed, 30)} {prose(0, 12)} {prose(seed + 1000, 30)}".encode() for seed in range(1, 400)]
-    data, bounds, ids = np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts))), np.arange(len(texts))
+    data, ids = np.frombuffer(b"".join(texts), np.uint8), np.arange(len(texts))
+    bounds = bounds_of(list(map(len, texts)))
     windows, largest = Windows(100), []
     for _ in range(3):
         settled = windows.settle(windows.cut_texts(data, bounds, ids, ids), 10**6)
