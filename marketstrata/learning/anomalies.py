@@ -18,8 +18,8 @@ from marketstrata.sources.scratch import materialize
 
 # Scores are in standard deviations. Returns have heavy tails, so the bar for an alarm is high.
 ALARM_SCORE = 8.0
-# A ticker with fewer training bars than this is judged by the bars of all tickers.
-MIN_TRAINING_BARS = 20
+# A ticker's normal range blends its own with that of all tickers, which counts as this many of its bars.
+POOLED_WEIGHT_IN_BARS = 10
 
 SIGNALS = ("price_level", "open_to_close", "high_to_low", "volume_level")
 
@@ -75,7 +75,7 @@ def score_bars(summary: DataFrame, cutoff: dt.date, alarm_score: float = ALARM_S
     """
     signals, has_news = materialize(_signals(summary)), F.col("news_article_count") > 0
     training = signals.where(F.col("date") < cutoff)
-    own = training.groupBy("ticker").agg(F.when(F.count("*") >= MIN_TRAINING_BARS, _normal_ranges()).alias("own"))
+    own = training.groupBy("ticker").agg(_normal_ranges().alias("own"), F.count("*").alias("own_bars"))
     judged = (
         signals.where(F.col("date") >= cutoff)
         .join(own, "ticker", "left")
@@ -84,10 +84,13 @@ def score_bars(summary: DataFrame, cutoff: dt.date, alarm_score: float = ALARM_S
     )
 
     def deviations(signal: str) -> Column:
-        normal = F.coalesce("own", "pooled")[signal]
+        own, pooled = F.coalesce("own", "pooled")[signal], F.col("pooled")[signal]
+        pooled_share = POOLED_WEIGHT_IN_BARS / (F.zeroifnull("own_bars") + POOLED_WEIGHT_IN_BARS)
+        centre = own["centre"] + pooled_share * (pooled["centre"] - own["centre"])
+        deviation = own["deviation"] * (pooled["deviation"] / own["deviation"]) ** pooled_share
         wider = F.col(f"pooled_news.{signal}.deviation") / F.col(f"pooled.{signal}.deviation")
-        allowance = normal["deviation"] * F.greatest(F.when(has_news, wider), F.lit(1.0))
-        distance = F.abs(F.col(signal) - normal["centre"])
+        allowance = deviation * F.greatest(F.when(has_news, wider), F.lit(1.0))
+        distance = F.abs(F.col(signal) - centre)
         return F.struct((distance / allowance).alias("score"), F.lit(signal).alias("signal"))
 
     score = F.col("worst.score")

@@ -1,108 +1,114 @@
 """Topics in headlines and descriptions, and each ticker's mix of them over time.
 
 Single articles are short, and the words that occur together in them are mostly set phrases. So a
-ticker's articles of one month are pooled into one document, and words that every ticker and month
-uses alike are left out.
+ticker's articles of one month are pooled into one document. Every word of every article counts, but
+little if all tickers and months use it alike, or if it is written as a name. Words are hashed into a
+vector of fixed width, so no vocabulary is gathered anywhere.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.operators.joins import join_on_key
+from marketstrata.operators.joins import join_on_key, shuffled
+from marketstrata.operators.mixtures import fit_topics
+from marketstrata.operators.selection import top_rows
 from marketstrata.session import local_rows
 from marketstrata.sources.scratch import materialize
 
 MIX_SCHEMA = "ticker STRING, month DATE, topic_id INT, top_terms STRING, share DOUBLE, mentions BIGINT"
 
 _DOCUMENT = ("ticker", "month")
-_LOWER_CASE_WORD = r"(?U)\b\p{Ll}{3,}+\b"
-_MIN_MENTIONS = 3
-# With enough articles every word is a little uneven. This much means clearly so, at any size.
-_MIN_GAIN_PER_USE = 0.3
-_VOCABULARY_SIZE = 20_000
+_WORD = r"[\p{L}\p{N}]+"
+_VECTOR_WIDTH = 2**18
+# With enough articles every word is a little uneven. This much means clearly so, and earns half the weight.
+_CLEAR_GAIN_PER_USE = 0.3
+# What is left of the weight of a word that is spread evenly, and of one that is never in lower case.
+_EVEN_WEIGHT, _NAME_WEIGHT = 0.001, 0.02
 _TERMS_SHOWN = 5
-_TRAINING_STEPS = 20
-# Each training step sees at least this many documents, and all steps together a whole pass.
-_DOCUMENTS_PER_STEP = 2_000
+_TRAINING_PASSES = 20
 _SEED = 7
 
 
 def _term_counts(articles: DataFrame) -> DataFrame:
-    """The ``mentions`` of each ``term`` in each document: the number of its articles that have it.
+    """Per document and lower-cased ``term``: the articles that ``mention`` it, and those that do so ``in_lower_case``.
 
-    Only words in lower case are terms, which leaves out company and product names. With them, the
-    topics found would simply be the best-covered companies.
+    A document also has a row with a null term if one of its articles has no words.
     """
-    found = F.regexp_extract_all(F.concat_ws(" ", "title", "description"), F.lit(_LOWER_CASE_WORD), 0)
-    month = F.trunc("published_date", "month").alias("month")
-    terms = articles.select("ticker", month, F.explode(F.array_distinct(found)).alias("term"))
-    meaningful = terms.where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
-    return meaningful.groupBy(*_DOCUMENT, "term").agg(F.count("*").alias("mentions"))
+    written = F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", "title", "description"), F.lit(_WORD), 0))
+    lowered = F.transform("written", lambda word: F.lower(word))
+    plain = F.filter(F.array_intersect("written", lowered), lambda word: word != F.upper(word))
+    words = articles.select("ticker", F.trunc("published_date", "month").alias("month"), written.alias("written"))
+    # The union puts an article's lower-case words first.
+    ordered = words.select(*_DOCUMENT, F.size(plain).alias("plain"), F.array_union(plain, lowered).alias("terms"))
+    terms = ordered.select(*_DOCUMENT, "plain", F.posexplode_outer("terms").alias("place", "term"))
+    return terms.groupBy(*_DOCUMENT, "term").agg(
+        F.count("term").alias("mentions"), F.expr("count_if(place < plain) AS in_lower_case")
+    )
 
 
 def _unevenness(counts: DataFrame, by: str) -> DataFrame:
     """Per term, how much better a rate for each value of ``by`` explains it than one common rate.
 
-    The ``gain`` is in log-likelihood, less one for each further rate, as in Akaike's criterion.
+    The ``gain`` is in log-likelihood per use, less one for each further rate, as in Akaike's criterion.
     """
-    cells = counts.groupBy(by, "term").agg(F.sum("mentions").alias("mentions"))
+    cells = counts.groupBy(by, "term").agg(*(F.sum(name).alias(name) for name in ("mentions", "in_lower_case")))
     lengths = counts.groupBy(by).agg(F.sum("mentions").alias("length"))
     rates, total = lengths.agg(F.count("*"), F.sum("length")).first()
     uses = F.sum("mentions")
-    gain = F.expr("sum(mentions * ln(mentions / length))") - uses * F.ln(uses / total) - (rates - 1)
-    return join_on_key(cells, lengths, [by]).groupBy("term").agg(uses.alias("uses"), gain.alias("gain"))
-
+    gain = (F.expr("sum(mentions * ln(mentions / length))") - (rates - 1)) / uses - F.ln(uses / total)
+    per_term = join_on_key(cells, shuffled(lengths), [by]).groupBy("term")
+    return per_term.agg(gain.alias("gain"), (F.sum("in_lower_case") / uses).alias("lower_case_share"))
 
-def _vocabulary(counts: DataFrame, topics: int) -> list[str]:
-    """The terms that tell tickers or months apart; all terms if those are too few for ``topics``."""
-    gains = _unevenness(counts, "ticker").union(_unevenness(counts, "month")).where(F.col("uses") >= _MIN_MENTIONS)
-    best = gains.groupBy("term", "uses").agg(F.max("gain").alias("gain"))
-    ranked = best.orderBy(F.desc("gain"), "term").limit(_VOCABULARY_SIZE).collect()
-    telling = [row for row in ranked if row.gain > _MIN_GAIN_PER_USE * row.uses]
-    return sorted(row.term for row in (telling if len(telling) >= topics else ranked))
 
+def _weighted(counts: DataFrame) -> DataFrame:
+    """Each document's terms with a ``weight``, which grows with the logarithm of their mentions.
 
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each document as a vector of ``features``, in which a term weighs the logarithm of its mentions.
-
-    That bounds a document's size by the vocabulary, and keeps one busy ticker from setting all topics.
+    That keeps one busy ticker from setting all topics. Without the discount for names, the topics
+    found would simply be the best-covered companies.
     """
-    known = local_rows(counts.sparkSession, [(term,) for term in vocabulary], "term STRING")
-    weighted = F.array_repeat("term", F.ceil(F.log2(F.col("mentions") + 1)).cast("int"))
-    pooled = (
-        counts.join(F.broadcast(known), "term")
-        .groupBy(*_DOCUMENT)
-        .agg(F.sum("mentions").alias("mentions"), F.flatten(F.collect_list(weighted)).alias("words"))
+    gains = _unevenness(counts, "ticker").union(_unevenness(counts, "month"))
+    clearness = (F.greatest(F.max("gain"), F.lit(0.0)) / _CLEAR_GAIN_PER_USE) ** 4
+    worth = (_EVEN_WEIGHT + clearness / (1 + clearness)) * (_NAME_WEIGHT + F.max("lower_case_share"))
+    terms = materialize(gains.groupBy("term").agg(worth.alias("worth")))
+    weight = F.log2(1 + F.col("mentions")) * F.col("worth") / terms.agg(F.max("worth")).scalar()
+    return counts.join(shuffled(terms), "term").select(*_DOCUMENT, "term", "mentions", weight.alias("weight"))
+
+
+def _documents(terms: DataFrame) -> DataFrame:
+    """Each document's ``mentions``, ``slots`` and ``weights``. The vector's width bounds their length."""
+    slots = terms.groupBy(*_DOCUMENT, F.pmod(F.hash("term"), F.lit(_VECTOR_WIDTH)).alias("slot")).agg(
+        F.sum("mentions").alias("mentions"), F.sum("weight").alias("weight")
+    )
+    entries = F.sort_array(F.collect_list(F.when(F.col("weight") > 0, F.struct("slot", "weight"))))
+    return slots.groupBy(*_DOCUMENT).agg(
+        F.sum("mentions").alias("mentions"), entries["slot"].alias("slots"), entries["weight"].alias("weights")
     )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    return counter.transform(pooled).drop("words")
+
+
+def _labels(terms: DataFrame, mixes: DataFrame, topics: int) -> list[str]:
+    """For each topic, the terms that weigh most in the documents it dominates."""
+    in_topics = join_on_key(terms, shuffled(mixes.drop("mentions")), _DOCUMENT).groupBy("term")
+    masses = F.array(*(F.sum(F.col("weight") * F.col("shares")[topic] ** 2) for topic in range(topics)))
+    ranked = in_topics.agg(masses.alias("masses")).select("term", F.posexplode("masses").alias("topic_id", "mass"))
+    best = top_rows(ranked, ["topic_id"], [F.desc("mass"), F.asc("term")], _TERMS_SHOWN).collect()
+    best.sort(key=lambda row: row.position)
+    return [", ".join(row.term for row in best if row.topic_id == topic) for topic in range(topics)]
 
 
 def monthly_topic_mix(articles: DataFrame, topics: int = 8) -> DataFrame:
-    """Fit latent Dirichlet allocation to all articles, and give each ticker's mix per month.
+    """Fit a topic model to all articles, and give each ticker's mix per month.
 
-    There is a row for every ticker, month and topic, with the topic's ``share``. ``mentions`` tells
-    how many uses of vocabulary words the month's mix rests on; a month without any has no rows.
-    Undated articles have a null month.
+    There is a row for every topic and every ticker and month with an article, with the topic's
+    ``share``. ``mentions`` tells how many uses of words the mix rests on; a month without any has
+    equal shares. Undated articles have a null month. Each training pass reads every document.
     """
     counts = materialize(_term_counts(articles))
-    vocabulary = _vocabulary(counts, topics)
-    if not vocabulary:
+    if counts.isEmpty():
         return local_rows(articles.sparkSession, [], MIX_SCHEMA)
+    terms = materialize(_weighted(counts.where("term IS NOT NULL")))
+    documents = materialize(_documents(terms.unionByName(counts.where("term IS NULL"), allowMissingColumns=True)))
+    mixes = materialize(fit_topics(documents, topics, _TRAINING_PASSES, _SEED).with_shares(documents))
 
-    documents = materialize(_documents(counts, vocabulary))
-    step_share = min(1.0, max(1 / _TRAINING_STEPS, _DOCUMENTS_PER_STEP / documents.count()))
-    lda = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=_SEED)
-    model = lda.fit(documents)
-    strongest = model.topicsMatrix().toArray().T.argsort(axis=1)[:, ::-1][:, :_TERMS_SHOWN]
-    labels = [", ".join(vocabulary[index] for index in indexes) for indexes in strongest]
-
-    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "share")
-    return (
-        model.transform(documents)
-        .select(*_DOCUMENT, "mentions", mix)
-        .select(*_DOCUMENT, "topic_id", F.get(F.lit(labels), "topic_id").alias("top_terms"), "share", "mentions")
-    )
+    top_terms = F.get(F.lit(_labels(terms, mixes, topics)), "topic_id").alias("top_terms")
+    per_topic = mixes.select(*_DOCUMENT, "mentions", F.posexplode("shares").alias("topic_id", "share"))
+    return per_topic.select(*_DOCUMENT, "topic_id", top_terms, "share", "mentions")

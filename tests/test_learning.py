@@ -189,28 +189,55 @@ def test_anomalies_catch_bad_bars_that_pass_the_rules(spark):
     )
 
 
+def test_a_tickers_own_range_takes_over_gradually(spark):
+    dates = days_from("2025-08-01", 70)
+    wild = [row for seed in range(6) for row in random_walk(f"W{seed}", dates, seed, swing=0.06).values()]
+    calm = [bar(f"C{count:02d}", date) for count in (0, 5, 19, 20, 50) for date in dates[55 - count : 55]]
+    probes = [bar(f"C{count:02d}", "2025-12-01", open=9.0) for count in (0, 5, 19, 20, 50)]
+    scored = anomalies.score_bars(summary_of(spark, [*wild, *calm, *probes]), CUTOFF)
+    scores = [row.score for row in scored.where("ticker < 'W'").orderBy("ticker").collect()]
+    assert scores[1:] == sorted(scores[1:]) and scores[3] < 1.1 * scores[2] and scores[4] > 3 * scores[0]
+
+
+THEMES = {
+    "BANK": ["loan", "deposit", "mortgage", "interest", "branch"],
+    "CHIP": ["wafer", "server", "sensor", "memory", "foundry"],
+    "FARM": ["wheat", "harvest", "tractor", "drought", "seed"],
+    "RAIL": ["freight", "track", "wagon", "signal", "depot"],
+}
+
+
+def themed_mix(spark, rows):
+    """The topic mix of ``rows``, in which every ticker of ``THEMES`` must have its theme as a main topic."""
+    mix = topics.monthly_topic_mix(silver.articles(frame(spark, "raw_news_articles", rows)), topics=8).toPandas()
+    assert np.allclose(mix.groupby(["ticker", "month"], dropna=False).share.sum(), 1)
+    main = mix[mix.ticker.isin(THEMES)].dropna().sort_values("share").groupby("ticker").last()
+    assert set(main.index) == set(THEMES) and main.topic_id.is_unique
+    assert all(set(row.top_terms.split(", ")) == set(THEMES[ticker]) for ticker, row in main.iterrows())
+    return mix
+
+
 def test_topics_recover_planted_themes_and_ignore_company_names(spark):
     rng = random.Random(1)
-    themes = {
-        "BANK": ["loan", "deposit", "mortgage", "interest", "branch"],
-        "CHIP": ["wafer", "server", "sensor", "memory", "foundry"],
-        "FARM": ["wheat", "harvest", "tractor", "drought", "seed"],
-        "RAIL": ["freight", "track", "wagon", "signal", "depot"],
-    }
     rows = [
-        article(ticker, str(number), f"Alder {rng.choice(terms)}", description="the " + " ".join(rng.sample(terms, 4)))
-        for ticker, terms in themes.items()
-        for number in range(60)
+        article(ticker, str(n), f"{ticker}corp {rng.choice(terms)} the", description=" ".join(rng.sample(terms, 4)))
+        for ticker, terms in THEMES.items()
+        for n in range(60)
     ]
-    rows += [article("BANK", "undated", "loan", None, description=None), article("MUTE", title="?!", description=None)]
-    mix = topics.monthly_topic_mix(silver.articles(frame(spark, "raw_news_articles", rows)), topics=8).toPandas()
-    assert np.allclose(mix.groupby(["ticker", "month"], dropna=False).share.sum(), 1)
-    theme_words = [set(f"{row[2]} {row[3]}".split()) & set(themes.get(row[0], ())) for row in rows]
-    assert mix.mentions[mix.topic_id == 0].sum() == sum(map(len, theme_words))
-    main = mix.dropna().sort_values("share").groupby("ticker").last()
-    assert set(main.index) == set(themes) and main.topic_id.is_unique
-    assert all(row.top_terms.split(", ")[0] in themes[ticker] for ticker, row in main.iterrows())
-    assert not mix.top_terms.str.contains("alder|the").any()
+    mix = themed_mix(spark, [*rows, article("BANK", "undated", "loan", None), article("MUTE", title="?!")])
+    assert mix.mentions[mix.topic_id == 0].sum() == 1 + sum(len(set(f"{row[2]} {row[3]}".split())) for row in rows)
+    assert len(mix) == 6 * 8 and (mix.share[mix.ticker == "MUTE"] == 1 / 8).all()
+    assert not mix.top_terms.str.contains("corp|the").any()
+
+
+def test_topics_are_found_in_title_case_headlines_among_very_many_terms(spark):
+    rng = random.Random(2)
+    rows = [
+        article(ticker, str(n), " ".join([*rng.sample(terms, 3), *(f"{ticker}{n}x{k}" for k in range(100))]).title())
+        for ticker, terms in THEMES.items()
+        for n in range(60)
+    ]
+    assert (themed_mix(spark, rows).mentions == 60 * 103).all()
 
 
 @pytest.mark.parametrize("name", ["bar_anomaly_scores", "news_topics"])
