@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketstrata.functions.epochs import day_of_micros
 from marketstrata.functions.statistics import quantiles
 from marketstrata.operators.ranking import rank_descending
+from marketstrata.sources.scratch import stash
 
 DELAY_QUANTILES = {"p50_micros": 0.5, "p90_micros": 0.9, "p99_micros": 0.99}
 ROLLING_DAYS = 30
@@ -111,12 +112,20 @@ def rolling_publishers(articles: DataFrame) -> DataFrame:
 
 
 def load_delays(raw_news: DataFrame) -> DataFrame:
-    """Estimated quantiles of the time from publication to first load, by the month of that load."""
+    """Estimated quantiles of the time from publication to first load, by the month of that load.
+
+    Each is the delay of a real article. One beyond 64 bits ranks as the least or greatest such number.
+    """
     items = (
         raw_news.where(F.col("url").isNotNull() & F.col("published_at").isNotNull())
         .groupBy("ticker", "url")
         .agg(F.min("ingested_at").alias("loaded"), F.min("published_at").alias("published"))
     )
-    return items.groupBy(F.trunc(day_of_micros(F.col("loaded")), "month").alias("month")).agg(
-        F.count("*").alias("items"), *quantiles(F.try_subtract("loaded", "published"), DELAY_QUANTILES)
-    )
+    at_limit = F.when(F.col("loaded") > F.col("published"), 2**63 - 1).otherwise(-(2**63))
+    delay = F.coalesce(F.try_subtract("loaded", "published"), at_limit).alias("delay")
+    delays = stash(items.select(F.trunc(day_of_micros(F.col("loaded")), "month").alias("month"), delay), "delays")
+    # The sketch works in doubles, which cannot tell huge delays from their neighbours. It has a row per month.
+    rounded = F.col("delay").cast("double")
+    estimates = F.broadcast(delays.groupBy("month").agg(*quantiles(rounded, DELAY_QUANTILES)))
+    snapped = (F.min(F.when(rounded == F.col(name), F.col("delay"))).alias(name) for name in DELAY_QUANTILES)
+    return delays.join(estimates, "month").groupBy("month").agg(F.count("*").alias("items"), *snapped)

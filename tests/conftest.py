@@ -1,8 +1,9 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
-from marketstrata.session import build_session
+from marketstrata.session import DEFAULT_SETTINGS, build_session
 from marketstrata.sources.lake import Lake
 from marketstrata.sources.tables import Version
 from tests.awkward import awkward_tables
@@ -28,6 +29,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session with Spark's own SQL settings instead of the library's."""
+    session = spark.newSession()
+    for name in filter(session.conf.isModifiable, DEFAULT_SETTINGS):
+        session.conf.unset(name)
+    yield session
+    # Making a session also makes it the active one.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
