@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketstrata.functions.epochs import MICROS_PER_HOUR, day_of_micros, day_of_millis, utc_time
 from marketstrata.ingest.ledger import FEEDS
 from marketstrata.models import silver
+from marketstrata.operators.joins import shuffled
 from marketstrata.operators.selection import top_rows
 
 # The feeds are loaded daily, and each price load asks for this many of a ticker's latest bars.
@@ -76,7 +77,7 @@ def freshness(universe: DataFrame, raw_prices: DataFrame, raw_news: DataFrame) -
         last_loads("news", raw_news, day_of_micros(F.max("published_at")))
     )
     expected = universe.select("ticker", F.explode(F.lit(list(FEEDS))).alias("feed"))
-    return expected.join(loads, ["ticker", "feed"], "left").select(
+    return expected.join(shuffled(loads), ["ticker", "feed"], "left").select(
         "ticker",
         "feed",
         utc_time(F.col("loaded")).alias("last_ingested_at"),

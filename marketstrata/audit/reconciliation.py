@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketstrata.models import silver
 from marketstrata.models.silver import BAR_KEY
+from marketstrata.operators.joins import shuffled
 
 
 def row_fates(raw_prices: DataFrame, raw_news: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def row_fates(raw_prices: DataFrame, raw_news: DataFrame) -> DataFrame:
     return (
         loaded.groupBy("feed", "ticker")
         .agg(F.count("*").alias("raw_rows"))
-        .join(fates.select("ticker", F.inline("feeds")), ["feed", "ticker"])
+        .join(shuffled(fates.select("ticker", F.inline("feeds"))), ["feed", "ticker"])
         .select(
             "feed",
             "ticker",

@@ -5,25 +5,27 @@ import datetime as dt
 import logging
 import os
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.catalog import all_queries
 from marketstrata.incremental.refresh import DERIVED_FROM, apply_batch
+from marketstrata.ingest import failures
 from marketstrata.ingest.loads import EmptyLoad, load_news, load_prices
 from marketstrata.models.store import SUMMARY
 from marketstrata.models.views import read_model
 from marketstrata.plans.build import build_models
 from marketstrata.plans.compaction import compact
 from marketstrata.plans.daily import run_daily, run_daily_incrementally
+from marketstrata.plans.rollback import Period, roll_back
 from marketstrata.quality.gate import QualityError, validate
-from marketstrata.quality.structure import STRUCTURES, report_tests, run_model_tests
-from marketstrata.serving import pages
+from marketstrata.quality.structure import FAILURES_TABLE, STRUCTURES, offending_rows, report_tests, run_model_tests
+from marketstrata.serving import dashboard, pages
 from marketstrata.session import build_session, local_rows
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import LAYERS, Lake
@@ -41,7 +43,7 @@ FOLDERS = {
     "output": "folder to write to; it must not hold the result yet",
 }
 STREAMS = {
-    "ingest-prices": jobs.ingest_prices,
+    "ingest-prices": lambda inbox, lake: jobs.ingest_prices(inbox, lake, _access_key()),
     "ingest-news": lambda inbox, lake: jobs.ingest_news(inbox, lake, _access_key()),
     "models": lambda inbox, lake: jobs.maintain_models(inbox, lake, LAYERS["raw"], DERIVED_FROM.keys()),
     "coverage": jobs.track_coverage,
@@ -59,14 +61,23 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     return reader(spark, args.input, args.run_date, args.files_per_batch)
 
 
+def _print_lines(lines: Iterable[str]) -> None:
+    for line in lines:
+        print(line)
+
+
+def _print_rows(rows: DataFrame) -> None:
+    """Print JSON lines, fetched a partition at a time."""
+    as_json = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    _print_lines(line for (line,) in as_json.toLocalIterator())
+
+
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load both feeds, update the models, and run both layers of checks."""
     inputs, lake = _inputs(spark, args), Lake(spark, args.lake)
-    if args.mode == "incremental":
-        report = run_daily_incrementally(inputs, lake, _access_key())
-    else:
-        report = run_daily(inputs, lake, _access_key(), gated=args.mode == "gated")
-    print(report)
+    run = run_daily_incrementally if args.mode == "incremental" else run_daily
+    report = run(inputs, lake, _access_key(), gated=args.gated or args.mode == "gated")
+    _print_lines(report.lines())
     if not report.ok:
         raise QualityError("The daily run failed its checks.")
 
@@ -74,13 +85,27 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append landed price files to the raw table."""
     inputs = _inputs(spark, args)
-    print(load_prices(Lake(spark, args.lake).with_history(inputs), inputs.read("price_fetches")))
+    lake = Lake(spark, args.lake).with_history(inputs)
+    _print_lines(load_prices(lake, inputs.read("price_fetches"), _access_key(), args.allow_empty).lines())
 
 
 def _load_news(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append landed news responses to the raw table."""
     inputs = _inputs(spark, args)
-    print(load_news(Lake(spark, args.lake).with_history(inputs), inputs.read("news_responses"), _access_key()))
+    lake = Lake(spark, args.lake).with_history(inputs)
+    _print_lines(load_news(lake, inputs.read("news_responses"), _access_key(), args.allow_empty).lines())
+
+
+def _load_failures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List every ticker that a request failed for, with the reason."""
+    failed = failures.failed_requests(Lake(spark, args.lake))
+    _print_lines(failures.report_lines(failed.where(F.col("run_date") == args.run_date) if args.run_date else failed))
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the rows loaded in a period to quarantine, and repair the gold tables."""
+    for table, count in roll_back(Lake(spark, args.lake), Period(args.start, args.end)).items():
+        print(f"{table}: {count} rows withdrawn")
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,6 +122,16 @@ def _test_models(spark: SparkSession, args: argparse.Namespace) -> None:
         raise QualityError("A model test failed.")
 
 
+def _test_failures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store and list the rows of a built lake that fail a structural test."""
+    lake = Lake(spark, args.lake)
+    models = {name: read_model(lake, name) for name in STRUCTURES}
+    stored = lake.table(FAILURES_TABLE).overwrite(offending_rows(models, _inputs(spark, args).read("ticker_universe")))
+    _print_rows(stored.orderBy("model", "test", "column_name", "ticker", "date"))
+    if not stored.isEmpty():
+        raise QualityError("A model test failed.")
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the stored daily summary against the quality rules."""
     verdict = validate(Lake(spark, args.lake).read(SUMMARY))
@@ -105,14 +140,20 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print one ticker's page as JSON lines."""
-    page = pages.PAGES[args.page].read(Lake(spark, args.lake), args.ticker, args.upper_case)
-    for (line,) in page.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
-        print(line)
+    """Print one ticker's page, or a part of the dashboard, as JSON lines."""
+    lake = Lake(spark, args.lake)
+    if args.page in pages.PAGES:
+        _print_rows(pages.PAGES[args.page].read(lake, args.ticker, args.upper_case))
+        return
+    table = "ticker_universe"
+    universe = _inputs(spark, args).read(table) if args.input else local_rows(spark, [], SCHEMAS[table])
+    rows = dashboard.PARTS[args.page](dashboard.Dashboard(lake, universe, args.ticker))
+    order = (column for column in ("ticker", "section", "position") if column in rows.columns)
+    _print_rows(pages.with_names(rows.orderBy(*order), args.upper_case))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL query over the lake's models, and write its result as Parquet."""
+    """Run a SQL query over the lake's models and quarantine tables, and write its result as Parquet."""
     result = pages.read_sql(Lake(spark, args.lake), args.query, dict(args.bind), args.upper_case)
     result.write.mode("errorifexists").parquet(args.output)
 
@@ -163,6 +204,7 @@ class Command:
 _NAMED_VALUES = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
 _LANDED_FILES = {"--landed-files": {"action": "store_true", "help": "the input folder holds CSV and JSON files"}}
 _LOAD_OPTIONS = {"--run-date": {"type": dt.date.fromisoformat, "help": "load only this run's answers"}, **_LANDED_FILES}
+_ALLOW_EMPTY = {"--allow-empty": {"action": "store_true", "help": "store the failures even if no answer has a row"}}
 _UPPER_CASE = {"--upper-case": {"action": "store_true", "help": "give column names in upper case"}}
 _MODE_HELP = "rebuild gold (the default), rebuild it but publish only if all checks pass, or rewrite changed months"
 
@@ -170,17 +212,39 @@ COMMANDS = {
     "daily-run": Command(
         _daily_run,
         ("input", "lake"),
-        {"--mode": {"choices": ("rebuild", "gated", "incremental"), "help": _MODE_HELP}, **_LOAD_OPTIONS},
+        {
+            "--mode": {"choices": ("rebuild", "gated", "incremental"), "help": _MODE_HELP},
+            "--gated": {"action": "store_true", "help": "in any mode, publish only if all checks pass"},
+            **_LOAD_OPTIONS,
+        },
+    ),
+    "load-prices": Command(_load_prices, ("input", "lake"), _LOAD_OPTIONS | _ALLOW_EMPTY),
+    "load-news": Command(_load_news, ("input", "lake"), _LOAD_OPTIONS | _ALLOW_EMPTY),
+    "load-failures": Command(
+        _load_failures, ("lake",), {"--run-date": {"type": dt.date.fromisoformat, "help": "only this run's"}}
+    ),
+    "rollback": Command(
+        _rollback,
+        ("lake",),
+        {
+            "start": {"type": dt.date.fromisoformat, "help": "the first UTC day whose loads are withdrawn"},
+            "end": {"type": dt.date.fromisoformat, "help": "the first later day whose loads stay"},
+        },
     ),
-    "load-prices": Command(_load_prices, ("input", "lake"), _LOAD_OPTIONS),
-    "load-news": Command(_load_news, ("input", "lake"), _LOAD_OPTIONS),
     "build": Command(_build, ("lake",)),
     "test-models": Command(_test_models, ("input", "lake"), _LANDED_FILES),
+    "test-failures": Command(_test_failures, ("input", "lake"), _LANDED_FILES),
     "validate": Command(_validate, ("lake",)),
     "serve": Command(
         _serve,
         ("lake",),
-        {"page": {"choices": pages.PAGES}, "--ticker": {"help": "by default the first that has bars"}, **_UPPER_CASE},
+        {
+            "page": {"choices": [*pages.PAGES, *dashboard.PARTS]},
+            "--ticker": {"help": "by default the first that has bars for a page, and all for the dashboard"},
+            "--input": {"help": "folder with the tracked tickers, which are listed while the lake has no bars"},
+            **_LANDED_FILES,
+            **_UPPER_CASE,
+        },
     ),
     "sql": Command(
         _sql,

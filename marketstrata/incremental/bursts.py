@@ -6,17 +6,19 @@ articles in a cell belong to one run, so runs are found among cells, four per ti
 however many articles there are, and a late article re-opens only the runs next to its cell.
 """
 
+import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, floor_div, utc_time
-from marketstrata.operators.joins import join_on_key, shuffled
+from marketstrata.operators.joins import broadcast_if_small, join_on_key, measure_bytes, shuffled
 from marketstrata.session import concurrently
 from marketstrata.sources.lake import Lake
 from marketstrata.sources.scratch import materialize
-from marketstrata.sources.tables import Version, months_in
+from marketstrata.sources.tables import Version, month_number, months_in
 
 # A run ends after a longer pause than this, which must divide a day.
 MAX_PAUSE_MICROS = 6 * MICROS_PER_HOUR
@@ -35,6 +37,11 @@ def _cell(micros: Column) -> Column:
     return floor_div(micros, MAX_PAUSE_MICROS)
 
 
+def _day(cell: Column | None = None) -> Column:
+    """The day of a cell, by default of each row's."""
+    return F.date_from_unix_date(floor_div(F.col("cell") if cell is None else cell, _CELLS_PER_DAY).cast("int"))
+
+
 def sightings(raw_news: DataFrame) -> DataFrame:
     """The ticker, url, publication stamp and cell of every raw row that has them, whatever its version."""
     return raw_news.select("ticker", "url", "published_at", _cell(F.col("published_at")).alias("cell")).dropna()
@@ -65,35 +72,51 @@ def bursts(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("articles") >= BURST_MIN_ARTICLES)
 
 
-def _cells_to_redo(runs: DataFrame, seen: DataFrame) -> DataFrame:
-    """The cells of new sightings, and every cell of the stored runs that they could extend or join."""
-    new = seen.select(*_CELL).distinct()
-    first, last = F.col("first_cell"), F.col("last_cell")
-    reached = (
-        runs.withColumns({f"{end}_cell": _cell(epoch_micros(F.col(f"{end}_published"))) for end in ("first", "last")})
-        .withColumn("cell", F.explode(F.sequence(first - 1, last + 1)))
-        .join(shuffled(new), _CELL, "left_semi")
-        .select("ticker", first, last)
-        .distinct()
-    )
-    return reached.select("ticker", F.explode(F.sequence(first, last)).alias("cell")).unionByName(new).distinct()
+def _runs_in_reach(runs: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored runs that sightings in the ``new`` cells could extend or join."""
+    spans = new.groupBy("ticker").agg(F.min("cell").alias("from_cell"), F.max("cell").alias("to_cell"))
+    first, last = (_cell(epoch_micros(F.col(f"{end}_published"))) for end in ("first", "last"))
+    low, high = F.greatest(first - 1, "from_cell"), F.least(last + 1, "to_cell")
+    nearby = runs.join(broadcast_if_small(spans, measure_bytes(spans)), "ticker").where(low <= high)
+    cells = nearby.withColumn("cell", F.explode(F.sequence(low, high)))
+    return cells.join(shuffled(new), _CELL, "left_semi").select(runs.columns).distinct()
+
+
+def _redo_runs(stored: Version, all_seen: Callable[[set[str]], DataFrame], seen: DataFrame) -> Version:
+    """Runs are filed by the month they end in, so those that ended before the batch begins are not read.
+
+    The runs in reach are counted anew from the sightings of their own tickers and cells.
+    """
+    new, end = materialize(seen.select(*_CELL).distinct()), F.col("last_published")
+    earliest = min(map(month_number, months_in(new, _day(F.col("cell") - 1))), default=math.inf)
+    still_open = stored.read([month for month in stored.slices if month_number(month) >= earliest], _RUNS_SCHEMA)
+    reached = materialize(_runs_in_reach(still_open, new))
+    own_cells = F.sequence(*(_cell(epoch_micros(F.col(f"{side}_published"))) for side in ("first", "last")))
+    redo = reached.select("ticker", F.explode(own_cells).alias("cell")).union(new)
+
+    since = redo.groupBy("ticker").agg(F.min("cell").alias("since"))
+    months, since_bytes = concurrently(seen.sparkSession, lambda: months_in(redo, _day()), lambda: measure_bytes(since))
+    recent = all_seen(months).join(broadcast_if_small(since, since_bytes), "ticker").where("cell >= since")
+    redone = materialize(coverage_runs(join_on_key(recent.drop("since"), shuffled(redo), _CELL, "left_semi")))
+    months = months_in(reached.select(end).union(redone.select(end)), end)
+    kept = stored.read(months, _RUNS_SCHEMA).join(shuffled(reached), ["ticker", "first_published"], "left_anti")
+    return stored.replace_months(months, kept.unionByName(redone), end)
 
 
 def update_runs(lake: Lake, raw_news: DataFrame) -> None:
-    """Add a batch of raw articles to the lake's stored runs. Repeating a batch changes nothing."""
-    seen, start = sightings(raw_news), F.col("first_published")
-    day = F.date_from_unix_date(floor_div(F.col("cell"), _CELLS_PER_DAY).cast("int"))
-    stored_seen, stored_runs = lake.table(SIGHTINGS).current(), lake.table(RUNS).current()
-    redo = materialize(_cells_to_redo(stored_runs.read(if_new=_RUNS_SCHEMA), seen))
-    months = months_in(redo, day)
-    all_seen = stored_seen.read(months, seen.schema).unionByName(seen)
-
-    def draft_runs() -> Version:
-        kept = stored_runs.read(months, _RUNS_SCHEMA).withColumn("cell", _cell(epoch_micros(start)))
-        kept = kept.join(shuffled(redo), _CELL, "left_anti").drop("cell")
-        redone = coverage_runs(join_on_key(all_seen, shuffled(redo), _CELL, "left_semi"))
-        return stored_runs.replace_months(months, kept.unionByName(redone), start)
-
-    draft_seen = partial(stored_seen.replace_months, months, all_seen.distinct(), day)
+    """Add a batch of raw articles to the lake's stored runs. Repeating a batch changes nothing.
+
+    Sightings are rewritten only in the batch's own months, and runs only where one of its runs ends.
+    """
+    seen, stored_seen = sightings(raw_news), lake.table(SIGHTINGS).current()
+
+    def all_seen(months: set[str]) -> DataFrame:
+        return stored_seen.read(months, seen.schema).unionByName(seen)
+
+    def draft_seen() -> Version:
+        months = months_in(seen, _day())
+        return stored_seen.replace_months(months, all_seen(months).distinct(), _day())
+
+    draft_runs = partial(_redo_runs, lake.table(RUNS).current(), all_seen, seen)
     for draft in concurrently(lake.spark, draft_seen, draft_runs):
         draft.publish()

@@ -4,58 +4,93 @@ A stored table holds the newest version of every key it has seen. A bad or retra
 in it as a tombstone: readers do not see it, and it keeps a late older version from coming back.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.models import bronze, silver
 from marketstrata.models.silver import ARTICLE_KEY, ARTICLE_PRECEDENCE, BAR_KEY, BAR_PRECEDENCE
-from marketstrata.models.store import STORED_ARTICLES, STORED_BARS, stored_bars
-from marketstrata.operators.joins import broadcast_if_small, join_on_key, measure_bytes
+from marketstrata.models.store import ARTICLE_KEYS, STORED_ARTICLES, STORED_BARS, stored_bars
+from marketstrata.operators.joins import rows_with_hashes
 from marketstrata.operators.selection import greatest_rows, rows_with_keys, top_rows
+from marketstrata.session import concurrently
 from marketstrata.sources.lake import Lake
-from marketstrata.sources.tables import Version, in_time_order, months_in
+from marketstrata.sources.tables import Version, month_number, months_in
 
 # Enough for 30 bars of a ticker that trades normally.
 _RECENT_MONTHS = 3
 
+# Takes withdrawn versions out of the stored and the new ones, before the newest is chosen.
+Screen = Callable[[DataFrame], DataFrame]
+
+
+def all_versions(versions: DataFrame) -> DataFrame:
+    return versions
+
 
 @dataclass(frozen=True)
 class Merge:
-    """A silver table with a ``batch`` merged in, as an unpublished ``draft``, and the ``months`` affected."""
+    """A silver table with a ``batch`` merged in, as an unpublished ``draft``, and the ``months`` affected.
+
+    The drafts of its ``lookups`` must be published before it.
+    """
 
     batch: DataFrame
     draft: Version
     months: set[str]
+    lookups: Sequence[Version] = ()
 
     def as_if_all_new(self) -> "Merge":
         """The same draft, with every stored row counted as part of the batch."""
-        return Merge(self.draft.read(), self.draft, set(self.draft.slices))
+        return replace(self, batch=self.draft.read(), months=set(self.draft.slices))
 
 
-def merge_prices(lake: Lake, raw_prices: DataFrame) -> Merge:
+def merge_prices(lake: Lake, raw_prices: DataFrame, screen: Screen = all_versions) -> Merge:
     """A bar's key fixes its month, so only the months in the batch are read and rewritten."""
     stored = lake.table(STORED_BARS).current()
     batch, day = silver.finite_prices(bronze.decoded_prices(raw_prices)), F.col("date")
     months = months_in(batch, day)
-    merged = greatest_rows(batch.unionByName(stored.read(months, batch.schema)), BAR_KEY, BAR_PRECEDENCE)
+    merged = greatest_rows(screen(batch.unionByName(stored.read(months, batch.schema))), BAR_KEY, BAR_PRECEDENCE)
     return Merge(batch, stored.replace_months(months, merged, day), months)
 
 
-def merge_news(lake: Lake, raw_news: DataFrame) -> Merge:
-    """An edit can move an article to another month, so the stored keys are searched for the old one."""
-    stored = lake.table(STORED_ARTICLES).current()
-    batch, day = bronze.decoded_articles(raw_news), F.col("published_at")
-    days = batch.select(day)
-    if stored.slices:
-        keys = batch.select(*ARTICLE_KEY)
-        keys = broadcast_if_small(keys.distinct(), measure_bytes(keys))
-        days = days.union(join_on_key(stored.read(), keys, ARTICLE_KEY, "left_semi").select(day))
-    months = months_in(days, day)
-    merged = greatest_rows(batch.unionByName(stored.read(months, batch.schema)), ARTICLE_KEY, ARTICLE_PRECEDENCE)
-    return Merge(batch, stored.replace_months(months, merged, day), months)
+def _key_months(articles: DataFrame) -> DataFrame:
+    month = F.trunc(F.col("published_at").cast("date"), "month")
+    return articles.select(F.xxhash64(*ARTICLE_KEY).alias("key_hash"), month.alias("month"))
+
+
+def stored_key_months(index: Version, keys: DataFrame) -> DataFrame:
+    """The entries of the key table for these ``key_hash`` values, from just the buckets that they fall in."""
+    buckets = [number for (number,) in keys.select(index.buckets.of()).distinct().collect()]
+    return rows_with_hashes(index.read_buckets(buckets), keys, "key_hash")
+
+
+def merge_news(lake: Lake, raw_news: DataFrame, screen: Screen = all_versions) -> Merge:
+    """An edit can move an article to another month, so a narrow table tells where each key has been.
+
+    That table only ever gains entries. A stale one, or a hash that two keys share, costs a month
+    that is rewritten needlessly, and never a wrong row.
+    """
+    stored, index = lake.table(STORED_ARTICLES).current(), lake.table(ARTICLE_KEYS).current()
+    batch, month = bronze.decoded_articles(raw_news), F.col("month")
+    if stored.slices and not index.slices:
+        index = index.replace_months(stored.slices, _key_months(stored.read()), month).publish()
+    keys = _key_months(batch)
+    own_months = months_in(keys, month)
+
+    def merge() -> Merge:
+        months = own_months | (months_in(stored_key_months(index, keys), month) if index.slices else set())
+        versions = screen(batch.unionByName(stored.read(months, batch.schema)))
+        merged = greatest_rows(versions, ARTICLE_KEY, ARTICLE_PRECEDENCE)
+        return Merge(batch, stored.replace_months(months, merged, F.col("published_at")), months)
+
+    def extend_index() -> Version:
+        return index.replace_months(own_months, index.read(own_months, keys.schema).union(keys).distinct(), month)
+
+    merged, extended = concurrently(lake.spark, merge, extend_index)
+    return replace(merged, lookups=[extended])
 
 
 def last_stored_bars(version: Version, months: Collection[str], tickers: DataFrame, count: int) -> DataFrame:
@@ -64,13 +99,36 @@ def last_stored_bars(version: Version, months: Collection[str], tickers: DataFra
     The latest months nearly always suffice. Older ones are searched only for the tickers that
     come up short there, such as new listings and halted stocks.
     """
-    months = in_time_order(months)
+    months = sorted(months, key=month_number)
     older, recent = months[:-_RECENT_MONTHS], months[-_RECENT_MONTHS:]
     in_recent = stored_bars(version, recent)
     bars = in_recent.join(tickers, "ticker", "left_semi")
     if older:
-        tally = tickers.selectExpr("ticker", "true AS wanted").union(in_recent.selectExpr("ticker", "false"))
-        is_short = F.bool_or("wanted") & (F.count_if(~F.col("wanted")) < count)
-        short = tally.groupBy("ticker").agg(is_short.alias("is_short")).where("is_short").select("ticker")
-        bars = bars.unionByName(rows_with_keys(stored_bars(version, older), short))
+        bars = bars.unionByName(rows_with_keys(stored_bars(version, older), _short_of(count, tickers, in_recent)))
     return top_rows(bars, ["ticker"], [F.desc("date")], count).drop("position")
+
+
+def _short_of(count: int, tickers: DataFrame, bars: DataFrame) -> DataFrame:
+    """Those of ``tickers`` that have fewer than ``count`` of ``bars``."""
+    tally = tickers.selectExpr("ticker", "true AS wanted").union(bars.selectExpr("ticker", "false"))
+    is_short = F.bool_or("wanted") & (F.count_if(~F.col("wanted")) < count)
+    return tally.groupBy("ticker").agg(is_short.alias("is_short")).where("is_short").select("ticker")
+
+
+def bars_beyond(version: Version, edges: DataFrame, direction: int, count: int) -> DataFrame:
+    """The ``count`` bars of each ticker that are next to its ``edge`` day: before it for -1, after it for 1.
+
+    They are sought in the months around each edge, and further away only for tickers that come up short.
+    """
+    edge_months = [month_number(month) for month in months_in(edges, F.col("edge"))]
+    steps = {month: [direction * (month_number(month) - edge) for edge in edge_months] for month in version.slices}
+    near = [month for month in steps if any(0 <= step < _RECENT_MONTHS for step in steps[month])]
+    far = [month for month in steps if any(step >= _RECENT_MONTHS for step in steps[month])]
+
+    days_away = direction * F.datediff("date", "edge")
+    is_near = direction * F.expr("12 * (year(date) - year(edge)) + month(date) - month(edge)") < _RECENT_MONTHS
+    bars = stored_bars(version, near).join(edges, "ticker").where((days_away > 0) & is_near)
+    if far:
+        further = rows_with_keys(stored_bars(version, far), _short_of(count, edges, bars))
+        bars = bars.unionByName(further.join(edges, "ticker").where(~is_near))
+    return top_rows(bars, ["ticker"], [days_away], count).drop("position", "edge")

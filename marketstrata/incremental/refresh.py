@@ -1,13 +1,21 @@
 """Bringing stored gold tables up to date with a batch of raw rows."""
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.incremental.merges import Merge, last_stored_bars, merge_news, merge_prices
+from marketstrata.incremental.merges import (
+    Merge,
+    Screen,
+    all_versions,
+    bars_beyond,
+    last_stored_bars,
+    merge_news,
+    merge_prices,
+)
 from marketstrata.models import gold
 from marketstrata.models.silver import BAR_KEY
 from marketstrata.models.store import (
@@ -19,10 +27,11 @@ from marketstrata.models.store import (
     stored_bars,
 )
 from marketstrata.operators.changes import apply_changes, changed_rows
+from marketstrata.operators.joins import broadcast_if_small, measure_bytes
 from marketstrata.session import concurrently, local_rows
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.scratch import materialize
-from marketstrata.sources.tables import Version, in_time_order, months_in
+from marketstrata.sources.tables import Version, month_number, months_in
 
 
 def _summary(stored: Version, prices: Merge, news: Merge) -> Version:
@@ -35,23 +44,47 @@ def _news_volume(stored: Version, news: Merge) -> Version:
     return stored.replace_months(news.months, gold.news_volume(stored_articles(news.draft, news.months)), F.col("date"))
 
 
-def _performance(stored: Version, prices: Merge) -> Version:
-    """A bar reaches the 29 rows after it, however far away they are.
+def recomputed_performance(prices: Merge) -> tuple[DataFrame, DataFrame]:
+    """The rolling metrics that a batch can change, and each ticker's ``first`` and ``last`` day that they cover.
 
-    So the batch's tickers are recomputed from its first month on, led in by their 29 bars before
-    that month. Only the months in which a row really changed are rewritten.
+    A bar reaches the 29 rows after it, however far away they are. So each ticker is recomputed from
+    its first bar in the batch to 29 bars after its last, led in by its 29 bars before.
     """
+    bars, reach = prices.draft, gold.LONG_FRAME - 1
+    spans = materialize(prices.batch.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last")))
+    per_ticker = partial(broadcast_if_small, measured_bytes=measure_bytes(spans))
+    firsts, lasts = (per_ticker(spans.select("ticker", F.col(end).alias("edge"))) for end in ("first", "last"))
+    before, after, months = concurrently(
+        spans.sparkSession,
+        lambda: bars_beyond(bars, firsts, -1, reach),
+        lambda: materialize(bars_beyond(bars, lasts, 1, reach)),
+        lambda: _months_covered(bars, spans),
+    )
+    reached = _within(stored_bars(bars, months), per_ticker(spans)).unionByName(after)
+    led_in = reached.withColumn("leads_in", F.lit(False)).unionByName(before.withColumn("leads_in", F.lit(True)))
+    fresh = gold.ticker_performance(led_in, "leads_in").where("NOT leads_in").drop("leads_in")
+    extended = spans.union(after.select("ticker", "date", "date")).groupBy("ticker")
+    return fresh, per_ticker(extended.agg(F.min("first").alias("first"), F.max("last").alias("last")))
+
+
+def _months_covered(version: Version, spans: DataFrame) -> set[str]:
+    """The months of a table that overlap any of the ``first`` to ``last`` ranges."""
+    ranges = spans.selectExpr(*(f"12 * year({end}) + month({end})" for end in ("first", "last"))).distinct().collect()
+    return {month for month in version.slices if any(first <= month_number(month) <= last for first, last in ranges)}
+
+
+def _within(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    return rows.join(spans, "ticker").where("date BETWEEN first AND last").drop("first", "last")
+
+
+def _performance(stored: Version, prices: Merge) -> Version:
+    """Only the months in which a row really changed are rewritten."""
     day, bars = F.col("date"), prices.draft
     if not stored.slices:
         return stored.replace_months(bars.slices, gold.ticker_performance(stored_bars(bars)), day)
 
-    tickers = materialize(prices.batch.select("ticker").distinct())
-    earlier = set(takewhile(lambda month: month not in prices.months, in_time_order(bars.slices)))
-    onward = bars.slices.keys() - earlier
-    lead_in = last_stored_bars(bars, earlier, tickers, gold.LONG_FRAME - 1).withColumn("leads_in", F.lit(True))
-    reached = stored_bars(bars, onward).join(tickers, "ticker", "left_semi").withColumn("leads_in", F.lit(False))
-    fresh = gold.ticker_performance(reached.unionByName(lead_in), "leads_in").where("NOT leads_in").drop("leads_in")
-    stale = stored.read(onward).join(tickers, "ticker", "left_semi")
+    fresh, spans = recomputed_performance(prices)
+    stale = _within(stored.read(_months_covered(stored, spans)), spans)
     changes = materialize(changed_rows(stale, fresh, BAR_KEY, gold.PERFORMANCE_VALUES))
     months = months_in(changes, day)
     return stored.replace_months(months, apply_changes(stored.read(months), changes, BAR_KEY), day)
@@ -79,46 +112,67 @@ DERIVED_FROM = {
 }
 
 
-def apply_batch(
-    lake: Lake, batch: Mapping[str, DataFrame], gold_tables: Collection[str] = (), start_over: bool = False
-) -> None:
-    """Merge new rows of the named raw tables into stored silver, and refresh ``gold_tables``.
+@dataclass(frozen=True)
+class Update:
+    """Drafts of ``gold`` tables by name, and the silver ``merges`` behind them by raw table."""
+
+    gold: Mapping[str, Version]
+    merges: Mapping[str, Merge]
+    progress: Sequence[Version] = ()
+
+    def publish(self) -> None:
+        """Silver follows gold. If the job dies before that, the repeated batch still finds the old
+        versions, and with them the days that a moved or retracted article must be taken out of."""
+        silver = (draft for merge in self.merges.values() for draft in (*merge.lookups, merge.draft))
+        for draft in (*self.gold.values(), *silver, *self.progress):
+            draft.publish()
+
+
+def draft_batch(
+    lake: Lake,
+    batch: Mapping[str, DataFrame],
+    gold_tables: Collection[str] = (),
+    start_over: bool = False,
+    screen: Screen = all_versions,
+) -> Update:
+    """Merge new rows of the named raw tables into stored silver, and refresh ``gold_tables``, all out of sight.
 
     ``batch`` needs an entry, possibly empty, for each raw table that those are derived from. A gold
     table is built from all of silver when it is new or with ``start_over``, and must be among
     ``gold_tables`` with every batch from then on.
-
-    Silver is published last. If the job dies before that, the repeated batch still finds the old
-    versions, and with them the days that a moved or retracted article must be taken out of.
     """
     if missing := {raw for name in gold_tables for raw in DERIVED_FROM[name]} - batch.keys():
         raise ValueError(f"The batch has no entry for {', '.join(sorted(missing))}.")
-    merging = (partial(_MERGES[raw], lake, rows) for raw, rows in batch.items())
+    merging = (partial(_MERGES[raw], lake, rows, screen) for raw, rows in batch.items())
     merges = dict(zip(batch, concurrently(lake.spark, *merging)))
 
-    def refresh(name: str) -> None:
+    def refresh(name: str) -> Version:
         stored, sources = lake.table(name).current(), [merges[raw] for raw in DERIVED_FROM[name]]
         if start_over or stored.number == 0:
             stored, sources = stored.emptied(), [merge.as_if_all_new() for merge in sources]
-        _REFRESHES[name](stored, *sources).publish()
+        return _REFRESHES[name](stored, *sources)
+
+    drafts = concurrently(lake.spark, *(partial(refresh, name) for name in gold_tables))
+    return Update(dict(zip(gold_tables, drafts)), merges)
+
 
-    concurrently(lake.spark, *(partial(refresh, name) for name in gold_tables))
-    for merge in merges.values():
-        merge.draft.publish()
+def apply_batch(lake: Lake, batch: Mapping[str, DataFrame], gold_tables: Collection[str] = ()) -> None:
+    """Publish what ``draft_batch`` makes of a batch."""
+    draft_batch(lake, batch, gold_tables).publish()
 
 
-def apply_new_loads(lake: Lake) -> None:
-    """Apply to all gold tables what was appended to the lake's raw tables since this last succeeded.
+def draft_new_loads(lake: Lake) -> Update:
+    """Apply to all gold tables what was appended to the lake's raw tables since such an update was last published.
 
-    The first call reads all raw rows, and takes over any gold tables that full builds have left.
+    The first one reads all raw rows, and takes over any gold tables that full builds have left.
     """
-    progress = lake.table("applied_loads")
-    applied = dict(progress.read().collect()) if progress.exists() else {}
+    progress = lake.table("applied_loads").current()
+    applied = dict(progress.read().collect()) if progress.slices else {}
     raw = {name: lake.table(name).current() for name in _MERGES}
     batch = {name: version.added_since(applied.get(name, 0)) for name, version in raw.items()}
-    apply_batch(lake, batch, DERIVED_FROM.keys(), start_over=not applied)
-    reached = [(name, version.number) for name, version in raw.items()]
-    progress.overwrite(local_rows(lake.spark, reached, "raw_table STRING, version INT"))
+    update = draft_batch(lake, batch, DERIVED_FROM.keys(), start_over=not applied)
+    reached = local_rows(lake.spark, [(name, raw[name].number) for name in raw], "raw_table STRING, version INT")
+    return Update(update.gold, update.merges, [progress.replace(reached)])
 
 
 def changes_between(before: Version, after: Version, key: Sequence[str], compared: Sequence[str]) -> DataFrame:

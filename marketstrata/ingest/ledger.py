@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketstrata.ingest import news, prices
 from marketstrata.ingest.search import search_phrase
+from marketstrata.operators.joins import shuffled
 from marketstrata.operators.projection import on_all_cores
 
 FEEDS = ("prices", "news")
@@ -26,7 +27,7 @@ def failed_tickers(fetches: DataFrame, responses: DataFrame, universe: DataFrame
     )
     outcomes = answers.groupBy(*_RUN, "ticker").agg(F.count("*").alias("attempts"), F.bool_or("ok").alias("ok"))
     runs = (
-        outcomes.join(universe.select("ticker", F.lit(True).alias("tracked")), "ticker", "left")
+        outcomes.join(shuffled(universe.select("ticker", F.lit(True).alias("tracked"))), "ticker", "left")
         .groupBy(*_RUN)
         .agg((F.sum(F.when(F.col("ok") & F.col("tracked"), F.col("attempts"))).isNull()).alias("all_failed"))
     )
@@ -37,7 +38,7 @@ def failed_tickers(fetches: DataFrame, responses: DataFrame, universe: DataFrame
         .join(F.broadcast(schedule), "feed")
         .select("feed", "ticker", F.inline("runs"))
     )
-    missed = expected.join(outcomes, [*_RUN, "ticker"], "left").where(~F.col("ok").eqNullSafe(True))
+    missed = expected.join(shuffled(outcomes), [*_RUN, "ticker"], "left").where(~F.col("ok").eqNullSafe(True))
     return missed.select(
         *_RUN,
         "ticker",
@@ -75,5 +76,5 @@ def never_loaded(universe: DataFrame, raw_prices: DataFrame, raw_news: DataFrame
     tracked = universe.select("ticker", "company", search_phrase(F.col("company")).alias("search_phrase"))
     for flag, raw in {"has_prices": raw_prices, "has_news": raw_news}.items():
         present = raw.select("ticker").distinct().withColumn(flag, F.lit(True))
-        tracked = tracked.join(present, "ticker", "left").fillna({flag: False})
+        tracked = tracked.join(shuffled(present), "ticker", "left").fillna({flag: False})
     return tracked.where(~(F.col("has_prices") & F.col("has_news")))

@@ -1,24 +1,41 @@
-"""Appending landed answers to a lake's raw tables.
+"""Appending landed answers to a lake's raw tables, each answer once.
 
-A load is named after the answers in it, and a table takes each name once. A retry after a crash
-therefore completes the tables that were missed and leaves the others alone.
+A ledger lists the answers that a feed has loaded, and a load takes only those that it lacks, so the
+landing folder may keep growing. The ledger is published last. A load that died before that is
+simply done again under the same name, which replaces whatever it had published.
 """
 
-import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marketstrata.functions.epochs import epoch_micros, utc_time
 from marketstrata.ingest import news, prices
-from marketstrata.session import concurrently
+from marketstrata.operators.joins import shuffled
+from marketstrata.session import cached, concurrently
+from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
+from marketstrata.sources.tables import Version
 
-logger = logging.getLogger(__name__)
+BAD_LINES = "price_lines"
 
-_TICKERS_NAMED = 20
+
+@dataclass(frozen=True)
+class Feed:
+    """A provider's answers: the column that identifies one, and the tables that they are loaded into."""
+
+    name: str
+    answer_id: str
+    raw_table: str
+    error_table: str
+    ledger: str
+
+
+PRICE_FEED = Feed("prices", "fetch_id", RAW_PRICES, "price_fetch_errors", "price_answers")
+NEWS_FEED = Feed("news", "response_id", RAW_NEWS, "news_fetch_errors", "news_answers")
 
 
 class EmptyLoad(RuntimeError):
@@ -27,77 +44,99 @@ class EmptyLoad(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did. The quarantine tables list every failure; the report names the first few."""
+    """What one load did. ``failures`` are its rows of the feed's error table."""
 
-    feed: str
+    feed: Feed
     rows_written: int
     failed_requests: int
-    failed_tickers: tuple[str, ...]
-    lines_quarantined: int = 0
+    lines_quarantined: int
+    failures: DataFrame = field(compare=False, repr=False)
 
     def __str__(self) -> str:
-        parts = [f"{self.feed}: {self.rows_written} rows written"]
+        parts = [f"{self.feed.name}: {self.rows_written} rows written"]
         if self.lines_quarantined:
-            parts.append(f"{self.lines_quarantined} lines quarantined")
+            parts.append(f"{self.lines_quarantined} lines quarantined in {BAD_LINES}")
         if self.failed_requests:
-            parts.append(f"{self.failed_requests} requests failed, among them {' '.join(self.failed_tickers)}")
+            parts.append(f"{self.failed_requests} failed requests kept in {self.feed.error_table}")
         return ", ".join(parts)
 
-
-def _load_name(landed: DataFrame) -> str:
-    """A name that depends on which answers landed, and not on their order."""
-    digest = F.sum(F.xxhash64(*landed.columns).cast("DECIMAL(28, 0)"))
-    answers, total = landed.agg(F.count("*"), digest).first()
-    return f"load-{answers}-{int(total or 0) % 2**64:016x}"
-
-
-def _append(lake: Lake, landed: DataFrame, outputs: Mapping[str, DataFrame], allow_empty: bool) -> list[DataFrame]:
-    """Append each of ``outputs``, of which the first is for the raw table, and return them as stored.
-
-    Each output reads the landed answers itself. That costs less than caching what is parsed,
-    because the quarantine outputs need only a part of the parsing.
-    """
-    raw_table, rows = next(iter(outputs.items()))
-    load, refused = concurrently(lake.spark, partial(_load_name, landed), lambda: not allow_empty and rows.isEmpty())
-    if refused:
-        raise EmptyLoad(f"No landed answer holds a row for {raw_table}.")
-    return concurrently(lake.spark, *(partial(lake.table(name).append, rows, load) for name, rows in outputs.items()))
+    def lines(self) -> Iterator[str]:
+        """The counts, and then every failed request with its reason, fetched a partition at a time."""
+        yield str(self)
+        if self.failed_requests:
+            for failure in self.failures.orderBy("ticker", "fetched_at").toLocalIterator():
+                yield f"  {failure.ticker} ({failure.run_date}, {failure.kind}): {failure.message!r}"
 
 
-def _report(feed: str, rows: DataFrame, failures: DataFrame, *quarantined: DataFrame) -> LoadReport:
-    def first_failed_tickers() -> tuple[str, ...]:
-        tickers = failures.select("ticker").distinct().orderBy("ticker").limit(_TICKERS_NAMED)
-        return tuple(ticker for (ticker,) in tickers.collect())
+def _not_yet_loaded(lake: Lake, feed: Feed, landed: DataFrame) -> DataFrame:
+    ledger = lake.table(feed.ledger)
+    if not ledger.exists():
+        return landed
+    earliest = landed.agg(F.min(epoch_micros(F.col("fetched_at")))).first()[0] or 0
+    loaded = ledger.read().where(F.col("fetched_at") >= utc_time(F.lit(earliest)))
+    return landed.join(shuffled(loaded), [feed.answer_id, "fetched_at"], "left_anti")
 
-    jobs = (rows.count, failures.count, first_failed_tickers, *(lines.count for lines in quarantined))
-    report = LoadReport(feed, *concurrently(rows.sparkSession, *jobs))
-    logger.info("%s", report)
-    return report
 
+def _append(lake: Lake, feed: Feed, answers: DataFrame, outputs: Mapping[str, DataFrame]) -> LoadReport:
+    """Write ``outputs`` and the ledger's new rows side by side, and publish them in that order."""
+    load = f"load-{lake.table(feed.ledger).current().number + 1:06d}"
+    outputs = {**outputs, feed.ledger: answers.select(feed.answer_id, "run_date", "ticker", "fetched_at")}
 
-def append_prices(lake: Lake, fetches: DataFrame, allow_empty: bool = False) -> list[DataFrame]:
-    """Store the good rows, failed requests and bad lines of ``fetches``, and return them as stored."""
-    lines = prices.parse_price_lines(fetches)
-    outputs = {
-        RAW_PRICES: prices.good_price_rows(lines),
-        "price_fetch_errors": prices.failed_price_requests(fetches),
-        "price_lines": prices.bad_price_lines(lines),
-    }
-    return _append(lake, fetches.select("fetch_id", "ticker", "fetched_at"), outputs, allow_empty)
+    def write(table: str) -> tuple[Version, int]:
+        seen = Observation()
+        draft = lake.table(table).current().add(outputs[table].observe(seen, F.count("*").alias("rows")), load)
+        return draft, seen.get["rows"]
 
+    drafts, counts = {}, {BAD_LINES: 0}
+    for table, (draft, count) in zip(outputs, concurrently(lake.spark, *(partial(write, name) for name in outputs))):
+        drafts[table], counts[table] = draft.publish(), count
+    failures = drafts[feed.error_table].read([load])
+    return LoadReport(feed, counts[feed.raw_table], counts[feed.error_table], counts[BAD_LINES], failures)
 
-def append_news(lake: Lake, responses: DataFrame, access_key: str, allow_empty: bool = False) -> list[DataFrame]:
-    """Store the articles and redacted failures of ``responses``, and return them as stored."""
-    parsed = news.parse_responses(responses)
-    outputs = {RAW_NEWS: news.article_rows(parsed), "news_fetch_errors": news.failed_news_requests(parsed, access_key)}
-    return _append(lake, responses.select("response_id", "ticker", "fetched_at"), outputs, allow_empty)
 
+def _require_rows(feed: Feed, landed: DataFrame, new: DataFrame, rows: DataFrame) -> None:
+    """Finding only answers that were loaded before is a repeated run, and no failure."""
+    if rows.isEmpty() and (landed.isEmpty() or not new.isEmpty()):
+        raise EmptyLoad(f"No new answer holds a row for {feed.raw_table}.")
 
-def load_prices(lake: Lake, fetches: DataFrame) -> LoadReport:
-    """Load price files past failed tickers and bad lines; raise ``EmptyLoad`` if no line is good."""
-    return _report("prices", *append_prices(lake, fetches))
 
+def load_prices(lake: Lake, fetches: DataFrame, access_key: str = "", allow_empty: bool = False) -> LoadReport:
+    """Load the new price files, past failed tickers and bad lines. Each file is read and parsed once.
 
-def load_news(lake: Lake, responses: DataFrame, access_key: str) -> LoadReport:
-    """Load news responses past failed requests; raise ``EmptyLoad`` if there is no article."""
-    return _report("news", *append_news(lake, responses, access_key))
+    If no line is good, ``EmptyLoad`` is raised and nothing is written, unless that is allowed.
+    """
+    with cached(_not_yet_loaded(lake, PRICE_FEED, fetches)) as new:
+        text_if_bad = F.when(F.col("reason").isNotNull(), F.col("line"))
+        with cached(prices.parse_price_lines(new).withColumn("line", text_if_bad)) as lines:
+            outputs = {
+                RAW_PRICES: prices.good_price_rows(lines),
+                BAD_LINES: prices.bad_price_lines(lines),
+                PRICE_FEED.error_table: prices.failed_price_requests(new, access_key, "fetched_at"),
+            }
+            if not allow_empty:
+                _require_rows(PRICE_FEED, fetches, new, outputs[RAW_PRICES])
+            return _append(lake, PRICE_FEED, new, outputs)
+
+
+def load_news(lake: Lake, responses: DataFrame, access_key: str, allow_empty: bool = False) -> LoadReport:
+    """Load the new news responses, past failed requests. Each is read and parsed once.
+
+    If there is no article, ``EmptyLoad`` is raised and nothing is written, unless that is allowed.
+    """
+    with cached(news.parse_responses(_not_yet_loaded(lake, NEWS_FEED, responses))) as new:
+        outputs = {
+            RAW_NEWS: news.article_rows(new),
+            NEWS_FEED.error_table: news.failed_news_requests(new, access_key, "fetched_at"),
+        }
+        if not allow_empty:
+            _require_rows(NEWS_FEED, responses, new, outputs[RAW_NEWS])
+        return _append(lake, NEWS_FEED, new, outputs)
+
+
+def load_feeds(inputs: Inputs, lake: Lake, access_key: str, allow_empty: bool = False) -> list[LoadReport]:
+    """Run both loads side by side."""
+    return concurrently(
+        lake.spark,
+        lambda: load_prices(lake, inputs.read("price_fetches"), access_key, allow_empty),
+        lambda: load_news(lake, inputs.read("news_responses"), access_key, allow_empty),
+    )

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import epoch_micros, iso_micros
+from marketstrata.ingest.redaction import redact
 from marketstrata.operators.projection import with_computed_once
-from marketstrata.session import local_rows
 
 # The declared shape of a response. VARIANT keeps an absent field apart from one that is null.
 ENVELOPE_SCHEMA = "STRUCT<status STRING, message STRING>"
@@ -13,27 +13,29 @@ ARTICLE_SCHEMA = (
     "STRUCT<source STRUCT<name VARIANT>, title VARIANT, description VARIANT, url VARIANT, publishedAt STRING>"
 )
 
-# What stands in for a publisher or an error message that a response lacks, and for the access key.
+# What stands in for a publisher or an error message that a response lacks.
 UNKNOWN_SOURCE = "Unknown"
 UNKNOWN_ERROR = "unknown"
-REDACTED = "***REDACTED***"
 
 
 def parse_responses(responses: DataFrame, article_schema: str = ARTICLE_SCHEMA) -> DataFrame:
     """One row per response, with its ``articles`` or else the ``failure`` that it met.
 
     ``failure`` is ``request`` if no answer came, ``malformed`` if the body is not one JSON object
-    and ``status`` if the provider refused. ``message`` is not yet redacted.
+    and ``status`` if the provider refused. ``message`` is not yet redacted. Of a repeated JSON key
+    the last value counts; Spark offers that only as a session setting, which is turned on here.
     """
-    # The JSON reader stops after the first value. Placed in a list, a body with anything after
-    # its object no longer reads as exactly two values.
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",null]")))
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The JSON reader stops after the first value. So the body is put in a list before a marker that
+    # it cannot contain, and anything after its object keeps the marker from coming second.
+    marker = F.hex(F.xxhash64("body"))
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',{"status":"'), marker, F.lit('"}]')))
     parsed = with_computed_once(responses, "listed", listed)
 
     envelopes = F.col("listed").try_cast(f"ARRAY<{ENVELOPE_SCHEMA}>")
     articles = F.try_variant_get("listed", "$[0].articles", f"ARRAY<{article_schema}>")
     document = F.get(envelopes, 0)
-    malformed = document.isNull() | (F.size(envelopes) != 2)
+    malformed = document.isNull() | ~F.get(envelopes, 1)["status"].eqNullSafe(marker)
     failure = (
         F.when(F.col("error_text").isNotNull(), "request")
         .when(malformed, "malformed")
@@ -43,6 +45,7 @@ def parse_responses(responses: DataFrame, article_schema: str = ARTICLE_SCHEMA)
         "response_id",
         "run_date",
         "ticker",
+        "fetched_at",
         epoch_micros(F.col("fetched_at")).alias("ingested_at"),
         failure.alias("failure"),
         F.coalesce("error_text", F.when(~malformed, document["message"]), F.lit(UNKNOWN_ERROR)).alias("message"),
@@ -77,16 +80,9 @@ def article_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def failed_news_requests(parsed: DataFrame, access_key: str) -> DataFrame:
+def failed_news_requests(parsed: DataFrame, access_key: str, *carried: str) -> DataFrame:
     """The failed responses, with every occurrence of ``access_key`` taken out of their messages."""
     if not access_key:
         raise ValueError("The news access key is needed to redact error messages.")
-    # As a literal the key would be printed in query plans and event logs; as data it is not.
-    secret = local_rows(parsed.sparkSession, [(access_key,)], "access_key STRING").scalar()
-    return parsed.where(F.col("failure").isNotNull()).select(
-        "response_id",
-        "run_date",
-        "ticker",
-        F.col("failure").alias("kind"),
-        F.replace("message", secret, F.lit(REDACTED)).alias("message"),
-    )
+    failed = parsed.where(F.col("failure").isNotNull()).withColumnRenamed("failure", "kind")
+    return redact(failed.select("response_id", "run_date", "ticker", "kind", "message", *carried), access_key)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import epoch_micros, floor_div
+from marketstrata.ingest.redaction import redact
 from marketstrata.models.bronze import PRICES
 from marketstrata.operators.projection import with_computed_once
 
@@ -19,6 +20,8 @@ LINE_SCHEMA = {
     "volume": "BIGINT",
 }
 
+NO_DATA = "No data returned"
+
 _WALL_CLOCK = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 # Stricter than Spark's cast, which also reads Java literals such as 1.5d and 0x1p3.
 _NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+\s*+"
@@ -95,12 +98,14 @@ def bad_price_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).select("fetch_id", "line_no", "ticker", "line", "reason")
 
 
-def failed_price_requests(fetches: DataFrame) -> DataFrame:
-    """The requests that failed (kind ``request``) or came back without a data line (``empty``)."""
-    return fetches.where(~has_price_lines()).select(
+def failed_price_requests(fetches: DataFrame, access_key: str = "", *carried: str) -> DataFrame:
+    """The requests that failed (kind ``request``) or came back without a data line (``empty``), redacted."""
+    failed = fetches.where(~has_price_lines()).select(
         "fetch_id",
         "run_date",
         "ticker",
         F.when(F.col("error_text").isNull(), "empty").otherwise("request").alias("kind"),
-        F.coalesce("error_text", F.lit("no price lines")).alias("message"),
+        F.coalesce("error_text", F.lit(NO_DATA)).alias("message"),
+        *carried,
     )
+    return redact(failed, access_key)

@@ -1,27 +1,32 @@
 """Loads and their bookkeeping, each run on a folder of input tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstrata.ingest import drift, ledger, loads, news, prices, search
+from marketstrata.ingest import drift, failures, ledger, loads, news, prices, search
+from marketstrata.session import log_lines
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.schemas import column_names
 
+logger = logging.getLogger(__name__)
+
 # A made-up key that occurs in the sample responses. Real runs pass their own.
 SAMPLE_ACCESS_KEY = "made-up-key-0000"
 
 
-def ingest_stock_prices(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_stock_prices(spark: SparkSession, folder: str, access_key: str = SAMPLE_ACCESS_KEY) -> DataFrame:
     """Load the landed price files into a new raw table, and return that table."""
     lake = Lake.scratch(spark)
-    loads.load_prices(lake, Inputs(spark, folder).read("price_fetches"))
+    log_lines(logger, loads.load_prices(lake, Inputs(spark, folder).read("price_fetches"), access_key).lines())
     return lake.read(RAW_PRICES).select(column_names(RAW_PRICES))
 
 
 def ingest_news_articles(spark: SparkSession, folder: str, access_key: str = SAMPLE_ACCESS_KEY) -> DataFrame:
     """Load the landed news responses into a new raw table, and return that table."""
     lake = Lake.scratch(spark)
-    loads.load_news(lake, Inputs(spark, folder).read("news_responses"), access_key)
+    log_lines(logger, loads.load_news(lake, Inputs(spark, folder).read("news_responses"), access_key).lines())
     return lake.read(RAW_NEWS).select(column_names(RAW_NEWS))
 
 
@@ -31,9 +36,9 @@ def price_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return Lake.scratch(spark).table("price_lines").overwrite(prices.bad_price_lines(lines))
 
 
-def price_fetch_errors(spark: SparkSession, folder: str) -> DataFrame:
+def price_fetch_errors(spark: SparkSession, folder: str, access_key: str = SAMPLE_ACCESS_KEY) -> DataFrame:
     """The price requests that failed or came back empty."""
-    return prices.failed_price_requests(Inputs(spark, folder).read("price_fetches"))
+    return prices.failed_price_requests(Inputs(spark, folder).read("price_fetches"), access_key)
 
 
 def news_fetch_errors(spark: SparkSession, folder: str, access_key: str = SAMPLE_ACCESS_KEY) -> DataFrame:
@@ -42,6 +47,13 @@ def news_fetch_errors(spark: SparkSession, folder: str, access_key: str = SAMPLE
     return news.failed_news_requests(parsed, access_key)
 
 
+def load_failure_report(spark: SparkSession, folder: str, access_key: str = SAMPLE_ACCESS_KEY) -> DataFrame:
+    """Run both loads, and report from their stored failures every ticker that a request failed for."""
+    inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
+    loads.load_feeds(inputs, lake, access_key, allow_empty=True)
+    return failures.failed_requests(lake)
+
+
 def failed_tickers_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """The tracked tickers that each daily run got no usable answer for."""
     inputs = Inputs(spark, folder)

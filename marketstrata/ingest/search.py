@@ -1,10 +1,14 @@
 """Finding each tracked company's news in an archive of articles."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.text import plain_words, words
-from marketstrata.operators.joins import broadcast_if_small, measure_bytes, shuffled
+from marketstrata.operators import joins
+from marketstrata.operators.joins import broadcast_if_small, salted_join, shuffled, total_bytes
 from marketstrata.operators.projection import on_all_cores
 from marketstrata.operators.selection import top_rows
 
@@ -38,24 +42,29 @@ def company_mentions(archive: DataFrame, universe: DataFrame, required_word: str
     the archive even when thousands of names start with the same word.
     """
     names = company_names(universe)
-    longest, names_bytes = names.agg(F.max(F.size("name"))).first()[0] or 1, measure_bytes(names)
-    openings = names.select(F.get("name", 0).alias("word"), F.size("name").alias("length")).distinct()
+    openings = names.select(F.get("name", 0).alias("word"), F.size("name").alias("length"))
     phrases = names.select("ticker", F.array_join("name", " ").alias("phrase"))
+    sizes = F.max(F.size("name")), total_bytes(F.get("name", 0)), total_bytes("ticker", "name")
+    longest, openings_bytes, phrases_bytes = names.agg(*sizes).first()
 
-    text = F.concat_ws(_FIELD_BREAK, *(plain_words(F.col(field)) for field in ("title", "description", "content")))
+    fields, article = ("title", "description", "content"), ("article_id", "published_at")
+    might_be_relevant = reduce(or_, (F.lower(field).contains(required_word) for field in fields))
+    text = F.concat_ws(_FIELD_BREAK, *(plain_words(F.col(field)) for field in fields))
     relevant = F.when(F.array_contains("words", required_word), F.col("words"))
-    article = ("article_id", "published_at")
-    return (
-        on_all_cores(archive, "article_id")
+    places = (
+        on_all_cores(archive.where(might_be_relevant), "article_id")
         .select(*article, F.split(text, " ").alias("words"))
         .select(*article, "words", F.posexplode(relevant).alias("index", "word"))
-        .select(*article, "word", F.slice("words", F.col("index") + 1, longest).alias("onward"))
-        .join(broadcast_if_small(openings, names_bytes), "word")
-        .select(*article, F.array_join(F.slice("onward", 1, F.col("length")), " ").alias("phrase"))
-        .join(broadcast_if_small(phrases, names_bytes), "phrase")
-        .select("ticker", *article)
-        .distinct()
     )
+    if openings_bytes <= joins.MAX_BROADCAST_BYTES:
+        opened = places.join(F.broadcast(openings.distinct()), "word")
+    else:
+        # Only the words that a name could cover are shuffled, and a common word is spread over tasks.
+        onward = places.withColumns({"words": F.slice("words", F.col("index") + 1, longest), "index": F.lit(0)})
+        opened = salted_join(onward, openings.distinct(), "word", F.col("article_id"))
+    phrase = F.array_join(F.slice("words", F.col("index") + 1, F.col("length")), " ")
+    named = opened.select(*article, phrase.alias("phrase")).join(broadcast_if_small(phrases, phrases_bytes), "phrase")
+    return named.select("ticker", *article).distinct()
 
 
 def search_archive(

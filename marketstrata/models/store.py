@@ -12,6 +12,8 @@ from marketstrata.sources.tables import Version
 # The newest version of every key, good or bad. Only an incrementally kept lake has these tables.
 STORED_BARS = "newest_bars"
 STORED_ARTICLES = "newest_articles"
+# The months in which each article has been seen, by the hash of its key.
+ARTICLE_KEYS = "article_keys"
 
 SUMMARY = "gold_daily_stock_summary"
 PERFORMANCE = "gold_ticker_performance"
@@ -32,12 +34,16 @@ def stored_articles(version: Version, months: Collection[str] | None = None) ->
     return silver.clean_articles(version.read(months), F.col("url").alias("raw_url"))
 
 
-def draft_gold(lake: Lake, name: str, rows: DataFrame) -> Version:
-    """Write a replacement for a gold table out of readers' sight.
+def ticker_rows(version: Version, ticker: str | None) -> DataFrame:
+    """One ticker's rows of a stored table. If the table has buckets, only that ticker's is read."""
+    value = F.lit(ticker).cast("string")
+    rows = version.read_buckets([version.buckets.of(value)]) if version.buckets else version.read()
+    return rows.where(F.col("ticker") == value)
+
 
-    Files are ordered by ticker and date, so a read for one ticker skips most of their pages.
-    """
-    return lake.table(name).current().replace(rows.sortWithinPartitions("ticker", "date"))
+def draft_gold(lake: Lake, name: str, rows: DataFrame) -> Version:
+    """Write a replacement for a gold table out of readers' sight."""
+    return lake.table(name).current().replace(rows)
 
 
 def write_gold(lake: Lake, name: str, rows: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketstrata.models import bronze, gold, silver, store
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY
 from marketstrata.sources.inputs import Inputs
-from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
+from marketstrata.sources.lake import LAYERS, RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.tables import MissingTable
 
 BRONZE_PRICES = "stg_stock_prices"
@@ -116,9 +117,16 @@ def read_model(lake: Lake, name: str) -> DataFrame:
     return view(lake.read(table))
 
 
+def read_ticker(lake: Lake, name: str, ticker: str | None) -> DataFrame:
+    """One ticker's rows of a model. Of a gold table, only the files of that ticker's bucket are opened."""
+    if name in _VIEWS:
+        return read_model(lake, name).where(F.col("ticker") == F.lit(ticker))
+    return store.ticker_rows(lake.table(name).current(), ticker)
+
+
 def register_views(lake: Lake) -> None:
-    """Make the models that a lake has available to ``spark.sql`` under their names."""
-    for name in MODEL_LAYERS:
+    """Make a lake's models, ledgers and quarantine tables available to ``spark.sql`` under their names."""
+    for name in (*MODEL_LAYERS, *LAYERS["ledger"], *LAYERS["quarantine"]):
         try:
             read_model(lake, name).createOrReplaceTempView(name)
         except MissingTable:

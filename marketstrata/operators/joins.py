@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 _STRIPE_ROWS = 128
+_SALTS = 16
+_FILTER_WORDS = 2**20
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
@@ -18,10 +20,14 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def total_bytes(*columns: Column | str) -> Column:
+    """An aggregate that tells roughly how much memory these columns would take in a broadcast."""
+    return F.zeroifnull(F.sum(_ROW_OVERHEAD_BYTES + F.octet_length(F.to_json(F.struct(*columns)))))
+
+
 def measure_bytes(rows: DataFrame) -> int:
-    """Run a job that tells roughly how much memory ``rows`` would take in a broadcast."""
-    row_bytes = _ROW_OVERHEAD_BYTES + F.octet_length(F.to_json(F.struct(*rows.columns)))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    """Run a job that finds the ``total_bytes`` of ``rows``."""
+    return rows.agg(total_bytes(*rows.columns)).first()[0]
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
@@ -41,6 +47,25 @@ def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """The inner join on ``key``, with each key's ``rows`` dealt over several tasks that all get its ``other`` rows."""
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    copied = other.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    return dealt.join(shuffled(copied), [key, "_salt"]).drop("_salt")
+
+
+def rows_with_hashes(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose 64-bit hash ``column`` is among the ``wanted`` ones, however many those are.
+
+    The wanted hashes set bits in a table of fixed size. It is broadcast, and stops most other rows
+    before the shuffle.
+    """
+    word, bit = F.pmod(F.shiftright(column, 6), F.lit(_FILTER_WORDS)), F.expr(f"shiftleft(1L, int({column} & 63))")
+    bits = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    likely = rows.join(bits, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    return likely.join(shuffled(wanted.select(column).distinct()), column, "left_semi")
+
+
 def striped_join(left: DataFrame, right: DataFrame, key: str, size: str, stripe_rows: int = _STRIPE_ROWS) -> DataFrame:
     """The inner join on ``key``, where the ``size`` column of both sides counts a key's left rows.
 

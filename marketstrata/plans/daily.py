@@ -4,23 +4,23 @@ Every step either appears whole on storage or not at all, and can be repeated. A
 anywhere is finished by starting it again; it needs no cleanup.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from marketstrata.incremental.refresh import apply_new_loads
-from marketstrata.ingest.loads import LoadReport, load_news, load_prices
-from marketstrata.models.silver import BAR_KEY
-from marketstrata.models.store import PERFORMANCE, SUMMARY
-from marketstrata.models.views import read_model
+from marketstrata.incremental.refresh import draft_new_loads
+from marketstrata.ingest.loads import LoadReport, load_feeds
+from marketstrata.models.silver import BAR_KEY, bar_versions
+from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY, stored_articles, stored_bars
+from marketstrata.models.views import SILVER_NEWS, SILVER_PRICES
 from marketstrata.operators.joins import shuffled
 from marketstrata.plans.build import Progress, building, quietly
 from marketstrata.quality.gate import Verdict, validate
-from marketstrata.quality.structure import STRUCTURES, report_tests, run_model_tests
-from marketstrata.session import concurrently
+from marketstrata.quality.structure import report_tests, run_model_tests
 from marketstrata.sources.inputs import Inputs
-from marketstrata.sources.lake import Lake
+from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 
 
 @dataclass(frozen=True)
@@ -35,18 +35,11 @@ class RunReport:
     def ok(self) -> bool:
         return self.verdict is not None and self.verdict.success
 
-    def __str__(self) -> str:
-        gate = self.verdict or "quality gate skipped: a model test failed"
-        return "\n".join(map(str, (*self.loads, report_tests(self.tests), gate)))
-
-
-def _load_feeds(inputs: Inputs, lake: Lake, access_key: str) -> list[LoadReport]:
-    lake.with_history(inputs)
-    return concurrently(
-        lake.spark,
-        lambda: load_prices(lake, inputs.read("price_fetches")),
-        lambda: load_news(lake, inputs.read("news_responses"), access_key),
-    )
+    def lines(self) -> Iterator[str]:
+        for load in self.loads:
+            yield from load.lines()
+        yield report_tests(self.tests)
+        yield str(self.verdict or "quality gate skipped: a model test failed")
 
 
 def _check(loads: Sequence[LoadReport], models: Mapping[str, DataFrame], inputs: Inputs) -> RunReport:
@@ -64,7 +57,7 @@ def run_daily(
     soon as it is written, unless the run is ``gated``: then readers keep the earlier tables until
     every check has passed. ``on_step`` is told of the loads and of each published gold table.
     """
-    loads = _load_feeds(inputs, lake, access_key)
+    loads = load_feeds(inputs, lake.with_history(inputs), access_key)
     on_step("loads")
     with building(lake) as build:
         if not gated:
@@ -75,16 +68,41 @@ def run_daily(
     return report
 
 
-def run_daily_incrementally(inputs: Inputs, lake: Lake, access_key: str) -> RunReport:
+def run_daily_incrementally(
+    inputs: Inputs, lake: Lake, access_key: str, gated: bool = False, allow_empty: bool = False
+) -> RunReport:
     """Like ``run_daily``, with the same gold tables, but rewriting only the months that new loads touch.
 
-    Only the first such run reads earlier raw rows. After it, the lake refuses full rebuilds.
+    Only the first such run reads earlier raw rows. After it, the lake refuses full rebuilds. Loads
+    that a ``gated`` run withholds stay in the raw tables, and the next run applies them again.
     """
-    loads = _load_feeds(inputs, lake, access_key)
-    apply_new_loads(lake)
-    return _check(loads, {name: read_model(lake, name) for name in STRUCTURES}, inputs)
+    loads = load_feeds(inputs, lake.with_history(inputs), access_key, allow_empty)
+    update = draft_new_loads(lake)
+    if not gated:
+        update.publish()
+    models = {
+        SILVER_PRICES: stored_bars(update.merges[RAW_PRICES].draft),
+        SILVER_NEWS: stored_articles(update.merges[RAW_NEWS].draft),
+        **{name: draft.read() for name, draft in update.gold.items()},
+    }
+    report = _check(loads, models, inputs)
+    if gated and report.ok:
+        update.publish()
+    return report
 
 
 def summary_with_performance(lake: Lake) -> DataFrame:
     """The stored daily summary with each row's rolling metrics."""
     return lake.read(SUMMARY).join(shuffled(lake.read(PERFORMANCE).drop("close", "volume")), list(BAR_KEY))
+
+
+def with_provenance(summary: DataFrame, lake: Lake) -> DataFrame:
+    """Summary rows with their day's news ``sources``, the bar's ``raw_versions`` and the ticker's ``raw_articles``."""
+    versions = bar_versions(lake.read(RAW_PRICES)).groupBy(*BAR_KEY).agg(F.count("*").alias("raw_versions"))
+    articles = lake.read(RAW_NEWS).groupBy("ticker").agg(F.count("*").alias("raw_articles"))
+    return (
+        summary.join(shuffled(lake.read(NEWS_VOLUME).select(*BAR_KEY, "sources")), list(BAR_KEY), "left")
+        .join(shuffled(versions), list(BAR_KEY))
+        .join(shuffled(articles), "ticker", "left")
+        .fillna({"raw_articles": 0})
+    )

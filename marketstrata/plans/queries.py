@@ -1,24 +1,35 @@
 """Whole jobs, each run on a folder of input tables and into a scratch lake."""
 
+import datetime as dt
 import logging
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstrata.audit.reconciliation import gold_inventory
+from marketstrata.incremental.refresh import changes_between, draft_new_loads
 from marketstrata.ingest.queries import SAMPLE_ACCESS_KEY
+from marketstrata.models.silver import BAR_KEY
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY
 from marketstrata.models.views import register_views
 from marketstrata.plans.build import build_models
 from marketstrata.plans.compaction import compact
-from marketstrata.plans.daily import run_daily, summary_with_performance
+from marketstrata.plans.daily import run_daily, run_daily_incrementally, summary_with_performance, with_provenance
+from marketstrata.plans.rollback import Period, roll_back
+from marketstrata.session import log_lines
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+SECOND_LANDING = dt.date(2026, 1, 1)
+BAD_WEEK = Period(dt.date(2025, 12, 15), dt.date(2025, 12, 22))
+# The column that stands for a changed row of each gold table.
+_SHOWN_VALUES = {SUMMARY: "close", PERFORMANCE: "avg_close_30d", NEWS_VOLUME: "article_count"}
+
 
 class _Stopped(Exception):
     """Ends a run on purpose."""
@@ -28,7 +39,7 @@ def daily_run(spark: SparkSession, folder: str, access_key: str = SAMPLE_ACCESS_
     """Run the whole daily job. Returns the summary with its rolling metrics and the run's verdict."""
     lake = Lake.scratch(spark)
     report = run_daily(Inputs(spark, folder), lake, access_key)
-    logger.info("%s", report)
+    log_lines(logger, report.lines())
     return summary_with_performance(lake).withColumn("run_ok", F.lit(report.ok))
 
 
@@ -45,10 +56,43 @@ def daily_run_restart(
     with suppress(_Stopped):
         run_daily(inputs, lake, access_key, on_step=stop)
     report = run_daily(inputs, lake, access_key)
-    logger.info("%s", report)
+    log_lines(logger, report.lines())
     return gold_inventory(lake.read(SUMMARY), lake.read(PERFORMANCE), lake.read(NEWS_VOLUME))
 
 
+def daily_run_incremental(
+    spark: SparkSession, folder: str, access_key: str = SAMPLE_ACCESS_KEY, second_landing: dt.date = SECOND_LANDING
+) -> DataFrame:
+    """Keep a lake current over three runs: with the answers before ``second_landing``, with all, and with none new.
+
+    Returns the summary with its rolling metrics, the last run's verdict, and the raw rows behind it.
+    """
+    inputs = Inputs(spark, folder)
+    lake = Lake.scratch(spark).with_history(inputs)
+    draft_new_loads(lake).publish()
+    for landed in (Inputs(spark, folder, runs_before=second_landing), inputs, inputs):
+        report = run_daily_incrementally(landed, lake, access_key, allow_empty=True)
+        log_lines(logger, report.lines())
+    return with_provenance(summary_with_performance(lake).withColumn("run_ok", F.lit(report.ok)), lake)
+
+
+def rollback_loads(spark: SparkSession, folder: str, period: Period = BAD_WEEK) -> DataFrame:
+    """Build a lake, withdraw the loads of ``period`` from it, and return the gold rows that this changed."""
+    lake = Lake.scratch(spark).with_history(Inputs(spark, folder))
+    built = draft_new_loads(lake)
+    built.publish()
+    logger.info("Rows withdrawn: %s", roll_back(lake, period))
+
+    def changes(model: str, shown: str) -> DataFrame:
+        before = built.gold[model]
+        values = [name for name in before.schema.names if name not in BAR_KEY]
+        changed = changes_between(before, lake.table(model).current(), BAR_KEY, values)
+        sides = (F.col(f"{side}.{shown}").cast("double").alias(f"{side}_value") for side in ("old", "new"))
+        return changed.select(F.lit(model).alias("model"), *BAR_KEY, "change", *sides)
+
+    return reduce(DataFrame.union, (changes(model, shown) for model, shown in _SHOWN_VALUES.items()))
+
+
 def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build the seven models, name them as views, and describe each."""
     lake = Lake.scratch(spark).with_history(Inputs(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketstrata.models.silver import BAR_KEY, BAR_VALUES
 from marketstrata.models.store import SUMMARY, draft_gold, write_gold
 from marketstrata.models.views import Models
+from marketstrata.plans.build import building
 from marketstrata.quality import arrivals, rules, structure
 from marketstrata.quality.gate import publish_if_valid
 from marketstrata.quality.rules import SUMMARY_RULES
@@ -25,6 +26,16 @@ def model_tests(spark: SparkSession, folder: str) -> DataFrame:
     return structure.check_models(Models(inputs).silver_and_gold(), inputs.read("ticker_universe"))
 
 
+def model_test_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the models, and store and return the rows behind every failed structural test."""
+    inputs = Inputs(spark, folder)
+    lake = Lake.scratch(spark).with_history(inputs)
+    with building(lake) as build:
+        build.publish()
+        offending = structure.offending_rows(build.models, inputs.read("ticker_universe"))
+        return lake.table(structure.FAILURES_TABLE).overwrite(offending)
+
+
 def gold_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The result of each of the ten rules on the stored daily summary."""
     return _stored_summary_results(spark, folder).select("rule", "evaluated", "violations", "success")

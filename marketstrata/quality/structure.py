@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY
 from marketstrata.models.views import SILVER_NEWS, SILVER_PRICES
+from marketstrata.operators.joins import shuffled
+from marketstrata.operators.selection import rows_with_keys
 from marketstrata.session import concurrently
 
 
@@ -36,18 +38,27 @@ STRUCTURES = {
     NEWS_VOLUME: Structure(required=("ticker", "date", "article_count"), tracked_tickers_only=True),
 }
 
+FAILURES_TABLE = "model_test_failures"
+# The columns of an offending row that are shown besides its ticker and date, if its model has them.
+_SHOWN = (("close", "double"), ("title", "string"))
+
 
 def not_positive(column: str) -> Column:
     return F.col(column) <= 0
 
 
+def _row_tests(structure: Structure) -> dict[tuple[str, str], Column]:
+    """For each (test, column) that a row can fail by itself, whether it does."""
+    fails = {("not_null", column): F.isnull(column) for column in structure.required}
+    return fails | {(f"positive_{column}", column): not_positive(column) for column in structure.positive}
+
+
 def check_model(name: str, rows: DataFrame, structure: Structure, universe: DataFrame) -> DataFrame:
     """One row per test of a model, with its number of ``failures``, from a single pass.
 
     Rows are counted per ticker before the lookup among the tracked tickers, so that sees each once.
     """
-    fails = {("not_null", column): F.isnull(column) for column in structure.required}
-    fails |= {(f"positive_{column}", column): not_positive(column) for column in structure.positive}
+    fails = _row_tests(structure)
     tallies = [F.count("*").alias("copies"), *(F.count_if(fails[test]).alias("_".join(test)) for test in fails)]
     failures = {test: F.sum("_".join(test)) for test in fails}
 
@@ -59,7 +70,7 @@ def check_model(name: str, rows: DataFrame, structure: Structure, universe: Data
     else:
         counts = rows.groupBy("ticker").agg(*tallies) if structure.tracked_tickers_only else rows.agg(*tallies)
     if structure.tracked_tickers_only:
-        counts = counts.join(universe.selectExpr("ticker", "true AS tracked"), "ticker", "left")
+        counts = counts.join(shuffled(universe.selectExpr("ticker", "true AS tracked")), "ticker", "left")
         untracked = F.expr("sum(copies) FILTER (WHERE ticker IS NOT NULL AND tracked IS NULL)")
         failures["accepted_values", "ticker"] = untracked
 
@@ -83,6 +94,33 @@ def run_model_tests(models: Mapping[str, DataFrame], universe: DataFrame) -> lis
     return list(chain(*concurrently(universe.sparkSession, *(partial(results, name) for name in STRUCTURES))))
 
 
+def _offenders(name: str, rows: DataFrame, structure: Structure, universe: DataFrame) -> DataFrame:
+    def named(test: str, column: str) -> Column:
+        return F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"))
+
+    rows = rows.withColumnRenamed("published_date", "date").withColumn("num_records", F.lit(1).cast("long"))
+    failed = F.array_compact(F.array(*(F.when(fails, named(*test)) for test, fails in _row_tests(structure).items())))
+    found = [rows.withColumn("failed", F.explode(failed))]
+    if structure.tracked_tickers_only:
+        untracked = rows.select("ticker").dropna().distinct().join(shuffled(universe), "ticker", "left_anti")
+        found.append(rows_with_keys(rows, untracked).withColumn("failed", named("accepted_values", "ticker")))
+    if key := structure.unique_key:
+        repeated = rows.groupBy(*key).agg(F.count("*").alias("num_records")).where("num_records > 1")
+        found.append(repeated.withColumn("failed", named("unique_key", ",".join(key))))
+
+    def shown(part: DataFrame) -> DataFrame:
+        details = (one if one in part.columns else F.lit(None).cast(kind).alias(one) for one, kind in _SHOWN)
+        return part.select(F.lit(name).alias("model"), "failed.*", "ticker", "date", *details, "num_records")
+
+    return reduce(DataFrame.union, map(shown, found))
+
+
+def offending_rows(models: Mapping[str, DataFrame], universe: DataFrame) -> DataFrame:
+    """The rows behind every failed test, once per test. A repeated key is one row, with its ``num_records``."""
+    jobs = (partial(_offenders, name, models[name], structure, universe) for name, structure in STRUCTURES.items())
+    return reduce(DataFrame.union, concurrently(universe.sparkSession, *jobs))
+
+
 def report_tests(results: Sequence[Row]) -> str:
     """The results of ``run_model_tests`` as text, one line per test."""
     headline = f"model tests: {sum(result.passed for result in results)} of {len(results)} passed"

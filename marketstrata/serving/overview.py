@@ -12,6 +12,7 @@ from marketstrata.operators.ranking import number_rows
 from marketstrata.operators.selection import top_rows
 
 FEED_LENGTH = 10
+_HEADLINE = (*BAR_KEY, "close", "previous_close", "price_delta", "percent_delta", "volume", "price_range")
 
 
 def ticker_choices(bars: DataFrame, universe: DataFrame) -> DataFrame:
@@ -34,29 +35,27 @@ def directory(bars: DataFrame, articles: DataFrame, universe: DataFrame) -> Data
     return everything.fillna({"tracked": False, "bars": 0, "articles": 0})
 
 
-def headlines(bars: DataFrame, article_counts: DataFrame) -> DataFrame:
-    """Each ticker's newest bar and its change from the bar before, which is none for a first bar."""
+def _newest_with_change(bars: DataFrame) -> DataFrame:
     last_two = top_rows(bars, ["ticker"], [F.desc("date")], 2, position="age")
     newest = last_two.withColumn("previous_close", F.coalesce(F.lag("close").over(ticker_history()), "close"))
     close, previous = F.col("close"), F.col("previous_close")
-    return (
-        newest.where(F.col("age") == 1)
-        .join(shuffled(article_counts), list(BAR_KEY), "left")
-        .select(
-            *BAR_KEY,
-            close,
-            previous,
-            (close - previous).alias("price_delta"),
-            percent_change(close, previous).alias("percent_delta"),
-            "volume",
-            "price_range",
-            F.coalesce("article_count", F.lit(0)).alias("news_article_count"),
-        )
-    )
+    change = {"price_delta": close - previous, "percent_delta": percent_change(close, previous)}
+    return newest.where(F.col("age") == 1).withColumns(change)
+
+
+def headlines(bars: DataFrame, article_counts: DataFrame) -> DataFrame:
+    """Each ticker's newest bar and its change from the bar before, which is none for a first bar."""
+    counted = _newest_with_change(bars).join(shuffled(article_counts), list(BAR_KEY), "left")
+    return counted.select(*_HEADLINE, F.coalesce("article_count", F.lit(0)).alias("news_article_count"))
 
 
-def tiles(headline_rows: DataFrame) -> DataFrame:
-    """The figures of ``headlines`` as display texts, the same in every locale."""
+def summary_headlines(summary: DataFrame) -> DataFrame:
+    """The same as ``headlines``, from the daily summary alone."""
+    return _newest_with_change(summary).select(*_HEADLINE, "news_article_count")
+
+
+def tiles(headline_rows: DataFrame, *carried: str) -> DataFrame:
+    """The figures of ``headlines`` as display texts, the same in every locale, plus any ``carried`` columns."""
 
     def dollars(column: str, plus: str = "") -> Column:
         return F.concat(F.lit("$"), two_decimals(F.col(column), plus))
@@ -69,12 +68,23 @@ def tiles(headline_rows: DataFrame) -> DataFrame:
         F.format_number("volume", 0).alias("volume_text"),
         dollars("price_range").alias("range_text"),
         F.col("news_article_count").cast("string").alias("news_text"),
+        *carried,
     )
 
 
 def chart_points(summary: DataFrame) -> DataFrame:
     """Each ticker's close, moving averages and article count, numbered oldest first."""
-    return ticker_performance(summary, "news_article_count").select(
+    return _numbered_points(ticker_performance(summary, "news_article_count"))
+
+
+def stored_chart_points(summary: DataFrame, performance: DataFrame) -> DataFrame:
+    """The same as ``chart_points``, with the averages as they are stored."""
+    counts = summary.select(*BAR_KEY, "news_article_count")
+    return _numbered_points(performance.join(shuffled(counts), list(BAR_KEY)))
+
+
+def _numbered_points(rows: DataFrame) -> DataFrame:
+    return rows.select(
         "ticker",
         F.row_number().over(ticker_history()).alias("position"),
         "date",

@@ -1,7 +1,7 @@
 """One ticker's pages, and free SQL reads, from a built lake.
 
 A ticker or other parameter is compared as a value and never becomes part of SQL text, so any
-string is safe to pass. The comparison reaches the Parquet scan.
+string is safe to pass. A page opens only the gold files of its ticker's bucket.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketstrata.models.bronze import TEXTS
 from marketstrata.models.silver import BAR_VALUES
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY
-from marketstrata.models.views import SILVER_NEWS, read_model, register_views
+from marketstrata.models.views import SILVER_NEWS, read_ticker, register_views
 from marketstrata.serving.overview import FEED_LENGTH, newest_article_first
 from marketstrata.sources.lake import Lake
 
@@ -32,11 +32,16 @@ def choose_ticker(bars: DataFrame, ticker: str | None) -> str | None:
     return ticker
 
 
+def stored_ticker(lake: Lake, ticker: str | None, table: str = SUMMARY) -> str | None:
+    """``choose_ticker`` by a gold table that has a row for every bar."""
+    return choose_ticker(lake.read(table) if ticker is None else read_ticker(lake, table, ticker), ticker)
+
+
 def _newest_day_first() -> list[Column]:
     return [F.desc_nulls_first("date")]
 
 
-def _with_names(rows: DataFrame, upper_case: bool) -> DataFrame:
+def with_names(rows: DataFrame, upper_case: bool) -> DataFrame:
     return rows.toDF(*map(str.upper, rows.columns)) if upper_case else rows
 
 
@@ -51,7 +56,8 @@ class Page:
 
     def read(self, lake: Lake, ticker: str | None = None, upper_case: bool = False) -> DataFrame:
         """The page of a ticker that the lake's daily summary has rows for."""
-        return self.render(read_model(lake, self.model), choose_ticker(lake.read(SUMMARY), ticker), upper_case)
+        ticker = stored_ticker(lake, ticker)
+        return self.render(read_ticker(lake, self.model, ticker), ticker, upper_case)
 
     def render(self, rows: DataFrame, ticker: str | None, upper_case: bool = False) -> DataFrame:
         """The page of a ticker from ``choose_ticker``, with a ``position`` that counts from 1."""
@@ -61,7 +67,7 @@ class Page:
         position = F.row_number().over(Window.partitionBy("ticker").orderBy(*order))
         # A page has a row per day, or a fixed few, so one task can put it in order.
         page = rows.repartition(1).select(position.alias("position"), *self.columns).sortWithinPartitions("position")
-        return _with_names(page, upper_case)
+        return with_names(page, upper_case)
 
 
 HISTORY_PAGE = Page(SUMMARY, ("date", *BAR_VALUES, "daily_return_pct", "price_range", "news_article_count"))
@@ -82,4 +88,4 @@ def read_sql(
 ) -> DataFrame:
     """Run a query over the lake's models by their names, binding each ``:name`` in it to a parameter."""
     register_views(lake)
-    return _with_names(lake.spark.sql(query, args=dict(parameters or {})), upper_case)
+    return with_names(lake.spark.sql(query, args=dict(parameters or {})), upper_case)

@@ -7,8 +7,10 @@ lake. To read a lake that is already built, call ``marketstrata.serving.pages``
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY, write_gold
-from marketstrata.models.views import Models
+from marketstrata.models.views import Models, read_ticker
+from marketstrata.plans.build import building
 from marketstrata.serving import overview, pages
+from marketstrata.serving.dashboard import Dashboard
 from marketstrata.session import concurrently
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import Lake
@@ -27,22 +29,24 @@ def serve_performance(
     spark: SparkSession, folder: str, ticker: str | None = None, upper_case: bool = False
 ) -> DataFrame:
     """One ticker's rolling metrics, newest first."""
+    lake = Lake.scratch(spark)
+    write_gold(lake, PERFORMANCE, Models.of(spark, folder).performance)
     # This table has a row for each summary row, so it can vouch for the ticker itself.
-    metrics = write_gold(Lake.scratch(spark), PERFORMANCE, Models.of(spark, folder).performance)
-    return pages.PERFORMANCE_PAGE.render(metrics, pages.choose_ticker(metrics, ticker), upper_case)
+    chosen = pages.stored_ticker(lake, ticker, PERFORMANCE)
+    return pages.PERFORMANCE_PAGE.render(read_ticker(lake, PERFORMANCE, chosen), chosen, upper_case)
 
 
 def serve_news_volume(
     spark: SparkSession, folder: str, ticker: str | None = None, upper_case: bool = False
 ) -> DataFrame:
     """One ticker's daily news volume, newest first."""
-    models = Models.of(spark, folder)
-    volume, chosen = concurrently(
+    models, lake = Models.of(spark, folder), Lake.scratch(spark)
+    _, chosen = concurrently(
         spark,
-        lambda: write_gold(Lake.scratch(spark), NEWS_VOLUME, models.news_volume),
+        lambda: write_gold(lake, NEWS_VOLUME, models.news_volume),
         lambda: pages.choose_ticker(models.bars, ticker),
     )
-    return pages.NEWS_VOLUME_PAGE.render(volume, chosen, upper_case)
+    return pages.NEWS_VOLUME_PAGE.render(read_ticker(lake, NEWS_VOLUME, chosen), chosen, upper_case)
 
 
 def serve_latest_articles(
@@ -53,6 +57,15 @@ def serve_latest_articles(
     return pages.ARTICLES_PAGE.render(models.articles, pages.choose_ticker(models.bars, ticker), upper_case)
 
 
+def serve_dashboard(spark: SparkSession, folder: str, ticker: str | None = None) -> DataFrame:
+    """Build the models, and serve from them the ticker list and each ticker's tiles, chart and article feed."""
+    inputs = Inputs(spark, folder)
+    lake = Lake.scratch(spark).with_history(inputs)
+    with building(lake) as build:
+        build.publish()
+    return Dashboard(lake, inputs.read("ticker_universe"), ticker).items()
+
+
 def available_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """The tickers that a reader can choose from, in order."""
     inputs = Inputs(spark, folder)

@@ -1,6 +1,7 @@
 """Starting a Spark session, and running several jobs on one."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -22,8 +23,6 @@ DEFAULT_SETTINGS = {
     # Without a hint, broadcast only what a shuffle has measured; estimates can be far too low.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
-    # A provider answer that repeats a JSON key is read, with the last value, instead of refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A stream checkpoints a few frames per batch; Spark removes each once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A daily run or a micro-batch generates more classes than the default cache of 100 holds.
@@ -77,3 +76,10 @@ def local_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str |
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def log_lines(logger: logging.Logger, lines: Iterable[str]) -> None:
+    """Log a report. Its lines may take Spark jobs to produce, which are spared if nobody listens."""
+    if logger.isEnabledFor(logging.INFO):
+        for line in lines:
+            logger.info("%s", line)

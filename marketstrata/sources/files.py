@@ -42,6 +42,12 @@ def move(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"Could not move {path} into {folder}")
 
 
+def delete_on_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application made removed when the application ends."""
+    system, location = _locate(spark, own_folder)
+    system.deleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -15,7 +15,8 @@ from marketstrata.sources.schemas import SCHEMAS
 class Inputs:
     """Reads input tables with their declared schemas, as batches or as streams.
 
-    ``run_date`` picks one daily run's answers from a folder that also keeps earlier ones.
+    ``run_date`` picks one daily run's answers from a folder that also keeps earlier ones, and
+    ``runs_before`` shows the folder as it was before the run of that day.
     ``files_per_batch`` makes a stream work through a backlog in steps, instead of all at once.
     """
 
@@ -23,6 +24,7 @@ class Inputs:
     folder: str
     run_date: dt.date | None = None
     files_per_batch: int | None = None
+    runs_before: dt.date | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -43,4 +45,8 @@ class Inputs:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
         rows = reader.schema(SCHEMAS[table]).parquet(self.path(table))
-        return rows.where(F.col("run_date") == self.run_date) if self.run_date and "run_date" in rows.columns else rows
+        if self.run_date and "run_date" in rows.columns:
+            rows = rows.where(F.col("run_date") == self.run_date)
+        if self.runs_before and "run_date" in rows.columns:
+            rows = rows.where(F.col("run_date") < self.runs_before)
+        return rows

@@ -14,9 +14,18 @@ RAW_NEWS = "raw_news_articles"
 
 LAYERS = {
     "raw": (RAW_PRICES, RAW_NEWS),
-    "quarantine": ("price_lines", "price_fetch_errors", "news_fetch_errors", "summary_violations"),
+    "ledger": ("price_answers", "news_answers"),
+    "quarantine": (
+        "price_lines",
+        "price_fetch_errors",
+        "news_fetch_errors",
+        "summary_violations",
+        "model_test_failures",
+        "withdrawn_stock_prices",
+        "withdrawn_news_articles",
+    ),
     # Only incremental jobs store silver; a full build reads it as views.
-    "silver": ("newest_bars", "newest_articles", "article_sightings", "applied_loads"),
+    "silver": ("newest_bars", "newest_articles", "article_keys", "article_sightings", "applied_loads"),
     "gold": (
         "gold_daily_stock_summary",
         "gold_ticker_performance",
@@ -28,6 +37,13 @@ LAYERS = {
     ),
 }
 _LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
+# The tables that are mostly read for a few values of one column.
+_BUCKET_BY = {
+    "gold_daily_stock_summary": "ticker",
+    "gold_ticker_performance": "ticker",
+    "gold_news_volume": "ticker",
+    "article_keys": "key_hash",
+}
 
 
 @dataclass(frozen=True)
@@ -43,7 +59,7 @@ class Lake:
         return cls(spark, scratch_folder(spark, "lake"))
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{_LAYER_OF[name]}/{name}")
+        return Table(self.spark, f"{self.root}/{_LAYER_OF[name]}/{name}", _BUCKET_BY.get(name))
 
     def tables(self) -> list[Table]:
         """Every table that a lake can hold, published or not."""

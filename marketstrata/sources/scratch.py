@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstrata.session import overridden
+from marketstrata.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -50,9 +51,11 @@ def stash(rows: DataFrame, purpose: str, release_shuffles: bool = False) -> Data
 
     Unlike a checkpoint, the copy is compressed and can be read column by column. With
     ``release_shuffles``, Spark frees the shuffle files behind it at once, not at some later time.
+    The folder lasts as long as the application.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     with overridden(spark, _RELEASE_SHUFFLES if release_shuffles else {}):
-        rows.write.parquet(folder)
+        rows.write.mode("errorifexists").parquet(folder)
+    files.delete_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

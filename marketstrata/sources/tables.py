@@ -15,8 +15,8 @@ expired; the version files must stay.
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from marketstrata.session import local_rows
 from marketstrata.sources import files
+from marketstrata.sources.buckets import BUCKET, Buckets
 
 UNDATED = "undated"
 _WHOLE = "all"
@@ -57,17 +58,19 @@ def months_in(rows: DataFrame, day: Column) -> set[str]:
     return {_slice_name(start) for (start,) in starts.select(F.col(_MONTH).cast("string")).collect()}
 
 
-def in_time_order(months: Collection[str]) -> list[str]:
-    """Dated monthly slices, earliest first, whatever the number of digits in their years."""
-    return sorted(months, key=lambda month: tuple(map(int, month.rsplit("-", 1))))
+def month_number(month: str) -> int:
+    """A dated monthly slice as 12 times its year plus its month, whatever the number of digits in the year."""
+    year, number = map(int, month.rsplit("-", 1))
+    return 12 * year + number
 
 
 @dataclass(frozen=True)
 class Table:
-    """The location of a table."""
+    """The location of a table, and the column that it is to be partitioned by the hash of, if any."""
 
     spark: SparkSession
     path: str
+    bucket_by: str | None = None
 
     def current(self) -> "Version":
         """The newest published version; number 0, without slices, if there is none."""
@@ -76,9 +79,10 @@ class Table:
     def version(self, number: int) -> "Version":
         """The table as it was published under ``number``."""
         if number == 0:
-            return Version(self, 0, None, {})
+            return Version(self, 0, None, {}, self.bucket_by and Buckets.sized_for(self.spark, self.bucket_by))
         stored = json.loads(files.read_text(self.spark, self.version_file(number)))
-        return Version(self, number, StructType.fromJson(stored["schema"]), stored["slices"])
+        buckets = stored.get("buckets") and Buckets(*stored["buckets"])
+        return Version(self, number, StructType.fromJson(stored["schema"]), stored["slices"], buckets)
 
     def exists(self) -> bool:
         return self._is_published(1)
@@ -134,43 +138,50 @@ class Version:
     number: int
     schema: StructType | None
     slices: Mapping[str, str]
+    buckets: Buckets | None = None
 
     def read(self, slices: Collection[str] | None = None, if_new: str | StructType | None = None) -> DataFrame:
         """The rows of the named slices, or of all. A new table reads as empty, given its schema ``if_new``."""
+        return self._scan(slices, if_new).drop(BUCKET) if self.buckets else self._scan(slices, if_new)
+
+    def read_buckets(self, numbers: Collection[int | Column]) -> DataFrame:
+        """The rows of some of the table's buckets. No file of another is opened."""
+        return self._scan(None, None).where(F.col(BUCKET).isin(*numbers)).drop(BUCKET)
+
+    def _scan(self, slices: Collection[str] | None, if_new: str | StructType | None) -> DataFrame:
         spark, schema = self.table.spark, self.schema or if_new
         if schema is None:
             raise MissingTable(f"Nothing is published at {self.table.path}")
         folders = [folder for name, folder in self.slices.items() if slices is None or name in slices]
+        if self.buckets and self.schema:
+            schema = StructType(list(schema)).add(BUCKET, "integer")
         if not folders:
             return local_rows(spark, [], schema)
         paths = [f"{self.table.path}/{folder}" if folder.startswith(_DATA) else folder for folder in folders]
-        return spark.read.schema(schema).parquet(*paths)
+        # The option lets the buckets of folders from different writes be read as one table.
+        return spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
 
     def added_since(self, number: int) -> DataFrame:
-        """The rows of the slices that an earlier version of the table did not have."""
-        return self.read(self.slices.keys() - self.table.version(number).slices.keys())
+        """The rows of the slices that were added or replaced after an earlier version of the table."""
+        return self.read(dict(self.slices.items() - self.table.version(number).slices.items()))
 
     def replace(self, rows: DataFrame) -> "Version":
         """A draft that holds only ``rows``."""
-        return self._next(rows, {_WHOLE: self._write(rows)})
+        return self.emptied().add(rows, _WHOLE)
 
-    def add(self, rows: DataFrame, name: str) -> "Version":
-        """A draft with ``rows`` as one more slice."""
-        return self._next(rows, {**self.slices, name: self._write(rows)})
+    def add(self, rows: DataFrame, name: str, instead_of: Collection[str] = ()) -> "Version":
+        """A draft with ``rows`` as the slice ``name``, and without the slices they stand ``instead_of``."""
+        return self._next(rows, {name: self._write(rows)}, instead_of)
 
     def replace_months(self, months: Collection[str], rows: DataFrame, day: Column) -> "Version":
         """A draft in which ``rows`` take the place of ``months``; other months keep their files.
 
         Each task writes a file per month that it holds. A backfill of many months would make those
-        files tiny, so only then are the rows shuffled by month, with large months split. Files are
-        ordered by ticker, so a read for one ticker skips most of their pages.
+        files tiny, so only then are the rows shuffled by month, with large months split.
         """
         if _WHOLE in self.slices:
             raise UpdateConflict(f"{self.table.path} was written whole and cannot be updated by month.")
-        arranged = rows.select("*", _month_start(day))
-        if len(months) > _MAX_MONTHS_PER_TASK:
-            arranged = arranged.hint("rebalance", _MONTH)
-        folder = self._write(arranged.sortWithinPartitions(_MONTH, "ticker"), _MONTH)
+        folder = self._write(rows.select("*", _month_start(day)), [_MONTH], len(months) > _MAX_MONTHS_PER_TASK)
         written = {
             _slice_name(name.removeprefix(f"{_MONTH}=")): f"{folder}/{name}"
             for name in files.list_names(self.table.spark, f"{self.table.path}/{folder}")
@@ -178,27 +189,34 @@ class Version:
         }
         if strays := sorted(written.keys() - set(months)):
             raise ValueError(f"Rows fall outside the months being replaced: {strays}")
-        untouched = {month: kept for month, kept in self.slices.items() if month not in months}
-        return self._next(rows, {**untouched, **written})
+        return self._next(rows, written, months)
 
     def emptied(self) -> "Version":
         """This version without its rows, as the start of a draft that owes nothing to them."""
-        return Version(self.table, self.number, None, {})
+        return replace(self.table.version(0), number=self.number)
 
     def rebased(self) -> "Version":
         """The same files as a draft that follows whatever is published now."""
-        return Version(self.table, self.table.current().number + 1, self.schema, self.slices)
+        return replace(self, number=self.table.current().number + 1)
 
     def publish(self) -> "Version":
         """Show this draft to readers. Fails if the table has moved on since the draft was begun."""
-        listing = json.dumps({"schema": self.schema.jsonValue(), "slices": self.slices})
+        buckets = self.buckets and astuple(self.buckets)
+        listing = json.dumps({"schema": self.schema.jsonValue(), "slices": self.slices, "buckets": buckets})
         files.create_text(self.table.spark, self.table.version_file(self.number), listing)
         return self
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), shuffle: bool = False) -> str:
+        """Partitioned files are ordered by ticker, so a read for one ticker skips most of their pages."""
+        if self.buckets:
+            rows, partition_by, shuffle = rows.withColumn(BUCKET, self.buckets.of()), [*partition_by, BUCKET], True
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by) if shuffle else rows
+            rows = rows.sortWithinPartitions(*partition_by, self.buckets.column if self.buckets else "ticker")
         folder = f"{_DATA}{uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.table.path}/{folder}")
         return folder
 
-    def _next(self, rows: DataFrame, slices: Mapping[str, str]) -> "Version":
-        return Version(self.table, self.number + 1, rows.schema, slices)
+    def _next(self, rows: DataFrame, written: Mapping[str, str], dropped: Collection[str]) -> "Version":
+        untouched = {name: folder for name, folder in self.slices.items() if name not in dropped}
+        return replace(self, number=self.number + 1, schema=rows.schema, slices={**untouched, **written})

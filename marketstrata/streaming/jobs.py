@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketstrata.incremental.bursts import update_runs
 from marketstrata.incremental.refresh import apply_batch
-from marketstrata.ingest.loads import append_news, append_prices
+from marketstrata.ingest.loads import load_news, load_prices
 from marketstrata.quality.arrivals import defects_per_load_day
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
@@ -31,16 +31,16 @@ def _writer(stream: DataFrame, lake: Lake, name: str, apply: Callable[[DataFrame
     return stream.writeStream.option("checkpointLocation", lake.checkpoint(name)).foreachBatch(handle)
 
 
-def ingest_prices(inbox: Inputs, lake: Lake) -> DataStreamWriter:
+def ingest_prices(inbox: Inputs, lake: Lake, access_key: str = "") -> DataStreamWriter:
     """Append landed price files to the raw table, and quarantine their bad lines."""
     fetches = inbox.stream("price_fetches")
-    return _writer(fetches, lake, "ingest_prices", lambda batch: append_prices(lake, batch, allow_empty=True))
+    return _writer(fetches, lake, "ingest_prices", lambda batch: load_prices(lake, batch, access_key, allow_empty=True))
 
 
 def ingest_news(inbox: Inputs, lake: Lake, access_key: str) -> DataStreamWriter:
     """Append landed articles to the raw table, and record the failed responses redacted."""
     responses = inbox.stream("news_responses")
-    return _writer(responses, lake, "ingest_news", lambda batch: append_news(lake, batch, access_key, allow_empty=True))
+    return _writer(responses, lake, "ingest_news", lambda batch: load_news(lake, batch, access_key, allow_empty=True))
 
 
 def maintain_models(

@@ -130,6 +130,20 @@ def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None
     assert_same_rows(actual, expected)
 
 
+def files_read(collected: DataFrame) -> int:
+    """How many files the scans of a frame opened when it was collected."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numFiles").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def exact_pagerank(groups: Mapping[str, set], damping: float = 0.85) -> dict[str, float]:
     """The stationary distribution, by a dense solve, where links weigh as much as shared groups."""
     weights = np.array([[len(groups[one] & groups[other]) * (one != other) for other in groups] for one in groups])

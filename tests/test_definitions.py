@@ -20,12 +20,17 @@ def test_query_matches_its_definition(spark, any_folder, name):
         "available_tickers",
         "build_all_models",
         "co_mention_groups",
+        "daily_run_incremental",
         "gated_gold_publish",
+        "load_failure_report",
+        "model_test_failures",
         "model_tests",
         "news_search_topk",
         "quality_gate_summary",
         "refresh_ticker_performance",
         "serve_daily_history",
+        "serve_dashboard",
+        "stream_news_bursts",
         "stream_quality_monitor",
     ],
 )

@@ -1,11 +1,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketstrata.incremental import bursts
-from marketstrata.incremental.refresh import DERIVED_FROM, apply_batch
+from marketstrata.incremental.merges import merge_prices, stored_key_months
+from marketstrata.incremental.refresh import DERIVED_FROM, apply_batch, recomputed_performance
 from marketstrata.models import gold, silver
 from marketstrata.models.store import (
+    ARTICLE_KEYS,
     LATEST_PERFORMANCE,
     NEWS_VOLUME,
     PERFORMANCE,
@@ -17,7 +20,17 @@ from marketstrata.models.store import (
 )
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES
 from tests.awkward import awkward_tables
-from tests.support import article, assert_matches_definition, assert_same_rows, bar, day, days_from, frame, time
+from tests.support import (
+    article,
+    assert_matches_definition,
+    assert_same_rows,
+    bar,
+    day,
+    days_from,
+    files_read,
+    frame,
+    time,
+)
 
 
 def apply(lake, gold_tables, **batch):
@@ -94,3 +107,37 @@ def test_a_late_article_joins_two_runs_across_the_end_of_a_month(spark, lake):
     assert add(*apart).isEmpty()
     assert_same_rows(add("2025-04-01 01:00"), [("A", time("2025-03-31 13:00"), time("2025-04-01 07:00"), 4)])
     assert lake.read(bursts.RUNS).count() == 2
+
+
+def test_one_article_of_an_unbroken_run_rewrites_one_month(spark, lake):
+    moments = [f"{date} {hour:02d}:00" for date in days_from("2025-01-01", 360) for hour in range(0, 24, 6)]
+    quiet = [article("B", date, published=date) for date in days_from("2025-01-01", 12, step=30)]
+    bursts.update_runs(lake, frame(spark, RAW_NEWS, [*(article(url=at, published=at) for at in moments[:-1]), *quiet]))
+    before = {name: lake.table(name).current().slices for name in (bursts.SIGHTINGS, bursts.RUNS)}
+    bursts.update_runs(lake, frame(spark, RAW_NEWS, [article(url=moments[0], published=moments[-1])]))
+    for name, slices in before.items():
+        assert list(dict(lake.table(name).current().slices.items() ^ slices.items())) == ["2025-12"]
+    assert_same_rows(bursts.bursts(lake.read(bursts.RUNS)), [("A", time(moments[0]), time(moments[-1]), 4 * 360 - 1)])
+    assert lake.read(bursts.RUNS).count() == 13
+
+
+def test_a_small_news_batch_reads_part_of_the_stored_keys(spark, lake):
+    apply(lake, [], raw_news_articles=[article(url=date, published=date) for date in days_from("2025-01-01", 90)])
+    index = lake.table(ARTICLE_KEYS).current()
+    key = spark.range(1).select(F.xxhash64(F.lit("A"), F.lit("2025-02-03")).alias("key_hash"))
+    found = stored_key_months(index, key)
+    assert [row.month for row in found.collect()] == [day("2025-02-01")]
+    assert files_read(found) == 3 < len(index.read().inputFiles())
+
+
+def test_one_late_bar_recomputes_the_old_rows_of_its_own_ticker_only(spark, lake):
+    dates = days_from("2025-01-01", 300)
+    history = [bar(ticker, date, close=number + 1.0) for ticker in "AB" for number, date in enumerate(dates)]
+    batch = [bar("A", dates[10], close=500.0, loaded="2025-12-21"), bar("B", "2025-12-01")]
+    apply(lake, [PERFORMANCE], raw_stock_prices=history)
+    fresh, _ = recomputed_performance(merge_prices(lake, frame(spark, RAW_PRICES, batch)))
+    reached = [*(("A", day(date)) for date in dates[10:40]), ("B", day("2025-12-01"))]
+    assert_same_rows(fresh.select("ticker", "date"), reached)
+    apply(lake, [PERFORMANCE], raw_stock_prices=batch)
+    rebuilt = gold.ticker_performance(silver.bars(frame(spark, RAW_PRICES, history + batch)))
+    assert_same_rows(lake.read(PERFORMANCE), rebuilt)

@@ -1,12 +1,12 @@
 """The corrupted files, error messages and access key in these tests are made up."""
 
 import json
-import logging
 from pathlib import Path
 
 import pytest
 
 from marketstrata.ingest import ledger, loads, news, prices, search
+from marketstrata.operators import joins
 from tests.support import PRICE_HEADER, answer, assert_same_rows, day, frame, micros, time
 
 ACCESS_KEY = "not.a+real-key"
@@ -100,25 +100,49 @@ def test_failed_responses_are_classified_and_redacted(spark):
     )
 
 
-def test_the_access_key_appears_in_no_plan_log_or_table(spark, lake, capsys, caplog):
-    landed = responses(spark, answer(1, ok({})), answer(2, None, "B", error=f"denied {ACCESS_KEY}"))
+def test_a_repeated_key_is_read_and_trailing_text_is_refused_in_any_session(plain_session):
+    repeated = '{"status":"ok","articles":[{"title":"a","author":"x","author":"y"},{"title":"b","title":"c"}]}'
+    bodies = [repeated, *(ok({}) + junk for junk in (",1] junk", ",null]", ',{"status":"0"}]', " {}")), "", "[]"]
+    parsed = news.parse_responses(responses(plain_session, *(answer(n, body) for n, body in enumerate(bodies))))
+    assert_same_rows(news.article_rows(parsed).select("response_id", "title"), [(0, "a"), (0, "c")])
+    assert_same_rows(news.failed_news_requests(parsed, ACCESS_KEY).select("kind"), [("malformed",)] * 6)
+
+
+def test_the_access_key_appears_in_no_plan_report_or_table(spark, lake, capsys):
+    denied = answer(2, None, "B", error=f"denied {ACCESS_KEY}")
+    landed = responses(spark, answer(1, ok({})), denied)
     news.failed_news_requests(news.parse_responses(landed), ACCESS_KEY).explain(extended=True)
-    with caplog.at_level(logging.INFO, "marketstrata"):
-        report = loads.load_news(lake, landed, ACCESS_KEY)
-    assert report == loads.LoadReport("news", rows_written=1, failed_requests=1, failed_tickers=("B",))
-    assert ACCESS_KEY not in capsys.readouterr().out + caplog.text + str(lake.read("news_fetch_errors").collect())
+    assert list(loads.load_news(lake, landed, ACCESS_KEY).lines()) == [
+        "news: 1 rows written, 1 failed requests kept in news_fetch_errors",
+        "  B (2025-12-29, request): 'denied ***REDACTED***'",
+    ]
+    loads.load_prices(lake, fetches(spark, denied), ACCESS_KEY, allow_empty=True)
+    stored = [lake.read(table).first().message for table in ("news_fetch_errors", "price_fetch_errors")]
+    assert ACCESS_KEY not in capsys.readouterr().out + str(stored)
 
 
 def test_a_price_load_goes_on_past_failures_and_appends_once(spark, lake):
     landed = [answer(1, GOOD_FILE + "cut"), answer(2, None, "B", error="timeout"), answer(3, PRICE_HEADER, "C")]
-    expected = loads.LoadReport("prices", 1, failed_requests=2, failed_tickers=("B", "C"), lines_quarantined=1)
-    assert loads.load_prices(lake, fetches(spark, *landed)) == expected
-    assert loads.load_prices(lake, fetches(spark, *reversed(landed))) == expected
+    assert list(loads.load_prices(lake, fetches(spark, *landed)).lines()) == [
+        "prices: 1 rows written, 1 lines quarantined in price_lines, 2 failed requests kept in price_fetch_errors",
+        "  B (2025-12-29, request): 'timeout'",
+        "  C (2025-12-29, empty): 'No data returned'",
+    ]
+    assert list(loads.load_prices(lake, fetches(spark, *reversed(landed))).lines()) == ["prices: 0 rows written"]
     assert lake.read("raw_stock_prices").count() == 1
     loads.load_prices(lake, fetches(spark, answer(4, GOOD_FILE)))
     assert (lake.read("raw_stock_prices").count(), lake.read("price_lines").count()) == (2, 1)
 
 
+def test_a_growing_landing_folder_is_loaded_once_even_across_a_crash(spark, lake, crash_before_publishing):
+    landed = [answer(number, GOOD_FILE, run=f"2025-12-2{number}") for number in range(3)]
+    loads.load_prices(lake, fetches(spark, *landed[:1]))
+    with crash_before_publishing("price_answers"):
+        loads.load_prices(lake, fetches(spark, *landed[:2]))
+    assert loads.load_prices(lake, fetches(spark, *landed)).rows_written == 2
+    assert_same_rows(lake.read("raw_stock_prices").select("fetch_id"), [(0,), (1,), (2,)])
+
+
 def test_a_load_without_rows_fails_and_writes_nothing(spark, lake):
     with pytest.raises(loads.EmptyLoad):
         loads.load_prices(lake, fetches(spark, answer(1, f"{PRICE_HEADER}\ncut"), answer(2, GOOD_FILE, error="late")))
@@ -146,7 +170,9 @@ def test_a_retry_clears_a_failure_and_untracked_successes_do_not_save_a_run(spar
     )
 
 
-def test_search_matches_whole_words_within_one_field_of_any_length(spark):
+@pytest.mark.parametrize("max_broadcast", [joins.MAX_BROADCAST_BYTES, 0])
+def test_search_matches_whole_words_within_one_field_of_any_length(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast)
     texts = [
         ("ALDER & Sons's stock", None),
         ("Stock", "filler " * 50_000 + "aldertek"),

@@ -1,19 +1,23 @@
 """The daily run and the command line. The responses and the access key are made up."""
 
 import json
+import re
 
 import pytest
 
 from marketstrata import cli
+from marketstrata.definitions import sql_definition
 from marketstrata.ingest.loads import EmptyLoad
 from marketstrata.models.store import GOLD_MODELS, NEWS_VOLUME, PERFORMANCE, SUMMARY
 from marketstrata.models.views import MODEL_LAYERS, Models
 from marketstrata.plans import queries
+from marketstrata.plans.build import build_models
 from marketstrata.plans.compaction import compact
 from marketstrata.plans.daily import run_daily, run_daily_incrementally
+from marketstrata.plans.rollback import Period
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
-from tests.support import PRICE_HEADER, answer, article, assert_same_rows, bar, rows_of, write_inputs
+from tests.support import PRICE_HEADER, answer, article, assert_same_rows, bar, day, rows_of, run_sql, write_inputs
 
 ACCESS_KEY = "not-a-real-key"
 TABLES = (RAW_PRICES, RAW_NEWS, *GOLD_MODELS)
@@ -198,7 +202,87 @@ def test_the_sql_command_binds_its_parameters(spark, command, finished, tmp_path
 
 def test_the_unused_command_lists_replaced_folders(spark, command, lake):
     for size in (1, 2):
-        lake.table(SUMMARY).overwrite(spark.range(size))
+        lake.table(SUMMARY).overwrite(spark.range(size).toDF("ticker"))
     assert command("unused", "--lake", lake.root) == (0, "")
     (folder,) = command("unused", "--lake", lake.root, "--keep-versions", 1)[1].splitlines()
     assert spark.read.parquet(folder).count() == 1
+
+
+def test_a_gated_incremental_run_withholds_a_bad_load_until_it_is_corrected(command, inputs, finished, lake, tmp_path):
+    def run(folder):
+        return command("daily-run", "--mode", "incremental", "--gated", "--input", folder, "--lake", lake.root)[0]
+
+    assert run(inputs.folder) == 0
+    assert run(landing(tmp_path / "bad", "2025-12-29 00:00:00,10,12,9,-1,500\n2025-12-30 00:00:00,1,1,1,1,1", 2)) == 1
+    for name in GOLD_MODELS:
+        assert_same_rows(lake.read(name), finished.read(name))
+    assert run(landing(tmp_path / "mended", "2025-12-29 00:00:00,10,12,9,12,501", 3)) == 0
+    assert_same_rows(lake.read(SUMMARY).select("close"), [(10.0,), (11.0,), (12.0,), (1.0,)])
+
+
+def test_every_failed_ticker_is_reported_and_can_be_queried(spark, command, lake, tmp_path):
+    failed = [answer(number, None, f"T{number:02d}", error=f"denied {ACCESS_KEY}") for number in range(50)]
+    folder = write_inputs(tmp_path / "in", {"news_responses": [*failed, answer(50, '{"status": "ok"}', "T07")]})
+    assert command("load-news", "--input", folder, "--lake", lake.root)[0] == 1
+    loaded = command("load-news", "--allow-empty", "--input", folder, "--lake", lake.root)[1]
+    reported = command("load-failures", "--lake", lake.root)[1]
+    for output in (loaded, reported):
+        assert re.findall(r"(T\d\d) .*'denied \*\*\*REDACTED\*\*\*'", output) == [row[2] for row in failed]
+    assert reported.startswith("50 tickers") and "T07 (1 of 2 failed, recovered)" in reported
+    query = "SELECT count(DISTINCT ticker) AS tickers FROM news_fetch_errors"
+    assert command("sql", query, "--lake", lake.root, "--output", tmp_path / "result")[0] == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), [(50,)])
+
+
+def test_a_key_repeated_in_stored_gold_is_listed(command, inputs, lake):
+    def failures():
+        status, output = command("test-failures", "--input", inputs.folder, "--lake", lake.root)
+        return status, [list(json.loads(line).values()) for line in output.splitlines() if line.startswith("{")]
+
+    build_models(lake.with_history(inputs))
+    sound = lake.read(SUMMARY)
+    lake.table(SUMMARY).overwrite(sound.union(sound))
+    assert failures() == (1, [[SUMMARY, "unique_key", "ticker,date", "A", "2025-03-03", None, None, 2]])
+    lake.table(SUMMARY).overwrite(sound)
+    assert failures() == (0, [])
+
+
+def test_the_dashboard_is_served_in_parts(command, finished):
+    parts = ("tickers", "tiles", "chart", "feed", "dashboard")
+    assert [len(command("serve", part, "--lake", finished.root)[1].splitlines()) for part in parts] == [1, 1, 2, 2, 10]
+    assert command("serve", "tiles", "--ticker", "B", "--lake", finished.root)[0] == 1
+
+
+@pytest.mark.parametrize("mode", ["rebuild", "incremental"])
+def test_a_rollback_brings_back_what_a_load_replaced(command, lake, tmp_path, crash_before_publishing, mode):
+    retraction = json.dumps({"status": "ok", "articles": [{"title": "[Removed]", "url": "u"}]})
+    folder = landing(tmp_path / "in", "2025-03-03 00:00:00,11,11,11,11,5", news_responses=[answer(1, retraction)])
+    run = ("daily-run", "--mode", mode, "--input", folder, "--lake", lake.root)
+    rollback = ("rollback", "2025-12-29", "2025-12-30", "--lake", lake.root)
+    command(*run)
+    assert_same_rows(lake.read(SUMMARY).select("close", "news_article_count"), [(11.0, 0)])
+    with crash_before_publishing(PERFORMANCE):
+        command(*rollback)
+    for again in (rollback, run):
+        assert command(*again)[0] == 0
+        assert_same_rows(lake.read(SUMMARY).select("close", "news_article_count"), [(10.0, 1)])
+        assert_same_rows(lake.read(PERFORMANCE).select("avg_close_30d"), [(10.0,)])
+    assert "history" in lake.table(RAW_PRICES).current().slices
+    assert_same_rows(lake.read("withdrawn_stock_prices").select("close"), [(11.0,)])
+
+
+def test_the_rollback_query_reports_the_difference_between_two_builds(spark, any_folder):
+    remaining = "FROM main.{} WHERE make_timestamp(ingested_at)::DATE NOT BETWEEN '2025-11-15' AND '2025-12-21'"
+    screened = ", ".join(f"{table} AS ({remaining.format(table)})" for table in (RAW_PRICES, RAW_NEWS))
+    expected = []
+    for model, shown in zip(GOLD_MODELS, ("close", "avg_close_30d", "article_count")):
+        builds = (sql_definition(model), f"WITH {screened} SELECT * FROM ({sql_definition(model)})")
+        tables = (run_sql(any_folder, sql).to_pylist() for sql in builds)
+        old, new = ({(row["ticker"], row["date"]): row for row in rows} for rows in tables)
+        for key in old | new:
+            if old.get(key) != new.get(key):
+                change = "insert" if key not in old else "delete" if key not in new else "update"
+                values = (float(side[key][shown]) if key in side else None for side in (old, new))
+                expected.append((model, *key, change, *values))
+    assert {row[3] for row in expected} == {"insert", "update", "delete"}
+    assert_same_rows(queries.rollback_loads(spark, any_folder, Period(day("2025-11-15"), day("2025-12-22"))), expected)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketstrata.analytics import market
 from marketstrata.audit import revisions
+from marketstrata.catalog import all_queries
 from marketstrata.models.views import Models
 from marketstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_on_key
 from marketstrata.operators.projection import on_all_cores
@@ -54,6 +55,14 @@ def test_sides_that_grow_with_the_data_are_not_broadcast_on_an_estimate(models):
     assert not any("Broadcast" in plan_of(rows) for rows in joins)
 
 
+@pytest.mark.parametrize(
+    "name", ["missing_tickers", "source_freshness", "failed_tickers_by_run", "layer_reconciliation", "model_tests"]
+)
+def test_a_plain_session_broadcasts_only_bounded_sides_too(plain_session, awkward_folder, name):
+    calendars = 1 if name == "failed_tickers_by_run" else 0
+    assert plan_of(all_queries()[name](plain_session, awkward_folder)).count("BroadcastExchange") == calendars
+
+
 def test_all_rolling_metrics_come_from_one_window(models):
     assert plan_of(models.performance).count("Window [") == plan_of(models.bars).count("Window [") + 1
 

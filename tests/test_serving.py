@@ -1,11 +1,16 @@
+import re
+
 import pytest
 
+from marketstrata.incremental.refresh import draft_new_loads
 from marketstrata.models import gold, silver
-from marketstrata.plans.build import building
+from marketstrata.models.store import SUMMARY
+from marketstrata.plans.build import build_models, building
 from marketstrata.serving import overview, pages
+from marketstrata.serving.dashboard import Dashboard
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import Lake
-from tests.support import article, assert_same_rows, bar, day, days_from, frame, write_inputs
+from tests.support import article, assert_same_rows, bar, day, days_from, files_read, frame, write_inputs
 
 PAGES = list(pages.PAGES.values())
 DAYS = days_from("2025-03-03", 12)
@@ -76,3 +81,39 @@ def test_tiles(spark):
             ("ZERO", "$-1.00", None, "100", "$0.00", "0"),
         ],
     )
+
+
+@pytest.mark.parametrize("monthly", [False, True])
+def test_a_page_opens_only_the_files_of_its_bucket(spark, lake, tmp_path, capsys, monthly):
+    bars = [bar(f"T{number}", date) for number in range(40) for date in ("2025-03-03", "2025-04-03")]
+    lake.with_history(Inputs(spark, write_inputs(tmp_path / "in", {"raw_stock_prices": bars})))
+    if monthly:
+        draft_new_loads(lake).publish()
+    else:
+        build_models(lake)
+    page = pages.HISTORY_PAGE.read(lake, "T7")
+    assert len(page.collect()) == 2
+    assert 4 * files_read(page) == len(lake.read(SUMMARY).inputFiles()) == (8 if monthly else 4)
+    page.explain()
+    assert re.search(r"PartitionFilters: \[.*bucket#\d+ = \d", capsys.readouterr().out)
+
+
+def test_the_dashboard_shows_later_loads_in_the_feed_only(spark, lake, tmp_path):
+    tables = {"raw_stock_prices": [bar()], "raw_news_articles": [article("NEWS")]}
+    build_models(lake.with_history(Inputs(spark, write_inputs(tmp_path / "in", tables))))
+    lake.table("raw_stock_prices").append(frame(spark, "raw_stock_prices", [bar(date="2025-03-04"), bar("B")]), "late")
+    undated = frame(spark, "raw_news_articles", [article(title="<b>", published=None)])
+    lake.table("raw_news_articles").append(undated, "late")
+    tiles = ["$10.00", "$+0.00 (+0.00%)", "100", "$0.00", "0"]
+    expected = [
+        ("A", "selector", 1, None, "A", *[None] * 4),
+        *(("A", "tile", place, day("2025-03-03"), text, *[None] * 4) for place, text in enumerate(tiles, 1)),
+        ("A", "chart", 1, day("2025-03-03"), None, 10.0, 10.0, 10.0, 0),
+        ("A", "article", 1, None, "### [&lt;b&gt;](u)\n**Source:** *Wire* | **Published:** **\n", *[None] * 4),
+    ]
+    universe = frame(spark, "ticker_universe", [("A", "a"), ("B", "b")])
+    for ticker in (None, "A"):
+        assert_same_rows(Dashboard(lake, universe, ticker).items(), expected)
+    for ticker in ("B", "NEWS", "' OR '1'='1"):
+        with pytest.raises(pages.UnknownTicker):
+            Dashboard(lake, universe, ticker)
