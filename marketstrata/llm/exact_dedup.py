@@ -44,10 +44,10 @@ def misra_gries(rows: DataFrame, item: Column, counters: int, fan_in: int = _SUM
     Summaries", 2012). A count falls short of the true one by at most that same share of the rows.
     """
     ones = rows.select(F.spark_partition_id().alias("part"), item.alias("item"), F.lit(1).alias("count"))
-    summaries, parts = _summarise(ones, counters), rows.rdd.getNumPartitions()
-    while parts > 1:
+    summaries, last_part = _summarise(ones, counters), ones.agg(F.max("part")).first()[0]
+    while last_part:
         summaries = _summarise(summaries.withColumn("part", F.floor(F.col("part") / fan_in)), counters)
-        parts = -(-parts // fan_in)
+        last_part //= fan_in
     return summaries.drop("part")
 
 

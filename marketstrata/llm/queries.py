@@ -100,7 +100,9 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document is toxic, and in which way. The labels name no kinds, so seed words derive them."""
     docs = read_table(spark, sf_dir, "documents")
-    return score_toxicity(docs, fit_chain(docs, read_table(spark, sf_dir, "labels"), ["toxic"], SEED_WORDS))
+    chain = fit_chain(docs, read_table(spark, sf_dir, "labels"), ["toxic"], SEED_WORDS)
+    kinds = (f"categories.{kind}" for kind in SEED_WORDS)
+    return score_toxicity(docs, chain).select("doc_id", "toxic", "score", *kinds)
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -69,4 +69,4 @@ def test_held_out_labels_of_the_sample_are_predicted(spark):
 def test_the_query_scores_every_document_by_kind(spark):
     found = by_id(toxicity_scores(spark, sample_folder("sf0.01")))
     assert sorted(found) == sorted(number for (number,) in sample_rows("documents", "doc_id"))
-    assert list(found[0]["categories"]) == [*SEED_WORDS, "toxic"]
+    assert list(found[0]) == ["doc_id", "toxic", "score", *SEED_WORDS]
