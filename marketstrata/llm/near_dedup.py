@@ -5,6 +5,8 @@
    leader, which settles a group of copies of any size with one pair per member.
 3. Buckets whose other members are still in different groups are cut into tiles of bounded size, in
    which sets of different groups are compared in full. So no bucket is capped and no link is lost.
+   A bucket of many tiles first sheds the members that share too little with anyone, as pages with
+   the same boilerplate do.
 """
 
 from dataclasses import dataclass
@@ -32,6 +34,7 @@ from marketstrata.sources.scratch import stash
 
 _LINKS = "node long, other long"
 _LINKS_PER_TASK = 1_000_000
+_CROWDED_ABOVE_BLOCKS = 3
 # What a row of up to three numbers takes in a broadcast hash table.
 _NARROW_ROW_BYTES = 96
 
@@ -85,6 +88,13 @@ def _verify_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
     return pa.table({"node": tile["node"].take(links[:, 0]), "other": tile["node"].take(links[:, 1])})
 
 
+def _spell_out(likeness: Likeness, batches: Batches) -> Batches:
+    for batch in slices(batches):
+        sets = likeness.sets(batch["text"])
+        owners = batch.drop_columns("text").take(sets.owners)
+        yield owners.append_column("shingle", pa.array(sets.values.view(np.int64)))
+
+
 def _contract(batches: Batches) -> Batches:
     if received := list(batches):
         nodes, roots = least_reachable(*(column.to_numpy() for column in pa.Table.from_batches(received).columns))
@@ -127,19 +137,33 @@ def _tile(one: Column, other: Column) -> Column:
     return F.struct(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
 
 
-def _tiles(followers: DataFrame, likeness: Likeness) -> DataFrame:
-    """(node, tiles), such that any two followers of a bucket that have different roots share a tile.
-
-    A bucket's largest group is dealt into blocks -1, -2, ... and its other followers into blocks
-    0, 1, ... A tile is two blocks, but never two of the largest group.
-    """
+def _unsettled(followers: DataFrame, likeness: Likeness) -> DataFrame:
+    """The followers of buckets that have several groups, with the blocks that the largest and the others fill."""
+    followers = followers.select("bucket", "node", "root", "n_shingles")
     groups = followers.groupBy("bucket", "root").agg(F.sum("n_shingles").alias("weight"))
     buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("weight", "root"))["root"].alias("main_root"),
         F.ceil(F.max("weight") / likeness.tile_shingles).alias("main_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / likeness.tile_shingles).alias("other_blocks"),
     )
-    unsettled = join_on_key(followers, shuffled(buckets.where("other_blocks > 0")), ["bucket"])
+    return stash(join_on_key(followers, shuffled(buckets.where("other_blocks > 0")), ["bucket"]), "unsettled")
+
+
+def _hopeless(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The nodes with so many shingles that no other group of ``members`` has that they are similar to none there."""
+    nodes = members.select("node", "root", "n_shingles").distinct().join(shuffled(texts), "node")
+    elements = nodes.mapInArrow(partial(_spell_out, likeness), "node long, root long, n_shingles long, shingle long")
+    own = elements.groupBy("shingle").agg(F.expr("min(root) = max(root) AS is_own")).where("is_own")
+    counts = join_on_key(elements, shuffled(own), ["shingle"], "left_semi").groupBy("node", "n_shingles").count()
+    return counts.where(100 * F.col("count") > (100 - likeness.percent) * F.col("n_shingles")).select("node")
+
+
+def _tiles(unsettled: DataFrame) -> DataFrame:
+    """Each member's ``tiles``, such that any two members of a bucket that have different roots share one.
+
+    A bucket's largest group is dealt into blocks -1, -2, ... and its other members into blocks
+    0, 1, ... A tile is two blocks, but never two of the largest group.
+    """
     in_main, spread = F.col("root") == F.col("main_root"), F.xxhash64("node")
     block = F.when(in_main, -1 - F.pmod(spread, "main_blocks")).otherwise(F.pmod(spread, "other_blocks"))
     partners = F.sequence(F.when(in_main, 0).otherwise(-F.col("main_blocks")), F.col("other_blocks") - 1)
@@ -148,7 +172,12 @@ def _tiles(followers: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _tile_links(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    placed = _tiles(followers, likeness).join(shuffled(texts), "node")
+    unsettled = _unsettled(followers, likeness)
+    is_crowded = F.col("other_blocks") > _CROWDED_ABOVE_BLOCKS
+    if not (crowded := unsettled.where(is_crowded)).isEmpty():
+        hopeful = crowded.join(shuffled(_hopeless(crowded, texts, likeness)), "node", "left_anti")
+        unsettled = unsettled.where(~is_crowded).unionByName(_unsettled(hopeful, likeness))
+    placed = _tiles(unsettled).join(shuffled(texts), "node")
     tiles = placed.select("node", "root", "text", "bucket", F.inline("tiles")).groupBy("bucket", "low", "high")
     return tiles.applyInArrow(lambda tile: _verify_tile(likeness, tile), _LINKS)
 

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketstrata.llm import near_dedup
 from marketstrata.llm.arrays import bounds_of
@@ -71,6 +72,16 @@ def test_small_tiles_shuffled_joins_and_many_link_tasks_lose_no_link(spark, monk
     assert_same_rows(found, brute_force(texts, 2))
 
 
+def test_pages_that_share_only_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
+    tiled, tiles = [], near_dedup._tiles
+    monkeypatch.setattr(near_dedup, "_tiles", lambda members: tiled.append(tiles(members)) or tiled[-1])
+    pages = [f"{prose(0, 150)} {prose(seed, 50)}" for seed in range(1, 1501)]
+    texts = pages + [f"{page} again" for page in pages[:300]]
+    found = near_copies(corpus(spark, enumerate(texts)), Likeness(tile_shingles=2000))
+    assert_same_rows(found.select("doc_id", "component_id"), [(number, number % 1500) for number in range(1800)])
+    assert tiled[0].select(F.explode("tiles")).count() < len(texts)
+
+
 def test_exactly_eighty_percent_is_a_link(spark):
     texts = ["a b c d e f", "a b c d e", "p q r s t", "p q r s"]
     expected = [(0, 5, 0), (1, 4, 0), (2, 4, 2), (3, 3, 3)]
