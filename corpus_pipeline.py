@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
-``labels`` and ``benchmark`` tables. All stages but the last return documents.
+``labels`` and ``benchmark`` tables. All stages but the last return documents. To run them all::
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +15,11 @@ from marketstrata.llm.corpus import read_table
 from marketstrata.llm.decontamination import drop_contaminated
 from marketstrata.llm.exact_dedup import drop_exact_copies
 from marketstrata.llm.near_dedup import drop_near_copies
-from marketstrata.llm.packing import pack
+from marketstrata.llm.packing import pack, sequences
 from marketstrata.llm.quality import drop_low_quality
 from marketstrata.llm.quality_model import fit_quality
 from marketstrata.llm.tokens import token_pieces
+from marketstrata.session import build_session
 from marketstrata.sources.scratch import stash
 
 
@@ -59,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = stash(stage(spark, rows, sf_dir), name, release_shuffles=True)
     return rows
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
+    parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the sequences; it must not exist yet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    sequences(run(spark, args.input)).write.mode("errorifexists").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
