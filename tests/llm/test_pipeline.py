@@ -48,10 +48,11 @@ def test_each_stage_removes_its_own_cases_and_survives_lost_executors(spark, pla
     assert beyond_clean == [[-200, 11, 300, 400], [300, 400], [400], []]
 
 
-def test_the_run_packs_the_clean_documents(spark, planted):
-    pieces = tuples(corpus_pipeline.run(spark, planted).select("doc_id", "piece", "length", "ids"))
-    assert sorted(number for number, piece, *_ in pieces if piece == 0) == list(range(91))
-    assert all(len(ids) == 4 * length for *_, length, ids in pieces)
+def test_the_command_writes_the_clean_documents_as_sequences(spark, planted, tmp_path):
+    corpus_pipeline.main([planted, f"{tmp_path}/sequences"])
+    written = tuples(spark.read.parquet(f"{tmp_path}/sequences").select("ids", "pieces"))
+    assert sorted(one["doc_id"] for _, pieces in written for one in pieces if one["piece"] == 0) == list(range(91))
+    assert all(len(ids) == 4 * sum(one["length"] for one in pieces) <= 4 * 2048 for ids, pieces in written)
 
 
 def test_empty_tables(spark, tmp_path):
