@@ -1,6 +1,8 @@
 """The probability of a word under a unigram model of subword pieces, summed over all its segmentations."""
 
-from collections.abc import Iterable
+import math
+from collections import deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +17,8 @@ _NO_PIECE = -1
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # The offset of the Zipf-Mandelbrot law, by which merge ranks stand in for probabilities.
 _RANK_OFFSET = 2.7
+# Spans longer than this many bytes, and than any piece, are finished in blocks.
+_LONG_SPAN = 1024
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,29 @@ class Vocabulary:
         return Vocabulary.of(zip(spellings, weights))
 
 
+def _forward_in_blocks(weights: np.ndarray, recent: np.ndarray) -> np.ndarray:
+    """Continue one long span, after the ``recent`` results, latest first.
+
+    The recursion is linear, so a block of bytes acts on the recent results as a matrix. All blocks
+    find theirs together, which tells each its true start, and then all advance together again.
+    """
+    depth, size = weights.shape
+    side = math.isqrt(size) + 1
+    blocks = np.pad(weights, ((0, 0), (0, side * side - size))).reshape(depth, 1, side, side)
+
+    def advance(states: np.ndarray) -> Iterator[np.ndarray]:
+        for step in range(side):
+            states = np.concatenate([np.logaddexp.reduce(states + blocks[..., step], keepdims=True), states[:-1]])
+            yield states
+
+    identities = np.repeat(np.where(np.eye(depth), 0, -np.inf)[..., None], side, axis=2)
+    (matrices,), starts = deque(advance(identities), 1), [recent]
+    for block in range(side - 1):
+        starts.append(np.logaddexp.reduce(matrices[..., block] + starts[-1], axis=1))
+    newest = [states[0, 0].copy() for states in advance(np.transpose(starts)[:, None])]
+    return np.transpose(newest).reshape(-1)[:size]
+
+
 def _forward(weights: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """For each byte, the log of the summed weights of all paths from the start of its span through it.
 
@@ -69,7 +96,8 @@ def _forward(weights: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """
     longest_first = np.argsort(-np.diff(spans), kind="stable")
     begins, sizes = spans[longest_first], np.diff(spans)[longest_first]
-    unfinished = np.searchsorted(-sizes, -np.arange(sizes[0]))
+    steps = min(sizes[0], max(_LONG_SPAN, len(weights)))
+    unfinished = np.searchsorted(-sizes, -np.arange(steps))
     through, back = np.empty(weights.shape[1]), np.arange(1, len(weights) + 1)[:, None]
     for done, count in enumerate(unfinished.tolist()):
         here = begins[:count] + done
@@ -77,6 +105,8 @@ def _forward(weights: np.ndarray, spans: np.ndarray) -> np.ndarray:
         paths[:done] += through[here - back[:done]]
         best = paths.max(axis=0)
         through[here] = best + np.log(np.exp(paths - best).sum(axis=0))
+    for begin, end in zip(begins[sizes > steps] + steps, begins + sizes):
+        through[begin:end] = _forward_in_blocks(weights[:, begin:end], through[begin - back[:, 0]])
     return through
 
 

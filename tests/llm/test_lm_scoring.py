@@ -62,6 +62,15 @@ def test_the_lattice_sums_over_all_segmentations():
     assert lattice.expected_counts(np.log(weights), np.full(6, 2)) == pytest.approx(2 * expected_counts(words, weights))
 
 
+def test_a_very_long_word_is_scored_in_blocks_as_it_would_be_byte_by_byte(monkeypatch):
+    lattice = Lattice(VOCABULARY, as_bytes(pa.array([b"ab" * 3000, b"bab", b"ba" * 513 + b"x"])))
+    log_weights, results = np.log(VOCABULARY.probabilities), []
+    for long_span in (1, 1024, 10**6):
+        monkeypatch.setattr("marketstrata.llm.lattice._LONG_SPAN", long_span)
+        results.append([*lattice.log_marginals(log_weights), *lattice.expected_counts(log_weights, np.ones(3))])
+    assert results[0] == pytest.approx(results[2]) and results[1] == pytest.approx(results[2])
+
+
 @pytest.mark.parametrize("passes", [0, 2])
 def test_scores_equal_brute_force_training(spark, passes):
     texts = ["abab ABA é", "bab aba\nxa", None, "aba babab new"]
