@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.llm.corpus import doc_id, text_bytes
+from marketstrata.operators.joins import shuffled
 from marketstrata.sources.scratch import stash
 
 _MEMORY, _MOST_STEPS, _TOLERANCE = 10, 300, 1e-7
@@ -24,7 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
     targets = [(F.col(column).cast("double") != 0).cast("double").alias(name) for column, name in zip(columns, names)]
     means = [F.avg(name).alias(name) for name in names]
     judged = labels.select(doc_id(), *targets).dropna().groupBy("doc_id").agg(*means)
-    present = judged.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
+    present = judged.join(shuffled(docs.select(doc_id()).distinct()), "doc_id", "left_semi")
     chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     # An id with several texts contributes one, which keeps the bound.
     texts = docs.select(doc_id(), text_bytes()).join(chosen, "doc_id")
