@@ -6,6 +6,7 @@ predecessors only as far as they hold on new texts (Read et al., "Classifier Cha
 Classification", 2011).
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketstrata.functions.arrays import record
 from marketstrata.llm.arrays import lookup, owners_of, run_sums
 from marketstrata.llm.corpus import doc_id, text_bytes
 from marketstrata.llm.linear import LinearModel, SparseMatrix, fit_logistic, labelled_sample, sigmoid
@@ -39,13 +41,16 @@ _SURE_SCALE = 3.0
 class Training:
     """A chain learns from at most ``max_rows`` labelled texts, and at most ``max_terms`` of their terms.
 
-    A term is used if it is commoner in some category than outside it, with a likelihood-ratio
-    statistic of ``min_association`` or more. The bar is high because terms that pass by chance add up
-    in long texts. ``folds`` is for the out-of-fold predictions.
+    A term is used if it makes some category ``min_odds_ratio`` times likelier, with a likelihood-ratio
+    statistic of ``min_association`` or more. The bars are high because terms that pass by chance, or
+    merely mark a language, add up in long texts. The strongest terms are taken, as long as the matrix
+    of texts and terms keeps within ``max_entries``. ``folds`` is for the out-of-fold predictions.
     """
 
     max_rows: int = 30_000
     max_terms: int = 2_000
+    max_entries: int = 1_000_000
+    min_odds_ratio: float = 5.0
     min_association: float = 20.0
     folds: int = 4
     penalty: float = 1.0
@@ -154,7 +159,7 @@ def _count_terms(categories: int, batches: Batches) -> Batches:
 
 
 def _association(hits: Column, positives: float, total: int) -> Column:
-    """The G statistic of a term against a category, or 0 if the term is no commoner there."""
+    """The G statistic of a term against a category."""
     texts, rate = F.col("texts"), positives / max(total, 1)
     cells = (
         (hits, texts * rate),
@@ -162,8 +167,7 @@ def _association(hits: Column, positives: float, total: int) -> Column:
         (positives - hits, (total - texts) * rate),
         (total - texts - positives + hits, (total - texts) * (1 - rate)),
     )
-    statistic = 2 * sum(F.zeroifnull(seen * F.log(F.try_divide(seen, expected))) for seen, expected in cells)
-    return F.when(hits > texts * rate, statistic).otherwise(0.0)
+    return 2 * sum(F.zeroifnull(seen * F.log(F.try_divide(seen, expected))) for seen, expected in cells)
 
 
 def _log_odds_lift(hits: Column, rate: float) -> Column:
@@ -178,12 +182,17 @@ def _telling_terms(sample: DataFrame, categories: int, training: Training) -> Te
     schema = ", ".join(["term long", "texts long", *(f"{name} double" for name in hits)])
     counted = sample.mapInArrow(partial(_count_terms, categories), schema)
     totals = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", *hits)))
-    strengths = (_association(F.col(name), count, total) for name, count in zip(hits, positives))
-    lifts = (_log_odds_lift(F.col(name), (count + 1) / (total + 2)) for name, count in zip(hits, positives))
-    strength, scale = F.array_max(F.array(*strengths)), F.array_max(F.array(*lifts))
-    best = totals.select("term", scale.alias("scale"), strength.alias("strength")).orderBy(F.desc("strength"), "term")
-    chosen = best.where(F.col("strength") >= training.min_association).limit(training.max_terms).toArrow()
-    return Terms(*(column.to_numpy() for column in chosen.sort_by("term").columns[:2]))
+
+    def rating(name: str, count: float) -> Column:
+        scale = _log_odds_lift(F.col(name), (count + 1) / (total + 2))
+        rated = record(strength=_association(F.col(name), count, total), scale=scale)
+        return F.when(scale >= math.log10(training.min_odds_ratio), rated)
+
+    rated = totals.select("term", "texts", F.array_max(F.array(*map(rating, hits, positives))).alias("best"))
+    telling = rated.select("term", "texts", "best.*").where(F.col("strength") >= training.min_association)
+    best = telling.orderBy(F.desc("strength"), "term").limit(training.max_terms).toArrow()
+    chosen = best.filter(np.cumsum(best["texts"].to_numpy()) <= training.max_entries).sort_by("term")
+    return Terms(chosen["term"].to_numpy(), chosen["scale"].to_numpy())
 
 
 def _training_rows(terms: Terms, batches: Batches) -> Batches:
