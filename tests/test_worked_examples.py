@@ -149,7 +149,8 @@ def test_a_spike_marks_a_bar_seven_days_later_but_not_eight(run):
 def test_news_exactly_at_the_close_belongs_to_that_session(run):
     friday, monday = "2025-03-07", "2025-03-10"
     calendar = [(day(date), time(f"{date} 14:30"), time(f"{date} 21:00")) for date in (friday, monday)]
-    moments = [f"{date} {clock}" for date in (friday, monday) for clock in ("14:29", "14:30", "21:00", "21:00:00.000001")]
+    clocks = "14:29", "14:30", "21:00", "21:00:00.000001"
+    moments = [f"{date} {clock}" for date in (friday, monday) for clock in clocks]
     rows = [article(url=moment, published=moment) for moment in (*moments, None)]
     expected = [("A", day(friday), 3, 1, 2, 0), ("A", day(monday), 4, 2, 2, 1)]
     assert_same_rows(run("news_by_trading_session", articles=rows, market_calendar=calendar), expected)
@@ -232,7 +233,8 @@ def test_load_counts_include_failed_and_repeated_answers(run):
 
 def test_a_bad_row_keeps_a_ticker_from_being_missing(run):
     universe = [("A", "Alder"), ("B", "Birch OR Betula"), ("C", "Cedar")]
-    found = run("missing_tickers", [bar("A", volume=0), bar("B"), bar("c")], [article(title="")], ticker_universe=universe)
+    bars = [bar("A", volume=0), bar("B"), bar("c")]
+    found = run("missing_tickers", bars, [article(title="")], ticker_universe=universe)
     expected = [
         ("B", "Birch OR Betula", '"Birch OR Betula" AND stock', True, False),
         ("C", "Cedar", '"Cedar" AND stock', False, False),
