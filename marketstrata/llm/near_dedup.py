@@ -149,6 +149,20 @@ def _unsettled(followers: DataFrame, likeness: Likeness) -> DataFrame:
     return stash(join_on_key(followers, shuffled(buckets.where("other_blocks > 0")), ["bucket"]), "unsettled")
 
 
+def _pooled(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
+    """The same members, with the chief buckets of each group made into one.
+
+    A group meets the same few strays in band after band, and would send its texts to each. Only
+    buckets with a fair share of the group are pooled, which bounds their number.
+    """
+    own = unsettled.where("root = main_root").groupBy("bucket", "root").count()
+    totals = own.groupBy("root").agg(F.sum("count").alias("total"))
+    is_chief = F.col("count") * 4 * likeness.bands >= F.col("total")
+    ranked = join_on_key(own, shuffled(totals), ["root"]).select("bucket", is_chief.alias("is_chief"))
+    pool = F.expr("if(is_chief AND other_blocks = 1, main_root, bucket) AS bucket")
+    return join_on_key(unsettled, shuffled(ranked), ["bucket"]).select(pool, "node", "root", "n_shingles").distinct()
+
+
 def _hopeless(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The nodes with so many shingles that no other group of ``members`` has that they are similar to none there."""
     nodes = members.select("node", "root", "n_shingles").distinct().join(shuffled(texts), "node")
@@ -172,7 +186,7 @@ def _tiles(unsettled: DataFrame) -> DataFrame:
 
 
 def _tile_links(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    unsettled = _unsettled(followers, likeness)
+    unsettled = _unsettled(_pooled(_unsettled(followers, likeness), likeness), likeness)
     is_crowded = F.col("other_blocks") > _CROWDED_ABOVE_BLOCKS
     if not (crowded := unsettled.where(is_crowded)).isEmpty():
         hopeful = crowded.join(shuffled(_hopeless(crowded, texts, likeness)), "node", "left_anti")
