@@ -26,6 +26,7 @@ _MOST_CROWDED_ANCHORS = 1_000_000
 # An anchor is counted where it is in this many different stretches of one gathering.
 _LOCALLY_FREQUENT = 4
 _ALL_ANCHORS = -1
+_SHARDS_PER_TASK = 3
 
 
 @dataclass(frozen=True)
@@ -104,9 +105,9 @@ def _shard_repeats(windows: Windows, sharding: Sharding, parcels: Batches) -> It
 def _repeated_ranges(texts: DataFrame, min_length: int, sharding: Sharding) -> DataFrame:
     """(doc_id, key, start, end): ranges of bytes, which may overlap, that are covered by repeated windows."""
     windows, stretch_count = _plan_windows(texts, min_length, sharding)
-    spark = texts.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shards = max(4 * tasks, stretch_count // sharding.stretches_per_shard)
+    tasks_needed = 1 + stretch_count // (sharding.stretches_per_shard * _SHARDS_PER_TASK)
+    tasks = max(tasks_needed, texts.sparkSession.sparkContext.defaultParallelism)
+    shards = tasks * _SHARDS_PER_TASK
 
     def sort_shard(parcels: Batches) -> Batches:
         for places in _shard_repeats(windows, sharding, parcels):
@@ -114,8 +115,9 @@ def _repeated_ranges(texts: DataFrame, min_length: int, sharding: Sharding) -> D
             yield pa.record_batch({**{name: places[name] for name in ("doc_id", "key", "start")}, "end": ends})
 
     parcels = texts.mapInArrow(partial(_deal, windows, sharding, shards), "shard long, places binary, text binary")
-    dealt = parcels.repartition(shards // 4, "shard").groupBy("shard")
-    return dealt.applyInArrow(sort_shard, "doc_id long, key int, start int, end int")
+    # Shards are of even size, so they are dealt out in turn; by their hashes, some tasks would get many.
+    dealt = parcels.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "shard").applyInArrow(sort_shard, "doc_id long, key int, start int, end int")
 
 
 def _cut_out(batches: Batches) -> Batches:
