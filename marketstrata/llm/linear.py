@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
     return stash(distinct.select("key", "text", F.array(*names).alias("targets")), "labelled", release_shuffles=True)
 
 
+def target_matrix(rows: pa.RecordBatch, count: int) -> np.ndarray:
+    """The ``count`` targets of each of some rows of a ``labelled_sample``."""
+    return rows["targets"].flatten().to_numpy().reshape(-1, count)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 

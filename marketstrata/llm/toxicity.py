@@ -6,22 +6,21 @@ predecessors only as far as they hold on new texts (Read et al., "Classifier Cha
 Classification", 2011).
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.functions.arrays import record
-from marketstrata.llm.arrays import lookup, owners_of, run_sums
+from marketstrata.llm.arrays import owners_of
 from marketstrata.llm.corpus import doc_id, text_bytes
-from marketstrata.llm.linear import LinearModel, SparseMatrix, fit_logistic, labelled_sample, sigmoid
-from marketstrata.llm.texts import PUNCTUATION, Batches, Lists, shingles, slices, split_words
+from marketstrata.llm.linear import LinearModel, SparseMatrix, fit_logistic, labelled_sample, sigmoid, target_matrix
+from marketstrata.llm.terms import TermChoice, Terms, telling_terms
+from marketstrata.llm.texts import PUNCTUATION, Batches, shingles, slices, split_words
 from marketstrata.sources.scratch import stash
 
 # Words that sort a text, once it is labelled toxic, into kinds. They flag nothing by themselves.
@@ -31,63 +30,20 @@ SEED_WORDS = {
     "threat": ("kill", "murder", "stab", "shoot", "strangle", "hurt"),
 }
 THRESHOLD = 0.5
-_STEM_BYTES = (4, 5, 6)
-_TERMS_OF_SHORT_TEXT = 200
 # In training, an earlier probability has the scale of a sure term, so that its weight costs no more.
 _SURE_SCALE = 3.0
 
 
 @dataclass(frozen=True)
 class Training:
-    """A chain learns from at most ``max_rows`` labelled texts, and at most ``max_terms`` of their terms.
-
-    A term is used if it makes some category ``min_odds_ratio`` times likelier, with a likelihood-ratio
-    statistic of ``min_association`` or more. The bars are high because terms that pass by chance, or
-    merely mark a language, add up in long texts. The strongest terms are taken, as long as the matrix
-    of texts and terms keeps within ``max_entries``. ``folds`` is for the out-of-fold predictions.
-    """
+    """A chain learns from at most ``max_rows`` labelled texts, which are cut into ``folds``."""
 
     max_rows: int = 30_000
-    max_terms: int = 2_000
-    max_entries: int = 1_000_000
-    min_odds_ratio: float = 5.0
-    min_association: float = 20.0
+    terms: TermChoice = TermChoice()
     folds: int = 4
     penalty: float = 1.0
 
 
-def _terms(texts: pa.Array) -> tuple[Lists, np.ndarray]:
-    """The distinct terms of each text, and their counts. Terms are words and their stems, both hashed."""
-    words = split_words(texts, PUNCTUATION)
-    stems = (replace(words, lengths=np.minimum(words.lengths, size)).hashes().values + size for size in _STEM_BYTES)
-    terms = np.column_stack([words.hashes().values, *stems]).view(np.int64)
-    return Lists(terms.reshape(-1), terms.shape[1] * words.bounds).counted()
-
-
-@dataclass(frozen=True)
-class Terms:
-    """The sorted ``hashes`` of the terms that a chain uses, and the ``scales`` of their features.
-
-    A scale grows with how lopsided the term is. That makes the weight of a sure term cheap, and of an
-    ambiguous one dear (Wang and Manning, "Baselines and Bigrams", 2012).
-    """
-
-    hashes: np.ndarray
-    scales: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.hashes)
-
-    def features(self, texts: pa.Array) -> SparseMatrix:
-        """The scaled log counts, and the log length, since a term says less in a longer text."""
-        terms, counts = _terms(texts)
-        columns = lookup(self.hashes, terms.values)
-        found = columns >= 0
-        values = np.log2(1 + counts[found]) * self.scales[columns[found]]
-        matrix = SparseMatrix(terms.owners[found], columns[found], values, (len(terms), len(self)))
-        return matrix.with_column(np.log1p(run_sums(counts, terms.bounds) / _TERMS_OF_SHORT_TEXT))
-
-
 @dataclass(frozen=True)
 class Chain:
     """One model per category, in order. Each sees the ``terms``, the length and the earlier probabilities."""
@@ -127,10 +83,6 @@ def fit_links(
     return tuple(links)
 
 
-def _targets(rows: pa.RecordBatch, count: int) -> np.ndarray:
-    return rows["targets"].flatten().to_numpy().reshape(-1, count)
-
-
 def _likeness_keys(batches: Batches) -> Batches:
     for batch in slices(batches):
         sets, _ = shingles(split_words(batch["text"], PUNCTUATION).hashes(), 5).counted()
@@ -148,53 +100,6 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(chosen), "key", "left_semi")
 
 
-def _count_terms(categories: int, batches: Batches) -> Batches:
-    for batch in slices(batches, 2**22):
-        terms, _ = _terms(batch["text"])
-        distinct, places, texts = np.unique(terms.values, return_inverse=True, return_counts=True)
-        counts = {"term": distinct, "texts": texts}
-        for number, target in enumerate(_targets(batch, categories).T):
-            counts[f"hits_{number}"] = np.bincount(places, np.repeat(target, terms.sizes)).astype(float)
-        yield pa.record_batch(counts)
-
-
-def _association(hits: Column, positives: float, total: int) -> Column:
-    """The G statistic of a term against a category."""
-    texts, rate = F.col("texts"), positives / max(total, 1)
-    cells = (
-        (hits, texts * rate),
-        (texts - hits, texts * (1 - rate)),
-        (positives - hits, (total - texts) * rate),
-        (total - texts - positives + hits, (total - texts) * (1 - rate)),
-    )
-    return 2 * sum(F.zeroifnull(seen * F.log(F.try_divide(seen, expected))) for seen, expected in cells)
-
-
-def _log_odds_lift(hits: Column, rate: float) -> Column:
-    """By how many powers of ten a term raises the odds of a category, with one average text added to its own."""
-    return F.log10((hits / rate + 1) / ((F.col("texts") - hits) / (1 - rate) + 1))
-
-
-def _telling_terms(sample: DataFrame, categories: int, training: Training) -> Terms:
-    sums = (F.zeroifnull(F.sum(F.col("targets")[number])) for number in range(categories))
-    total, *positives = sample.agg(F.count("*"), *sums).first()
-    hits = [f"hits_{number}" for number in range(categories)]
-    schema = ", ".join(["term long", "texts long", *(f"{name} double" for name in hits)])
-    counted = sample.mapInArrow(partial(_count_terms, categories), schema)
-    totals = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", *hits)))
-
-    def rating(name: str, count: float) -> Column:
-        scale = _log_odds_lift(F.col(name), (count + 1) / (total + 2))
-        rated = record(strength=_association(F.col(name), count, total), scale=scale)
-        return F.when(scale >= math.log10(training.min_odds_ratio), rated)
-
-    rated = totals.select("term", "texts", F.array_max(F.array(*map(rating, hits, positives))).alias("best"))
-    telling = rated.select("term", "texts", "best.*").where(F.col("strength") >= training.min_association)
-    best = telling.orderBy(F.desc("strength"), "term").limit(training.max_terms).toArrow()
-    chosen = best.filter(np.cumsum(best["texts"].to_numpy()) <= training.max_entries).sort_by("term")
-    return Terms(chosen["term"].to_numpy(), chosen["scale"].to_numpy())
-
-
 def _training_rows(terms: Terms, batches: Batches) -> Batches:
     for batch in slices(batches):
         features = terms.features(batch["text"])
@@ -231,13 +136,13 @@ def fit_chain(
     sample = _without_near_copies(labelled_sample(docs, labels, categories, training.max_rows))
     if seed_words:
         sample, categories = _with_seeded_targets(sample, seed_words), (*seed_words, *categories)
-    terms = _telling_terms(sample, len(categories), training)
+    terms = telling_terms(sample, len(categories), training.terms)
     schema = "key long, targets array<double>, columns array<long>, values array<double>"
     table = sample.mapInArrow(partial(_training_rows, terms), schema).toArrow().sort_by("key")
     rows = pa.record_batch([column.combine_chunks() for column in table.columns], schema=table.schema)
     entries = (rows[name].flatten().to_numpy() for name in ("columns", "values"))
     features = SparseMatrix(owners_of(rows["columns"].offsets.to_numpy()), *entries, (rows.num_rows, len(terms) + 1))
-    targets, folds = _targets(rows, len(categories)), rows["key"].to_numpy() % training.folds
+    targets, folds = target_matrix(rows, len(categories)), rows["key"].to_numpy() % training.folds
     return Chain(tuple(categories), terms, fit_links(features, targets, folds, training.penalty))
 
 
