@@ -48,12 +48,12 @@ def company_mentions(archive: DataFrame, universe: DataFrame, required_word: str
     longest, openings_bytes, phrases_bytes = names.agg(*sizes).first()
 
     fields, article = ("title", "description", "content"), ("article_id", "published_at")
-    might_be_relevant = reduce(or_, (F.lower(field).contains(required_word) for field in fields))
+    might_be_relevant = reduce(or_, (F.col(field).rlike(rf"(?iu)\Q{required_word}\E") for field in fields))
     text = F.concat_ws(_FIELD_BREAK, *(plain_words(F.col(field)) for field in fields))
     relevant = F.when(F.array_contains("words", required_word), F.col("words"))
     places = (
-        on_all_cores(archive.where(might_be_relevant), "article_id")
-        .select(*article, F.split(text, " ").alias("words"))
+        on_all_cores(archive, "article_id")
+        .select(*article, F.split(F.when(might_be_relevant, text), " ").alias("words"))
         .select(*article, "words", F.posexplode(relevant).alias("index", "word"))
     )
     if openings_bytes <= joins.MAX_BROADCAST_BYTES:

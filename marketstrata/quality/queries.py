@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from marketstrata.models.silver import BAR_KEY, BAR_VALUES
 from marketstrata.models.store import SUMMARY, draft_gold, write_gold
-from marketstrata.models.views import Models
+from marketstrata.models.views import SILVER_NEWS, SILVER_PRICES, Models
 from marketstrata.plans.build import building
 from marketstrata.quality import arrivals, rules, structure
 from marketstrata.quality.gate import publish_if_valid
 from marketstrata.quality.rules import SUMMARY_RULES
-from marketstrata.session import local_rows
+from marketstrata.session import cached, local_rows
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import Lake
 
@@ -21,9 +21,12 @@ def _stored_summary_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """The 19 structural tests of the silver and gold models."""
+    """The 19 structural tests of the silver and gold models. Each silver model is reduced once for all of them."""
     inputs = Inputs(spark, folder)
-    return structure.check_models(Models(inputs).silver_and_gold(), inputs.read("ticker_universe"))
+    models = Models(inputs).silver_and_gold()
+    with cached(models[SILVER_PRICES]), cached(models[SILVER_NEWS]):
+        results = structure.run_model_tests(models, inputs.read("ticker_universe"))
+    return local_rows(spark, results, "model STRING, test STRING, column_name STRING, failures BIGINT, passed BOOLEAN")
 
 
 def model_test_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,14 +79,8 @@ def check_model(name: str, rows: DataFrame, structure: Structure, universe: Data
     return per_test.toDF("model", "test", "column_name", "failures").withColumn("passed", F.expr("failures = 0"))
 
 
-def check_models(models: Mapping[str, DataFrame], universe: DataFrame) -> DataFrame:
-    """Every structural test of the silver and gold ``models``, as one lazy result."""
-    results = (check_model(name, models[name], structure, universe) for name, structure in STRUCTURES.items())
-    return reduce(DataFrame.unionByName, results)
-
-
 def run_model_tests(models: Mapping[str, DataFrame], universe: DataFrame) -> list[Row]:
-    """The rows of ``check_models``, from one job per model. A failing test stops no other."""
+    """Every structural test of the silver and gold ``models``, in one job per model. A failing test stops no other."""
 
     def results(name: str) -> list[Row]:
         return check_model(name, models[name], STRUCTURES[name], universe).collect()

@@ -214,7 +214,9 @@ class Version:
             rows = rows.hint("rebalance", *partition_by) if shuffle else rows
             rows = rows.sortWithinPartitions(*partition_by, self.buckets.column if self.buckets else "ticker")
         folder = f"{_DATA}{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.table.path}/{folder}")
+        # The version file says that a write is complete, so no marker file needs to.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*partition_by).parquet(f"{self.table.path}/{folder}")
         return folder
 
     def _next(self, rows: DataFrame, written: Mapping[str, str], dropped: Collection[str]) -> "Version":
