@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import epoch_micros, utc_time
@@ -18,7 +18,6 @@ from marketstrata.operators.joins import shuffled
 from marketstrata.session import cached, concurrently
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
-from marketstrata.sources.tables import Version
 
 BAD_LINES = "price_lines"
 
@@ -80,18 +79,15 @@ def _not_yet_loaded(lake: Lake, feed: Feed, landed: DataFrame) -> DataFrame:
 def _append(lake: Lake, feed: Feed, answers: DataFrame, outputs: Mapping[str, DataFrame]) -> LoadReport:
     """Write ``outputs`` and the ledger's new rows side by side, and publish them in that order."""
     load = f"load-{lake.table(feed.ledger).current().number + 1:06d}"
-    outputs = {**outputs, feed.ledger: answers.select(feed.answer_id, "run_date", "ticker", "fetched_at")}
-
-    def write(table: str) -> tuple[Version, int]:
-        seen = Observation()
-        draft = lake.table(table).current().add(outputs[table].observe(seen, F.count("*").alias("rows")), load)
-        return draft, seen.get["rows"]
-
-    drafts, counts = {}, {BAD_LINES: 0}
-    for table, (draft, count) in zip(outputs, concurrently(lake.spark, *(partial(write, name) for name in outputs))):
-        drafts[table], counts[table] = draft.publish(), count
+    tables = {**outputs, feed.ledger: answers.select(feed.answer_id, "run_date", "ticker", "fetched_at")}
+    writes = (partial(lake.table(name).current().add, rows, load) for name, rows in tables.items())
+    # An Observation could count during the writes, but leaves the session unable to ship Spark ML models.
+    results = concurrently(lake.spark, *writes, *(rows.count for rows in outputs.values()))
+    drafts, counts = dict(zip(tables, results)), dict(zip(outputs, results[len(tables) :]))
+    for draft in drafts.values():
+        draft.publish()
     failures = drafts[feed.error_table].read([load])
-    return LoadReport(feed, counts[feed.raw_table], counts[feed.error_table], counts[BAD_LINES], failures)
+    return LoadReport(feed, counts[feed.raw_table], counts[feed.error_table], counts.get(BAD_LINES, 0), failures)
 
 
 def _require_rows(feed: Feed, landed: DataFrame, new: DataFrame, rows: DataFrame) -> None:

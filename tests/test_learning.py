@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from marketstrata.definitions import sql_definition
+from marketstrata.ingest.queries import ingest_stock_prices
 from marketstrata.learning import anomalies, comovement, forecasts, queries, sentiment, topics
 from marketstrata.models import gold, silver
 from tests.support import (
@@ -252,3 +253,8 @@ def test_open_ended_models_give_finite_results_on_awkward_rows(spark, awkward_fo
 )
 def test_empty_tables_give_empty_results(spark, empty_folder, name):
     assert getattr(queries, name)(spark, empty_folder).collect() == []
+
+
+def test_a_model_can_be_applied_in_a_session_that_has_run_a_load(spark, sample):
+    ingest_stock_prices(spark, sample)
+    assert queries.big_move_forecast(spark, sample).collect()
