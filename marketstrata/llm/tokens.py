@@ -19,7 +19,7 @@ from marketstrata.llm.texts import Batches, Lists, as_bytes, slices
 SEQUENCE_LENGTH = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 2**24
+_REMEMBERED_BYTES = 2**23
 _SLICE_BYTES = 2**22
 _WORDS_PER_CALL = 256
 _SPLITS_PER_TASK = 4
@@ -95,6 +95,8 @@ class WordwiseEncoder:
         begins, known = _word_begins(texts), len(self._words)
         coded = pa.concat_arrays([self._words, Lists(texts.values, begins).to_binary()]).dictionary_encode()
         self._words = coded.dictionary
+        # Arrow would otherwise hold on to the memory of its hash table.
+        pa.default_memory_pool().release_unused()
         self._learn(as_bytes(self._words[known:]))
         ids = self._ids.take(coded.indices.to_numpy()[known:])
         return Lists(ids.values, ids.bounds[np.searchsorted(begins, texts.bounds)])
