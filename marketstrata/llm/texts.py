@@ -90,6 +90,22 @@ def lower_case(texts: Lists) -> Lists:
     return Lists(texts.values + (texts.values - np.uint8(ord("A")) < 26) * np.uint8(32), texts.bounds)
 
 
+def range_hashes(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes."""
+    chunks = eight_bytes(data)
+    hashes = lengths.astype(np.uint64) * GOLDEN
+    hashes = mixed(hashes ^ (chunks[begins] & _LOW_BYTES.take(lengths, mode="clip")))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        chunk = chunks[begins[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] = mixed(hashes[longer] ^ chunk)
+        longer = longer[left > 8]
+    for number, begin, length in zip(longer.tolist(), begins[longer].tolist(), lengths[longer].tolist()):
+        hashes[number] = xxhash.xxh3_64_intdigest(data[begin : begin + length])
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, as ranges of ``data``; ``bounds`` says which belong to which text."""
@@ -102,18 +118,7 @@ class Words:
 
     def hashes(self) -> Lists:
         """A 64-bit hash of each word."""
-        chunks = eight_bytes(self.data)
-        hashes = self.lengths.astype(np.uint64) * GOLDEN
-        hashes = mixed(hashes ^ (chunks[self.begins] & _LOW_BYTES.take(self.lengths, mode="clip")))
-        longer = np.flatnonzero(self.lengths > 8)
-        for done in range(8, _LONG_WORD_BYTES, 8):
-            left = self.lengths[longer] - done
-            chunk = chunks[self.begins[longer] + done] & _LOW_BYTES.take(left, mode="clip")
-            hashes[longer] = mixed(hashes[longer] ^ chunk)
-            longer = longer[left > 8]
-        for word, begin, length in zip(longer.tolist(), self.begins[longer].tolist(), self.lengths[longer].tolist()):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[begin : begin + length])
-        return Lists(hashes, self.bounds)
+        return Lists(range_hashes(self.data, self.begins, self.lengths), self.bounds)
 
     def to_binary(self) -> pa.Array:
         return Lists(self.data[self.in_word], bounds_of(self.lengths)).to_binary()

@@ -7,20 +7,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketstrata.llm.arrays import bounds_of, owners_of, ranges
+from marketstrata.llm.arrays import bounds_of, lookup, owners_of, ranges
 from marketstrata.llm.corpus import doc_id, whole_text
-from marketstrata.llm.texts import Batches, Lists, as_bytes, slices
+from marketstrata.llm.texts import Batches, Lists, as_bytes, range_hashes, slices
 
 SEQUENCE_LENGTH = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_BYTES = 2**23
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**20
 _WORDS_PER_CALL = 256
 _SPLITS_PER_TASK = 4
 # Bytes that begin a character which is certainly not white space.
@@ -48,6 +49,32 @@ def _word_begins(texts: Lists) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+class WordNumbers:
+    """Numbers words as they are met. A word is found by its hash, and then confirmed by its bytes."""
+
+    def __init__(self):
+        self.words = pa.array([], pa.binary())
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def add(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each of some ``distinct`` words in ``words``, to which the new ones are appended."""
+        spelled = as_bytes(distinct)
+        hashes = range_hashes(spelled.values, spelled.bounds[:-1], spelled.sizes)
+        by_hash, numbers = np.argsort(hashes), np.full(len(distinct), -1, np.int32)
+        places = lookup(self._hashes, hashes[by_hash])
+        met, guesses = by_hash[places >= 0], self._numbers[places[places >= 0]]
+        confirmed = pc.equal(self.words.take(guesses), distinct.take(met)).to_numpy(zero_copy_only=False)
+        numbers[met[confirmed]] = guesses[confirmed]
+
+        new = by_hash[numbers[by_hash] < 0]
+        numbers[new] = len(self.words) + np.arange(len(new))
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._numbers = np.insert(self._numbers, places, numbers[new])
+        self.words = pa.concat_arrays([self.words, distinct.take(new)])
+        return numbers
+
+
 class WordwiseEncoder:
     """Gives exactly the tokenizer's ids, but asks it only once about a word it has met lately.
 
@@ -68,7 +95,7 @@ class WordwiseEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), Lists(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        self._known, self._ids = WordNumbers(), Lists(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
     def _ask(self, texts: Lists) -> Lists:
         ids = [
@@ -90,15 +117,15 @@ class WordwiseEncoder:
     def encode(self, texts: Lists) -> Lists:
         if not self._word_local:
             return self._ask(texts)
-        if self._words.nbytes > _REMEMBERED_BYTES:
+        if self._known.words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        begins, known = _word_begins(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, Lists(texts.values, begins).to_binary()]).dictionary_encode()
-        self._words = coded.dictionary
-        # Arrow would otherwise hold on to the memory of its hash table.
+        begins = _word_begins(texts)
+        coded = Lists(texts.values, begins).to_binary().dictionary_encode()
+        numbers = self._known.add(coded.dictionary)
+        self._learn(as_bytes(self._known.words[len(self._ids) :]))
+        # Arrow would otherwise hold on to every earlier copy of the growing list of words.
         pa.default_memory_pool().release_unused()
-        self._learn(as_bytes(self._words[known:]))
-        ids = self._ids.take(coded.indices.to_numpy()[known:])
+        ids = self._ids.take(numbers[coded.indices.to_numpy()])
         return Lists(ids.values, ids.bounds[np.searchsorted(begins, texts.bounds)])
 
 

@@ -67,6 +67,12 @@ def test_a_full_memory_and_other_tokenizers_give_the_same_ids(monkeypatch):
     assert_same_ids([prose(1, 200), ""], "word_bpe_49k.json")
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "range_hashes", lambda data, begins, lengths: lengths.astype(np.uint64))
+    for seed in range(3):
+        assert_same_ids([prose(seed, 2000), prose(0, 100)])
+
+
 @given(st.lists(st.integers(1, 20)))
 def test_each_item_goes_into_the_fullest_bin_with_room(lengths):
     fills = []
