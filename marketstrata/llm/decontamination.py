@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketstrata.llm.arrays import bounds_of, ranges
 from marketstrata.llm.corpus import doc_id, keep_rows, text_bytes, text_key
 from marketstrata.llm.simhash import HammingIndex, VoteTally, ballots
-from marketstrata.llm.texts import PUNCTUATION, Batches, Lists, shingles, slices, split_words
+from marketstrata.llm.texts import Batches, Lists, folded_words, shingles, slices
 from marketstrata.operators.joins import broadcast_if_small, join_on_key, measure_bytes
 from marketstrata.sources.scratch import stash
 
@@ -70,7 +70,7 @@ class _Passages:
     """Some texts as words, ready for fingerprints and shingles."""
 
     def __init__(self, texts: pa.Array):
-        words = split_words(texts, PUNCTUATION)
+        words = folded_words(texts)
         self.hashes, self.lengths = words.hashes(), words.lengths
         self.ballots = ballots(words, self.hashes.values)
 
@@ -165,8 +165,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity): the best window of each text for each item it holds.
 
-    ``benchmark`` has a whole-number ``item_id`` and a ``text``. Words are split at every ASCII character
-    but letters and digits, with A to Z lowered. An unchanged item is always found, and of equally
+    ``benchmark`` has a whole-number ``item_id`` and a ``text``. Words are runs of letters and digits
+    of any script, compared without regard to case. An unchanged item is always found, and of equally
     good windows the first is reported. Null and empty texts, and items or texts shorter than a
     shingle, match nothing; long ones are searched whole. Null ids are passed on. A repeated item
     counts once, and a repeated row is reported each time. If either table is empty, so is the result.

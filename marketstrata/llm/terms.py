@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketstrata.functions.arrays import record
 from marketstrata.llm.arrays import lookup, run_sums
 from marketstrata.llm.linear import SparseMatrix, target_matrix
-from marketstrata.llm.texts import PUNCTUATION, Batches, Lists, slices, split_words
+from marketstrata.llm.texts import Batches, Lists, folded_words, slices
 
 _STEM_BYTES = (4, 5, 6)
 _TERMS_OF_SHORT_TEXT = 200
@@ -35,7 +35,7 @@ class TermChoice:
 
 def _terms(texts: pa.Array) -> tuple[Lists, np.ndarray]:
     """The distinct terms of each text, and their counts. Terms are words and their stems, both hashed."""
-    words = split_words(texts, PUNCTUATION)
+    words = folded_words(texts)
     stems = (replace(words, lengths=np.minimum(words.lengths, size)).hashes().values + size for size in _STEM_BYTES)
     terms = np.column_stack([words.hashes().values, *stems]).view(np.int64)
     return Lists(terms.reshape(-1), terms.shape[1] * words.bounds).counted()

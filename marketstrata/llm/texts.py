@@ -15,6 +15,7 @@ Batches = Iterator[pa.RecordBatch]
 WHITESPACE = b" \t\n\x0b\x0c\r"
 # Every ASCII character but letters and digits.
 PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
+_OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
 # Small enough for the arrays derived from a slice to stay in the processor's cache.
 SLICE_BYTES = 2**19
@@ -136,6 +137,12 @@ def split_words(column: pa.Array, separators: bytes = WHITESPACE) -> Words:
     return Words(texts.values, in_word, begins, lasts + 1 - begins, np.searchsorted(begins, texts.bounds))
 
 
+def folded_words(column: pa.Array) -> Words:
+    """The runs of letters and digits of any script, with their case folded. Bytes that are not UTF-8 part words."""
+    folded = pa.array([text.decode(errors="replace").casefold() for text in column.to_pylist()], pa.large_string())
+    return split_words(pc.replace_substring_regex(folded, _OTHER_PUNCTUATION, " "), PUNCTUATION)
+
+
 def shingles(words: Lists, width: int) -> Lists:
     """A hash of every ``width`` consecutive words. A shorter text is one shingle, an empty one has none."""
     counts = np.where(words.sizes > 0, np.maximum(words.sizes - width + 1, 1), 0)

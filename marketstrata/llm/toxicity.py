@@ -20,7 +20,7 @@ from marketstrata.llm.arrays import owners_of
 from marketstrata.llm.corpus import doc_id, text_bytes
 from marketstrata.llm.linear import LinearModel, SparseMatrix, fit_logistic, labelled_sample, sigmoid, target_matrix
 from marketstrata.llm.terms import TermChoice, Terms, telling_terms
-from marketstrata.llm.texts import PUNCTUATION, Batches, shingles, slices, split_words
+from marketstrata.llm.texts import Batches, folded_words, shingles, slices
 from marketstrata.sources.scratch import stash
 
 # Words that sort a text, once it is labelled toxic, into kinds. They flag nothing by themselves.
@@ -85,7 +85,7 @@ def fit_links(
 
 def _likeness_keys(batches: Batches) -> Batches:
     for batch in slices(batches):
-        sets, _ = shingles(split_words(batch["text"], PUNCTUATION).hashes(), 5).counted()
+        sets, _ = shingles(folded_words(batch["text"]).hashes(), 5).counted()
         least = [sets[row][:1].tobytes() for row in range(len(sets))]
         yield pa.record_batch({"key": batch["key"], "targets": batch["targets"], "least": pa.array(least, pa.binary())})
 

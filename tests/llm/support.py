@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
@@ -39,6 +40,11 @@ def bare_words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
 
 
+def folded_words_of(text: str | None) -> list[str]:
+    folded = (text or "").casefold()
+    return "".join(one if unicodedata.category(one)[0] in "LMN" else " " for one in folded).split()
+
+
 def prose(seed: int, count: int) -> str:
     """Invented words with common ones and stops in between."""
     rng, words = random.Random(seed), []

@@ -9,7 +9,7 @@ from marketstrata.llm.queries import benchmark_contamination
 from marketstrata.llm.simhash import HammingIndex, VoteTally, ballots
 from marketstrata.llm.texts import split_words
 from marketstrata.session import local_rows
-from tests.llm.support import assert_kept, bare_words_of, corpus, edited, odd_texts, prose, sample_rows, tuples
+from tests.llm.support import assert_kept, corpus, edited, folded_words_of, odd_texts, prose, sample_rows, tuples
 from tests.support import assert_same_rows, sample_folder
 
 
@@ -26,7 +26,7 @@ def best_similarity(text, item):
     def weight(shingles):
         return sum(len(word.encode()) for shingle in shingles for word in shingle)
 
-    words, own, size = bare_words_of(text), shingled(bare_words_of(item)), len(bare_words_of(item))
+    words, own, size = folded_words_of(text), shingled(folded_words_of(item)), len(folded_words_of(item))
     windows = (shingled(words[at : at + size]) for at in range(len(words) - size + 1))
     return max(2 * weight(window & own) / (weight(window) + weight(own)) for window in windows)
 
@@ -69,6 +69,14 @@ def test_items_are_found_wherever_they_stand_and_however_they_are_punctuated(spa
     assert_same_rows(find_leaks(corpus(spark, rows), benchmark, matching), expected)
 
 
+def test_items_are_found_in_capitals_and_in_typeset_form(spark):
+    items = ["Où l'été s'achève déjà, près de la forêt", "Die große Straße führt über süße Äcker", "Как дела у нас тут"]
+    typeset = [item.replace("'", "’").replace(" ", "\N{NO-BREAK SPACE}") for item in items]
+    texts = [f"{prose(1, 20)} «{quoted}»" for quoted in (*map(str.upper, items), *typeset)]
+    leaks = find_leaks(corpus(spark, enumerate(texts)), benchmark_of(spark, enumerate(items)))
+    assert_same_rows(leaks.drop("n_words"), [(number, number % 3, 20, 1.0) for number in range(6)])
+
+
 def test_edited_items_are_found_nearly_as_by_brute_force(spark):
     items = [prose(seed, 25 + seed) for seed in range(60)]
     texts = [f"{prose(n + 100, 20)} {edited(items[n % 60], n, 1 + n // 120)} {prose(n + 500, 20)}" for n in range(300)]
@@ -96,7 +104,7 @@ def test_no_rows_and_no_items(spark):
 
 def test_the_sample_is_flagged_where_it_quotes_an_item(spark):
     def spelled(table, key):
-        return [(number, f" {' '.join(bare_words_of(text))} ") for number, text in sample_rows(table, key, "text")]
+        return [(number, f" {' '.join(folded_words_of(text))} ") for number, text in sample_rows(table, key, "text")]
 
     items, texts = spelled("benchmark", "item_id"), spelled("documents", "doc_id")
     expected = {number: sorted(item for item, words in items if words in text) for number, text in texts}

@@ -3,8 +3,8 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marketstrata.llm.texts import PUNCTUATION, shingles, slices, split_words
-from tests.llm.support import bare_words_of, words_of
+from marketstrata.llm.texts import PUNCTUATION, folded_words, shingles, slices, split_words
+from tests.llm.support import bare_words_of, folded_words_of, words_of
 
 TEXTS = st.lists(st.lists(st.sampled_from(["a", "A", "b" * 7, "c" * 30, "É", " ", "\n", "-", "\x00"])).map("".join))
 
@@ -22,6 +22,18 @@ def test_words_are_those_of_the_regular_expression(texts, bare):
     assert np.diff(words.bounds).tolist() == [len(some) for some in expected]
 
 
+@given(st.lists(st.text("aAéÉßẞΣςЖİ中कि٣7 _-’“—。😀\xa0\n\x00")))
+def test_folded_words_ignore_case_and_punctuation_in_any_script(texts):
+    words, expected = folded_words(column(texts)), [folded_words_of(text) for text in texts]
+    assert words.to_binary().to_pylist() == [word.encode() for some in expected for word in some]
+    assert np.diff(words.bounds).tolist() == [len(some) for some in expected]
+
+
+def test_broken_bytes_part_folded_words():
+    """The text is corrupted on purpose, for the test."""
+    assert folded_words(pa.array([b"One\xffTWO\xc3"])).to_binary().to_pylist() == [b"one", b"two"]
+
+
 @given(TEXTS, st.integers(1, 4))
 def test_shingles_have_equal_hashes_exactly_if_they_are_equal(texts, width):
     lists = [words_of(text) for text in texts]

@@ -34,6 +34,14 @@ def test_categories_are_told_apart_and_feed_the_last_link(spark, chain):
     assert (chain.links[-1].weights[-2:] > 0.5).all()
 
 
+def test_capitals_and_typeset_punctuation_hide_no_word(spark):
+    texts = [f"{prose(number, 40)} {'ëjèm' * (number % 4 == 0)}" for number in range(200)]
+    labels = local_rows(spark, [(number, int(number % 4 == 0)) for number in range(200)], "doc_id long, toxic int")
+    chain = fit_chain(corpus(spark, enumerate(texts)), labels, ["toxic"])
+    scored = score_toxicity(corpus(spark, enumerate(["ËJÈM!!", "you—“ëjèm”", prose(1000, 40).upper()])), chain)
+    assert_same_rows(scored.select("doc_id", "toxic"), [(0, True), (1, True), (2, False)])
+
+
 def test_a_link_that_only_memorises_is_not_trusted():
     rows = np.arange(600)
     targets = np.repeat(np.random.default_rng(1).integers(0, 2, (600, 1)), 2, axis=1)
