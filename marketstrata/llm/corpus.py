@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketstrata.operators.joins import broadcast_if_small
+from marketstrata.session import overridden
 from marketstrata.sources.scratch import stash
 
 # What an id and a key of up to 64 bytes take in a broadcast hash table.
 _VERDICT_BYTES = 160
+# A batch is held several times over outside the executor's heap, and Spark's own reach 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -32,9 +35,15 @@ def text_key() -> Column:
     return F.xxhash64(whole_text())
 
 
+def stash_scan(rows: DataFrame, purpose: str) -> DataFrame:
+    """``stash`` what tasks make of texts, and hand them the texts only a few MB at a time."""
+    with overridden(rows.sparkSession, _SMALL_BATCHES):
+        return stash(rows, purpose)
+
+
 def numbered(rows: DataFrame, name: str, purpose: str) -> DataFrame:
     """``rows`` with a unique number each. They are stashed, so that no retried task can renumber them."""
-    return stash(rows.withColumn(name, F.monotonically_increasing_id()), purpose)
+    return stash_scan(rows.withColumn(name, F.monotonically_increasing_id()), purpose)
 
 
 def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:

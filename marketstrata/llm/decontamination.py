@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketstrata.llm.arrays import bounds_of, ranges
-from marketstrata.llm.corpus import doc_id, keep_rows, text_bytes, text_key
+from marketstrata.llm.corpus import doc_id, keep_rows, stash_scan, text_bytes, text_key
 from marketstrata.llm.simhash import HammingIndex, VoteTally, ballots
 from marketstrata.llm.texts import Batches, Lists, folded_words, shingles, slices
 from marketstrata.operators.joins import broadcast_if_small, join_on_key, measure_bytes
@@ -157,7 +157,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     for number in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).distinct()
         part = docs.sparkSession.sparkContext.broadcast(own.toArrow())
-        found.append(stash(texts.mapInArrow(partial(_search, part, matching), from_arrow_schema(_LEAKS)), "leaks"))
+        leaks = texts.mapInArrow(partial(_search, part, matching), from_arrow_schema(_LEAKS))
+        found.append(stash_scan(leaks, "leaks"))
         part.destroy()
     return reduce(DataFrame.union, found)
 

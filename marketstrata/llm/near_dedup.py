@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.llm.corpus import doc_id, keep_rows, numbered, text_bytes, text_key
+from marketstrata.llm.corpus import doc_id, keep_rows, numbered, stash_scan, text_bytes, text_key
 from marketstrata.llm.sketches import (
     are_similar,
     band_keys,
@@ -214,7 +214,7 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = join_on_key(texts, _measured(wanted.drop("n_shingles")), ["doc_id", "key"])
     texts = stash(texts.groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
 
-    roots = _roots(stash(_leader_links(pairs, texts, likeness), "links"))
+    roots = _roots(stash_scan(_leader_links(pairs, texts, likeness), "links"))
     followers = _with_root(followers, roots).join(_measured(wanted.select("node", "n_shingles")), "node")
     roots = _roots(stash(_tile_links(followers, texts, likeness), "links").union(roots))
 

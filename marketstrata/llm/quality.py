@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.llm.corpus import doc_id, keep_rows, text_bytes, text_key
+from marketstrata.llm.corpus import doc_id, keep_rows, stash_scan, text_bytes, text_key
 from marketstrata.llm.quality_model import QualityModel
 from marketstrata.llm.texts import Batches, slices
 from marketstrata.operators.joins import broadcast_if_small, measure_bytes
@@ -71,7 +71,7 @@ def prior_weight(groups: DataFrame, parent_size: Column, parent_good: Column) ->
 def _posteriors(docs: DataFrame, model: QualityModel, host: Column, path: Column, threshold: float) -> DataFrame:
     texts = docs.select(doc_id(), _row_key(host, path).alias("key"), *_site(host, path), text_bytes())
     schema = "doc_id long, key long, host string, path string, evidence double"
-    weighed = stash(texts.mapInArrow(partial(_weigh, model), schema), "quality")
+    weighed = stash_scan(texts.mapInArrow(partial(_weigh, model), schema), "quality")
     own = F.col("text_quality")
     rows = weighed.withColumn("text_quality", _sigmoid(F.col("evidence") + float(model.training_log_odds)))
 
