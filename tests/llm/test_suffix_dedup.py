@@ -14,7 +14,7 @@ from marketstrata.llm.queries import repeated_passages
 from marketstrata.llm.stretches import Windows
 from marketstrata.llm.suffix_arrays import longest_previous_factors, next_smaller, previous_smaller
 from marketstrata.llm.suffix_dedup import Sharding, remove_repeats
-from tests.llm.support import by_id, corpus, edited, odd_texts, prose, sample_rows, tuples
+from tests.llm.support import by_id, corpus, defined, edited, odd_texts, prose, sample_rows, tuples
 from tests.support import assert_same_rows, sample_folder
 
 
@@ -112,3 +112,9 @@ def test_the_report_on_the_sample(spark):
         for number, size, spans, kept in brute_force(sample_rows("documents", "doc_id", "text"), 100)
     ]
     assert_same_rows(repeated_passages(spark, sample_folder("sf0.01")), expected)
+
+
+def test_the_sample_matches_its_definition(spark):
+    found, expected = repeated_passages(spark, sample_folder("sf0.01")), defined("repeated_passages")
+    assert found.columns == expected.column_names
+    assert_same_rows(found, tuples(expected))
