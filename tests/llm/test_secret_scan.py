@@ -25,7 +25,7 @@ KINDS = (
 
 def pattern_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, regex, group, least) in enumerate(KINDS)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -50,6 +50,13 @@ def test_patterns_are_located_as_by_brute_force(spark):
     assert [spans(found[number], False) for number in range(len(texts))] == [pattern_spans(text) for text in texts]
 
 
+def test_an_assignment_is_spanned_from_its_name_and_judged_by_its_value(spark):
+    texts = ['😀 Password = "abcdefgh"', "password = abcdefg", "token=" + "0f" * 16]
+    found = by_id(find_secrets(corpus(spark, enumerate(texts))))
+    expected = [[("assign", 2, 22)], [], [("assign", 0, 38), ("hex", 6, 38)]]
+    assert [spans(found[number], False) for number in range(len(texts))] == expected
+
+
 def test_random_keys_are_reported_and_orderly_tokens_are_not(spark):
     rng = random.Random(2)
     keys = ["".join(rng.choices(symbols, k=size)) for symbols in ALPHABETS.values() for size in [24, 40, 200] * 15]
