@@ -2,6 +2,7 @@
 
 A stored table holds the newest version of every key it has seen. A bad or retracted version stays
 in it as a tombstone: readers do not see it, and it keeps a late older version from coming back.
+Only the stored rows that may share a key with the batch are shuffled; the others are carried over.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from marketstrata.models import bronze, silver
 from marketstrata.models.silver import ARTICLE_KEY, ARTICLE_PRECEDENCE, BAR_KEY, BAR_PRECEDENCE
 from marketstrata.models.store import ARTICLE_KEYS, STORED_ARTICLES, STORED_BARS, stored_bars
-from marketstrata.operators.joins import rows_with_hashes
+from marketstrata.operators.joins import rows_with_hashes, split_by_keys
 from marketstrata.operators.selection import greatest_rows, rows_with_keys, top_rows
 from marketstrata.session import concurrently
 from marketstrata.sources.lake import Lake
@@ -34,10 +35,12 @@ def all_versions(versions: DataFrame) -> DataFrame:
 class Merge:
     """A silver table with a ``batch`` merged in, as an unpublished ``draft``, and the ``months`` affected.
 
-    The drafts of its ``lookups`` must be published before it.
+    ``rivals`` are the stored rows that the batch may have replaced. The drafts of its ``lookups``
+    must be published before it.
     """
 
     batch: DataFrame
+    rivals: DataFrame
     draft: Version
     months: set[str]
     lookups: Sequence[Version] = ()
@@ -52,8 +55,9 @@ def merge_prices(lake: Lake, raw_prices: DataFrame, screen: Screen = all_version
     stored = lake.table(STORED_BARS).current()
     batch, day = silver.finite_prices(bronze.decoded_prices(raw_prices)), F.col("date")
     months = months_in(batch, day)
-    merged = greatest_rows(screen(batch.unionByName(stored.read(months, batch.schema))), BAR_KEY, BAR_PRECEDENCE)
-    return Merge(batch, stored.replace_months(months, merged, day), months)
+    rivals, others = split_by_keys(stored.read_by_month(months, batch.schema), batch, BAR_KEY)
+    merged = greatest_rows(screen(batch.unionByName(rivals)), BAR_KEY, BAR_PRECEDENCE)
+    return Merge(batch, rivals, stored.replace_months(months, merged, day, screen(others)), months)
 
 
 def _key_months(articles: DataFrame) -> DataFrame:
@@ -82,12 +86,14 @@ def merge_news(lake: Lake, raw_news: DataFrame, screen: Screen = all_versions) -
 
     def merge() -> Merge:
         months = own_months | (months_in(stored_key_months(index, keys), month) if index.slices else set())
-        versions = screen(batch.unionByName(stored.read(months, batch.schema)))
-        merged = greatest_rows(versions, ARTICLE_KEY, ARTICLE_PRECEDENCE)
-        return Merge(batch, stored.replace_months(months, merged, F.col("published_at")), months)
+        rivals, others = split_by_keys(stored.read_by_month(months, batch.schema), batch, ARTICLE_KEY)
+        merged = greatest_rows(screen(batch.unionByName(rivals)), ARTICLE_KEY, ARTICLE_PRECEDENCE)
+        draft = stored.replace_months(months, merged, F.col("published_at"), screen(others))
+        return Merge(batch, rivals, draft, months)
 
     def extend_index() -> Version:
-        return index.replace_months(own_months, index.read(own_months, keys.schema).union(keys).distinct(), month)
+        known, others = split_by_keys(index.read_by_month(own_months, keys.schema), keys, ["key_hash"])
+        return index.replace_months(own_months, known.union(keys).distinct(), month, others)
 
     merged, extended = concurrently(lake.spark, merge, extend_index)
     return replace(merged, lookups=[extended])

@@ -17,7 +17,7 @@ from marketstrata.incremental.merges import (
     merge_prices,
 )
 from marketstrata.models import gold
-from marketstrata.models.silver import BAR_KEY
+from marketstrata.models.silver import BAR_KEY, clean_bars
 from marketstrata.models.store import (
     LATEST_PERFORMANCE,
     NEWS_VOLUME,
@@ -27,7 +27,7 @@ from marketstrata.models.store import (
     stored_bars,
 )
 from marketstrata.operators.changes import apply_changes, changed_rows
-from marketstrata.operators.joins import broadcast_if_small, measure_bytes
+from marketstrata.operators.joins import broadcast_if_small, measure_bytes, shuffled, split_by_keys
 from marketstrata.session import concurrently, local_rows
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.scratch import materialize
@@ -35,13 +35,31 @@ from marketstrata.sources.tables import Version, month_number, months_in
 
 
 def _summary(stored: Version, prices: Merge, news: Merge) -> Version:
+    """Months with new bars start from silver without news, and the others from their stored rows.
+
+    Only the rows whose article count may then be off are shuffled to meet the right one.
+    """
     months = prices.months | news.months
     counts = gold.daily_article_counts(stored_articles(news.draft, months))
-    return stored.replace_months(months, gold.daily_summary(stored_bars(prices.draft, months), counts), F.col("date"))
+    repriced = gold.daily_summary(clean_bars(prices.draft.read_by_month(prices.months)), counts.limit(0))
+    kept = stored.read_by_month(months - prices.months, repriced.schema)
+    compared = kept.where("news_article_count > 0").join(shuffled(counts), list(BAR_KEY), "full")
+    recounted = compared.where(~F.equal_null("news_article_count", "article_count"))
+    outdated, others = split_by_keys(repriced.unionByName(kept), recounted, BAR_KEY)
+    return stored.replace_months(months, gold.daily_summary(outdated, counts), F.col("date"), others)
 
 
 def _news_volume(stored: Version, news: Merge) -> Version:
-    return stored.replace_months(news.months, gold.news_volume(stored_articles(news.draft, news.months)), F.col("date"))
+    """Only the days that the batch's articles fall on, or fell on before, need to be added up again."""
+    day, articles = F.col("date"), stored_articles(news.draft, news.months)
+    if not stored.slices:
+        return stored.replace_months(news.months, gold.news_volume(articles), day)
+
+    published = F.col("published_at").cast("date")
+    days = news.batch.unionByName(news.rivals).withColumn("date", published)
+    touched, _ = split_by_keys(articles.withColumn("date", published), days, BAR_KEY)
+    _, others = split_by_keys(stored.read_by_month(news.months), days, BAR_KEY)
+    return stored.replace_months(news.months, gold.news_volume(touched), day, others)
 
 
 def recomputed_performance(prices: Merge) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +105,8 @@ def _performance(stored: Version, prices: Merge) -> Version:
     stale = _within(stored.read(_months_covered(stored, spans)), spans)
     changes = materialize(changed_rows(stale, fresh, BAR_KEY, gold.PERFORMANCE_VALUES))
     months = months_in(changes, day)
-    return stored.replace_months(months, apply_changes(stored.read(months), changes, BAR_KEY), day)
+    outdated, others = split_by_keys(stored.read_by_month(months), changes, BAR_KEY)
+    return stored.replace_months(months, apply_changes(outdated, changes, BAR_KEY), day, others)
 
 
 def _latest_performance(stored: Version, prices: Merge) -> Version:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketstrata.functions.epochs import epoch_micros, utc_time
 from marketstrata.ingest import news, prices
-from marketstrata.operators.joins import shuffled
+from marketstrata.operators.joins import shuffled, split_by_keys
 from marketstrata.session import cached, concurrently
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
@@ -68,12 +68,14 @@ class LoadReport:
 
 
 def _not_yet_loaded(lake: Lake, feed: Feed, landed: DataFrame) -> DataFrame:
-    ledger = lake.table(feed.ledger)
+    """Ids are compared first, so that the bodies of answers loaded before stay out of the shuffle."""
+    ledger, key = lake.table(feed.ledger), [feed.answer_id, "fetched_at"]
     if not ledger.exists():
         return landed
     earliest = landed.agg(F.min(epoch_micros(F.col("fetched_at")))).first()[0] or 0
     loaded = ledger.read().where(F.col("fetched_at") >= utc_time(F.lit(earliest)))
-    return landed.join(shuffled(loaded), [feed.answer_id, "fetched_at"], "left_anti")
+    likely_new, _ = split_by_keys(landed, landed.select(key).join(shuffled(loaded), key, "left_anti"), key)
+    return likely_new.join(shuffled(loaded), key, "left_anti")
 
 
 def _append(lake: Lake, feed: Feed, answers: DataFrame, outputs: Mapping[str, DataFrame]) -> LoadReport:

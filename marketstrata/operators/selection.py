@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketstrata.operators.joins import split_by_keys
+
 _MAX_LISTED_KEYS = 100
 
 
@@ -31,10 +33,13 @@ def greatest_rows(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
 def rows_with_keys(rows: DataFrame, keys: DataFrame, max_listed: int = _MAX_LISTED_KEYS) -> DataFrame:
     """The rows whose key occurs in ``keys``, a frame of one column.
 
-    A few keys become a filter that lets the Parquet scan skip pages; more become a semi join.
+    A few keys become a filter that lets the Parquet scan skip pages; more become a semi join,
+    which most other rows do not reach.
     """
     (column,) = keys.columns
     listed = [key for (key,) in keys.limit(max_listed + 1).collect()]
     if len(listed) <= max_listed:
         return rows.where(F.col(column).isin(listed))
+    if rows.select(column).dtypes == keys.dtypes:
+        rows, _ = split_by_keys(rows, keys, [column])
     return rows.join(keys, column, "left_semi")

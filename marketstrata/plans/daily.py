@@ -15,7 +15,7 @@ from marketstrata.ingest.loads import LoadReport, load_feeds
 from marketstrata.models.silver import BAR_KEY, bar_versions
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY, stored_articles, stored_bars
 from marketstrata.models.views import SILVER_NEWS, SILVER_PRICES
-from marketstrata.operators.joins import shuffled
+from marketstrata.operators.joins import broadcast_if_small, measure_bytes, shuffled
 from marketstrata.plans.build import Progress, building, quietly
 from marketstrata.quality.gate import Verdict, validate
 from marketstrata.quality.structure import report_tests, run_model_tests
@@ -100,9 +100,10 @@ def with_provenance(summary: DataFrame, lake: Lake) -> DataFrame:
     """Summary rows with their day's news ``sources``, the bar's ``raw_versions`` and the ticker's ``raw_articles``."""
     versions = bar_versions(lake.read(RAW_PRICES)).groupBy(*BAR_KEY).agg(F.count("*").alias("raw_versions"))
     articles = lake.read(RAW_NEWS).groupBy("ticker").agg(F.count("*").alias("raw_articles"))
+    # Joined to the narrow side, the counts per ticker cost the wide rows no shuffle by ticker.
+    raw_counts = versions.join(broadcast_if_small(articles, measure_bytes(articles)), "ticker", "left")
     return (
         summary.join(shuffled(lake.read(NEWS_VOLUME).select(*BAR_KEY, "sources")), list(BAR_KEY), "left")
-        .join(shuffled(versions), list(BAR_KEY))
-        .join(shuffled(articles), "ticker", "left")
+        .join(shuffled(raw_counts), list(BAR_KEY))
         .fillna({"raw_articles": 0})
     )

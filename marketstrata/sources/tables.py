@@ -17,6 +17,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,9 @@ _MONTH = "month_start"
 # What Spark calls the folder for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MAX_MONTHS_PER_TASK = 24
+_MAX_SCANS = 24
+# A task that rewrites this much Parquet can sort it in memory.
+_BYTES_PER_TASK = 16 * 2**20
 
 
 class MissingTable(LookupError):
@@ -144,6 +148,22 @@ class Version:
         """The rows of the named slices, or of all. A new table reads as empty, given its schema ``if_new``."""
         return self._scan(slices, if_new).drop(BUCKET) if self.buckets else self._scan(slices, if_new)
 
+    def read_by_month(self, months: Collection[str], if_new: str | StructType | None = None) -> DataFrame:
+        """Like ``read``, in as few tasks as the size allows, and each task keeps to one month.
+
+        So the rows can be written back without a shuffle and still fill their files. Very many
+        months share their tasks with a few others, which keeps the plan small.
+        """
+        spark, stored = self.table.spark, sorted(self.slices.keys() & set(months))
+
+        def scan(group: Sequence[str]) -> DataFrame:
+            size = sum(files.size(spark, f"{self.table.path}/{self.slices[month]}") for month in group)
+            # At least two, because Spark runs a union of single partitions as one task.
+            return self.read(group).coalesce(max(size // _BYTES_PER_TASK + 1, 2))
+
+        scans = [scan(stored[first::_MAX_SCANS]) for first in range(min(len(stored), _MAX_SCANS))]
+        return reduce(DataFrame.union, scans) if scans else self.read(stored, if_new)
+
     def read_buckets(self, numbers: Collection[int | Column]) -> DataFrame:
         """The rows of some of the table's buckets. No file of another is opened."""
         return self._scan(None, None).where(F.col(BUCKET).isin(*numbers)).drop(BUCKET)
@@ -173,15 +193,17 @@ class Version:
         """A draft with ``rows`` as the slice ``name``, and without the slices they stand ``instead_of``."""
         return self._next(rows, {name: self._write(rows)}, instead_of)
 
-    def replace_months(self, months: Collection[str], rows: DataFrame, day: Column) -> "Version":
-        """A draft in which ``rows`` take the place of ``months``; other months keep their files.
+    def replace_months(self, months: Collection[str], rows: DataFrame, day: Column, *carried: DataFrame) -> "Version":
+        """A draft in which ``rows`` and any ``carried`` take the place of ``months``; other months keep their files.
 
         Each task writes a file per month that it holds. A backfill of many months would make those
         files tiny, so only then are the rows shuffled by month, with large months split.
+        ``carried`` rows are never shuffled, so they should come from ``read_by_month``.
         """
         if _WHOLE in self.slices:
             raise UpdateConflict(f"{self.table.path} was written whole and cannot be updated by month.")
-        folder = self._write(rows.select("*", _month_start(day)), [_MONTH], len(months) > _MAX_MONTHS_PER_TASK)
+        dated, *carried = (part.select("*", _month_start(day)) for part in (rows, *carried))
+        folder = self._write(dated, [_MONTH], len(months) > _MAX_MONTHS_PER_TASK, carried)
         written = {
             _slice_name(name.removeprefix(f"{_MONTH}=")): f"{folder}/{name}"
             for name in files.list_names(self.table.spark, f"{self.table.path}/{folder}")
@@ -206,17 +228,24 @@ class Version:
         files.create_text(self.table.spark, self.table.version_file(self.number), listing)
         return self
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), shuffle: bool = False) -> str:
+    def _write(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        shuffle: bool = False,
+        carried: Sequence[DataFrame] = (),
+    ) -> str:
         """Partitioned files are ordered by ticker, so a read for one ticker skips most of their pages."""
         if self.buckets:
-            rows, partition_by, shuffle = rows.withColumn(BUCKET, self.buckets.of()), [*partition_by, BUCKET], True
+            rows, *carried = (part.withColumn(BUCKET, self.buckets.of()) for part in (rows, *carried))
+            partition_by, shuffle = [*partition_by, BUCKET], True
         if partition_by:
-            rows = rows.hint("rebalance", *partition_by) if shuffle else rows
+            rows = reduce(DataFrame.unionByName, carried, rows.hint("rebalance", *partition_by) if shuffle else rows)
             rows = rows.sortWithinPartitions(*partition_by, self.buckets.column if self.buckets else "ticker")
         folder = f"{_DATA}{uuid4().hex}"
         # The version file says that a write is complete, so no marker file needs to.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*partition_by).parquet(f"{self.table.path}/{folder}")
+        writer.partitionBy(*partition_by).parquet(f"{self.table.path}/{folder}", compression="zstd")
         return folder
 
     def _next(self, rows: DataFrame, written: Mapping[str, str], dropped: Collection[str]) -> "Version":

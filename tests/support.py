@@ -144,6 +144,21 @@ def files_read(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Collect a frame, and tell how many rows with ``column`` its shuffles wrote."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        counts = kind == "ShuffleExchangeExec" and column in list(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def exact_pagerank(groups: Mapping[str, set], damping: float = 0.85) -> dict[str, float]:
     """The stationary distribution, by a dense solve, where links weigh as much as shared groups."""
     weights = np.array([[len(groups[one] & groups[other]) * (one != other) for other in groups] for one in groups])

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketstrata.incremental import bursts
@@ -29,6 +30,7 @@ from tests.support import (
     days_from,
     files_read,
     frame,
+    rows_shuffled,
     time,
 )
 
@@ -66,6 +68,44 @@ def test_a_correction_rewrites_only_the_months_it_reaches(lake):
     assert rewritten == {STORED_BARS: ["2025-03"], SUMMARY: ["2025-03"], PERFORMANCE: ["2025-03", "2025-04"]}
 
 
+def test_a_small_batch_leaves_the_other_rows_of_its_months_out_of_the_shuffle(spark, lake, monkeypatch):
+    shown = {
+        STORED_BARS: "close",
+        STORED_ARTICLES: "title",
+        ARTICLE_KEYS: "key_hash",
+        SUMMARY: "close",
+        PERFORMANCE: "close",
+        NEWS_VOLUME: "sources",
+    }
+    tables = (SUMMARY, PERFORMANCE, NEWS_VOLUME)
+    keys = [(ticker, date) for ticker in "ABCDEFGH" for date in days_from("2025-01-01", 90)]
+    bars, articles = [bar(*key) for key in keys], [article(*key, published=key[1]) for key in keys]
+    apply(lake, tables, raw_stock_prices=bars, raw_news_articles=articles)
+    written, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        written[path.split("/")[-3]] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    corrected = [bar(date="2025-03-30", close=11.0, loaded="2025-12-21")]
+    edited = [
+        article(url="2025-01-05", published="2025-02-05", loaded="2025-12-21"),
+        article("B", "2025-03-05", title="[Removed]", published=None, loaded="2025-12-21"),
+    ]
+    apply(lake, tables, raw_stock_prices=corrected, raw_news_articles=[])
+    moved = {name: rows_shuffled(written[name], shown[name]) for name in (STORED_BARS, PERFORMANCE)}
+    apply(lake, tables, raw_stock_prices=[], raw_news_articles=edited)
+    moved |= {name: rows_shuffled(written[name], shown[name]) for name in shown.keys() - moved.keys()}
+    assert all(0 < count <= 10 for count in moved.values()), moved
+
+    bars = silver.bars(frame(spark, RAW_PRICES, bars + corrected))
+    articles = silver.articles(frame(spark, RAW_NEWS, articles + edited))
+    assert_same_rows(lake.read(SUMMARY), gold.daily_summary(bars, gold.daily_article_counts(articles)))
+    assert_same_rows(lake.read(PERFORMANCE), gold.ticker_performance(bars))
+    assert_same_rows(lake.read(NEWS_VOLUME), gold.news_volume(articles))
+
+
 def test_frames_reach_back_over_a_long_halt_and_refill_when_a_bar_vanishes(spark, lake):
     history = [bar(date=date, close=number + 1.0) for number, date in enumerate(days_from("2024-01-01", 50, step=9))]
     later = [bar(date="2025-12-01", close=99.0), bar(date="2025-03-17", volume=0, loaded="2025-12-21")]

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from marketstrata.analytics import market
 from marketstrata.audit import revisions
 from marketstrata.catalog import all_queries
+from marketstrata.ingest import loads
 from marketstrata.models.views import Models
-from marketstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_on_key
+from marketstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_on_key, split_by_keys
 from marketstrata.operators.projection import on_all_cores
+from marketstrata.operators.selection import rows_with_keys
 from marketstrata.serving import overview, pages
 from marketstrata.sources.scratch import materialize
-from tests.support import day
+from tests.support import answer, assert_same_rows, day, frame, rows_shuffled
 
 SHUFFLE = "Exchange hashpartitioning"
 
@@ -98,6 +100,30 @@ def test_a_side_is_broadcast_only_within_the_size_limit(spark):
     assert is_broadcast(MAX_BROADCAST_BYTES) and not is_broadcast(MAX_BROADCAST_BYTES + 1)
 
 
+def test_a_crowded_bit_table_loses_no_row_and_parts_no_key(spark, monkeypatch):
+    monkeypatch.setattr("marketstrata.operators.joins._FILTER_WORDS", 2)
+    rows = spark.range(1000).selectExpr("id", "nullif(id % 500, 0) AS key")
+    likely, others = split_by_keys(rows, rows.where("id < 50"), ["key"])
+    assert_same_rows(likely.union(others), rows)
+    passed, stopped = ({row.key for row in part.collect()} for part in (likely, others))
+    assert passed > {None, *range(1, 50)} and stopped and not passed & stopped
+
+
+def test_rows_of_unwanted_keys_stay_out_of_the_shuffle(spark, settings):
+    settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(1000).selectExpr("id", "-id AS value")
+    assert rows_shuffled(rows_with_keys(rows, spark.range(5), max_listed=2), "value") == 5
+
+
+def test_answers_that_were_loaded_before_stay_out_of_the_shuffle(spark, lake):
+    # The failed requests are made up for the test.
+    landed = frame(spark, "price_fetches", [answer(number, None, error="timeout") for number in range(50)])
+    loads.load_prices(lake, landed.where("fetch_id != 7"), allow_empty=True)
+    new = loads._not_yet_loaded(lake, loads.PRICE_FEED, landed)
+    assert rows_shuffled(new, "body") == 1
+    assert_same_rows(new.select(landed.columns), landed.where("fetch_id = 7"))
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_dealt_out(spark):
     cores = spark.sparkContext.defaultParallelism
     assert (SHUFFLE in plan_of(on_all_cores(spark.range(99, numPartitions=1), "id"))) == (cores > 2)
