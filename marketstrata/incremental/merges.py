@@ -7,6 +7,7 @@ Only the stored rows that may share a key with the batch are shuffled; the other
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from marketstrata.operators.joins import rows_with_hashes, split_by_keys
 from marketstrata.operators.selection import greatest_rows, rows_with_keys, top_rows
 from marketstrata.session import concurrently
 from marketstrata.sources.lake import Lake
+from marketstrata.sources.scratch import materialize
 from marketstrata.sources.tables import Version, month_number, months_in
 
 # Enough for 30 bars of a ticker that trades normally.
@@ -33,31 +35,66 @@ def all_versions(versions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Merge:
-    """A silver table with a ``batch`` merged in, as an unpublished ``draft``, and the ``months`` affected.
+    """A silver table with a batch merged in, as an unpublished ``draft``, and the ``months`` affected.
 
-    ``rivals`` are the stored rows that the batch may have replaced. The drafts of its ``lookups``
-    must be published before it.
+    The drafts of its ``lookups`` must be published before it.
     """
 
-    batch: DataFrame
-    rivals: DataFrame
     draft: Version
     months: set[str]
-    lookups: Sequence[Version] = ()
+    lookups: Sequence[Version]
 
-    def as_if_all_new(self) -> "Merge":
-        """The same draft, with every stored row counted as part of the batch."""
-        return replace(self, batch=self.draft.read(), months=set(self.draft.slices))
+    def as_if_all_new(self) -> Self:
+        """The same draft, for a gold table that has yet to be built from all of its rows."""
+        return replace(self, months=set(self.draft.slices))
 
 
-def merge_prices(lake: Lake, raw_prices: DataFrame, screen: Screen = all_versions) -> Merge:
+@dataclass(frozen=True)
+class PriceMerge(Merge):
+    """``extents`` hold the ``first`` and ``last`` day of the batch for each ticker and month."""
+
+    extents: DataFrame
+
+    def as_if_all_new(self) -> Self:
+        is_first_batch = self.draft.number == 1
+        return replace(super().as_if_all_new(), extents=self.extents if is_first_batch else _extents(self.draft.read()))
+
+
+@dataclass(frozen=True)
+class NewsMerge(Merge):
+    """``days`` hold the ticker and ``date`` of the batch's readable articles, and of those it may have replaced."""
+
+    days: DataFrame
+
+    def with_days_found(self) -> Self:
+        """The same draft with its ``days`` computed once, and without the months that hold none of them."""
+        days = materialize(self.days.distinct())
+        return replace(self, days=days, months=months_in(days, F.col("date")))
+
+
+def split_months(
+    stored: Version, months: Collection[str], batch: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """``split_by_keys`` for ``months`` of a table. Only the rows to be carried over take a scan for each month."""
+    likely, _ = split_by_keys(stored.read(months, batch.schema), batch, key)
+    _, others = split_by_keys(stored.read_by_month(months, batch.schema), batch, key)
+    return likely, others
+
+
+def _extents(bars: DataFrame) -> DataFrame:
+    by_month = bars.groupBy("ticker", F.trunc("date", "month").alias("month"))
+    return by_month.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+
+
+def merge_prices(lake: Lake, raw_prices: DataFrame, screen: Screen = all_versions) -> PriceMerge:
     """A bar's key fixes its month, so only the months in the batch are read and rewritten."""
     stored = lake.table(STORED_BARS).current()
-    batch, day = silver.finite_prices(bronze.decoded_prices(raw_prices)), F.col("date")
-    months = months_in(batch, day)
-    rivals, others = split_by_keys(stored.read_by_month(months, batch.schema), batch, BAR_KEY)
+    batch = silver.finite_prices(bronze.decoded_prices(raw_prices))
+    extents = materialize(_extents(batch))
+    months = months_in(extents, F.col("month"))
+    rivals, others = split_months(stored, months, batch, BAR_KEY)
     merged = greatest_rows(screen(batch.unionByName(rivals)), BAR_KEY, BAR_PRECEDENCE)
-    return Merge(batch, rivals, stored.replace_months(months, merged, day, screen(others)), months)
+    return PriceMerge(stored.replace_months(months, merged, F.col("date"), screen(others)), months, [], extents)
 
 
 def _key_months(articles: DataFrame) -> DataFrame:
@@ -71,7 +108,15 @@ def stored_key_months(index: Version, keys: DataFrame) -> DataFrame:
     return rows_with_hashes(index.read_buckets(buckets), keys, "key_hash")
 
 
-def merge_news(lake: Lake, raw_news: DataFrame, screen: Screen = all_versions) -> Merge:
+def _key_entries(index: Version, keys: DataFrame) -> DataFrame:
+    """Each month in which the batch or the key table has one of ``keys``, and whether it ``is_new`` to that table."""
+    entries = keys.withColumn("is_new", F.lit(True))
+    if index.slices:
+        entries = entries.unionByName(stored_key_months(index, keys).withColumn("is_new", F.lit(False)))
+    return entries.groupBy(keys.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+
+def merge_news(lake: Lake, raw_news: DataFrame, screen: Screen = all_versions) -> NewsMerge:
     """An edit can move an article to another month, so a narrow table tells where each key has been.
 
     That table only ever gains entries. A stale one, or a hash that two keys share, costs a month
@@ -81,22 +126,23 @@ def merge_news(lake: Lake, raw_news: DataFrame, screen: Screen = all_versions) -
     batch, month = bronze.decoded_articles(raw_news), F.col("month")
     if stored.slices and not index.slices:
         index = index.replace_months(stored.slices, _key_months(stored.read()), month).publish()
-    keys = _key_months(batch)
-    own_months = months_in(keys, month)
+    entries = materialize(_key_entries(index, _key_months(batch)))
+    months = months_in(entries, month)
+    rivals, others = split_months(stored, months, batch, ARTICLE_KEY)
+    versions = batch.unionByName(rivals)
 
-    def merge() -> Merge:
-        months = own_months | (months_in(stored_key_months(index, keys), month) if index.slices else set())
-        rivals, others = split_by_keys(stored.read_by_month(months, batch.schema), batch, ARTICLE_KEY)
-        merged = greatest_rows(screen(batch.unionByName(rivals)), ARTICLE_KEY, ARTICLE_PRECEDENCE)
-        draft = stored.replace_months(months, merged, F.col("published_at"), screen(others))
-        return Merge(batch, rivals, draft, months)
+    def merge() -> Version:
+        merged = greatest_rows(screen(versions), ARTICLE_KEY, ARTICLE_PRECEDENCE)
+        return stored.replace_months(months, merged, F.col("published_at"), screen(others))
 
     def extend_index() -> Version:
-        known, others = split_by_keys(index.read_by_month(own_months, keys.schema), keys, ["key_hash"])
-        return index.replace_months(own_months, known.union(keys).distinct(), month, others)
+        added = entries.where("is_new").drop("is_new")
+        grown = months_in(added, month) if index.slices else months
+        return index.replace_months(grown, added, month, index.read_by_month(grown, added.schema))
 
-    merged, extended = concurrently(lake.spark, merge, extend_index)
-    return replace(merged, lookups=[extended])
+    draft, extended = concurrently(lake.spark, merge, extend_index)
+    days = silver.clean_articles(versions).select("ticker", F.col("published_date").alias("date"))
+    return NewsMerge(draft, months, [extended], days)
 
 
 def last_stored_bars(version: Version, months: Collection[str], tickers: DataFrame, count: int) -> DataFrame:
@@ -115,18 +161,20 @@ def last_stored_bars(version: Version, months: Collection[str], tickers: DataFra
 
 
 def _short_of(count: int, tickers: DataFrame, bars: DataFrame) -> DataFrame:
-    """Those of ``tickers`` that have fewer than ``count`` of ``bars``."""
+    """Those of ``tickers`` that have fewer than ``count`` of ``bars``, found once however often they are read."""
     tally = tickers.selectExpr("ticker", "true AS wanted").union(bars.selectExpr("ticker", "false"))
     is_short = F.bool_or("wanted") & (F.count_if(~F.col("wanted")) < count)
-    return tally.groupBy("ticker").agg(is_short.alias("is_short")).where("is_short").select("ticker")
+    return materialize(tally.groupBy("ticker").agg(is_short.alias("is_short")).where("is_short").select("ticker"))
 
 
-def bars_beyond(version: Version, edges: DataFrame, direction: int, count: int) -> DataFrame:
+def bars_beyond(
+    version: Version, edges: DataFrame, edge_months: Collection[int], direction: int, count: int
+) -> DataFrame:
     """The ``count`` bars of each ticker that are next to its ``edge`` day: before it for -1, after it for 1.
 
-    They are sought in the months around each edge, and further away only for tickers that come up short.
+    They are sought around ``edge_months``, which hold the ``month_number`` of every edge, and further
+    away only for tickers that come up short.
     """
-    edge_months = [month_number(month) for month in months_in(edges, F.col("edge"))]
     steps = {month: [direction * (month_number(month) - edge) for edge in edge_months] for month in version.slices}
     near = [month for month in steps if any(0 <= step < _RECENT_MONTHS for step in steps[month])]
     far = [month for month in steps if any(step >= _RECENT_MONTHS for step in steps[month])]

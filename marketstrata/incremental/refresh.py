@@ -4,17 +4,20 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstrata.incremental.merges import (
     Merge,
+    NewsMerge,
+    PriceMerge,
     Screen,
     all_versions,
     bars_beyond,
     last_stored_bars,
     merge_news,
     merge_prices,
+    split_months,
 )
 from marketstrata.models import gold
 from marketstrata.models.silver import BAR_KEY, clean_bars
@@ -34,60 +37,87 @@ from marketstrata.sources.scratch import materialize
 from marketstrata.sources.tables import Version, month_number, months_in
 
 
-def _summary(stored: Version, prices: Merge, news: Merge) -> Version:
-    """Months with new bars start from silver without news, and the others from their stored rows.
+def _month_number(day: str) -> Column:
+    return 12 * F.year(day) + F.month(day)
 
-    Only the rows whose article count may then be off are shuffled to meet the right one.
-    """
-    months = prices.months | news.months
-    counts = gold.daily_article_counts(stored_articles(news.draft, months))
-    repriced = gold.daily_summary(clean_bars(prices.draft.read_by_month(prices.months)), counts.limit(0))
-    kept = stored.read_by_month(months - prices.months, repriced.schema)
-    compared = kept.where("news_article_count > 0").join(shuffled(counts), list(BAR_KEY), "full")
-    recounted = compared.where(~F.equal_null("news_article_count", "article_count"))
-    outdated, others = split_by_keys(repriced.unionByName(kept), recounted, BAR_KEY)
-    return stored.replace_months(months, gold.daily_summary(outdated, counts), F.col("date"), others)
+
+def _touched_articles(news: NewsMerge, months: Collection[str]) -> DataFrame:
+    """All articles of the days in ``months`` that ``split_by_keys`` takes for touched."""
+    articles = stored_articles(news.draft, months).withColumn("date", F.col("published_date"))
+    return split_by_keys(articles, news.days, BAR_KEY)[0]
+
+
+def _repriced(prices: PriceMerge, news: NewsMerge) -> tuple[DataFrame, DataFrame]:
+    """The summary of the months with new bars: rows that were shuffled to meet their count, and rows without news."""
+    articles = stored_articles(news.draft, prices.months).withColumn("date", F.col("published_date"))
+    counts = gold.daily_article_counts(articles)
+    covered, quiet = map(clean_bars, split_months(prices.draft, prices.months, articles, BAR_KEY))
+    return gold.daily_summary(covered, counts), gold.daily_summary(quiet, counts.limit(0))
+
+
+def _recounted(stored: Version, news: NewsMerge, months: Collection[str]) -> tuple[set[str], DataFrame, DataFrame]:
+    """Those of the summary's ``months`` in which a count has changed, their recounted rows, and their other rows."""
+    touched, _ = split_by_keys(stored.read(months), news.days, BAR_KEY)
+    counts = gold.daily_article_counts(_touched_articles(news, months))
+    compared = materialize(touched.join(shuffled(counts), list(BAR_KEY), "left").fillna({"article_count": 0}))
+    changed = months_in(compared.where("article_count != news_article_count"), F.col("date"))
+    recounted = compared.withColumn("news_article_count", F.col("article_count")).drop("article_count")
+    _, others = split_by_keys(stored.read_by_month(changed), news.days, BAR_KEY)
+    return changed, recounted.where(_month_number("date").isin(*map(month_number, changed))), others
 
 
-def _news_volume(stored: Version, news: Merge) -> Version:
+def _summary(stored: Version, prices: PriceMerge, news: NewsMerge) -> Version:
+    """Months with new bars start from silver. Any other is rewritten only if an article count in it has changed."""
+    day, (rows, quiet) = F.col("date"), _repriced(prices, news)
+    if unpriced := (news.months - prices.months) & stored.slices.keys():
+        months, recounted, others = _recounted(stored, news, unpriced)
+        return stored.replace_months(prices.months | months, rows.unionByName(recounted), day, quiet, others)
+    return stored.replace_months(prices.months, rows, day, quiet)
+
+
+def _news_volume(stored: Version, news: NewsMerge) -> Version:
     """Only the days that the batch's articles fall on, or fell on before, need to be added up again."""
-    day, articles = F.col("date"), stored_articles(news.draft, news.months)
+    day = F.col("date")
     if not stored.slices:
-        return stored.replace_months(news.months, gold.news_volume(articles), day)
+        return stored.replace_months(news.months, gold.news_volume(stored_articles(news.draft, news.months)), day)
+
+    _, others = split_by_keys(stored.read_by_month(news.months), news.days, BAR_KEY)
+    return stored.replace_months(news.months, gold.news_volume(_touched_articles(news, news.months)), day, others)
 
-    published = F.col("published_at").cast("date")
-    days = news.batch.unionByName(news.rivals).withColumn("date", published)
-    touched, _ = split_by_keys(articles.withColumn("date", published), days, BAR_KEY)
-    _, others = split_by_keys(stored.read_by_month(news.months), days, BAR_KEY)
-    return stored.replace_months(news.months, gold.news_volume(touched), day, others)
 
+def _spans(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy("ticker").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
-def recomputed_performance(prices: Merge) -> tuple[DataFrame, DataFrame]:
+
+def recomputed_performance(prices: PriceMerge) -> tuple[DataFrame, DataFrame]:
     """The rolling metrics that a batch can change, and each ticker's ``first`` and ``last`` day that they cover.
 
     A bar reaches the 29 rows after it, however far away they are. So each ticker is recomputed from
     its first bar in the batch to 29 bars after its last, led in by its 29 bars before.
     """
     bars, reach = prices.draft, gold.LONG_FRAME - 1
-    spans = materialize(prices.batch.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last")))
+    spans = materialize(_spans(prices.extents))
+    ranges = _month_ranges(spans)
     per_ticker = partial(broadcast_if_small, measured_bytes=measure_bytes(spans))
     firsts, lasts = (per_ticker(spans.select("ticker", F.col(end).alias("edge"))) for end in ("first", "last"))
-    before, after, months = concurrently(
+    before, after = concurrently(
         spans.sparkSession,
-        lambda: bars_beyond(bars, firsts, -1, reach),
-        lambda: materialize(bars_beyond(bars, lasts, 1, reach)),
-        lambda: _months_covered(bars, spans),
+        lambda: bars_beyond(bars, firsts, {first for first, _ in ranges}, -1, reach),
+        lambda: materialize(bars_beyond(bars, lasts, {last for _, last in ranges}, 1, reach)),
     )
-    reached = _within(stored_bars(bars, months), per_ticker(spans)).unionByName(after)
+    reached = _within(stored_bars(bars, _months_covered(bars, ranges)), per_ticker(spans)).unionByName(after)
     led_in = reached.withColumn("leads_in", F.lit(False)).unionByName(before.withColumn("leads_in", F.lit(True)))
     fresh = gold.ticker_performance(led_in, "leads_in").where("NOT leads_in").drop("leads_in")
-    extended = spans.union(after.select("ticker", "date", "date")).groupBy("ticker")
-    return fresh, per_ticker(extended.agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    return fresh, per_ticker(_spans(spans.union(after.select("ticker", "date", "date"))))
+
+
+def _month_ranges(spans: DataFrame) -> Sequence[tuple[int, int]]:
+    """The distinct ``first`` to ``last`` ranges, as month numbers."""
+    return spans.select(_month_number("first"), _month_number("last")).distinct().collect()
 
 
-def _months_covered(version: Version, spans: DataFrame) -> set[str]:
-    """The months of a table that overlap any of the ``first`` to ``last`` ranges."""
-    ranges = spans.selectExpr(*(f"12 * year({end}) + month({end})" for end in ("first", "last"))).distinct().collect()
+def _months_covered(version: Version, ranges: Sequence[tuple[int, int]]) -> set[str]:
+    """The months of a table that overlap any of ``ranges``."""
     return {month for month in version.slices if any(first <= month_number(month) <= last for first, last in ranges)}
 
 
@@ -95,22 +125,22 @@ def _within(rows: DataFrame, spans: DataFrame) -> DataFrame:
     return rows.join(spans, "ticker").where("date BETWEEN first AND last").drop("first", "last")
 
 
-def _performance(stored: Version, prices: Merge) -> Version:
+def _performance(stored: Version, prices: PriceMerge) -> Version:
     """Only the months in which a row really changed are rewritten."""
     day, bars = F.col("date"), prices.draft
     if not stored.slices:
         return stored.replace_months(bars.slices, gold.ticker_performance(stored_bars(bars)), day)
 
     fresh, spans = recomputed_performance(prices)
-    stale = _within(stored.read(_months_covered(stored, spans)), spans)
+    stale = _within(stored.read(_months_covered(stored, _month_ranges(spans))), spans)
     changes = materialize(changed_rows(stale, fresh, BAR_KEY, gold.PERFORMANCE_VALUES))
     months = months_in(changes, day)
-    outdated, others = split_by_keys(stored.read_by_month(months), changes, BAR_KEY)
+    outdated, others = split_months(stored, months, changes, BAR_KEY)
     return stored.replace_months(months, apply_changes(outdated, changes, BAR_KEY), day, others)
 
 
-def _latest_performance(stored: Version, prices: Merge) -> Version:
-    tickers = prices.batch.select("ticker").distinct()
+def _latest_performance(stored: Version, prices: PriceMerge) -> Version:
+    tickers = prices.extents.select("ticker").distinct()
     fresh = gold.latest_performance(last_stored_bars(prices.draft, prices.draft.slices, tickers, gold.LONG_FRAME))
     return stored.replace(stored.read(if_new=fresh.schema).join(tickers, "ticker", "left_anti").unionByName(fresh))
 
@@ -164,10 +194,13 @@ def draft_batch(
         raise ValueError(f"The batch has no entry for {', '.join(sorted(missing))}.")
     merging = (partial(_MERGES[raw], lake, rows, screen) for raw, rows in batch.items())
     merges = dict(zip(batch, concurrently(lake.spark, *merging)))
+    new_tables = {name for name in gold_tables if start_over or not lake.table(name).exists()}
+    if any(RAW_NEWS in DERIVED_FROM[name] for name in gold_tables if name not in new_tables):
+        merges[RAW_NEWS] = merges[RAW_NEWS].with_days_found()
 
     def refresh(name: str) -> Version:
         stored, sources = lake.table(name).current(), [merges[raw] for raw in DERIVED_FROM[name]]
-        if start_over or stored.number == 0:
+        if name in new_tables:
             stored, sources = stored.emptied(), [merge.as_if_all_new() for merge in sources]
         return _REFRESHES[name](stored, *sources)
 
@@ -184,10 +217,13 @@ def draft_new_loads(lake: Lake) -> Update:
     """Apply to all gold tables what was appended to the lake's raw tables since such an update was last published.
 
     The first one reads all raw rows, and takes over any gold tables that full builds have left.
+    If nothing was appended, the update holds no draft.
     """
     progress = lake.table("applied_loads").current()
     applied = dict(progress.read().collect()) if progress.slices else {}
     raw = {name: lake.table(name).current() for name in _MERGES}
+    if applied == {name: version.number for name, version in raw.items()}:
+        return Update({}, {})
     batch = {name: version.added_since(applied.get(name, 0)) for name, version in raw.items()}
     update = draft_batch(lake, batch, DERIVED_FROM.keys(), start_over=not applied)
     reached = local_rows(lake.spark, [(name, raw[name].number) for name in raw], "raw_table STRING, version INT")

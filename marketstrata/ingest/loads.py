@@ -5,7 +5,7 @@ landing folder may keep growing. The ledger is published last. A load that died
 simply done again under the same name, which replaces whatever it had published.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketstrata.functions.epochs import epoch_micros, utc_time
 from marketstrata.ingest import news, prices
 from marketstrata.operators.joins import shuffled, split_by_keys
-from marketstrata.session import cached, concurrently
+from marketstrata.session import activate, cached, concurrently
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 
@@ -78,23 +78,39 @@ def _not_yet_loaded(lake: Lake, feed: Feed, landed: DataFrame) -> DataFrame:
     return likely_new.join(shuffled(loaded), key, "left_anti")
 
 
-def _append(lake: Lake, feed: Feed, answers: DataFrame, outputs: Mapping[str, DataFrame]) -> LoadReport:
-    """Write ``outputs`` and the ledger's new rows side by side, and publish them in that order."""
-    load = f"load-{lake.table(feed.ledger).current().number + 1:06d}"
-    tables = {**outputs, feed.ledger: answers.select(feed.answer_id, "run_date", "ticker", "fetched_at")}
-    writes = (partial(lake.table(name).current().add, rows, load) for name, rows in tables.items())
+def _append(
+    lake: Lake, feed: Feed, landed: DataFrame, new: DataFrame, outputs: Mapping[str, DataFrame], allow_empty: bool
+) -> LoadReport:
+    """Write ``outputs`` and the ledger's ``new`` rows side by side, and publish them in that order.
+
+    Without new answers nothing is written, except to start the tables or to replace a load that died.
+    """
+    # This job fills the caches before the others start, which would each parse the answers again.
+    rows_written = outputs[feed.raw_table].count()
+    nothing_new = not rows_written and new.isEmpty()
+    if not allow_empty:
+        _require_rows(feed, landed, nothing_new, rows_written)
+
+    tables = {**outputs, feed.ledger: new.select(feed.answer_id, "run_date", "ticker", "fetched_at")}
+    stored = {name: lake.table(name).current() for name in tables}
+    load = f"load-{stored[feed.ledger].number + 1:06d}"
+    if nothing_new and all(version.number and load not in version.slices for version in stored.values()):
+        return LoadReport(feed, 0, 0, 0, stored[feed.error_table].read([]))
+
+    writes = (partial(stored[name].add, rows, load) for name, rows in tables.items())
+    quarantines = [name for name in outputs if name != feed.raw_table]
     # An Observation could count during the writes, but leaves the session unable to ship Spark ML models.
-    results = concurrently(lake.spark, *writes, *(rows.count for rows in outputs.values()))
-    drafts, counts = dict(zip(tables, results)), dict(zip(outputs, results[len(tables) :]))
+    results = concurrently(lake.spark, *writes, *(outputs[name].count for name in quarantines))
+    drafts, counts = dict(zip(tables, results)), dict(zip(quarantines, results[len(tables) :]))
     for draft in drafts.values():
         draft.publish()
     failures = drafts[feed.error_table].read([load])
-    return LoadReport(feed, counts[feed.raw_table], counts[feed.error_table], counts.get(BAD_LINES, 0), failures)
+    return LoadReport(feed, rows_written, counts[feed.error_table], counts.get(BAD_LINES, 0), failures)
 
 
-def _require_rows(feed: Feed, landed: DataFrame, new: DataFrame, rows: DataFrame) -> None:
+def _require_rows(feed: Feed, landed: DataFrame, nothing_new: bool, row_count: int) -> None:
     """Finding only answers that were loaded before is a repeated run, and no failure."""
-    if rows.isEmpty() and (landed.isEmpty() or not new.isEmpty()):
+    if not row_count and (not nothing_new or landed.isEmpty()):
         raise EmptyLoad(f"No new answer holds a row for {feed.raw_table}.")
 
 
@@ -111,9 +127,7 @@ def load_prices(lake: Lake, fetches: DataFrame, access_key: str = "", allow_empt
                 BAD_LINES: prices.bad_price_lines(lines),
                 PRICE_FEED.error_table: prices.failed_price_requests(new, access_key, "fetched_at"),
             }
-            if not allow_empty:
-                _require_rows(PRICE_FEED, fetches, new, outputs[RAW_PRICES])
-            return _append(lake, PRICE_FEED, new, outputs)
+            return _append(lake, PRICE_FEED, fetches, new, outputs, allow_empty)
 
 
 def load_news(lake: Lake, responses: DataFrame, access_key: str, allow_empty: bool = False) -> LoadReport:
@@ -126,15 +140,15 @@ def load_news(lake: Lake, responses: DataFrame, access_key: str, allow_empty: bo
             RAW_NEWS: news.article_rows(new),
             NEWS_FEED.error_table: news.failed_news_requests(new, access_key, "fetched_at"),
         }
-        if not allow_empty:
-            _require_rows(NEWS_FEED, responses, new, outputs[RAW_NEWS])
-        return _append(lake, NEWS_FEED, new, outputs)
+        return _append(lake, NEWS_FEED, responses, new, outputs, allow_empty)
 
 
 def load_feeds(inputs: Inputs, lake: Lake, access_key: str, allow_empty: bool = False) -> list[LoadReport]:
     """Run both loads side by side."""
-    return concurrently(
-        lake.spark,
-        lambda: load_prices(lake, inputs.read("price_fetches"), access_key, allow_empty),
-        lambda: load_news(lake, inputs.read("news_responses"), access_key, allow_empty),
-    )
+
+    def run(load: Callable[..., LoadReport], table: str) -> LoadReport:
+        # The JSON parser's settings are part of a cached plan, and no job finds one that was cached under others.
+        activate(lake.spark)
+        return load(lake, inputs.read(table), access_key, allow_empty)
+
+    return concurrently(lake.spark, lambda: run(load_prices, "price_fetches"), lambda: run(load_news, "news_responses"))

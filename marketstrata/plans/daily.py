@@ -10,17 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketstrata.incremental.refresh import draft_new_loads
+from marketstrata.incremental.refresh import Update, draft_new_loads
 from marketstrata.ingest.loads import LoadReport, load_feeds
 from marketstrata.models.silver import BAR_KEY, bar_versions
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY, stored_articles, stored_bars
-from marketstrata.models.views import SILVER_NEWS, SILVER_PRICES
+from marketstrata.models.views import SILVER_NEWS, SILVER_PRICES, read_model
 from marketstrata.operators.joins import broadcast_if_small, measure_bytes, shuffled
 from marketstrata.plans.build import Progress, building, quietly
 from marketstrata.quality.gate import Verdict, validate
-from marketstrata.quality.structure import report_tests, run_model_tests
+from marketstrata.quality.structure import STRUCTURES, report_tests, run_model_tests
 from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
+from marketstrata.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,17 @@ def run_daily(
     return report
 
 
+def _models_after(update: Update, lake: Lake) -> dict[str, DataFrame]:
+    """The silver and gold models as ``update`` leaves them, whether or not it is published."""
+    if not update.merges:
+        return {name: read_model(lake, name) for name in STRUCTURES}
+    return {
+        SILVER_PRICES: stored_bars(update.merges[RAW_PRICES].draft),
+        SILVER_NEWS: stored_articles(update.merges[RAW_NEWS].draft),
+        **{name: draft.read() for name, draft in update.gold.items()},
+    }
+
+
 def run_daily_incrementally(
     inputs: Inputs, lake: Lake, access_key: str, gated: bool = False, allow_empty: bool = False
 ) -> RunReport:
@@ -80,12 +92,7 @@ def run_daily_incrementally(
     update = draft_new_loads(lake)
     if not gated:
         update.publish()
-    models = {
-        SILVER_PRICES: stored_bars(update.merges[RAW_PRICES].draft),
-        SILVER_NEWS: stored_articles(update.merges[RAW_NEWS].draft),
-        **{name: draft.read() for name, draft in update.gold.items()},
-    }
-    report = _check(loads, models, inputs)
+    report = _check(loads, _models_after(update, lake), inputs)
     if gated and report.ok:
         update.publish()
     return report
@@ -99,7 +106,7 @@ def summary_with_performance(lake: Lake) -> DataFrame:
 def with_provenance(summary: DataFrame, lake: Lake) -> DataFrame:
     """Summary rows with their day's news ``sources``, the bar's ``raw_versions`` and the ticker's ``raw_articles``."""
     versions = bar_versions(lake.read(RAW_PRICES)).groupBy(*BAR_KEY).agg(F.count("*").alias("raw_versions"))
-    articles = lake.read(RAW_NEWS).groupBy("ticker").agg(F.count("*").alias("raw_articles"))
+    articles = materialize(lake.read(RAW_NEWS).groupBy("ticker").agg(F.count("*").alias("raw_articles")))
     # Joined to the narrow side, the counts per ticker cost the wide rows no shuffle by ticker.
     raw_counts = versions.join(broadcast_if_small(articles, measure_bytes(articles)), "ticker", "left")
     return (

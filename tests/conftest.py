@@ -1,7 +1,7 @@
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from marketstrata.session import DEFAULT_SETTINGS, build_session
 from marketstrata.sources.lake import Lake
@@ -76,6 +76,19 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The optimized plan of the latest write to each stored table, by the table's name."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans[path.split("/")[-3]] = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def lose_executors(spark):
     """Throws away what only executors hold: all shuffle outputs and cached blocks."""

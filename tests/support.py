@@ -3,8 +3,9 @@
 import datetime as dt
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -159,6 +160,22 @@ def rows_shuffled(rows: DataFrame, column: str) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action``, and tell how many rows all of its jobs read from files."""
+    context, tag = spark._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    # Spark forgets skipped stages first.
+    known = (stage for stage in stages if tracker.getStageInfo(stage).isDefined())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def exact_pagerank(groups: Mapping[str, set], damping: float = 0.85) -> dict[str, float]:
     """The stationary distribution, by a dense solve, where links weigh as much as shared groups."""
     weights = np.array([[len(groups[one] & groups[other]) * (one != other) for other in groups] for one in groups])

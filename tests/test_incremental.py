@@ -19,6 +19,7 @@ from marketstrata.models.store import (
     stored_articles,
     stored_bars,
 )
+from marketstrata.sources.inputs import Inputs
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -30,8 +31,10 @@ from tests.support import (
     days_from,
     files_read,
     frame,
+    rows_read,
     rows_shuffled,
     time,
+    write_inputs,
 )
 
 
@@ -181,3 +184,42 @@ def test_one_late_bar_recomputes_the_old_rows_of_its_own_ticker_only(spark, lake
     apply(lake, [PERFORMANCE], raw_stock_prices=batch)
     rebuilt = gold.ticker_performance(silver.bars(frame(spark, RAW_PRICES, history + batch)))
     assert_same_rows(lake.read(PERFORMANCE), rebuilt)
+
+
+def test_an_article_that_is_only_delivered_again_rewrites_neither_summary_nor_key_table(lake):
+    dates = ("2025-01-06", "2025-02-03", "2025-03-03")
+    stories = [article(url=date, published=date) for date in dates]
+    apply(lake, [SUMMARY], raw_stock_prices=[bar(date=date) for date in dates], raw_news_articles=stories)
+    before = {name: lake.table(name).current().slices for name in (SUMMARY, ARTICLE_KEYS)}
+    batch = [article(url=dates[0], published=dates[0], loaded="2025-12-21"), article(url="late", published=dates[1])]
+    apply(lake, [SUMMARY], raw_stock_prices=[], raw_news_articles=batch)
+    for name, slices in before.items():
+        assert list(dict(lake.table(name).current().slices.items() ^ slices.items())) == ["2025-02"]
+    assert_same_rows(lake.read(SUMMARY).select("date", "news_article_count"), zip(map(day, dates), (1, 2, 1)))
+
+
+def test_a_first_batch_is_read_twice_and_its_recent_bars_twice_however_many_tickers_are_short(spark, lake, tmp_path):
+    history = [bar(f"T{number}", date) for number in range(150) for date in days_from("2025-01-15", 6, step=30)]
+    batch = {RAW_PRICES: Inputs(spark, write_inputs(tmp_path / "in", {RAW_PRICES: history})).read(RAW_PRICES)}
+    assert 0 < rows_read(spark, lambda: apply_batch(lake, batch, [LATEST_PERFORMANCE])) <= 3.5 * len(history)
+    assert_same_rows(lake.read(LATEST_PERFORMANCE), gold.latest_performance(silver.bars(batch[RAW_PRICES])))
+
+
+def test_recounts_bear_null_keys_repeats_and_a_crowded_bit_table(spark, lake, monkeypatch):
+    monkeypatch.setattr("marketstrata.operators.joins._FILTER_WORDS", 1)
+    keys = [(ticker, date) for ticker in ("A", "B", None) for date in days_from("2025-01-01", 40, step=3)]
+    bars = [bar(*key) for key in keys]
+    stories = [*(article(*key, published=key[1]) for key in keys), article(url=None, published="2025-02-03")]
+    edits = 2 * [
+        *(article(*key, published="2025-01-04", loaded="2025-12-21") for key in keys[::20]),
+        *(article(*key, published=key[1], loaded="2025-12-21") for key in keys[31:40]),
+        article(url=None, published=None, loaded="2025-12-21"),
+        article(url="2025-02-06", title=None, loaded="2025-12-21"),
+        article(url="", title="", published="2025-04-01"),
+    ]
+    for prices, news in ((bars, stories), ([], edits), ([], [])):
+        apply(lake, (SUMMARY, NEWS_VOLUME), raw_stock_prices=prices, raw_news_articles=news)
+    articles = silver.articles(frame(spark, RAW_NEWS, stories + edits))
+    summary = gold.daily_summary(silver.bars(frame(spark, RAW_PRICES, bars)), gold.daily_article_counts(articles))
+    assert_same_rows(lake.read(SUMMARY), summary)
+    assert_same_rows(lake.read(NEWS_VOLUME), gold.news_volume(articles))

@@ -7,6 +7,7 @@ import pytest
 
 from marketstrata.ingest import ledger, loads, news, prices, search
 from marketstrata.operators import joins
+from marketstrata.sources.inputs import Inputs
 from tests.support import PRICE_HEADER, answer, assert_same_rows, day, frame, micros, time
 
 ACCESS_KEY = "not.a+real-key"
@@ -143,6 +144,23 @@ def test_a_growing_landing_folder_is_loaded_once_even_across_a_crash(spark, lake
     assert_same_rows(lake.read("raw_stock_prices").select("fetch_id"), [(0,), (1,), (2,)])
 
 
+def test_loads_side_by_side_write_from_answers_that_are_parsed_once(spark, lake, awkward_folder, writes):
+    loads.load_feeds(Inputs(spark, awkward_folder), lake, ACCESS_KEY)
+    assert len(writes) == 7 and [name for name, plan in writes.items() if "InMemoryRelation" not in plan] == []
+
+
+def test_a_load_without_new_answers_writes_only_to_replace_one_that_died(spark, lake, writes, crash_before_publishing):
+    landed = [answer(number, GOOD_FILE) for number in range(2)]
+    loads.load_prices(lake, fetches(spark, landed[0]))
+    with crash_before_publishing("price_answers"):
+        loads.load_prices(lake, fetches(spark, *landed))
+    loads.load_prices(lake, fetches(spark, landed[0]))
+    assert_same_rows(lake.read("raw_stock_prices").select("fetch_id"), [(0,)])
+    writes.clear()
+    assert loads.load_prices(lake, fetches(spark, landed[0])).failures.isEmpty()
+    assert not writes
+
+
 def test_a_load_without_rows_fails_and_writes_nothing(spark, lake):
     with pytest.raises(loads.EmptyLoad):
         loads.load_prices(lake, fetches(spark, answer(1, f"{PRICE_HEADER}\ncut"), answer(2, GOOD_FILE, error="late")))

@@ -114,6 +114,14 @@ def test_incremental_runs_end_like_rebuilds_and_pick_up_the_load_of_a_run_that_d
         assert_same_rows(lake.read(name), rebuilt[name])
 
 
+def test_an_incremental_run_with_nothing_new_writes_nothing_but_checks_everything(inputs, lake, writes):
+    first = run_daily_incrementally(inputs, lake, ACCESS_KEY)
+    writes.clear()
+    again = run_daily_incrementally(inputs, lake, ACCESS_KEY)
+    assert not writes
+    assert again.ok and (again.tests, again.verdict) == (first.tests, first.verdict)
+
+
 def test_a_rebuilt_lake_can_go_incremental_but_not_back(command, inputs, finished, lake):
     def run(mode):
         return command("daily-run", "--mode", mode, "--input", inputs.folder, "--lake", lake.root)
