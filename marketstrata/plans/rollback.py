@@ -6,23 +6,30 @@ the ledgers, and are not loaded a second time.
 """
 
 import datetime as dt
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstrata.functions.epochs import day_of_millis, midnight_micros, utc_time
+from marketstrata.functions.epochs import MILLIS_PER_DAY, day_of_millis, midnight_micros, utc_time
 from marketstrata.incremental.refresh import DERIVED_FROM, draft_batch
 from marketstrata.models.silver import ARTICLE_KEY
 from marketstrata.models.store import STORED_BARS
 from marketstrata.operators.joins import rows_with_hashes
 from marketstrata.plans.build import building
 from marketstrata.session import concurrently
+from marketstrata.sources import files
 from marketstrata.sources.lake import RAW_NEWS, RAW_PRICES, Lake
 from marketstrata.sources.scratch import stash
+from marketstrata.sources.tables import Version
 
 QUARANTINES = {RAW_PRICES: "withdrawn_stock_prices", RAW_NEWS: "withdrawn_news_articles"}
+# The slice that a raw table started from.
+_HISTORY = "history"
+# A file name that is neither escaped in a URL nor read as a pattern.
+_PLAIN_NAME = re.compile(r"[\w.-]+", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -41,13 +48,27 @@ class Period:
         return versions.where((F.col("ingested_at") < start) | (F.col("ingested_at") >= end))
 
 
+def _with_history_by_file(raw: Version) -> Version:
+    """The same rows, with a slice for each file of the history if that is a folder without partitions."""
+    slices = dict(raw.slices)
+    folder = slices.pop(_HISTORY)
+    names = {path.rsplit("/", 1)[1] for path in raw.read([_HISTORY]).inputFiles()}
+    if len(names) < 2 or not names.issubset(filter(_PLAIN_NAME.fullmatch, files.list_names(raw.table.spark, folder))):
+        return raw
+    return replace(raw, slices=slices | {f"{_HISTORY}/{name}": f"{folder}/{name}" for name in sorted(names)})
+
+
 def _withdraw(lake: Lake, table: str, period: Period) -> int:
-    """Move the period's rows to quarantine and count them. Loads without such rows keep their files."""
+    """Move the period's rows to quarantine and count them. Loads and history files without such rows are kept."""
     raw = lake.table(table).current()
     # Rows outside the table's own folders are those of the history that it started from.
-    folder = F.regexp_extract("_metadata.file_path", rf"/{table}/(data/[0-9a-f]{{32}})/", 1)
-    counts = dict(raw.read().where(period.holds_raw()).groupBy(folder).count().collect())
-    loads = [name for name, path in raw.slices.items() if (path if path.startswith("data/") else "") in counts]
+    folder = F.nullif(F.regexp_extract("_metadata.file_path", rf"/{table}/(data/[0-9a-f]{{32}})/", 1), F.lit(""))
+    place = F.coalesce(folder, F.concat(F.lit(f"{_HISTORY}/"), "_metadata.file_name"))
+    counts = dict(raw.read().where(period.holds_raw()).groupBy(place).count().collect())
+    places = set(counts)
+    if _HISTORY in raw.slices and any(found.startswith(_HISTORY) for found in places):
+        raw, places = _with_history_by_file(raw), places | {_HISTORY}
+    loads = {name for name, path in raw.slices.items() if name in places or path in places}
     rows, name = raw.read(loads), f"rollback-{raw.number:06d}"
     quarantine = lake.table(QUARANTINES[table]).current()
     drafts = [partial(quarantine.add, rows.where(period.holds_raw()), name)] if loads or not quarantine.slices else []
@@ -58,11 +79,19 @@ def _withdraw(lake: Lake, table: str, period: Period) -> int:
     return sum(counts.values())
 
 
+def _around(bars: DataFrame) -> Column:
+    """Whether a raw bar may share its day with one of ``bars``, as a filter that reaches the Parquet scan."""
+    first, last = bars.agg(F.min("date") - MILLIS_PER_DAY, F.max("date") + MILLIS_PER_DAY).first()
+    return F.col("date").between(first, last) | F.isnull("date")
+
+
 def _affected_versions(lake: Lake, table: str, period: Period) -> DataFrame:
     """The withdrawn rows, and all remaining versions of their bars or articles."""
     key = F.xxhash64(*ARTICLE_KEY) if table == RAW_NEWS else F.xxhash64("ticker", day_of_millis(F.col("date")))
     withdrawn = lake.read(QUARANTINES[table]).where(period.holds_raw()).withColumn("key_hash", key)
-    remaining = rows_with_hashes(lake.read(table).withColumn("key_hash", key), withdrawn, "key_hash")
+    # A bar's versions share its day, while an article's may bear any date.
+    candidates = lake.read(table) if table == RAW_NEWS else lake.read(table).where(_around(withdrawn))
+    remaining = rows_with_hashes(candidates.withColumn("key_hash", key), withdrawn, "key_hash")
     return stash(remaining.unionByName(withdrawn, allowMissingColumns=True).drop("key_hash"), "rollback")
 
 
