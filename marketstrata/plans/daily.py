daily_run_restart: publish the gold tables a stopped run already wrote

Symptom: a run that stopped between two gold tables had written all three, yet the retry built them all again from the raw tables.
Evidence: at ten times sf0.1, the retry read 4.9M raw rows and shuffled 263 MB to write the same three tables a second time.
Fix: a build lists its drafts on storage under the raw table versions it read; a retry publishes the missing ones and runs the model tests and quality rules, and rebuilds only if raw has changed or a draft is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1492 -> 1187 s, shuffle 6.16 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 15.70 -> 9.91 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5770 -> 3828 s, shuffle 37.72 -> 21.36 GB, spill 2.31 -> 0.60 GB, read 93.56 -> 58.96 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 1550 -> 977 s, shuffle 5.93 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 13.91 -> 10.01 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -16,7 +16,8 @@ from marketstrata.models.silver import BAR_KEY, bar_versions
 from marketstrata.models.store import NEWS_VOLUME, PERFORMANCE, SUMMARY, stored_articles, stored_bars
 from marketstrata.models.views import SILVER_NEWS, SILVER_PRICES, read_model
 from marketstrata.operators.joins import broadcast_if_small, measure_bytes, shuffled
-from marketstrata.plans.build import Progress, building, quietly
+from marketstrata.plans.build import Progress, quietly
+from marketstrata.plans.resume import resumed_or_new_build
 from marketstrata.quality.gate import Verdict, validate
 from marketstrata.quality.structure import STRUCTURES, report_tests, run_model_tests
 from marketstrata.sources.inputs import Inputs
@@ -57,10 +58,11 @@ def run_daily(
     feed without a single row raises ``EmptyLoad`` before anything is built. Gold is published as
     soon as it is written, unless the run is ``gated``: then readers keep the earlier tables until
     every check has passed. ``on_step`` is told of the loads and of each published gold table.
+    After a stop between two gold tables, the rest are published as written, unless raw has changed.
     """
     loads = load_feeds(inputs, lake.with_history(inputs), access_key)
     on_step("loads")
-    with building(lake) as build:
+    with resumed_or_new_build(lake) as build:
         if not gated:
             build.publish(on_step)
         report = _check(loads, build.models, inputs)
